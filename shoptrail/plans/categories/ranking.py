@@ -68,11 +68,23 @@ def report_top_category_sessions(
     return append_run(ranked, reports or CatalogReports(database), "category_top10_session_count")
 
 
-def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run ``report_top_categories`` on a data folder, for the standard report period."""
-    return report_top_categories(spark, attach_actions(spark, data_dir), REPORT_START, REPORT_END)
+def top_categories(
+    spark: SparkSession,
+    data_dir: str,
+    start_date: str | None = REPORT_START,
+    end_date: str | None = REPORT_END,
+    reports: Reports | None = None,
+) -> DataFrame:
+    """Rank the ten most popular categories straight from a data folder, without loading it first."""
+    return report_top_categories(spark, attach_actions(spark, data_dir), start_date, end_date, reports)
 
 
-def top_category_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run ``report_top_category_sessions`` on a data folder, for the standard report period."""
-    return report_top_category_sessions(spark, attach_actions(spark, data_dir), REPORT_START, REPORT_END)
+def top_category_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    start_date: str | None = REPORT_START,
+    end_date: str | None = REPORT_END,
+    reports: Reports | None = None,
+) -> DataFrame:
+    """Find the ten busiest sessions of each top category straight from a data folder, without loading it first."""
+    return report_top_category_sessions(spark, attach_actions(spark, data_dir), start_date, end_date, reports)

@@ -66,9 +66,11 @@ def report_page_dwell(
     return means
 
 
-def page_avg_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run ``report_page_dwell`` on a data folder, for the standard report period."""
-    return report_page_dwell(spark, attach_actions(spark, data_dir), REPORT_START, REPORT_END)
+def page_avg_dwell(
+    spark: SparkSession, data_dir: str, start_date: str | None = REPORT_START, end_date: str | None = REPORT_END
+) -> DataFrame:
+    """Print the mean time on each page straight from a data folder, without loading it first."""
+    return report_page_dwell(spark, attach_actions(spark, data_dir), start_date, end_date)
 
 
 def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

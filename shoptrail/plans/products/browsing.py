@@ -1,10 +1,12 @@
-"""Shoppers' moves from product to product: what comes next, and what is central."""
+"""Shoppers' moves from product to product: what comes next, what is central, and what belongs together."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_product_click
-from shoptrail.operators.graphs import page_rank
+from shoptrail.functions.aggregates import most_counted
+from shoptrail.operators.joins import lookup
+from shoptrail.operators.propagation import page_rank, propagate_labels
 from shoptrail.operators.ranking import top_n_per_group
 from shoptrail.operators.sequences import SLICE_SECONDS, with_next
 from shoptrail.sources.actions import in_sessions
@@ -20,19 +22,31 @@ def session_product_clicks(actions: DataFrame) -> DataFrame:
 def product_moves(actions: DataFrame) -> DataFrame:
     """One row each time a session clicks product ``target`` straight after another product, ``source``.
 
-    ``pause`` is the seconds between the two clicks. Product ids order the clicks of one second.
+    Product ids order the clicks of one second.
     """
     clicks = session_product_clicks(actions).select("session_id", "second", "product_id").distinct()
     return (
         with_next(clicks, ["session_id"], ["second", "product_id"], SLICE_SECONDS)
         .where(F.col("product_id") != F.col("next.product_id"))
-        .select(
-            "session_id",
-            F.col("product_id").alias("source"),
-            F.col("next.product_id").alias("target"),
-            (F.col("next.second") - F.col("second")).alias("pause"),
-        )
+        .select("session_id", F.col("product_id").alias("source"), F.col("next.product_id").alias("target"))
+    )
+
+
+def browse_graph(actions: DataFrame) -> DataFrame:
+    """Stored edges both ways between products clicked one after the other, weighted by the sessions that did so."""
+    pairs = (
+        product_moves(actions)
+        .groupBy(F.least("source", "target").alias("low"), F.greatest("source", "target").alias("high"))
+        .agg(F.count_distinct("session_id").alias("weight"))
     )
+    directions = F.stack(F.lit(2), "low", "high", "high", "low").alias("source", "target")
+    return materialize(pairs.select(directions, "weight"))
+
+
+def main_categories(clicks: DataFrame) -> DataFrame:
+    """The ``category_id`` that each ``product_id`` is clicked under most often, the smallest on ties."""
+    counts = clicks.groupBy("product_id", "click_category_id").count()
+    return counts.groupBy("product_id").agg(most_counted("click_category_id", "count").alias("category_id"))
 
 
 def rank_next_products(actions: DataFrame, per_product: int = 5) -> DataFrame:
@@ -48,11 +62,36 @@ def rank_next_products(actions: DataFrame, per_product: int = 5) -> DataFrame:
 
 def score_importance(actions: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank of every clicked product, with moves as weighted edges. The scores add up to 1."""
-    products = session_product_clicks(actions).select(F.col("product_id").alias("node"))
+    products = materialize(session_product_clicks(actions).select(F.col("product_id").alias("node")).distinct())
     edges = materialize(product_moves(actions).groupBy("source", "target").agg(F.count("*").alias("weight")))
     return page_rank(products, edges, iterations, damping).toDF("product_id", "score")
 
 
+def find_communities(actions: DataFrame, iterations: int = 10) -> DataFrame:
+    """Group the clicked products by label propagation on the browse graph, which knows nothing of categories.
+
+    Each product is shown with its own category, the one most common in its community, and that one's
+    ``category_share`` of the community. Products where the two differ are candidates for refiling.
+    """
+    categories = materialize(main_categories(session_product_clicks(actions)))
+    labels = propagate_labels(categories.select(F.col("product_id").alias("node")), browse_graph(actions), iterations)
+    members = materialize(labels.toDF("product_id", "label").join(categories, "product_id"))
+    communities = materialize(
+        members.groupBy("label", "category_id")
+        .agg(F.count("*").alias("products"), F.min("product_id").alias("smallest"))
+        .groupBy("label")
+        .agg(
+            F.min("smallest").alias("community_id"),
+            F.sum("products").alias("community_size"),
+            most_counted("category_id", "products").alias("main_category_id"),
+            (F.max("products") / F.sum("products")).alias("category_share"),
+        )
+    )
+    return lookup(members, communities, ["label"]).select(
+        "product_id", "community_id", "community_size", "category_id", "main_category_id", "category_share"
+    )
+
+
 def products_viewed_next(spark: SparkSession, data_dir: str, per_product: int = 5) -> DataFrame:
     """List for every product the products that shoppers most often click next."""
     return rank_next_products(read_actions(spark, data_dir), per_product)
@@ -61,3 +100,8 @@ def products_viewed_next(spark: SparkSession, data_dir: str, per_product: int =
 def product_importance(spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Rank all products by how central they are in shoppers' moves from product to product."""
     return score_importance(read_actions(spark, data_dir), iterations, damping)
+
+
+def product_communities(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
+    """Group products into communities that shoppers browse together, to check the category tree against."""
+    return find_communities(read_actions(spark, data_dir), iterations)

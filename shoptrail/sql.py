@@ -9,6 +9,11 @@ from functools import cache
 from pathlib import Path
 
 
+def names() -> set[str]:
+    """The names of all statements."""
+    return set(_files())
+
+
 def statement(name: str) -> str:
     """The statement in ``<name>.sql``, ready to run on the input tables."""
     return expand(_files()[name].read_text(encoding="utf-8"))
