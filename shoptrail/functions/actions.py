@@ -44,17 +44,20 @@ def is_search() -> Column:
     return ~other_kind & is_filled("search_keyword")
 
 
-def action_kind() -> Column:
-    """The first that fits of ``click``, ``order``, ``pay``, ``search`` and ``other``."""
+def shopping_kind() -> Column:
+    """The first that fits of ``click``, ``order`` and ``pay``, else null. It does not read the long keyword column."""
     return (
         F.when(is_click(), "click")
         .when(is_filled("order_category_ids"), "order")
         .when(is_filled("pay_category_ids"), "pay")
-        .when(is_filled("search_keyword"), "search")
-        .otherwise("other")
     )
 
 
+def action_kind() -> Column:
+    """The first that fits of ``click``, ``order``, ``pay``, ``search`` and ``other``."""
+    return shopping_kind().when(is_filled("search_keyword"), "search").otherwise("other")
+
+
 def counts_by_kind(*kinds: str) -> list[Column]:
     """One aggregate ``<kind>_count`` for each of ``kinds``, over a column ``kind``."""
     return [F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in kinds]

@@ -49,8 +49,9 @@ def predict_churn(actions: DataFrame, output: str, start_date: str = CHURN_START
 
     start = epoch_second(start_date) // DAY
     model = saved(fit_classifier(users_on(start - horizon_days), len(features)), output)
-    risks = model.transform(users_on(start)).select("user_id", F.col("label").alias("churned"), positive_chance().alias("risk"))
-    report_quality(ranking_quality(risks, "churned", "risk"), output, f"Churn in the {horizon_days} days from {start_date}")
+    scored = model.transform(users_on(start))
+    risks = scored.select("user_id", F.col("label").alias("churned"), positive_chance().alias("risk"))
+    report_quality(ranking_quality(risks, "churned", "risk"), output, f"Churn from {start_date} on")
     return risks
 
 

@@ -35,7 +35,8 @@ def forecast_clicks(clicks: DataFrame, day: str = FORECAST_DAY, history_days: in
     by_hour = dict(counts.groupBy("hour").sum("history").take(HOURS))
     common_rhythm = F.lit([by_hour.get(hour, 0) / max(sum(by_hour.values()), 1) for hour in range(HOURS)])
 
-    all_hours = counts.select("area").distinct().select("area", F.explode(F.lit(list(range(HOURS)))), F.lit(0), F.lit(0))
+    areas = counts.select("area").distinct()
+    all_hours = areas.select("area", F.explode(F.lit(list(range(HOURS)))), F.lit(0), F.lit(0))
     total = F.col("total")
     rhythm = (F.col("history") + PRIOR_CLICKS * F.get(common_rhythm, "hour")) / (total + PRIOR_CLICKS)
     return (
@@ -59,7 +60,8 @@ def ad_click_forecast(
 ) -> DataFrame:
     """Forecast a day's hourly ad clicks in each area, for pacing budgets. Forecasts and errors go to ``output``."""
     output = output or new_folder(spark, "click_forecast")
-    forecasts = replace_table(forecast_clicks(read_clicks(spark, data_dir), day, history_days), files.join(output, "forecasts"))
+    forecasts = forecast_clicks(read_clicks(spark, data_dir), day, history_days)
+    forecasts = replace_table(forecasts, files.join(output, "forecasts"))
     errors = [F.sum(F.abs(F.col(name) - F.col("actual_count"))).alias(f"{name}_error") for name in ("forecast", "flat")]
     report_quality(forecasts.agg(*sums("actual_count"), *errors), output, f"Total absolute error on {day}")
     return forecasts.drop("flat")

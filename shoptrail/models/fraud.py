@@ -69,7 +69,8 @@ def click_fraud_scores(spark: SparkSession, data_dir: str, output: str | None =
 
 def score_new_clickers(spark: SparkSession, data_dir: str, trained: str) -> DataFrame:
     """Score the users of an ad log with the model that ``click_fraud_scores`` left in the folder ``trained``."""
-    scored = LogisticRegressionModel.load(model_path(trained)).transform(describe_clickers(read_clicks(spark, data_dir)))
+    model = LogisticRegressionModel.load(model_path(trained))
+    scored = model.transform(describe_clickers(read_clicks(spark, data_dir)))
     return scored.select("user_id", "click_count", positive_chance().alias("score"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shoptrail import files
 from shoptrail.sinks.console import show
 from shoptrail.sinks.tables import replace_table
+from shoptrail.sources.tables import one_row
 
 FOLDS = 3
 _SCORE_STEPS = 10_000
@@ -33,9 +34,8 @@ def with_prior(examples: DataFrame, width: int, labels: list[float]) -> DataFram
 
     A model is then defined even for a new shop with no examples, or with examples of one outcome only.
     """
-    prior = examples.sparkSession.range(1, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(0.0), width)), F.explode(F.lit(labels)), F.lit(_PRIOR_WEIGHT)
-    )
+    blank = array_to_vector(F.array_repeat(F.lit(0.0), width))
+    prior = one_row(examples.sparkSession, features=blank).select("*", F.explode(F.lit(labels)), F.lit(_PRIOR_WEIGHT))
     known = examples.where(F.col("label").isNotNull())
     return known.select("features", F.col("label").cast("double"), F.lit(1.0).alias("weight")).union(prior)
 

@@ -36,7 +36,8 @@ def fit_tastes(clicks: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
 
     ``shelves`` has each product's ``place`` and ``popularity``, its distinct users, on its category's shelf and
     on the overall one. ``tastes`` has the products that each user has ``seen`` on a shelf, and the ``weight``
-    that turns a popularity there into the chance of a click.
+    that turns a popularity there into the chance of a click. A product's category is the one that most distinct
+    users clicked it under.
     """
     seen = clicks.select("user_id", "product_id").distinct()
     products, measured = materialize_measured(
@@ -78,9 +79,10 @@ def recommend(shelves: DataFrame, tastes: DataFrame, clicks: DataFrame, per_user
     A user who has seen n products of a shelf finds its best unseen ones within its first n + ``per_user`` places.
     """
     depth, first = F.col("seen") + per_user, F.col("chunk") * _PLACES_PER_CHUNK
+    last = F.least(first + _PLACES_PER_CHUNK, depth) - 1
     chunks = tastes.withColumn("chunks", F.ceil(depth / _PLACES_PER_CHUNK)).withColumn("chunk", each_below("chunks"))
     places = spread_by(chunks, "user_id", "chunk").select(
-        "user_id", "shelf", "weight", F.explode(F.sequence(first, F.least(first + _PLACES_PER_CHUNK, depth) - 1)).alias("place")
+        "user_id", "shelf", "weight", F.explode(F.sequence(first, last)).alias("place")
     )
     candidates = (
         lookup(places, shelves, ["shelf", "place"])
@@ -113,7 +115,8 @@ def recommend_products(actions: DataFrame, output: str, cutoff: str = LATEST_WEE
         return taken.agg(F.lit(name).alias("lists"), F.count_distinct("user_id").alias("hits"))
 
     bestsellers = recommend(shelves, tastes.where(F.col("shelf") == _ALL), past, per_user)
-    report_quality(hits("model", lists).union(hits("popularity", bestsellers)), output, f"Users with a hit from {cutoff} on")
+    comparison = hits("model", lists).union(hits("popularity", bestsellers))
+    report_quality(comparison, output, f"Users with a hit from {cutoff} on")
     return lists
 
 
@@ -121,4 +124,5 @@ def product_recommendations(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = LATEST_WEEK, per_user: int = 10
 ) -> DataFrame:
     """Learn shoppers' tastes and recommend new products to each. Model, lists and hits go to ``output``."""
-    return recommend_products(read_actions(spark, data_dir), output or new_folder(spark, "recommendations"), cutoff, per_user)
+    output = output or new_folder(spark, "recommendations")
+    return recommend_products(read_actions(spark, data_dir), output, cutoff, per_user)

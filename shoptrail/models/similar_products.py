@@ -11,7 +11,9 @@ from shoptrail.sources.tables import read_actions
 from shoptrail.workspace import materialize, new_folder
 
 
-def learn_product_vectors(actions: DataFrame, min_sessions: int = 5, dimensions: int = 16, iterations: int = 5) -> DataFrame:
+def learn_product_vectors(
+    actions: DataFrame, min_sessions: int = 5, dimensions: int = 16, iterations: int = 5
+) -> DataFrame:
     """A unit ``vector`` for each product clicked in ``min_sessions`` sessions, from what is clicked next to it."""
     products = materialize(
         session_product_clicks(actions)
@@ -19,7 +21,8 @@ def learn_product_vectors(actions: DataFrame, min_sessions: int = 5, dimensions:
         .agg(F.count_distinct("session_id").alias("sessions"))
     )
     vectors = diffuse_vectors(products, browse_graph(actions), dimensions, iterations)
-    return vectors.join(products.where(F.col("sessions") >= min_sessions), "node", "left_semi").toDF("product_id", "vector")
+    well_known = products.where(F.col("sessions") >= min_sessions)
+    return vectors.join(well_known, "node", "left_semi").toDF("product_id", "vector")
 
 
 def similar_products(

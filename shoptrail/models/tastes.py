@@ -30,7 +30,7 @@ def segment_users(actions: DataFrame, output: str, segments: int = 6, seed: int
 
     ``distance`` is a user's Euclidean distance from the mean of their segment.
     """
-    shares = materialize(_with_user_total(user_category_clicks(actions)).withColumn("value", F.col("click_count") / F.col("total")))
+    shares = materialize(_category_clicks(actions).withColumn("value", F.col("click_count") / F.col("total")))
     traits = shares.select("user_id", F.col("category_id").alias("trait"), "value")
     slots = materialize(_assign_slots(traits))
     profiles = materialize(_vectors(traits, slots, max(slots.count(), 1)))
@@ -72,7 +72,9 @@ def learn_ages(actions: DataFrame, users: DataFrame, output: str) -> DataFrame:
         return learner.fit(with_prior(rows, width, [float(MIN_AGE), float(MAX_AGE)]))
 
     estimates = materialize(
-        cross_fit(examples, fit, F.col("user_id"), output).select("user_id", F.col("label").alias("known_age"), _estimated_age())
+        cross_fit(examples, fit, F.col("user_id"), output).select(
+            "user_id", F.col("label").alias("known_age"), _estimated_age()
+        )
     )
     median = estimates.agg(F.median("known_age")).scalar()
     errors = estimates.withColumn("median", median).agg(
@@ -105,12 +107,12 @@ def estimate_new_ages(spark: SparkSession, data_dir: str, trained: str) -> DataF
     return model.transform(profiles).select("user_id", _estimated_age())
 
 
-def _with_user_total(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("total", F.sum("click_count").over(Window.partitionBy("user_id")))
+def _category_clicks(actions: DataFrame) -> DataFrame:
+    return user_category_clicks(actions).withColumn("total", F.sum("click_count").over(Window.partitionBy("user_id")))
 
 
 def _age_traits(actions: DataFrame, users: DataFrame) -> DataFrame:
-    counts = _with_user_total(user_category_clicks(actions))
+    counts = _category_clicks(actions)
     shares = counts.select(
         "user_id",
         F.concat(F.lit("category "), F.col("category_id").cast("string")).alias("trait"),
@@ -127,7 +129,8 @@ def _assign_slots(traits: DataFrame) -> DataFrame:
 
 def _vectors(traits: DataFrame, slots: DataFrame, width: int) -> DataFrame:
     """Turn rows of ``user_id``, ``trait`` and ``value`` into one vector of ``width`` features per user."""
-    dense = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda slot: F.coalesce(F.col("values")[slot], F.lit(0.0)))
+    all_slots = F.sequence(F.lit(0), F.lit(width - 1))
+    dense = F.transform(all_slots, lambda slot: F.coalesce(F.col("values")[slot], F.lit(0.0)))
     return (
         lookup(traits, slots, ["trait"], "left")
         .groupBy("user_id", F.coalesce("slot", F.pmod(F.hash("trait"), F.lit(width))).alias("slot"))

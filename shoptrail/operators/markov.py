@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from shoptrail.operators.joins import lookup, spread_by, tiled_join
+from shoptrail.sources.tables import one_row
 from shoptrail.workspace import materialize, materialize_measured
 
 # 32 MB as a dense matrix of doubles.
@@ -58,7 +59,7 @@ class _Chain:
         )
 
     def nothing_blocked(self) -> DataFrame:
-        return self.spark.range(1, numPartitions=1).select(F.lit(None).cast(self.state_type).alias("blocked"))
+        return one_row(self.spark, blocked=F.lit(None).cast(self.state_type))
 
     def walk(self, scenarios: DataFrame, steps: int) -> DataFrame:
         """One row per ``blocked`` of ``scenarios`` and ``state``, with its ``chance``."""
@@ -94,6 +95,7 @@ class _Chain:
         chances = direct.select("blocked", "state", F.lit(0.0).alias("chance"))
         for _ in range(steps):
             enterable = chances.where((F.col("chance") > 0) & ~F.col("state").eqNullSafe(F.col("blocked")))
-            onward = tiled_join(enterable, moves, ["state"]).select("blocked", "source", F.col("share") * F.col("chance"))
+            passed_back = F.col("share") * F.col("chance")
+            onward = tiled_join(enterable, moves, ["state"]).select("blocked", "source", passed_back)
             chances = materialize(direct.union(onward).groupBy("blocked", "state").agg(F.sum("direct").alias("chance")))
         return chances

@@ -9,13 +9,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import lookup, tiled_join
+from shoptrail.operators.joins import lookup, spread_by, tiled_join
 from shoptrail.operators.ranking import top_n_per_group
 from shoptrail.workspace import materialize
 
 MAX_CELLS = 4096
-ROWS_PER_BLOCK = 1000
-_BLOCKS_PER_TILE = 8
+ROWS_PER_BLOCK = 1500
+_BLOCKS_PER_TILE = 4
 _TOLERANCE = 1e-9
 
 
@@ -26,19 +26,20 @@ def nearest_neighbours(vectors: DataFrame, k: int, rows_per_block: int = ROWS_PE
     its cell mates tells a vector how far away its k-th neighbour can be at most. It then visits exactly the cells
     whose border is within that distance, so no neighbour is missed. Vectors are compared in blocks of bounded size.
     """
-    count = vectors.count()
-    pivot_rows = vectors.orderBy(F.xxhash64("id")).select("vector").take(min(MAX_CELLS, math.isqrt(count) + 1))
+    cells = min(MAX_CELLS, vectors.count() // rows_per_block + 1)
+    pivot_rows = vectors.orderBy(F.xxhash64("id")).select("vector").take(cells)
     cells_within = _cell_finder(np.array([row.vector for row in pivot_rows]))
 
     unbounded = vectors.select("id", "vector", F.lit(-1.0).alias("floor"))
     blocks = _blocks(materialize(unbounded.withColumn("cell", cells_within("vector", F.lit(1.0))[0])), rows_per_block)
     floors = (
-        _compare(blocks.select("block", F.col("block").alias("seekers")), k)
+        _compare(spread_by(blocks, F.col("block")[0]["id"]).select("block", F.col("block").alias("seekers")), k)
         .groupBy("id")
         .agg(F.when(F.count("*") == k, F.min("similarity")).alias("floor"))
     )
     bounded = vectors.join(floors, "id", "left").fillna({"floor": -1.0})
-    visits = _blocks(materialize(bounded.withColumn("cell", F.explode(cells_within("vector", "floor")))), rows_per_block)
+    visiting = materialize(bounded.withColumn("cell", F.explode(cells_within("vector", "floor"))))
+    visits = _blocks(visiting, rows_per_block)
     meetings = tiled_join(visits.withColumnRenamed("block", "seekers"), blocks, ["cell"], _BLOCKS_PER_TILE)
     found = _compare(meetings.select("block", "seekers"), k)
     return top_n_per_group(found, ["id"], [F.desc("similarity"), "neighbour"], k)
@@ -83,12 +84,16 @@ def _compare(meetings: DataFrame, k: int) -> DataFrame:
         for batch in batches:
             for block, seekers in zip(*batch.columns):
                 (others, other_points, _), (ids, points, floors) = unpack(block), unpack(seekers)
-                cosines = np.clip(points @ other_points.T, -1, 1)
+                cosines = points @ other_points.T
                 cosines[ids[:, None] == others] = -np.inf
-                best = np.argsort(-cosines, axis=1, kind="stable")[:, :k]
-                similarity = np.take_along_axis(cosines, best, axis=1)
-                seeker, place = np.nonzero(similarity >= floors[:, None] - _TOLERANCE)
-                columns = [ids[seeker], others[best[seeker, place]], similarity[seeker, place]]
-                yield pa.record_batch(columns, names=["id", "neighbour", "similarity"])
+                hopeful = np.flatnonzero(cosines.max(axis=1) >= floors - _TOLERANCE)
+                ids, floors, cosines, rows = ids[hopeful], floors[hopeful], cosines[hopeful], np.arange(len(hopeful))
+                for _ in range(k):
+                    best = cosines.argmax(axis=1)
+                    similarity = cosines[rows, best]
+                    cosines[rows, best] = -np.inf
+                    kept = similarity >= floors - _TOLERANCE
+                    columns = [ids[kept], others[best[kept]], similarity[kept].clip(-1, 1)]
+                    yield pa.record_batch(columns, names=["id", "neighbour", "similarity"])
 
     return meetings.mapInArrow(best_of_blocks, "id bigint, neighbour bigint, similarity double")

@@ -37,14 +37,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 def propagate_labels(nodes: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
     """Give each ``node`` the ``label`` of its community: the label that its neighbours vote for most.
 
-    A vote is damped by the sender's total weight, or the most popular nodes would swallow the graph. Nodes also
-    vote for themselves, which stops two of them from swapping labels forever.
+    In each iteration a different quarter of the nodes rests and keeps its label. If all moved at once, close
+    neighbours could swap labels forever.
     """
 
-    def vote(messages: DataFrame) -> DataFrame:
-        ballots = messages.groupBy("target", "label").agg(
-            F.round(F.sum(F.col("weight") / F.sqrt("out_weight")), 9).alias("votes"), F.max("own_parts").alias("own_parts")
-        )
+    def vote(messages: DataFrame, iteration: int) -> DataFrame:
+        rests = F.pmod(F.xxhash64("target", F.lit(iteration)), F.lit(4)) == 0
+        heard = messages.where(~rests | (F.col("node") == F.col("target")))
+        votes = F.round(F.sum(_influence()), 9).alias("votes")
+        ballots = heard.groupBy("target", "label").agg(votes, F.max("own_parts").alias("own_parts"))
         return graph.gather(ballots, most_counted("label", "votes").alias("label"))
 
     with _Graph(nodes, edges, own_weight=1) as graph:
@@ -59,9 +60,10 @@ def diffuse_vectors(nodes: DataFrame, edges: DataFrame, dimensions: int, iterati
     """
     axes = [f"x{axis}" for axis in range(dimensions)]
     start = {axis: F.xxhash64(F.lit(seed), F.lit(axis), "node") / float(1 << 63) for axis in axes}
+    means = [(F.sum(F.col(axis) * F.col("pull")) / F.sum("pull")).alias(axis) for axis in axes]
 
-    def average(messages: DataFrame) -> DataFrame:
-        return graph.gather(messages, *((F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")).alias(axis) for axis in axes))
+    def average(messages: DataFrame, _iteration: int) -> DataFrame:
+        return graph.gather(messages.withColumn("pull", _influence()), *means)
 
     with _Graph(nodes, edges, own_weight=1) as graph:
         points = graph.iterate(graph.nodes.withColumns(start), average, iterations)
@@ -71,7 +73,13 @@ def diffuse_vectors(nodes: DataFrame, edges: DataFrame, dimensions: int, iterati
     length = F.col("length")
     first_axis = F.lit([1.0] + [0.0] * (dimensions - 1))
     unit = F.when(length > 0, F.array(*(F.col(axis) / length for axis in axes))).otherwise(first_axis)
-    return offsets.withColumn("length", F.sqrt(sum(F.col(axis) ** 2 for axis in axes))).select("node", unit.alias("vector"))
+    measured = offsets.withColumn("length", F.sqrt(sum(F.col(axis) ** 2 for axis in axes)))
+    return measured.select("node", unit.alias("vector"))
+
+
+def _influence() -> Column:
+    """A message's weight, damped by its sender's total so that the most popular nodes do not swallow the graph."""
+    return F.col("weight") / F.sqrt("out_weight")
 
 
 class _Graph:
@@ -83,7 +91,9 @@ class _Graph:
     def __init__(self, nodes: DataFrame, edges: DataFrame, own_weight: float) -> None:
         edges = edges.toDF("node", "target", "weight").union(nodes.select("node", "node", F.lit(own_weight)))
         senders, measured = materialize_measured(
-            edges.groupBy("node").agg(F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / ROWS_PER_SALT).alias("parts")),
+            edges.groupBy("node").agg(
+                F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / ROWS_PER_SALT).alias("parts")
+            ),
             nodes=F.count("*"),
         )
         self.nodes = senders.select("node", "parts")
@@ -111,10 +121,10 @@ class _Graph:
         """The next states: ``aggregates`` of the messages that each node received."""
         return messages.groupBy(F.col("target").alias("node")).agg(F.max("own_parts").alias("parts"), *aggregates)
 
-    def iterate(self, states: DataFrame, step: Callable[[DataFrame], DataFrame], iterations: int) -> DataFrame:
+    def iterate(self, states: DataFrame, step: Callable[[DataFrame, int], DataFrame], iterations: int) -> DataFrame:
         """Apply ``step``, from messages to states, ``iterations`` times and return the stored result."""
         for done in range(1, iterations + 1):
-            states = step(self.send(states))
+            states = step(self.send(states), done)
             if done % ITERATIONS_PER_SAVE == 0 or done == iterations:
                 states = materialize(states)
         return states

@@ -68,7 +68,8 @@ def jaccard_pairs(members: DataFrame, min_similarity: float, min_size: int = 1)
         raise ValueError("min_similarity must be above 0 and at most 1")
     members = materialize(members.distinct())
     sets = materialize(_describe_sets(members).where(F.col("size") >= min_size))
-    distinct_sets = materialize(sets.groupBy(*sets.drop("owner").columns).agg(F.min("owner").alias("owner"), F.count("*").alias("copies")))
+    equal_sets = sets.groupBy(*sets.drop("owner").columns)
+    distinct_sets = materialize(equal_sets.agg(F.min("owner").alias("owner"), F.count("*").alias("copies")))
 
     candidates = _jaccard_candidates(members, distinct_sets.drop("fingerprint", "copies"), threshold)
     union_size = F.col("size") + F.col("other_size") - F.col("count")
@@ -143,7 +144,8 @@ def _shared_members(members: DataFrame, min_overlap: int) -> tuple[DataFrame, in
     members = materialize(members.distinct())
     items = materialize(members.groupBy("item").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1))
     shared = materialize(lookup(members, items, ["item"]))
-    owners = materialize(shared.groupBy("owner").agg(F.count("*").alias("degree")).where(F.col("degree") >= min_overlap))
+    degrees = shared.groupBy("owner").agg(F.count("*").alias("degree"))
+    owners = materialize(degrees.where(F.col("degree") >= min_overlap))
     kept, measured = materialize_measured(
         lookup(shared, owners, ["owner"]).withColumn("weight", F.lit(1)), crowd=F.max("crowd")
     )
@@ -153,7 +155,8 @@ def _shared_members(members: DataFrame, min_overlap: int) -> tuple[DataFrame, in
 def _obvious_links(members: DataFrame, min_overlap: int) -> DataFrame:
     """Links to the busiest owner of enough of one's items, and between owners with the same most crowded items."""
     busiest = materialize(members.groupBy("item").agg(most_counted("owner", "degree").alias("target")))
-    to_busiest = lookup(members, busiest, ["item"]).groupBy("owner", "target").count().where(F.col("count") >= min_overlap)
+    meetings = lookup(members, busiest, ["item"]).groupBy("owner", "target").count()
+    to_busiest = meetings.where(F.col("count") >= min_overlap).select("owner", "target")
 
     signatures = materialize(
         top_n_per_group(members, ["owner"], [F.desc("crowd"), "item"], min_overlap)
@@ -164,7 +167,7 @@ def _obvious_links(members: DataFrame, min_overlap: int) -> DataFrame:
     )
     first_signer = materialize(signatures.groupBy("signature").agg(F.min("owner").alias("target")))
     to_first_signer = lookup(signatures, first_signer, ["signature"])
-    return to_busiest.select("owner", "target").union(to_first_signer.select("owner", "target")).toDF("source", "target")
+    return to_busiest.union(to_first_signer.select("owner", "target")).toDF("source", "target")
 
 
 def _describe_sets(members: DataFrame) -> DataFrame:
@@ -176,7 +179,8 @@ def _describe_sets(members: DataFrame) -> DataFrame:
         F.bit_xor(F.when(F.shiftright(bit, 6) == word, mask).otherwise(0)).alias(f"bits_{word}")
         for word in range(_BITMAP_WORDS)
     ]
-    return members.groupBy("owner").agg(F.count("*").alias("size"), F.concat_ws(" ", *halves).alias("fingerprint"), *words)
+    fingerprint = F.concat_ws(" ", *halves).alias("fingerprint")
+    return members.groupBy("owner").agg(F.count("*").alias("size"), fingerprint, *words)
 
 
 def _jaccard_candidates(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -1,7 +1,8 @@
 WITH credited AS (
     SELECT user_id,
            (SELECT first(ad_id ORDER BY event_time DESC, ad_id) FROM ad_clicks click
-            WHERE click.user_id = purchase.user_id::VARCHAR AND event_time BETWEEN ts - INTERVAL 24 HOUR AND ts) AS ad_id
+            WHERE click.user_id = purchase.user_id::VARCHAR
+              AND event_time BETWEEN ts - INTERVAL 24 HOUR AND ts) AS ad_id
     FROM typed_actions purchase
     WHERE kind = 'order'
 )

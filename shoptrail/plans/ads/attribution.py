@@ -25,7 +25,9 @@ def credit_last_click(clicks: DataFrame, actions: DataFrame, lookback_hours: int
     touches = _touches(clicks)
     markers = touches.groupBy("user_id", "event_ms").agg(F.min("ad_id").alias("ad_id"))
     orders = materialize(
-        order_times(actions).groupBy("user_id", F.col("order_ms").alias("event_ms")).agg(F.count("*").alias("order_count"))
+        order_times(actions)
+        .groupBy("user_id", F.col("order_ms").alias("event_ms"))
+        .agg(F.count("*").alias("order_count"))
     )
     credited = (
         with_latest(orders, markers, ["user_id"], "event_ms", SLICE_MILLIS)

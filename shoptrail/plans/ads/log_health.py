@@ -30,7 +30,11 @@ def offset_runs(log: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> D
         .withColumn("run", F.col("log_offset") - F.row_number().over(block.orderBy("log_offset")))
         .groupBy("log_partition", "block", "run")
         .agg(F.min("log_offset").alias("first_offset"), F.max("log_offset").alias("last_offset"), *sums("redelivered"))
-        .withColumns({"following": F.lead(first).over(block.orderBy(first)), "before": F.lag(last).over(block.orderBy(first))})
+        .select(
+            "*",
+            F.lag(last).over(block.orderBy(first)).alias("before"),
+            F.lead(first).over(block.orderBy(first)).alias("following"),
+        )
     )
     is_inner = F.col("before").isNotNull() & following.isNotNull()
 
@@ -57,7 +61,7 @@ def offset_runs(log: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> D
 def hourly_lateness(clicks: DataFrame) -> DataFrame:
     """Per hour of arrival, exact figures of the lag from a click's own time to its arrival."""
     arrival_ms, lag = F.unix_millis("arrival_time"), F.col("lag")
-    lags = clicks.select(hour_of_millis(arrival_ms).alias("arrival_hour"), (arrival_ms - F.col("event_ms")).alias("lag"))
+    lags = clicks.withColumns({"arrival_hour": hour_of_millis(arrival_ms), "lag": arrival_ms - F.col("event_ms")})
     return (
         cumulative_histogram(lags, ["arrival_hour"], "lag")
         .groupBy("arrival_hour")

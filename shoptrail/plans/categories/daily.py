@@ -3,7 +3,6 @@
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptrail import files
 from shoptrail.functions.aggregates import sums

@@ -94,10 +94,10 @@ def mine_category_sequences(actions: DataFrame, min_share: float = 0.01) -> Data
     quadruples = frequent(followed_by(three_steps, "c", "d").where(F.col("reached") < F.col("left")), *"abcd")
 
     found = [
-        counts.select(F.concat_ws(",", *names).alias("categories"), F.lit(len(names)).alias("step_count"), "session_count")
+        counts.select(F.concat_ws(",", *names), F.lit(len(names)), "session_count")
         for counts, names in ((pairs, "ab"), (triples, "abc"), (quadruples, "abcd"))
     ]
-    return reduce(DataFrame.unionByName, found)
+    return reduce(DataFrame.union, found).toDF("categories", "step_count", "session_count")
 
 
 def frequent_category_sets(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:

@@ -10,7 +10,7 @@ from shoptrail.operators.sequences import SLICE_MILLIS, trailing_totals
 from shoptrail.sinks.members import UserSet
 from shoptrail.sources.ad_log import read_clicks
 from shoptrail.sources.schemas import BLACKLIST
-from shoptrail.sources.tables import read_table
+from shoptrail.sources.tables import one_row, read_table
 from shoptrail.workspace import materialize, new_folder
 
 BAN_THRESHOLD = 10
@@ -64,9 +64,9 @@ def sweep_thresholds(clicks: DataFrame, blacklist: DataFrame, lowest: int = 2, h
         )
     )
     # An empty group at the highest peak brings out the thresholds that flag nobody.
-    nobody = clicks.sparkSession.range(1, numPartitions=1).select(F.lit(highest), F.lit(0), F.lit(0), F.lit(0))
+    nobody = one_row(clicks.sparkSession, peak=highest, flagged_users=0, listed_users=0, flagged_clicks=0)
     return (
-        by_peak.union(nobody)
+        by_peak.unionByName(nobody)
         .withColumn("threshold", F.explode(F.sequence(F.lit(lowest), "peak")))
         .groupBy("threshold")
         .agg(*sums("flagged_users", "listed_users", "flagged_clicks"))
@@ -101,7 +101,8 @@ def blacklist_merge(
     spark: SparkSession, data_dir: str, output: str | None = None, threshold: int = BAN_THRESHOLD
 ) -> DataFrame:
     """Scan the stored ad log for offenders, and add them and the listed users to the user set at ``output``."""
-    merged = materialize(merge_offenders(read_clicks(spark, data_dir), read_table(spark, data_dir, BLACKLIST), threshold))
+    blacklist = read_table(spark, data_dir, BLACKLIST)
+    merged = materialize(merge_offenders(read_clicks(spark, data_dir), blacklist, threshold))
     UserSet(spark, output or new_folder(spark, "blacklist")).add(merged)
     return merged
 

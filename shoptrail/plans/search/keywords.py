@@ -42,7 +42,9 @@ def credit_clicks_to_searches(actions: DataFrame) -> DataFrame:
     Of several searches in the same second, the smallest keyword gets the credit.
     """
     searched = materialize(
-        in_sessions(searches(actions)).groupBy("session_id", "second", "keyword").agg(F.count("*").alias("search_count"))
+        in_sessions(searches(actions))
+        .groupBy("session_id", "second", "keyword")
+        .agg(F.count("*").alias("search_count"))
     )
     markers = searched.groupBy("session_id", "second").agg(F.min("keyword").alias("keyword"))
     clicks = materialize(
@@ -76,6 +78,8 @@ def sketch_frequent_keywords(actions: DataFrame, min_share: float = 0.001) -> Da
             F.call_function("approx_top_k_accumulate", F.col("keyword"), F.lit(tracked)).alias("sketch"),
             F.count("*").alias("total_searches"),
         )
+        # Without a key, Spark would combine no sketches at all in each empty partition, which it fails on.
+        .groupBy(F.lit(True))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
             *sums("total_searches"),

@@ -82,7 +82,8 @@ def sample_sessions(actions: DataFrame, one_in: int = 10, seed: int = 0) -> Data
         F.xxhash64(F.lit(seed), "session_id").alias("ticket"),
         F.lit(1).alias("one"),
     )
-    placed = with_running_total(materialize(tickets), ["start_hour"], ["ticket", "session_id"], "one", _TICKETS_PER_SLICE)
+    order = ["ticket", "session_id"]
+    placed = with_running_total(materialize(tickets), ["start_hour"], order, "one", _TICKETS_PER_SLICE)
     drawn = placed.where((F.col("running") - 1) * one_in < F.col("total"))
     return drawn.select("session_id", "start_hour", "action_count")
 

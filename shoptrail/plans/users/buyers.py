@@ -30,7 +30,8 @@ def score_buyers(actions: DataFrame, grades: int = 5) -> DataFrame:
     values = buyers.unpivot([], list(SCORED_MEASURES.values()), "measure", "value")
     smaller = F.col("running") - F.col("frequency")
     starts = [F.min(F.when(smaller * grades >= F.col("total") * step, F.col("value"))) for step in range(1, grades)]
-    limits = cumulative_histogram(values, ["measure"], "value").groupBy("measure").agg(F.array_compact(F.array(*starts)))
+    histogram = cumulative_histogram(values, ["measure"], "value")
+    limits = histogram.groupBy("measure").agg(F.array_compact(F.array(*starts)))
     grade_starts = dict(limits.take(len(SCORED_MEASURES)))
 
     def grade(measure: str) -> Column:

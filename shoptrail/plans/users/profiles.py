@@ -8,7 +8,7 @@ from shoptrail.functions.aggregates import sums
 from shoptrail.plans.periods import LATEST_WEEK
 from shoptrail.sinks.store import AppendTable, KeyedTable, Store
 from shoptrail.sources.actions import deliveries, timed
-from shoptrail.sources.tables import read_actions
+from shoptrail.sources.tables import one_row, read_actions
 from shoptrail.workspace import materialize, new_folder
 
 
@@ -51,7 +51,7 @@ class UserProfiles:
                     F.max("last_place").alias("last_place"),
                 )
             )
-            self.applied.write(self.store.spark.range(1, numPartitions=1).select(F.lit(delivery).alias("delivery")))
+            self.applied.write(one_row(self.store.spark, delivery=delivery))
 
     def read(self) -> DataFrame:
         """The current profile of every user."""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import has_id, is_click
-from shoptrail.functions.text import is_filled
+from shoptrail.functions.text import id_list, is_filled
 from shoptrail.functions.times import day_of, parse_day, parse_second
 from shoptrail.operators.joins import lookup
 from shoptrail.sinks.tables import replace_table
@@ -27,9 +27,14 @@ def failing_rows(actions: DataFrame, users: DataFrame, products: DataFrame, citi
         # The ids without a dimension row are usually few enough to broadcast when the dimension is not.
         orphans = materialize(actions.select(column).distinct().join(known.toDF(column), column, "left_anti"))
         marked = lookup(marked, orphans.withColumn(f"orphan_{column}", F.lit(True)), [column], "left")
-    distinct = marked.groupBy(*marked.columns).agg(F.count("*").alias("copies"))
-    broken = F.array_compact(F.array(*(F.when(fails, rule) for rule, fails in _rules().items())))
-    return distinct.select(*actions.columns, "copies", broken.alias("rules")).where(F.size("rules") > 0)
+    broken = F.concat_ws(",", *(F.when(fails, rule) for rule, fails in _row_rules().items()))
+    repeated = F.when(F.col("copies") > 1, REPEATED_ROW)
+    return (
+        marked.groupBy(*actions.columns, broken.alias("broken"))
+        .agg(F.count("*").alias("copies"))
+        .where((F.col("broken") != "") | repeated.isNotNull())
+        .select(*actions.columns, "copies", id_list(F.concat_ws(",", "broken", repeated)).alias("rules"))
+    )
 
 
 def count_failures(failures: DataFrame, total_rows: int) -> DataFrame:
@@ -39,9 +44,10 @@ def count_failures(failures: DataFrame, total_rows: int) -> DataFrame:
         weight = F.col("copies") - 1 if rule == REPEATED_ROW else F.col("copies")
         return F.coalesce(F.sum(F.when(F.array_contains("rules", rule), weight)), F.lit(0)).alias(rule)
 
+    rules = [*_row_rules(), REPEATED_ROW]
     return (
-        failures.agg(*map(failed_rows, _rules()))
-        .unpivot([], list(_rules()), "rule", "failed_rows")
+        failures.agg(*map(failed_rows, rules))
+        .unpivot([], rules, "rule", "failed_rows")
         .withColumn("total_rows", F.lit(total_rows).cast("long"))
     )
 
@@ -54,7 +60,7 @@ def action_quality_report(spark: SparkSession, data_dir: str, output: str | None
     return count_failures(stored, actions.count())
 
 
-def _rules() -> dict[str, Column]:
+def _row_rules() -> dict[str, Column]:
     day, second = parse_day("date"), parse_second("action_time")
     kinds = [is_click(), *map(is_filled, ("order_category_ids", "pay_category_ids", "search_keyword"))]
     return {
@@ -68,7 +74,6 @@ def _rules() -> dict[str, Column]:
         "unknown_user": F.col("user_id").isNull() | F.col("orphan_user_id"),
         "unknown_city": F.col("city_id").isNull() | F.col("orphan_city_id"),
         "unknown_product": has_id("click_product_id") & F.col("orphan_click_product_id"),
-        REPEATED_ROW: F.col("copies") > 1,
     }
 
 

@@ -21,7 +21,8 @@ def hash_entries(rows: DataFrame, store_key: Column, field: str, value: str) ->
 
 def set_entries(rows: DataFrame, store_key: str, member: str) -> DataFrame:
     """Entries that add the column ``member`` to the set ``store_key``."""
-    return rows.select(F.lit(store_key), member, F.lit(None).cast("string")).toDF("store_key", "field", "value")
+    members = rows.select(member).distinct()
+    return members.select(F.lit(store_key), member, F.lit(None).cast("string")).toDF("store_key", "field", "value")
 
 
 @dataclass(frozen=True)

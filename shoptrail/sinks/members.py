@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import files
+from shoptrail.sources.tables import read_folders
 
 
 class UserSet:
@@ -21,8 +22,7 @@ class UserSet:
 
     def read(self) -> DataFrame:
         """Return the members as they are stored now."""
-        paths = [self.path] if files.exists(self.spark, self.path) else []
-        return self.spark.read.schema(self.SCHEMA).parquet(*paths)
+        return read_folders(self.spark, [self.path] if files.exists(self.spark, self.path) else [], self.SCHEMA)
 
     def add(self, users: DataFrame) -> None:
         """Append the users that are not yet members. Repeating a call, even one that failed midway, is harmless."""

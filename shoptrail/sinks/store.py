@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail import files
 from shoptrail.functions.aggregates import sums
+from shoptrail.sources.tables import read_folders
 
 MERGE_FACTOR = 16
 MAX_LISTED_VALUES = 64
@@ -134,8 +135,7 @@ class AppendTable:
         clustered.write.parquet(self.store.own_paths.claim(self.store.spark, folder), mode="overwrite")
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
-        rows = self.store.spark.read.schema(self.schema).parquet(*folders)
-        return rows if folders else rows.limit(0)
+        return read_folders(self.store.spark, folders, self.schema)
 
 
 class CounterTable(AppendTable):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import action_kind, id_or_null, is_click, is_order, is_payment
+from shoptrail.functions.actions import id_or_null, is_order, shopping_kind
 from shoptrail.functions.text import BLANK_CHARACTERS, id_list
 from shoptrail.functions.times import MILLIS, lenient_second, looks_like_time
 
@@ -68,11 +68,10 @@ def _mentions(actions: DataFrame, subject: str) -> DataFrame:
     ids = (
         F.when(kind == "click", F.array(id_or_null(f"click_{subject}_id").cast("string")))
         .when(kind == "order", id_list(f"order_{subject}_ids"))
-        .otherwise(id_list(f"pay_{subject}_ids"))
+        .when(kind == "pay", id_list(f"pay_{subject}_ids"))
     )
     return (
-        actions.where(is_click() | is_order() | is_payment())
-        .withColumn("kind", action_kind())
+        actions.withColumn("kind", shopping_kind())
         .select("*", F.posexplode(ids).alias("position", f"{subject}_id"))
         .where(F.col(f"{subject}_id").isNotNull())
     )

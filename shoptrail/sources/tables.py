@@ -1,8 +1,11 @@
 """Batch readers for a folder of Parquet tables and for a catalog database."""
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoptrail import files
 from shoptrail.sources.schemas import ACTIONS, conform
@@ -19,6 +22,16 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(data_dir, table)), table)
 
 
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType | str) -> DataFrame:
+    """Read Parquet folders of a known schema. With none, the optimizer can tell that there are no rows."""
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema).limit(0)
+
+
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A single row of constants, made without a Python worker."""
+    return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+
+
 def read_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the action table from a data folder."""
     return read_table(spark, data_dir, ACTIONS)

@@ -1,8 +1,5 @@
 """Jobs that pass the ad stream on: decoded, without banned users, or without copies."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,25 +12,12 @@ from shoptrail.sources.feeds import open_feed
 from shoptrail.sources.schemas import AD_LOG
 from shoptrail.streaming.blacklists import given_blacklist
 from shoptrail.streaming.job import CATCH_UP, AdLogJob, Schedule, StreamJob
+from shoptrail.streaming.state import expiring, thin_copies, timely_clicks
 
 _POSITION = "log_partition bigint, log_offset bigint"
 _CLICK = "event_time timestamp, area string, city string, user_id string, ad_id string"
 
 
-def thin_copies(stream: DataFrame) -> DataFrame:
-    """Drop the rows that repeat within one Arrow batch.
-
-    A streaming ``dropDuplicates`` or join shuffles every copy to the task that owns its key. Thinning first
-    leaves that task one copy in thousands.
-    """
-
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct_rows, stream.schema)
-
-
 class ClickArchive(StreamJob):
     """Appends decoded clicks to ``archive``, partitioned by their own day, and other records to ``quarantine``."""
 
@@ -68,12 +52,16 @@ class BlacklistFilter(AdLogJob):
 
 
 class DistinctClicks(StreamJob):
-    """Appends each click to ``clicks`` when it is first seen. Copies may come at any time, so no key expires."""
+    """Appends each click to ``clicks`` when it is first seen, and remembers it for good or for ``late_hours``."""
+
+    def __init__(self, spark: SparkSession, path: str | None, late_hours: int | None) -> None:
+        super().__init__(spark, path)
+        self.late_hours = late_hours
 
     def writers(self, source: str, batch_limit: int | None) -> dict[str, DataStreamWriter]:
-        clicks = decode_clicks(open_feed(self.spark, source, AD_LOG, batch_limit)).select(*CLICK_FIELDS)
-        distinct = thin_copies(clicks).dropDuplicates().select(event_time(), *TEXT_FIELDS)
-        return {"clicks": self.appending(distinct, "clicks")}
+        clicks = timely_clicks(decode_clicks(open_feed(self.spark, source, AD_LOG, batch_limit)), self.late_hours)
+        thinned = thin_copies(clicks.select(*CLICK_FIELDS)).select(event_time(), *TEXT_FIELDS)
+        return {"clicks": self.appending(expiring(thinned, "event_time", self.late_hours).dropDuplicates(), "clicks")}
 
     def result(self) -> DataFrame:
         return self.appended("clicks", _CLICK)
@@ -98,7 +86,11 @@ def ad_blacklist_filter(
 
 
 def stream_ad_dedup(
-    spark: SparkSession, source: str, store: str | None = None, schedule: Schedule = CATCH_UP
+    spark: SparkSession,
+    source: str,
+    store: str | None = None,
+    late_hours: int | None = None,
+    schedule: Schedule = CATCH_UP,
 ) -> DataFrame:
     """Remove redelivered and resent clicks from the ad stream, so that each click is passed on once."""
-    return DistinctClicks(spark, store).run(source, schedule)
+    return DistinctClicks(spark, store, late_hours).run(source, schedule)

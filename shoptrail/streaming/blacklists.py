@@ -7,13 +7,13 @@ from shoptrail import files
 from shoptrail.functions.times import MILLIS, floor_to
 from shoptrail.operators.joins import lookup
 from shoptrail.plans.fraud.rules import BAN_THRESHOLD, COUNTER_KEYS, is_offence, listed_users
-from shoptrail.sinks.keyvalue import KeyValueStore, hash_entries, set_entries
+from shoptrail.sinks.keyvalue import KeyValueStore, set_entries
 from shoptrail.sinks.members import UserSet
 from shoptrail.sinks.store import CounterTable, KeyedTable, touched
 from shoptrail.sources.feeds import is_data_folder
 from shoptrail.sources.schemas import BLACKLIST
 from shoptrail.sources.tables import table_path
-from shoptrail.streaming.counts import running_daily_counts, store_field
+from shoptrail.streaming.counts import running_daily_counts, store_field, total_entries
 from shoptrail.streaming.job import CATCH_UP, AdLogJob, Schedule
 from shoptrail.workspace import materialize
 
@@ -58,9 +58,13 @@ class OffenderDetection(AdLogJob):
         return running_daily_counts(super().prepare(feed), ["ad_id", "user_id"], self.late_hours)
 
     def merge(self, batch: DataFrame) -> None:
-        offenders = materialize(batch.where(is_offence(self.threshold)).select("user_id"))
+        self.flag(materialize(batch.where(is_offence(self.threshold)).select("user_id")))
+
+    def flag(self, offenders: DataFrame) -> None:
+        """Add users to the stored set of offenders, and to the served one."""
         self.offenders.add(offenders)
-        self.publish(set_entries(offenders, FLAGGED_KEY, "user_id"))
+        if self.serving:
+            self.serving.publish(set_entries(offenders, FLAGGED_KEY, "user_id"))
 
     def result(self) -> DataFrame:
         return self.offenders.read().select("user_id")
@@ -82,9 +86,9 @@ class UserClickCounters(OffenderDetection):
 
     def merge(self, batch: DataFrame) -> None:
         changed = self.counters.write(batch.withColumn("store_field", store_field(*COUNTER_KEYS)))
-        offenders = changed.where(is_offence(self.threshold))
-        self.offenders.add(offenders)
-        self.publish(self._entries(changed, offenders))
+        self.flag(changed.where(is_offence(self.threshold)))
+        if self.serving:
+            self.serving.publish(total_entries(self.counters, USER_COUNTERS_KEY, changed))
 
     def result(self) -> DataFrame:
         flags = self.counters.read().join(listed_users(self.offenders.read()), "user_id", "left")
@@ -92,12 +96,8 @@ class UserClickCounters(OffenderDetection):
 
     def served(self) -> DataFrame:
         """All entries that the job keeps in the key-value store."""
-        return self._entries(self.counters.read(), self.offenders.read())
-
-    @staticmethod
-    def _entries(counters: DataFrame, offenders: DataFrame) -> DataFrame:
-        totals = hash_entries(counters, F.lit(USER_COUNTERS_KEY), "store_field", "click_count")
-        return totals.union(set_entries(offenders, FLAGGED_KEY, "user_id"))
+        flagged = set_entries(self.offenders.read(), FLAGGED_KEY, "user_id")
+        return total_entries(self.counters, USER_COUNTERS_KEY).union(flagged)
 
 
 class EnforcedBlacklist(AdLogJob):
@@ -121,9 +121,10 @@ class EnforcedBlacklist(AdLogJob):
         self.admitted = CounterTable(self.store, "admitted", COUNTER_COLUMNS, ["click_count"])
 
     def ban(self, users: DataFrame) -> None:
-        """Ban users outright, before the stream starts or while it runs."""
-        self.blacklist.add(users.select("user_id"))
-        self.publish(set_entries(users, BANNED_KEY, "user_id"))
+        """Ban users from their ``added_at``, or outright if they have none."""
+        if self.serving:
+            self.serving.publish(set_entries(users, BANNED_KEY, "user_id"))
+        self.blacklist.add(users)
 
     def merge(self, batch: DataFrame) -> None:
         interval_ms = BAN_INTERVAL_SECONDS * MILLIS
@@ -140,8 +141,7 @@ class EnforcedBlacklist(AdLogJob):
             .where(is_offence(self.threshold) & F.col("interval_end").isNotNull())
             .select("user_id", F.col("interval_end").alias("added_at"))
         )
-        self.publish(set_entries(offences, BANNED_KEY, "user_id").distinct())
-        self.blacklist.add(offences)
+        self.ban(offences)
         self.admitted.write(self._admit(counts))
 
     def result(self) -> DataFrame:

@@ -35,7 +35,11 @@ class ClickBursts(AdLogJob):
     def merge(self, batch: DataFrame) -> None:
         spans, measured = materialize_measured(
             batch.groupBy("user_id", "ad_id", floor_to("event_ms", self.gap_ms))
-            .agg(F.min("event_ms").alias("first_ms"), F.max("event_ms").alias("last_ms"), F.count("*").alias("click_count"))
+            .agg(
+                F.min("event_ms").alias("first_ms"),
+                F.max("event_ms").alias("last_ms"),
+                F.count("*").alias("click_count"),
+            )
             .select(*self.burst_ads.schema.names),
             earliest=F.min("first_ms"),
         )
@@ -70,7 +74,11 @@ class ClickBursts(AdLogJob):
     def _long_bursts(self, burst_ads: DataFrame) -> DataFrame:
         return (
             burst_ads.groupBy("user_id", F.timestamp_millis("first_ms").alias("burst_start"))
-            .agg(F.timestamp_millis(F.max("last_ms")).alias("burst_end"), *sums("click_count"), F.count("*").alias("ad_count"))
+            .agg(
+                F.timestamp_millis(F.max("last_ms")).alias("burst_end"),
+                *sums("click_count"),
+                F.count("*").alias("ad_count"),
+            )
             .where(F.col("click_count") >= self.min_clicks)
         )
 

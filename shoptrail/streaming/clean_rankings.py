@@ -26,7 +26,9 @@ class CleanTopAds(AdLogJob):
         self.exclusions = AppendTable(self.store, "exclusions", "user_id string")
         self.shares = CounterTable(self.store, "shares", f"{AREA_AD_COLUMNS}, user_id string", ["click_count"])
         self.totals = CounterTable(self.store, "totals", AREA_AD_COLUMNS, ["click_count"])
-        self.rankings = KeyedTable(self.store, "rankings", "date date, area string, rank int", "ad_id string, click_count bigint")
+        self.rankings = KeyedTable(
+            self.store, "rankings", "date date, area string, rank int", "ad_id string, click_count bigint"
+        )
 
     def merge(self, batch: DataFrame) -> None:
         excluded_before = self.exclusions.read()

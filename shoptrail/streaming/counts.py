@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.aggregates import sums
 from shoptrail.functions.sketches import distinct_sketch
-from shoptrail.functions.times import HOUR, day_of
+from shoptrail.functions.times import day_of
 from shoptrail.operators.ranking import top_n_per_group
 from shoptrail.sinks.keyvalue import KeyValueStore, hash_entries
 from shoptrail.sinks.store import CounterTable, KeyedTable, touched
-from shoptrail.sources.ad_log import event_time, is_timely
+from shoptrail.sources.ad_log import event_time
 from shoptrail.streaming.job import CATCH_UP, AdLogJob, Schedule
+from shoptrail.streaming.state import expiring, timely_clicks
 from shoptrail.workspace import materialize
 
 AREA_AD_KEYS = ("date", "area", "ad_id")
@@ -24,10 +25,17 @@ TOP_ADS_KEY_PREFIX = "top3_ads_per_day:"
 
 
 def store_field(*columns: str) -> Column:
-    """The hash field that a total is served under. It can be ambiguous, so nothing is ever grouped by it."""
+    """The hash field that a total is served under. Names with underscores can make two of them equal."""
     return F.concat_ws("_", *columns)
 
 
+def total_entries(totals: KeyedTable, store_key: str, changed: DataFrame | None = None) -> DataFrame:
+    """The hash entries of all stored totals, or of the ``changed`` ones. Totals that share a field are added."""
+    rows = totals.read() if changed is None else totals.read(touched(changed, "date"), changed.select("store_field"))
+    fields = rows.groupBy("store_field").agg(*sums("click_count"))
+    return hash_entries(fields, F.lit(store_key), "store_field", "click_count")
+
+
 def running_daily_counts(clicks: DataFrame, keys: Sequence[str], late_hours: int | None = None) -> DataFrame:
     """A streaming ``click_count`` by the clicks' own ``date`` and ``keys``.
 
@@ -39,10 +47,7 @@ def running_daily_counts(clicks: DataFrame, keys: Sequence[str], late_hours: int
     if late_hours is None:
         return clicks.groupBy("date", *keys).agg(click_count)
     return (
-        clicks.where(is_timely(late_hours * HOUR))
-        .withColumn("event_time", event_time())
-        # The newest click can be as far ahead of the clock as a straggler is behind it.
-        .withWatermark("event_time", f"{2 * late_hours} hours")
+        expiring(timely_clicks(clicks, late_hours).select("*", event_time()), "event_time", late_hours)
         .groupBy(F.window("event_time", "1 day"), *keys)
         .agg(click_count)
         .select(day_of(F.unix_seconds("window.start")).alias("date"), *keys, "click_count")
@@ -70,7 +75,10 @@ class ClickTotals(AdLogJob):
         super().__init__(spark, path, serving)
         self.late_hours = late_hours
         self.totals = KeyedTable(
-            self.store, "totals", "date date, area string, city string, ad_id string", "store_field string, click_count bigint"
+            self.store,
+            "totals",
+            "date date, area string, city string, ad_id string",
+            "store_field string, click_count bigint",
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -78,28 +86,29 @@ class ClickTotals(AdLogJob):
 
     def merge(self, batch: DataFrame) -> None:
         changed = self.totals.write(batch.withColumn("store_field", store_field(*self.totals.keys)))
-        self.publish(self._entries(changed))
+        if self.serving:
+            self.serving.publish(total_entries(self.totals, CLICK_TOTALS_KEY, changed))
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
     def served(self) -> DataFrame:
         """All entries that the job keeps in the key-value store."""
-        return self._entries(self.result())
-
-    @staticmethod
-    def _entries(totals: DataFrame) -> DataFrame:
-        return hash_entries(totals, F.lit(CLICK_TOTALS_KEY), "store_field", "click_count")
+        return total_entries(self.totals, CLICK_TOTALS_KEY)
 
 
 class AreaTopAds(AdLogJob):
     """Adds each micro-batch to totals per date, area and ad, and ranks again the areas it touched."""
 
-    def __init__(self, spark: SparkSession, path: str | None, ads: int = 3, serving: KeyValueStore | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str | None, ads: int = 3, serving: KeyValueStore | None = None
+    ) -> None:
         super().__init__(spark, path, serving)
         self.ads = ads
         self.totals = CounterTable(self.store, "totals", AREA_AD_COLUMNS, ["click_count"])
-        self.rankings = KeyedTable(self.store, "rankings", "date date, area string", "store_key string, top_ads_json string")
+        self.rankings = KeyedTable(
+            self.store, "rankings", "date date, area string", "store_key string, top_ads_json string"
+        )
 
     def merge(self, batch: DataFrame) -> None:
         changes = self.totals.write(batch.withColumn("click_count", F.lit(1)))
@@ -110,7 +119,9 @@ class AreaTopAds(AdLogJob):
             .agg(F.to_json(F.map_from_entries(in_order["entry"])).alias("top_ads_json"))
             .withColumn("store_key", F.concat(F.lit(TOP_ADS_KEY_PREFIX), F.col("date").cast("string")))
         )
-        self.publish(self._entries(self.rankings.write(rankings)))
+        changed = self.rankings.write(rankings)
+        if self.serving:
+            self.serving.publish(self._entries(changed))
 
     def result(self) -> DataFrame:
         return self.rankings.read()
@@ -129,11 +140,15 @@ class AdReach(AdLogJob):
 
     def __init__(self, spark: SparkSession, path: str | None) -> None:
         super().__init__(spark, path)
-        self.reach = KeyedTable(self.store, "reach", AREA_AD_COLUMNS, "click_count bigint, user_estimate bigint, sketch binary")
+        self.reach = KeyedTable(
+            self.store, "reach", AREA_AD_COLUMNS, "click_count bigint, user_estimate bigint, sketch binary"
+        )
 
     def merge(self, batch: DataFrame) -> None:
         fresh = materialize(
-            batch.groupBy(*AREA_AD_KEYS).agg(F.count("*").alias("click_count"), distinct_sketch("user_id").alias("sketch"))
+            batch.groupBy(*AREA_AD_KEYS).agg(
+                F.count("*").alias("click_count"), distinct_sketch("user_id").alias("sketch")
+            )
         )
         stored = self.reach.read(touched(fresh, "date"), fresh.select(*AREA_AD_KEYS))
         merged = (

@@ -35,7 +35,10 @@ class DailyPageDwell(MergeJob):
         self.steps = CounterTable(self.store, "steps", f"{slice_key}, {step}", ["views"])
         self.slice_ends = KeyedTable(self.store, "slice_ends", slice_key, f"first struct<{step}>, last struct<{step}>")
         self.figures = KeyedTable(
-            self.store, "figures", "day date, page_id bigint", "sample_count bigint, total_ms bigint, avg_dwell_ms bigint"
+            self.store,
+            "figures",
+            "day date, page_id bigint",
+            "sample_count bigint, total_ms bigint, avg_dwell_ms bigint",
         )
 
     def merge(self, batch: DataFrame) -> None:

@@ -38,7 +38,9 @@ class ExpiringBans(AdLogJob):
         self.threshold = threshold
         self.ban_us = ban_hours * HOUR * MILLIS * MILLIS
         self.counters = CounterTable(self.store, "counters", f"{COUNTER_COLUMNS}, free_us bigint", ["click_count"])
-        self.bans = KeyedTable(self.store, "bans", "user_id string, start_us bigint", "ad_id string, dropped_count bigint")
+        self.bans = KeyedTable(
+            self.store, "bans", "user_id string, start_us bigint", "ad_id string, dropped_count bigint"
+        )
 
     def merge(self, batch: DataFrame) -> None:
         records = materialize(
@@ -58,7 +60,8 @@ class ExpiringBans(AdLogJob):
         self.counters.write(self._after(records, last_bans, "left"))
 
     def result(self) -> DataFrame:
-        return self.bans.read().select("user_id", F.timestamp_micros("start_us").alias("ban_start"), "ad_id", "dropped_count")
+        ban_start = F.timestamp_micros("start_us").alias("ban_start")
+        return self.bans.read().select("user_id", ban_start, "ad_id", "dropped_count")
 
     def _new_bans(self, records: DataFrame, previous: DataFrame) -> Iterator[DataFrame]:
         """Yield each user's first new ban, then their second, and so on."""

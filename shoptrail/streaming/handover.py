@@ -11,8 +11,8 @@ from shoptrail.sources.ad_log import decode_clicks
 from shoptrail.sources.feeds import open_feed
 from shoptrail.sources.schemas import AD_LOG
 from shoptrail.sources.tables import read_table
-from shoptrail.streaming.archive import thin_copies
 from shoptrail.streaming.job import CATCH_UP, AdLogJob, Schedule
+from shoptrail.streaming.state import thin_copies
 
 
 class BackfilledTotals(AdLogJob):
@@ -26,7 +26,9 @@ class BackfilledTotals(AdLogJob):
     def __init__(self, spark: SparkSession, path: str | None) -> None:
         super().__init__(spark, path)
         self.offsets = AppendTable(self.store, "handover", "log_partition bigint, handover_offset bigint")
-        self.totals = CounterTable(self.store, "totals", "hour_start timestamp, ad_id string", ["backfill_count", "stream_count"])
+        self.totals = CounterTable(
+            self.store, "totals", "hour_start timestamp, ad_id string", ["backfill_count", "stream_count"]
+        )
 
     def backfill(self, log: DataFrame, handover: str) -> None:
         """Count each partition up to its greatest offset that arrived before ``handover``, unless that is done."""

@@ -25,6 +25,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -65,14 +66,10 @@ class StreamJob(ABC):
 
     def run(self, source: str, schedule: Schedule = CATCH_UP) -> DataFrame:
         """Process ``source``, named as in ``sources.feeds``, until the schedule ends, and return the result."""
-        with ExitStack() as running:
-            queries = []
-            with _default_settings(self.spark, STATE_SETTINGS):
-                for name, writer in self.writers(str(source), schedule.batch_limit).items():
-                    checkpoint = files.join(self.path, "_checkpoints", name)
-                    queries.append(_triggered(writer, schedule).option("checkpointLocation", checkpoint).start())
-                    running.callback(queries[-1].stop)
-            _wait(self.spark, queries, schedule.stop_marker)
+        self._execute(str(source), schedule)
+        if schedule.interval_seconds is not None and schedule.batch_limit:
+            # Limited micro-batches may have left a backlog when the stop came.
+            self._execute(str(source), Schedule(batch_limit=schedule.batch_limit))
         return self.result()
 
     def appending(self, rows: DataFrame, name: str) -> DataStreamWriter:
@@ -83,6 +80,16 @@ class StreamJob(ABC):
         """Read back what ``appending`` has committed."""
         return self.spark.read.schema(schema).parquet(files.join(self.path, name))
 
+    def _execute(self, source: str, schedule: Schedule) -> None:
+        with ExitStack() as running:
+            queries = []
+            with _default_settings(self.spark, STATE_SETTINGS):
+                for name, writer in self.writers(source, schedule.batch_limit).items():
+                    checkpoint = files.join(self.path, "_checkpoints", name)
+                    queries.append(_triggered(writer, schedule).option("checkpointLocation", checkpoint).start())
+                    running.callback(queries[-1].stop)
+            _wait(self.spark, queries, None if schedule.interval_seconds is None else schedule.stop_marker)
+
 
 class MergeJob(StreamJob):
     """A job that merges each micro-batch of one feed into the tables of a ``Store``."""
@@ -128,11 +135,6 @@ class MergeJob(StreamJob):
         else:
             raise RuntimeError(f"batch {batch_id} does not continue {self.path}: its checkpoint was lost or replaced")
 
-    def publish(self, entries: DataFrame) -> None:
-        """Send changed entries to the key-value store, if the job has one."""
-        if self.serving:
-            self.serving.publish(entries)
-
 
 class AdLogJob(MergeJob):
     """A merge job over decoded ad clicks. Malformed records are set aside in the folder ``malformed``."""

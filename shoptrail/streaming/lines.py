@@ -36,7 +36,7 @@ class LineCounts(MergeJob):
         added = self.counts.write(batch.select(start_ms, "value", F.lit(1)).toDF(*self.counts.schema.names))
         show(_readable(added).orderBy(F.desc("batch_start"), F.desc("line_count")), "Lines received", LINES_SHOWN)
         if self.serving:
-            self.publish(_entries(self.counts.read(touched(added, "start_ms"))))
+            self.serving.publish(_entries(self.counts.read(touched(added, "start_ms"))))
 
     def result(self) -> DataFrame:
         return _readable(self.counts.read())

@@ -9,53 +9,72 @@ from shoptrail.sources.actions import order_times
 from shoptrail.sources.ad_log import decode_clicks
 from shoptrail.sources.feeds import open_feed
 from shoptrail.sources.schemas import ACTIONS, AD_LOG
-from shoptrail.streaming.archive import thin_copies
 from shoptrail.streaming.job import CATCH_UP, Schedule, StreamJob
+from shoptrail.streaming.state import expiring, thin_copies, timely_clicks
 
 _MATCH = "user_id bigint, ad_id string, click_time timestamp, order_time timestamp, delay_ms bigint"
 
 
 class AdOrderMatches(StreamJob):
-    """A stream-stream join without a watermark, since either side may arrive first and any time later.
+    """A stream-stream join in which each side waits for the other, for good or for ``late_hours``.
 
     The join key is the user, a slice of time and a salt. An order therefore meets only the clicks of two slices,
     and a robot's clicks are spread over tasks even within one slice. ``salts`` must not change between restarts.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None, actions: str, within_seconds: int, salts: int) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | None,
+        actions: str,
+        within_seconds: int,
+        salts: int,
+        late_hours: int | None,
+    ) -> None:
         super().__init__(spark, path)
         self.actions = actions
         self.within_ms = within_seconds * MILLIS
         self.salts = salts
+        self.late_hours = late_hours
 
     def writers(self, source: str, batch_limit: int | None) -> dict[str, DataStreamWriter]:
-        clicks = decode_clicks(open_feed(self.spark, source, AD_LOG, batch_limit))
-        clicks = thin_copies(clicks.select("user_id", "ad_id", "event_ms")).withColumns(
-            {"slice": floor_div("event_ms", self.within_ms), "salt": F.pmod(F.hash("event_ms", "ad_id"), self.salts)}
-        )
-        order_slice = floor_div("order_ms", self.within_ms)
-        orders = (
-            thin_copies(order_times(open_feed(self.spark, self.actions, ACTIONS, batch_limit)))
-            .withColumn("slice", F.explode(F.array(order_slice - 1, order_slice)))
-            .withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
-        )
-        delay = F.col("order_ms") - F.col("event_ms")
-        matches = (
-            clicks.join(orders, ["user_id", "slice", "salt"])
-            .where(delay.between(0, self.within_ms))
-            .select(
-                F.col("user_id").cast("long"),
-                "ad_id",
-                F.timestamp_millis("event_ms").alias("click_time"),
-                F.timestamp_millis("order_ms").alias("order_time"),
-                delay.alias("delay_ms"),
-            )
+        clicks = self._clicks(open_feed(self.spark, source, AD_LOG, batch_limit)).alias("click")
+        orders = self._orders(open_feed(self.spark, self.actions, ACTIONS, batch_limit)).alias("order")
+        same_key = [F.col(f"click.{name}") == F.col(f"order.{name}") for name in ("user_id", "slice", "salt")]
+        deadline = F.col("click_time") + F.expr(f"INTERVAL {self.within_ms} MILLISECONDS")
+        matches = clicks.join(orders, [*same_key, F.col("order_time").between(F.col("click_time"), deadline)]).select(
+            F.col("order.user_id").cast("long"),
+            "ad_id",
+            F.timestamp_millis("event_ms").alias("click_time"),
+            "order_time",
+            (F.col("order_ms") - F.col("event_ms")).alias("delay_ms"),
         )
         return {"matches": self.appending(matches.dropDuplicates(), "matches")}
 
     def result(self) -> DataFrame:
         return self.appended("matches", _MATCH)
 
+    def _clicks(self, log: DataFrame) -> DataFrame:
+        clicks = timely_clicks(decode_clicks(log), self.late_hours).select("user_id", "ad_id", "event_ms")
+        keyed = thin_copies(clicks).withColumns(
+            {
+                "click_time": F.timestamp_millis("event_ms"),
+                "slice": floor_div("event_ms", self.within_ms),
+                "salt": F.pmod(F.hash("event_ms", "ad_id"), self.salts),
+            }
+        )
+        return expiring(keyed, "click_time", self.late_hours)
+
+    def _orders(self, actions: DataFrame) -> DataFrame:
+        own_slice = floor_div("order_ms", self.within_ms)
+        keyed = (
+            thin_copies(order_times(actions))
+            .withColumn("order_time", F.timestamp_millis("order_ms"))
+            .withColumn("slice", F.explode(F.array(own_slice - 1, own_slice)))
+            .withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
+        )
+        return expiring(keyed, "order_time", self.late_hours)
+
 
 def stream_ad_order_matches(
     spark: SparkSession,
@@ -63,11 +82,13 @@ def stream_ad_order_matches(
     store: str | None = None,
     actions: str | None = None,
     within_seconds: int = 30 * MINUTE,
-    salts: int = 4,
+    salts: int = 2,
+    late_hours: int | None = None,
     schedule: Schedule = CATCH_UP,
 ) -> DataFrame:
     """Report every ad click that an order of the same user follows shortly after.
 
     ``actions`` is the data folder of the action stream, if that is not ``source``.
     """
-    return AdOrderMatches(spark, store, actions or str(source), within_seconds, salts).run(source, schedule)
+    job = AdOrderMatches(spark, store, actions or str(source), within_seconds, salts, late_hours)
+    return job.run(source, schedule)

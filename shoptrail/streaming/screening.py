@@ -49,9 +49,10 @@ class FraudScreen(AdLogJob):
         )
 
         smallest = F.least(*(self._cell(word, self._place(word)) for word in _WORDS))
+        estimate = F.when(smallest < self.full, smallest).otherwise(F.col("day_total"))
         suspects = (
             counts.join(sketches.where(F.col("day_total") >= self.threshold), _USER_DAY)
-            .select("user_id", F.when(smallest < self.full, smallest).otherwise(F.col("day_total")).alias("peak_estimate"))
+            .select("user_id", estimate.alias("peak_estimate"))
             .where(F.col("peak_estimate") >= self.threshold)
         )
         estimates = suspects.union(self.suspects.read(matching=suspects.select("user_id")))
@@ -72,7 +73,8 @@ class FraudScreen(AdLogJob):
 
     def _merged(self, word: str) -> Column:
         places = [F.lit(cell * self.cell_bits) for cell in range(self.cells)]
-        return reduce(lambda left, right: left.bitwiseOR(right), (self._fill(F.sum(self._cell(word, place)), place) for place in places))
+        cells = [self._fill(F.sum(self._cell(word, place)), place) for place in places]
+        return reduce(lambda left, right: left.bitwiseOR(right), cells)
 
 
 def approx_fraud_screen(

@@ -31,7 +31,9 @@ class _SlidingJob(AdLogJob):
         return floor_to(millis, math.gcd(self.window_seconds, self.slide_seconds) * MILLIS).alias("pane_ms")
 
     def in_windows(self, panes: DataFrame) -> DataFrame:
-        window = F.window(F.timestamp_millis("pane_ms"), f"{self.window_seconds} seconds", f"{self.slide_seconds} seconds")
+        # The offset makes the windows end, rather than start, at multiples of the slide.
+        seconds = (self.window_seconds, self.slide_seconds, -self.window_seconds % self.slide_seconds)
+        window = F.window(F.timestamp_millis("pane_ms"), *(f"{length} seconds" for length in seconds))
         return panes.withColumn("window", window).withColumn("window_end", F.col("window.end"))
 
 
@@ -48,7 +50,9 @@ class ArrivalTrend(_SlidingJob):
         super().__init__(spark, path, window_seconds, slide_seconds)
         self.bucket_seconds = bucket_seconds
         self.panes = CounterTable(self.store, "panes", "pane_ms bigint, bucket_start timestamp", ["click_count"])
-        self.windows = KeyedTable(self.store, "windows", "window_end timestamp, bucket_start timestamp", "click_count bigint")
+        self.windows = KeyedTable(
+            self.store, "windows", "window_end timestamp, bucket_start timestamp", "click_count bigint"
+        )
 
     def merge(self, batch: DataFrame) -> None:
         changes = self.panes.write(

@@ -8,6 +8,7 @@ from shoptrail.functions.times import MINUTE, floor_div
 from shoptrail.sinks.store import AppendTable, KeyedTable, touched
 from shoptrail.sources.actions import product_mentions, timed
 from shoptrail.sources.schemas import ACTIONS
+from shoptrail.sources.tables import one_row
 from shoptrail.streaming.job import CATCH_UP, MergeJob, Schedule
 from shoptrail.workspace import materialize
 
@@ -37,7 +38,7 @@ class UnpaidOrders(MergeJob):
         now = actions.agg(F.greatest(F.max("second"), F.lit(before))).first()[0]
         if now is None:
             return
-        self.clock.write(self.spark.range(1, numPartitions=1).select(F.lit(ACTIONS).alias("feed"), F.lit(now).alias("latest")))
+        self.clock.write(one_row(self.spark, feed=ACTIONS, latest=now))
 
         lines = materialize(
             product_mentions(actions.where(~is_click()))
@@ -51,7 +52,8 @@ class UnpaidOrders(MergeJob):
         self.orders.replace(stored, self._unsettled(orders).withColumn("status", status))
 
     def result(self) -> DataFrame:
-        return self.orders.read().select("user_id", "product_id", F.timestamp_seconds("second").alias("order_time"), "status")
+        order_time = F.timestamp_seconds("second").alias("order_time")
+        return self.orders.read().select("user_id", "product_id", order_time, "status")
 
     def _settled_ranges(self, payments: DataFrame) -> DataFrame:
         return (

@@ -47,11 +47,12 @@ def assert_rows_equal(actual: list[tuple], expected: list[tuple]) -> None:
         assert left == right or all(map(_close, left, right)), f"{left} != {right}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str, may_be_empty: bool = False) -> None:
     """The result has the statement's columns, types and rows. A run's ``task_id`` is not compared."""
     actual = _without_zones(result.drop("task_id").toArrow())
     with connect(data_dir) as connection:
         expected = _without_zones(connection.sql(statement).to_arrow_table())
+    assert may_be_empty or len(expected) > 0, "the data does not exercise the job"
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_rows_equal(rows_of(actual), rows_of(expected))
 
@@ -62,7 +63,8 @@ def _without_zones(table: pa.Table) -> pa.Table:
 
 
 def _columns(table: pa.Table) -> list[tuple]:
-    return [(field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema]
+    types = [[kind.value_type] if pa.types.is_list(kind) else kind for kind in table.schema.types]
+    return list(zip(table.schema.names, types))
 
 
 def _close(left: object, right: object) -> bool:
