@@ -19,6 +19,19 @@ from shoptrail.workspace import temporary_intermediates
 
 JDBC_PASSWORD_VARIABLE = "SHOPTRAIL_JDBC_PASSWORD"
 
+# What the parameters that many jobs share mean. A job's description explains its own.
+_MEANINGS = {
+    "data_dir": "folder that holds the input tables as NAME.parquet",
+    "output": "folder to write to; default: a new one under spark.checkpoint.dir",
+    "source": "data folder, kafka://BROKERS/TOPIC, text:FOLDER or socket://HOST:PORT",
+    "store": "folder of the job's tables and checkpoints; give the same one again to resume",
+    "start_date": "first day, inclusive; blank for no bound",
+    "end_date": "last day, inclusive; blank for no bound",
+    "threshold": "clicks on one ad in one day that make a user an offender",
+    "blacklist": "Parquet file or folder of banned user_id values; default: that of the data folder",
+    "late_hours": "bound the state, by dropping clicks this many hours from their arrival; default: keep all",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job in a Spark application of its own."""
@@ -79,12 +92,13 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         add("--mysql-layout", action="store_true", help="use the column names of existing MySQL report tables")
     else:
         required = parameter.default is parameter.empty
+        default = None if required or parameter.default is None else "default: %(default)s"
         add(
             "--" + parameter.name.replace("_", "-"),
             type=(typing.get_args(parameter.annotation) or [parameter.annotation])[0],
             required=required,
             default=parameter.default,
-            help=None if required or parameter.default is None else "default: %(default)s",
+            help="; ".join(filter(None, [_MEANINGS.get(parameter.name), default])),
         )
 
 

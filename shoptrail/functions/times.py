@@ -29,19 +29,10 @@ def floor_div(number: Column | str, step: int) -> Column:
     return F.call_function("div", floor_to(number, step), F.lit(step))
 
 
-def looks_like_time(column: str) -> Column:
-    """True if the text has exactly the shape ``yyyy-MM-dd HH:mm:ss``."""
-    return F.col(column).rlike(_DAY_PATTERN + r" \d\d:\d\d:[0-5]\d\z")
-
-
-def lenient_second(column: str) -> Column:
-    """Epoch seconds of a UTC time in any form that Spark can cast, or null."""
-    return (F.col(column).try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("long")
-
-
 def parse_second(column: str) -> Column:
-    """Epoch seconds of a real time written exactly ``yyyy-MM-dd HH:mm:ss``, or null."""
-    return F.when(looks_like_time(column), lenient_second(column))
+    """Epoch seconds of a real UTC time written exactly ``yyyy-MM-dd HH:mm:ss``, or null."""
+    since_epoch = F.col(column).try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.when(F.col(column).rlike(_DAY_PATTERN + r" \d\d:\d\d:[0-5]\d\z"), since_epoch.cast("long"))
 
 
 def parse_day(column: str) -> Column:

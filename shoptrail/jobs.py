@@ -31,8 +31,14 @@ from shoptrail.plans.pages.navigation import page_click_depth, page_entry_exit,
 from shoptrail.plans.pages.value import page_order_probability
 from shoptrail.plans.products.baskets import products_bought_together
 from shoptrail.plans.products.browsing import product_communities, product_importance, products_viewed_next
+from shoptrail.plans.products.follow_up import payment_delays, retargeting_audience
 from shoptrail.plans.products.sales import area_top_products, order_line_items, seller_area_totals
-from shoptrail.plans.search.keywords import approx_frequent_keywords, daily_top_keywords, search_click_through
+from shoptrail.plans.search.keywords import (
+    approx_frequent_keywords,
+    daily_top_keywords,
+    search_click_through,
+    search_refinements,
+)
 from shoptrail.plans.sessions.funnel import purchase_funnel
 from shoptrail.plans.sessions.robots import robot_sessions
 from shoptrail.plans.sessions.summary import session_length_distribution, session_sample, session_summary
@@ -110,10 +116,13 @@ JOBS = (
     order_line_items,
     area_top_products,
     seller_area_totals,
+    payment_delays,
+    retargeting_audience,
     # Search
     daily_top_keywords,
     search_click_through,
     approx_frequent_keywords,
+    search_refinements,
     # Ads
     ad_order_attribution,
     ad_removal_effects,

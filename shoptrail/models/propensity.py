@@ -29,7 +29,7 @@ def describe_openings(actions: DataFrame) -> DataFrame:
 
     What is known is that minute's actions, and how many of the user's sessions began and ordered on earlier days.
     """
-    rows = materialize(in_sessions(actions).select("session_id", "user_id", "second", action_kind().alias("kind")))
+    rows = in_sessions(actions).select("session_id", "user_id", "second", action_kind().alias("kind"))
     starts = materialize(rows.groupBy("session_id").agg(F.min("second").alias("start")))
     elapsed, kind = F.col("second") - F.col("start"), F.col("kind")
     early = elapsed < DECISION_SECONDS

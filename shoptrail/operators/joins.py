@@ -9,7 +9,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from shoptrail.workspace import materialize
 
-ROWS_PER_SALT = 50_000
+ROWS_PER_SALT = 10_000
 MAX_SALTED_KEYS = 100_000
 ROWS_PER_TILE = 1_000
 

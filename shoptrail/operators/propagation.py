@@ -104,6 +104,7 @@ class _Graph:
             .withColumn("own_parts", F.when(F.col("node") == F.col("target"), F.col("parts")))
             .drop("parts")
             .repartition("node", "part")
+            .sortWithinPartitions("node", "part")
         )
 
     def __enter__(self) -> "_Graph":

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import is_click, is_search
 from shoptrail.functions.aggregates import most_counted, sums
 from shoptrail.functions.text import search_term
-from shoptrail.functions.times import day_of
+from shoptrail.functions.times import MINUTE, day_of
 from shoptrail.operators.ranking import top_n_per_group
-from shoptrail.operators.sequences import SLICE_SECONDS, with_latest
+from shoptrail.operators.sequences import SLICE_SECONDS, with_latest, with_next
 from shoptrail.sources.actions import in_sessions, timed
 from shoptrail.sources.tables import read_actions
 from shoptrail.workspace import materialize
@@ -63,6 +63,23 @@ def credit_clicks_to_searches(actions: DataFrame) -> DataFrame:
     return keywords.join(credited, "keyword", "left").fillna({"click_count": 0})
 
 
+def count_refinements(actions: DataFrame, within_seconds: int = 2 * MINUTE) -> DataFrame:
+    """The sessions in which one keyword is replaced by another within ``within_seconds``, with no click between.
+
+    Within one second, clicks come first and searches follow in the order of their keywords.
+    """
+    # A click is a step with the empty keyword, which no search can have.
+    keyword = F.when(is_click(), "").otherwise(search_term("search_keyword")).alias("keyword")
+    steps = in_sessions(actions.where(is_click() | is_search())).select("session_id", "second", keyword).distinct()
+    return (
+        with_next(steps, ["session_id"], ["second", "keyword"], SLICE_SECONDS)
+        .where((F.col("keyword") != "") & ~F.col("next.keyword").isin("", F.col("keyword")))
+        .where(F.col("next.second") - F.col("second") <= within_seconds)
+        .groupBy("keyword", F.col("next.keyword").alias("next_keyword"))
+        .agg(F.count_distinct("session_id").alias("session_count"))
+    )
+
+
 def sketch_frequent_keywords(actions: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Estimate the keywords with ``min_share`` of all searches, in memory that does not depend on the data.
 
@@ -100,6 +117,11 @@ def search_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
     return credit_clicks_to_searches(read_actions(spark, data_dir))
 
 
+def search_refinements(spark: SparkSession, data_dir: str, within_seconds: int = 2 * MINUTE) -> DataFrame:
+    """Find what shoppers search for next when a search earns no click, to learn synonyms and misspellings."""
+    return count_refinements(read_actions(spark, data_dir), within_seconds)
+
+
 def approx_frequent_keywords(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
     """Find the keywords that make up a noticeable share of all searches, in fixed memory."""
     return sketch_frequent_keywords(read_actions(spark, data_dir), min_share)

@@ -1,13 +1,14 @@
 """Typed and de-duplicated copies of the action table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import files
 from shoptrail.functions.actions import action_kind, id_or_null
 from shoptrail.functions.text import filled_or_null, id_list
-from shoptrail.functions.times import lenient_second, parse_day, parse_second
+from shoptrail.functions.times import parse_day, parse_second
 from shoptrail.sinks.tables import replace_table, replace_table_staged
+from shoptrail.sources.actions import in_sessions
 from shoptrail.sources.schemas import ACTIONS, ID_LISTS, SCHEMAS
 from shoptrail.sources.tables import read_actions
 from shoptrail.workspace import new_folder
@@ -15,12 +16,12 @@ from shoptrail.workspace import new_folder
 
 def normalize_actions(actions: DataFrame) -> DataFrame:
     """The usable rows with real dates and times, a ``kind``, nulls for fillers and arrays for comma lists."""
-    return actions.where(_rejection().isNull()).select(
+    return in_sessions(actions.where(parse_day("date").isNotNull())).select(
         F.col("date").try_cast("date").alias("date"),
         "user_id",
         "session_id",
         "page_id",
-        F.timestamp_seconds(lenient_second("action_time")).alias("action_time"),
+        F.timestamp_seconds("second").alias("action_time"),
         action_kind().alias("kind"),
         filled_or_null("search_keyword").alias("search_keyword"),
         id_or_null("click_category_id").alias("click_category_id"),
@@ -32,7 +33,12 @@ def normalize_actions(actions: DataFrame) -> DataFrame:
 
 def unusable_actions(actions: DataFrame) -> DataFrame:
     """The rows that ``normalize_actions`` leaves out, unchanged and with the first ``reason`` that applies."""
-    return actions.withColumn("reason", _rejection()).where(F.col("reason").isNotNull())
+    reason = (
+        F.when(F.col("session_id").isNull(), "no_session")
+        .when(parse_day("date").isNull(), "bad_date")
+        .when(parse_second("action_time").isNull(), "bad_time")
+    )
+    return actions.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 def deduplicate_actions(actions: DataFrame) -> DataFrame:
@@ -45,20 +51,11 @@ def actions_normalize(spark: SparkSession, data_dir: str, output: str | None = N
     output = output or new_folder(spark, "actions_normalize")
     actions = read_actions(spark, data_dir)
     replace_table(unusable_actions(actions), files.join(output, "quarantine"))
-    # Rebalancing gives a day few files, and adaptive execution splits a day that is too large for one task.
-    typed = normalize_actions(actions).hint("rebalance", "date")
-    return replace_table(typed, files.join(output, "actions"), partition_by="date")
+    # Actions are stored in order of arrival, so each task meets few days and no shuffle is needed.
+    return replace_table(normalize_actions(actions), files.join(output, "actions"), partition_by="date")
 
 
 def actions_deduplicate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the action table without redelivered rows. The earlier table survives a failed run."""
     cleaned = deduplicate_actions(read_actions(spark, data_dir))
     return replace_table_staged(cleaned, output or new_folder(spark, "actions_deduplicate"))
-
-
-def _rejection() -> Column:
-    return (
-        F.when(F.col("session_id").isNull(), "no_session")
-        .when(parse_day("date").isNull(), "bad_date")
-        .when(parse_second("action_time").isNull(), "bad_time")
-    )

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail import files
 from shoptrail.functions.aggregates import sum_if
 from shoptrail.sources.schemas import ACTIONS, CITIES, PRODUCTS, USERS
 from shoptrail.sources.tables import create_database, quoted, read_catalog_table, read_table, working_database
@@ -49,7 +50,9 @@ def warehouse_load(spark: SparkSession, data_dir: str, database: str | None = No
         database = working_database(spark, "shop", data_dir)
     else:
         create_database(spark, database)
+    # An explicit path also replaces the files of a table that a catalog without a metastore has forgotten.
+    location = spark.catalog.getDatabase(quoted(database)).locationUri
     for table, rows in inputs.items():
-        rows.write.saveAsTable(quoted(database, table), format="parquet", mode="overwrite")
+        rows.write.saveAsTable(quoted(database, table), "parquet", "overwrite", path=files.join(location, table))
     profiles = [profile_columns(read_catalog_table(spark, database, table), table) for table in SHOP_TABLES]
     return reduce(DataFrame.unionByName, profiles)

@@ -1,36 +1,25 @@
 """A stored set of users, such as the blacklist."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptrail import files
-from shoptrail.sources.tables import read_folders
+from shoptrail.sources.schemas import BLACKLIST, SCHEMAS
 
 
 class UserSet:
-    """A plain Parquet folder that lists each ``user_id`` once.
-
-    Other tools may read it or add files to it at any time. ``added_at`` is the moment from which a membership
-    counts, and is null or absent for members that count from the start.
-    """
-
-    SCHEMA = "user_id string, added_at timestamp"
+    """A plain Parquet file or folder of ``user_id`` values, which other tools may read and add to at any time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
 
     def read(self) -> DataFrame:
-        """Return the members as they are stored now."""
-        return read_folders(self.spark, [self.path] if files.exists(self.spark, self.path) else [], self.SCHEMA)
+        """Return the members as they are stored now. A set that has gone missing is an error, not an empty set."""
+        return self.spark.read.schema(SCHEMAS[BLACKLIST]).parquet(self.path)
 
     def add(self, users: DataFrame) -> None:
         """Append the users that are not yet members. Repeating a call, even one that failed midway, is harmless."""
-        added_at = F.col("added_at") if "added_at" in users.columns else F.lit(None).cast("timestamp")
-        distinct = users.groupBy("user_id").agg(F.min(added_at).alias("added_at"))
-        missing = distinct.join(self.read(), "user_id", "left_anti").persist()
-        try:
-            if missing.count():
-                missing.hint("rebalance").write.parquet(self.path, mode="append")
-        finally:
-            missing.unpersist()
+        if not files.exists(self.spark, self.path):
+            users.select("user_id").distinct().write.parquet(self.path)
+        elif not (missing := users.select("user_id").subtract(self.read())).isEmpty():
+            missing.write.parquet(self.path, mode="append")

@@ -91,8 +91,9 @@ class AppendTable:
         the content ``before_write``.
         """
         version = self.store.open_version
-        end = self.store.next_version() if version is None else version + (self.written and not before_write)
-        folders = self._folders(0, end)
+        folders = self._folders(0, self.store.next_version() if version is None else version)
+        if self.written and not before_write:
+            folders.append(self._folder(version, 1))
         rows = self._load(folders)
         if where is not None:
             rows = rows.where(where)

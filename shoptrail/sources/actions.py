@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import id_or_null, is_order, shopping_kind
 from shoptrail.functions.text import BLANK_CHARACTERS, id_list
-from shoptrail.functions.times import MILLIS, lenient_second, looks_like_time
+from shoptrail.functions.times import MILLIS, parse_second
 
 
 def in_date_range(actions: DataFrame, start_date: str | None, end_date: str | None) -> DataFrame:
@@ -31,11 +31,9 @@ def deliveries(actions: DataFrame, split_date: str) -> dict[str, DataFrame]:
 
 def timed(actions: DataFrame) -> DataFrame:
     """Keep the rows with a real, well-formed ``action_time`` and add it as the epoch ``second``."""
-    return (
-        actions.where(looks_like_time("action_time"))
-        .withColumn("second", lenient_second("action_time"))
-        .where(F.col("second").isNotNull())
-    )
+    # Behind a generator the time is parsed once. As a plain column it would be parsed again for the filter.
+    parsed = actions.withColumn("second", F.explode(F.array(parse_second("action_time"))))
+    return parsed.where(F.col("second").isNotNull())
 
 
 def in_sessions(actions: DataFrame) -> DataFrame:

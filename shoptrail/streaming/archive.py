@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptrail.operators.joins import lookup
 from shoptrail.sinks.members import UserSet
 from shoptrail.sinks.store import AppendTable
-from shoptrail.sources.ad_log import CLICK_FIELDS, TEXT_FIELDS, decode_clicks, event_time, malformed_records
+from shoptrail.sources.ad_log import CLICK_FIELDS, TEXT_FIELDS, decode_clicks, event_time
 from shoptrail.sources.feeds import open_feed
 from shoptrail.sources.schemas import AD_LOG
 from shoptrail.streaming.blacklists import given_blacklist
@@ -26,7 +26,7 @@ class ClickArchive(StreamJob):
         clicks = decode_clicks(log).withColumn("event_time", event_time()).drop("event_ms")
         return {
             "archive": self.appending(clicks, "archive").partitionBy("date"),
-            "quarantine": self.appending(malformed_records(log), "quarantine"),
+            "quarantine": self.setting_aside(log, "quarantine"),
         }
 
     def result(self) -> DataFrame:
@@ -44,7 +44,7 @@ class BlacklistFilter(AdLogJob):
         self.passed = AppendTable(self.store, "passed", f"{_POSITION}, {_CLICK}")
 
     def merge(self, batch: DataFrame) -> None:
-        clicks = lookup(batch, self.blacklist.read().select("user_id"), ["user_id"], "left_anti")
+        clicks = lookup(batch, self.blacklist.read(), ["user_id"], "left_anti")
         self.passed.write(clicks.withColumn("event_time", event_time()))
 
     def result(self) -> DataFrame:

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail import files
 from shoptrail.functions.times import MILLIS, floor_to
 from shoptrail.operators.joins import lookup
 from shoptrail.plans.fraud.rules import BAN_THRESHOLD, COUNTER_KEYS, is_offence, listed_users
 from shoptrail.sinks.keyvalue import KeyValueStore, set_entries
 from shoptrail.sinks.members import UserSet
-from shoptrail.sinks.store import CounterTable, KeyedTable, touched
+from shoptrail.sinks.store import AppendTable, CounterTable, KeyedTable, touched
 from shoptrail.sources.feeds import is_data_folder
 from shoptrail.sources.schemas import BLACKLIST
 from shoptrail.sources.tables import table_path
@@ -26,14 +25,19 @@ FLAGGED_KEY = "blacklist1"
 USER_COUNTERS_KEY = "date:ads:user:click"
 
 
+def optional_blacklist(spark: SparkSession, source: str, path: str | None) -> UserSet | None:
+    """The blacklist at ``path``, or else the one in ``source`` if that is a data folder."""
+    if path or is_data_folder(str(source)):
+        return UserSet(spark, path or table_path(source, BLACKLIST))
+    return None
+
+
 def given_blacklist(spark: SparkSession, source: str, path: str | None) -> UserSet:
-    """The blacklist at ``path``, or else the one in the data folder ``source``. It must exist."""
-    if path is None and not is_data_folder(str(source)):
+    """As ``optional_blacklist``, for jobs that cannot do without one."""
+    blacklist = optional_blacklist(spark, source, path)
+    if blacklist is None:
         raise ValueError(f"{source} holds no blacklist: give the path of one")
-    path = path or table_path(source, BLACKLIST)
-    if not files.exists(spark, path):
-        raise FileNotFoundError(path)
-    return UserSet(spark, path)
+    return blacklist
 
 
 class OffenderDetection(AdLogJob):
@@ -52,22 +56,19 @@ class OffenderDetection(AdLogJob):
         super().__init__(spark, path, serving)
         self.threshold = threshold
         self.late_hours = late_hours
-        self.offenders = UserSet(spark, files.join(self.path, "offenders"))
+        self.offenders = AppendTable(self.store, "offenders", "user_id string")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return running_daily_counts(super().prepare(feed), ["ad_id", "user_id"], self.late_hours)
 
     def merge(self, batch: DataFrame) -> None:
-        self.flag(materialize(batch.where(is_offence(self.threshold)).select("user_id")))
-
-    def flag(self, offenders: DataFrame) -> None:
-        """Add users to the stored set of offenders, and to the served one."""
-        self.offenders.add(offenders)
+        offenders = batch.where(is_offence(self.threshold)).select("user_id")
+        added = self.offenders.write(offenders.subtract(self.offenders.read()))
         if self.serving:
-            self.serving.publish(set_entries(offenders, FLAGGED_KEY, "user_id"))
+            self.serving.publish(set_entries(added, FLAGGED_KEY, "user_id"))
 
     def result(self) -> DataFrame:
-        return self.offenders.read().select("user_id")
+        return self.offenders.read()
 
 
 class UserClickCounters(OffenderDetection):
@@ -86,7 +87,7 @@ class UserClickCounters(OffenderDetection):
 
     def merge(self, batch: DataFrame) -> None:
         changed = self.counters.write(batch.withColumn("store_field", store_field(*COUNTER_KEYS)))
-        self.flag(changed.where(is_offence(self.threshold)))
+        super().merge(changed)
         if self.serving:
             self.serving.publish(total_entries(self.counters, USER_COUNTERS_KEY, changed))
 
@@ -103,59 +104,62 @@ class UserClickCounters(OffenderDetection):
 class EnforcedBlacklist(AdLogJob):
     """Bans offenders for good and stops counting their clicks. The feed must come in order of arrival.
 
-    Bans take effect at the end of the fixed interval of arrival time in which the threshold is reached, and that
-    moment is stored with them. A click is admitted if it arrived before its user's ban. The result thus does not
-    depend on how many intervals a micro-batch holds or where it cuts one, and a replayed batch admits the same.
+    A ban takes effect at the end of the fixed interval of arrival time in which the threshold is reached, and is
+    stored in ``blacklist`` with that moment. A click is admitted if it arrived before its user's ban. The result
+    thus does not depend on how many intervals a micro-batch holds or where it cuts one.
+
+    Every micro-batch also reads ``listed`` anew, and bans the users in it outright.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str | None,
+        listed: UserSet | None = None,
         threshold: int = BAN_THRESHOLD,
         serving: KeyValueStore | None = None,
     ) -> None:
         super().__init__(spark, path, serving)
+        self.listed = listed
         self.threshold = threshold
-        self.blacklist = UserSet(spark, files.join(self.path, "blacklist"))
+        self.blacklist = AppendTable(self.store, "blacklist", "user_id string, banned_at timestamp")
         self.admitted = CounterTable(self.store, "admitted", COUNTER_COLUMNS, ["click_count"])
 
-    def ban(self, users: DataFrame) -> None:
-        """Ban users from their ``added_at``, or outright if they have none."""
-        if self.serving:
-            self.serving.publish(set_entries(users, BANNED_KEY, "user_id"))
-        self.blacklist.add(users)
-
     def merge(self, batch: DataFrame) -> None:
         interval_ms = BAN_INTERVAL_SECONDS * MILLIS
         interval_end = F.timestamp_millis(floor_to(F.unix_millis("arrival_time"), interval_ms) + interval_ms)
         counts = materialize(
             batch.groupBy(*COUNTER_KEYS, interval_end.alias("interval_end")).agg(F.count("*").alias("click_count"))
         )
-        earlier = self.admitted.read(touched(counts, "date"), counts.select(*COUNTER_KEYS))
-        so_far = Window.partitionBy(*COUNTER_KEYS).orderBy(F.asc_nulls_first("interval_end"))
-        offences = (
-            self._admit(counts)
-            .unionByName(earlier, allowMissingColumns=True)
-            .withColumn("click_count", F.sum("click_count").over(so_far))
-            .where(is_offence(self.threshold) & F.col("interval_end").isNotNull())
-            .select("user_id", F.col("interval_end").alias("added_at"))
-        )
-        self.ban(offences)
-        self.admitted.write(self._admit(counts))
+        stored = self.blacklist.read()
+        listed = self.listed.read() if self.listed else stored.select("user_id").limit(0)
+        newly_listed = listed.subtract(stored.select("user_id")).withColumn("banned_at", F.lit(None))
+        offenders = self._offenders(counts, stored.union(newly_listed))
+        added = self.blacklist.write(offenders.union(newly_listed))
+        self.admitted.write(_before_bans(counts, self.blacklist.read()))
+        if self.serving:
+            self.serving.publish(set_entries(added, BANNED_KEY, "user_id"))
 
     def result(self) -> DataFrame:
         counts = self.admitted.read().join(self.blacklist.read(), "user_id", "left")
-        return counts.select(*COUNTER_KEYS, "click_count", F.col("added_at").alias("banned_at"))
+        return counts.select(*COUNTER_KEYS, "click_count", "banned_at")
 
     def served(self) -> DataFrame:
         """All entries that the job keeps in the key-value store."""
         return set_entries(self.blacklist.read(), BANNED_KEY, "user_id")
 
-    def _admit(self, counts: DataFrame) -> DataFrame:
-        bans = self.blacklist.read().withColumn("banned", F.lit(True))
-        in_time = F.col("banned").isNull() | (F.col("interval_end") <= F.col("added_at"))
-        return lookup(counts, bans, ["user_id"], "left").where(in_time).select(*counts.columns)
+    def _offenders(self, counts: DataFrame, bans: DataFrame) -> DataFrame:
+        """The users without a ban whom ``counts`` take to the threshold, with the end of that interval."""
+        counts = lookup(counts, bans.select("user_id"), ["user_id"], "left_anti")
+        earlier = self.admitted.read(touched(counts, "date"), counts.select(*COUNTER_KEYS))
+        so_far = Window.partitionBy(*COUNTER_KEYS).orderBy(F.asc_nulls_first("interval_end"))
+        return (
+            counts.unionByName(earlier, allowMissingColumns=True)
+            .withColumn("click_count", F.sum("click_count").over(so_far))
+            .where(is_offence(self.threshold))
+            .groupBy("user_id")
+            .agg(F.min("interval_end").alias("banned_at"))
+        )
 
 
 def ad_blacklist_detect(
@@ -195,9 +199,12 @@ def ad_blacklist_enforced(
 ) -> DataFrame:
     """Ban users who click one ad too often in a day, and drop their later clicks from the stream.
 
-    The users at ``blacklist``, or else in the data folder's blacklist, start banned.
+    The users at ``blacklist``, or else in the data folder's blacklist, are banned as well.
     """
-    job = EnforcedBlacklist(spark, store, threshold, serving)
-    if blacklist or is_data_folder(str(source)):
-        job.ban(given_blacklist(spark, source, blacklist).read())
+    job = EnforcedBlacklist(spark, store, optional_blacklist(spark, source, blacklist), threshold, serving)
     return job.run(source, schedule)
+
+
+def _before_bans(counts: DataFrame, bans: DataFrame) -> DataFrame:
+    marked = lookup(counts, bans.withColumn("banned", F.lit(True)), ["user_id"], "left")
+    return marked.where(F.col("banned").isNull() | (F.col("interval_end") <= F.col("banned_at")))

@@ -41,7 +41,7 @@ class CleanTopAds(AdLogJob):
             .agg(*sums("click_count"))
             .where(is_offence(self.threshold))
         )
-        unwanted = offenders.select("user_id").union(self.blacklist.read().select("user_id"))
+        unwanted = offenders.select("user_id").union(self.blacklist.read())
         excluded_now = self.exclusions.write(unwanted.subtract(excluded_before))
         withdrawn = self.shares.read(matching=excluded_now).withColumn("click_count", -F.col("click_count"))
 

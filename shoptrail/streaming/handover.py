@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import epoch_second, hour_of_millis
-from shoptrail.operators.joins import fits_broadcast
 from shoptrail.plans.periods import STREAM_HANDOVER
 from shoptrail.sinks.store import AppendTable, CounterTable
 from shoptrail.sources.ad_log import decode_clicks
@@ -14,6 +13,9 @@ from shoptrail.sources.tables import read_table
 from shoptrail.streaming.job import CATCH_UP, AdLogJob, Schedule
 from shoptrail.streaming.state import thin_copies
 
+# One handover offset is two numbers, so this many make a few megabytes.
+MAX_BROADCAST_PARTITIONS = 100_000
+
 
 class BackfilledTotals(AdLogJob):
     """Splits the log by offset rather than by time, so that no record falls on both sides or on neither.
@@ -53,8 +55,10 @@ class BackfilledTotals(AdLogJob):
 
     def _clicks(self, log: DataFrame, backfilled: bool) -> DataFrame:
         offsets = self.offsets.read()
+        if offsets.count() <= MAX_BROADCAST_PARTITIONS:
+            offsets = F.broadcast(offsets)
         is_backfilled = F.coalesce(F.col("log_offset") <= F.col("handover_offset"), F.lit(False))
-        records = log.join(F.broadcast(offsets) if fits_broadcast(offsets) else offsets, "log_partition", "left")
+        records = log.join(offsets, "log_partition", "left")
         clicks = decode_clicks(records.where(is_backfilled if backfilled else ~is_backfilled))
         return clicks.select("log_partition", "log_offset", "event_ms", "ad_id")
 

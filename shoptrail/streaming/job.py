@@ -17,7 +17,7 @@ from shoptrail.sources.feeds import open_feed
 from shoptrail.sources.schemas import AD_LOG
 from shoptrail.workspace import new_folder, temporary_intermediates
 
-POLL_SECONDS = 0.2
+POLL_SECONDS = 0.1
 
 # Keyed state goes to RocksDB, where it can outgrow the executors' memory, unless the session says otherwise.
 STATE_SETTINGS = {
@@ -76,6 +76,10 @@ class StreamJob(ABC):
         """A writer that appends a stream exactly once to the Parquet folder ``name``."""
         return rows.writeStream.format("parquet").option("path", files.join(self.path, name))
 
+    def setting_aside(self, log: DataFrame, name: str) -> DataStreamWriter:
+        """A writer that appends the malformed records of an ad stream to the folder ``name``, by their status."""
+        return self.appending(malformed_records(log), name).partitionBy("status")
+
     def appended(self, name: str, schema: str) -> DataFrame:
         """Read back what ``appending`` has committed."""
         return self.spark.read.schema(schema).parquet(files.join(self.path, name))
@@ -145,8 +149,8 @@ class AdLogJob(MergeJob):
         return decode_clicks(feed)
 
     def writers(self, source: str, batch_limit: int | None) -> dict[str, DataStreamWriter]:
-        malformed = malformed_records(self.open(source, batch_limit))
-        return super().writers(source, batch_limit) | {"malformed": self.appending(malformed, "malformed")}
+        malformed = self.setting_aside(self.open(source, batch_limit), "malformed")
+        return super().writers(source, batch_limit) | {"malformed": malformed}
 
 
 def _triggered(writer: DataStreamWriter, schedule: Schedule) -> DataStreamWriter:
@@ -158,14 +162,13 @@ def _triggered(writer: DataStreamWriter, schedule: Schedule) -> DataStreamWriter
 def _wait(spark: SparkSession, queries: Sequence[StreamingQuery], stop_marker: str | None) -> None:
     """Return when every query has ended or has caught up with a stop request. Raise as soon as one fails."""
     requested = None
-    while queries:
+    while queries := [query for query in queries if not query.awaitTermination(POLL_SECONDS)]:
         if stop_marker and not requested and files.exists(spark, stop_marker):
             requested = dt.datetime.now(dt.timezone.utc)
-        queries = [
-            query
-            for query in queries
-            if not query.awaitTermination(POLL_SECONDS) and not (requested and _has_caught_up(query, requested))
-        ]
+        for query in queries:
+            # Straight after a report, a query that keeps up with its feed is between two micro-batches.
+            if requested and _has_caught_up(query, requested):
+                query.stop()
 
 
 def _has_caught_up(query: StreamingQuery, moment: dt.datetime) -> bool:

@@ -8,10 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptrail import files
 from shoptrail.plans.fraud.rules import BAN_THRESHOLD
 from shoptrail.sinks.keyvalue import KeyValueStore
-from shoptrail.sources.ad_log import malformed_records
+from shoptrail.sinks.members import UserSet
 from shoptrail.sources.feeds import is_data_folder, open_feed
 from shoptrail.sources.schemas import AD_LOG
-from shoptrail.streaming.blacklists import EnforcedBlacklist, UserClickCounters, given_blacklist
+from shoptrail.streaming.blacklists import EnforcedBlacklist, UserClickCounters, optional_blacklist
 from shoptrail.streaming.counts import AreaTopAds, ClickTotals
 from shoptrail.streaming.job import CATCH_UP, Schedule, StreamJob
 from shoptrail.streaming.lines import LineCounts
@@ -24,12 +24,17 @@ class LiveService(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str | None, threshold: int, lines: str | None, serving: KeyValueStore | None
+        self,
+        spark: SparkSession,
+        path: str | None,
+        listed: UserSet | None,
+        threshold: int,
+        lines: str | None,
+        serving: KeyValueStore | None,
     ) -> None:
         super().__init__(spark, path)
-        self.bans = EnforcedBlacklist(spark, files.join(self.path, "bans"), threshold, serving)
         self.parts = {
-            "bans": self.bans,
+            "bans": EnforcedBlacklist(spark, files.join(self.path, "bans"), listed, threshold, serving),
             "counters": UserClickCounters(spark, files.join(self.path, "counters"), threshold, serving=serving),
             "totals": ClickTotals(spark, files.join(self.path, "totals"), serving=serving),
             "rankings": AreaTopAds(spark, files.join(self.path, "rankings"), serving=serving),
@@ -43,8 +48,8 @@ class LiveService(StreamJob):
         merges = {
             name: part.merging(self.other_sources.get(name, source), batch_limit) for name, part in self.parts.items()
         }
-        malformed = malformed_records(open_feed(self.spark, source, AD_LOG, batch_limit))
-        return merges | {"malformed": self.appending(malformed, "malformed")}
+        log = open_feed(self.spark, source, AD_LOG, batch_limit)
+        return merges | {"malformed": self.setting_aside(log, "malformed")}
 
     def result(self) -> DataFrame:
         """Every served entry. Publishing them all rebuilds a key-value store that lost its content."""
@@ -63,10 +68,8 @@ def live_feed_serving(
 ) -> DataFrame:
     """Run the serving jobs on the ad feed and a text feed, and return their counters, sets and rankings as entries.
 
-    A data folder as ``source`` also provides the starting ``blacklist`` and the feed ``lines``.
+    A data folder as ``source`` also provides the ``blacklist`` and the feed ``lines``.
     """
-    has_tables = is_data_folder(str(source))
-    service = LiveService(spark, store, threshold, lines or (str(source) if has_tables else None), serving)
-    if blacklist or has_tables:
-        service.bans.ban(given_blacklist(spark, source, blacklist).read())
+    lines = lines or (str(source) if is_data_folder(str(source)) else None)
+    service = LiveService(spark, store, optional_blacklist(spark, source, blacklist), threshold, lines, serving)
     return service.run(source, schedule)

@@ -3,6 +3,7 @@
 import shutil
 from collections.abc import Callable
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -13,10 +14,11 @@ from shoptrail.streaming.job import Schedule
 from tests.shop import add_file
 
 
+@mock.patch("shoptrail.sinks.store.MERGE_FACTOR", 2)
 def run_in_pieces(run: Callable[[str, str, Schedule], DataFrame], data_dir: str, scratch: Path) -> DataFrame:
     """Feed a data folder to ``run(source, store, schedule)`` in three micro-batches.
 
-    The job is restarted after the second, which is then delivered again.
+    The second one merges the store's folders. The job is then restarted, and is delivered that batch again.
     """
     source, store = scratch / "source", scratch / "store"
     source.mkdir()

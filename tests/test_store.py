@@ -33,6 +33,7 @@ def test_tables_keep_their_content_through_merges_and_restarts(spark, tmp_path,
         rows = values(spark, f"('always', {version}), ('v{version}', 1)")
         with store.update():
             log.write(rows)
+            assert log.read().count() == log.read(before_write=True).count() + 2 == 2 * (version + 1)
             if version == 5:
                 counts.write(values(spark, "('v0', -1)"))
                 last.replace(values(spark, "('v0', 0), ('v1', 0)"), values(spark, "('v1', 7)"))
@@ -80,7 +81,7 @@ def test_user_set_lists_each_user_once(spark, tmp_path):
     users = UserSet(spark, str(tmp_path / "users"))
     for names in (["7", "7", "07"], ["7", ""], ["07"]):
         users.add(spark.range(1).select(F.explode(F.lit(names)).alias("user_id")))
-    assert rows_of(users.read()) == [("", None), ("07", None), ("7", None)]
+    assert rows_of(users.read()) == [("",), ("07",), ("7",)]
 
 
 def test_intermediates_go_to_the_shared_folder_and_end_with_their_scope(spark):

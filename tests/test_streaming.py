@@ -12,9 +12,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoptrail.sinks.keyvalue import KeyValueStore
+from shoptrail.sinks.members import UserSet
 from shoptrail.sources.ad_log import decode_clicks
 from shoptrail.sources.feeds import from_kafka, kafka_options, open_feed
 from shoptrail.sources.schemas import ACTIONS, AD_LOG, BLACKLIST, LINES, SCHEMAS, conform
+from shoptrail.sources.tables import table_path
 from shoptrail.streaming.archive import ad_blacklist_filter, stream_ad_dedup
 from shoptrail.streaming.blacklists import EnforcedBlacklist, ad_user_click_counters
 from shoptrail.streaming.bursts import stream_click_bursts
@@ -67,10 +69,20 @@ def test_enforcement_recovers_from_a_crash_between_its_writes(spark, tmp_path):
     crashing.admitted.write = lambda rows: 1 / 0
     with pytest.raises(StreamingQueryException):
         crashing.run(source)
-    assert crashing.blacklist.read().count() == 2 and not spark.streams.active
+    assert (tmp_path / "store" / "blacklist").exists() and not spark.streams.active
+    assert crashing.blacklist.read().isEmpty()
     assert rows_of(EnforcedBlacklist(spark, store).run(source)) == rows_of(EnforcedBlacklist(spark, None).run(source))
 
 
+def test_enforcement_reloads_the_listed_users_for_each_batch(spark, tmp_path):
+    job = EnforcedBlacklist(spark, None, UserSet(spark, table_path(str(tmp_path), BLACKLIST)))
+    for hour, listed in ((10, ["a"]), (11, ["a", "b"])):
+        add_file(tmp_path, BLACKLIST, [{"user_id": user} for user in listed])
+        result = job.run(add_file(tmp_path, AD_LOG, [click(f"2024-03-01 {hour}:00", user) for user in "abc"]))
+    assert [row[2:] for row in rows_of(result)] == [("b", 1, None), ("c", 2, None)]
+    assert rows_of(job.blacklist.read()) == [("a", None), ("b", None)]
+
+
 def wait_until(condition) -> None:
     deadline = time.monotonic() + 90
     while not condition():
