@@ -16,7 +16,7 @@ from shoptrail.plans.categories.insights import user_category_clicks
 from shoptrail.sinks.tables import replace_table
 from shoptrail.sources.schemas import USERS
 from shoptrail.sources.tables import read_actions, read_table
-from shoptrail.workspace import materialize, new_folder
+from shoptrail.workspace import materialize, materialize_measured, new_folder
 
 # The most common traits each get a place of their own in a user's vector. Any others share those places by hash.
 MAX_SLOTS = 256
@@ -33,8 +33,11 @@ def segment_users(actions: DataFrame, output: str, segments: int = 6, seed: int
     shares = materialize(_category_clicks(actions).withColumn("value", F.col("click_count") / F.col("total")))
     traits = shares.select("user_id", F.col("category_id").alias("trait"), "value")
     slots = materialize(_assign_slots(traits))
-    profiles = materialize(_vectors(traits, slots, max(slots.count(), 1)))
-    if profiles.isEmpty():
+    digest = F.xxhash64("features")
+    profiles, measured = materialize_measured(
+        _vectors(traits, slots, max(slots.count(), 1)), varied=F.min(digest) != F.max(digest)
+    )
+    if not measured["varied"]:
         members = profiles.select("user_id", F.lit(0).alias("segment"))
     else:
         learner = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")

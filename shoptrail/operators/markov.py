@@ -1,21 +1,20 @@
 """The chance that a walk on a Markov chain ends in success.
 
 A chain is given as stored transition counts: ``source``, ``target`` (null where walks end), ``count``, and
-``successes``, how many of the walks that end there end well.
+``successes``, how many of the walks that end there end well. Every target is also a source.
 
 Counting the transitions is the work that grows with the data. The chain itself has one state per page or ad, and
 while a count shows it to be small, each task gets it as a matrix. A larger chain is walked with one join per step.
 """
 
-from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
 
+from shoptrail.functions.aggregates import sums
 from shoptrail.operators.joins import lookup, spread_by, tiled_join
 from shoptrail.sources.tables import one_row
 from shoptrail.workspace import materialize, materialize_measured
@@ -24,78 +23,81 @@ from shoptrail.workspace import materialize, materialize_measured
 MAX_MATRIX_STATES = 2048
 
 
-def success_chances(transitions: DataFrame, steps: int, max_matrix_states: int = MAX_MATRIX_STATES) -> DataFrame:
-    """For each ``state``, the ``chance`` that a walk from it succeeds within ``steps`` steps."""
-    chain = _Chain(transitions, max_matrix_states)
-    return chain.walk(chain.nothing_blocked(), steps).select("state", "chance")
+class MarkovChain:
+    """The ``states``, each with its ``direct`` chance of success, and the ``moves`` between them with their share."""
 
-
-def chances_when_blocked(
-    transitions: DataFrame, start: object, steps: int, max_matrix_states: int = MAX_MATRIX_STATES
-) -> DataFrame:
-    """The ``chance`` of success from ``start`` if each state in turn is ``blocked``, so that entering it fails.
-
-    The row in which ``blocked`` is null has the chance on the unchanged chain.
-    """
-    chain = _Chain(transitions, max_matrix_states)
-    others = chain.states.where(F.col("source") != start).select(F.col("source").alias("blocked"))
-    chances = chain.walk(others.union(chain.nothing_blocked()), steps)
-    return chances.where(F.col("state") == start).select("blocked", "chance")
-
-
-class _Chain:
-    def __init__(self, transitions: DataFrame, max_matrix_states: int) -> None:
-        self.spark = transitions.sparkSession
-        self.state_type = transitions.schema["source"].dataType
+    def __init__(self, transitions: DataFrame, max_matrix_states: int = MAX_MATRIX_STATES) -> None:
+        transitions = transitions.withColumnRenamed("source", "state")
+        leaving = F.sum("count")
         self.states, measured = materialize_measured(
-            transitions.groupBy("source").agg(
-                F.sum("count").alias("leaving"), (F.sum("successes") / F.sum("count")).alias("direct")
-            ),
+            transitions.groupBy("state").agg(leaving.alias("leaving"), (F.sum("successes") / leaving).alias("direct")),
             states=F.count("*"),
         )
         self.fits_matrix = measured["states"] <= max_matrix_states
-        self.moves = lookup(transitions.where(F.col("target").isNotNull()), self.states, ["source"]).select(
-            "source", "target", (F.col("count") / F.col("leaving")).alias("share")
+        self.moves = lookup(transitions.where(F.col("target").isNotNull()), self.states, ["state"]).select(
+            "state", "target", (F.col("count") / F.col("leaving")).alias("share")
         )
 
-    def nothing_blocked(self) -> DataFrame:
-        return one_row(self.spark, blocked=F.lit(None).cast(self.state_type))
+    def success_chances(self, steps: int) -> DataFrame:
+        """For each ``state``, the ``chance`` that a walk from it succeeds within ``steps`` steps."""
+        if self.fits_matrix:
+            chance = self._chance_by_matrix(F.col("state"), self._no_state(), steps)
+            return self.states.select("state", chance)
+
+        moves = materialize(self.moves)
+        direct = self.states.select("state", F.col("direct").alias("chance"))
+        chances = direct.withColumn("chance", F.lit(0.0))
+        for _ in range(steps):
+            onward = lookup(moves, chances.withColumnRenamed("state", "target"), ["target"])
+            ways = direct.union(onward.select("state", F.col("share") * F.col("chance")))
+            chances = materialize(ways.groupBy("state").agg(*sums("chance")))
+        return chances
+
+    def chances_when_blocked(self, start: object, steps: int) -> DataFrame:
+        """The ``chance`` of success from ``start`` if each state in turn is ``blocked``, so that entering it fails.
+
+        The row in which ``blocked`` is null has the chance on the unchanged chain.
+        """
+        others = self.states.where(F.col("state") != start).select(F.col("state").alias("blocked"))
+        scenarios = others.union(one_row(others.sparkSession, blocked=self._no_state()))
+        if self.fits_matrix:
+            chance = self._chance_by_matrix(F.lit(start), F.col("blocked"), steps)
+            return spread_by(scenarios, "blocked").select("blocked", chance)
+
+        # The walks spread out from the start. Those that have succeeded gather in the null state.
+        moves = materialize(self.moves.union(self.states.select("state", self._no_state(), "direct")))
+        succeeded = scenarios.select("blocked", self._no_state().alias("state"), F.lit(0.0).alias("chance"))
+        walking = scenarios.select("blocked", F.lit(start).alias("state"), F.lit(1.0).alias("chance"))
+        walks = materialize(succeeded.union(walking))
+        has_ended = F.col("state").isNull()
+        for _ in range(steps):
+            going_on = walks.where(~has_ended & ~F.col("state").eqNullSafe(F.col("blocked")))
+            moved = tiled_join(going_on, moves, ["state"]).select("blocked", "target", F.col("chance") * F.col("share"))
+            walks = materialize(walks.where(has_ended).union(moved).groupBy("blocked", "state").agg(*sums("chance")))
+        return walks.where(has_ended).drop("state")
 
-    def walk(self, scenarios: DataFrame, steps: int) -> DataFrame:
-        """One row per ``blocked`` of ``scenarios`` and ``state``, with its ``chance``."""
-        return self._walk_matrix(scenarios, steps) if self.fits_matrix else self._walk_joins(scenarios, steps)
+    def _no_state(self) -> Column:
+        return F.lit(None).cast(self.states.schema["state"].dataType)
 
-    def _walk_matrix(self, scenarios: DataFrame, steps: int) -> DataFrame:
+    def _chance_by_matrix(self, start: Column, blocked: Column, steps: int) -> Column:
         states, moves = self.states.toArrow().to_pandas(), self.moves.toArrow().to_pandas()
-        names = pd.Index(states["source"])
+        names = pd.Index(states["state"])
         matrix = np.zeros((len(names), len(names)))
-        matrix[names.get_indexer(moves["source"]), names.get_indexer(moves["target"])] = moves["share"]
-        shared = self.spark.sparkContext.broadcast((names, states["direct"].to_numpy(), matrix))
+        matrix[names.get_indexer(moves["state"]), names.get_indexer(moves["target"])] = moves["share"]
+        shared = self.states.sparkSession.sparkContext.broadcast((names, states["direct"].to_numpy(), matrix))
 
-        def walk_scenarios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @F.pandas_udf("double")
+        def walk(starts: pd.Series, blocks: pd.Series) -> pd.Series:
             labels, direct, shares = shared.value
-            for batch in batches:
-                for blocked in batch.column("blocked"):
-                    is_open = ~labels.isin([blocked.as_py()])
-                    chance = np.zeros(len(labels))
-                    for _ in range(steps):
-                        chance = direct + shares @ (chance * is_open)
-                    columns = [pa.repeat(blocked, len(labels)), pa.array(labels, blocked.type), pa.array(chance)]
-                    yield pa.record_batch(columns, names=["blocked", "state", "chance"])
-
-        schema = StructType().add("blocked", self.state_type).add("state", self.state_type).add("chance", DoubleType())
-        return spread_by(scenarios, "blocked").mapInArrow(walk_scenarios, schema)
-
-    def _walk_joins(self, scenarios: DataFrame, steps: int) -> DataFrame:
-        moves = materialize(self.moves.withColumnRenamed("target", "state"))
-        # Walks run backwards from success. Every scenario starts from the states that lead straight to it.
-        last_steps = self.states.select(F.lit(True).alias("success"), F.col("source").alias("state"), "direct")
-        ends = materialize(scenarios.withColumn("success", F.lit(True)))
-        direct = materialize(tiled_join(ends, last_steps, ["success"]).select("blocked", "state", "direct"))
-        chances = direct.select("blocked", "state", F.lit(0.0).alias("chance"))
-        for _ in range(steps):
-            enterable = chances.where((F.col("chance") > 0) & ~F.col("state").eqNullSafe(F.col("blocked")))
-            passed_back = F.col("share") * F.col("chance")
-            onward = tiled_join(enterable, moves, ["state"]).select("blocked", "source", passed_back)
-            chances = materialize(direct.union(onward).groupBy("blocked", "state").agg(F.sum("direct").alias("chance")))
-        return chances
+
+            @cache
+            def chances_without(blocked_index: int) -> np.ndarray:
+                is_open, chances = np.arange(len(labels)) != blocked_index, np.zeros(len(labels))
+                for _ in range(steps):
+                    chances = direct + shares @ (chances * is_open)
+                return chances
+
+            cases = zip(labels.get_indexer(starts), labels.get_indexer(blocks))
+            return pd.Series([chances_without(block)[origin] if origin >= 0 else 0.0 for origin, block in cases])
+
+        return walk(start, blocked).alias("chance")

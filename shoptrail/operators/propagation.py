@@ -5,6 +5,7 @@ are partitioned once, with those of a hub split into parts, so that only the sta
 States are stored in the shared folder every few iterations, which bounds both the plan and the cost of a failure.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -37,14 +38,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 def propagate_labels(nodes: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
     """Give each ``node`` the ``label`` of its community: the label that its neighbours vote for most.
 
-    In each iteration a different quarter of the nodes rests and keeps its label. If all moved at once, close
+    In each iteration a different eighth of the nodes rests and keeps its label. If all moved at once, close
     neighbours could swap labels forever.
     """
 
     def vote(messages: DataFrame, iteration: int) -> DataFrame:
-        rests = F.pmod(F.xxhash64("target", F.lit(iteration)), F.lit(4)) == 0
+        rests = F.pmod(F.xxhash64("target", F.lit(iteration)), F.lit(8)) == 0
         heard = messages.where(~rests | (F.col("node") == F.col("target")))
-        votes = F.round(F.sum(_influence()), 9).alias("votes")
+        votes = F.round(F.sum(graph.influence()), 9).alias("votes")
         ballots = heard.groupBy("target", "label").agg(votes, F.max("own_parts").alias("own_parts"))
         return graph.gather(ballots, most_counted("label", "votes").alias("label"))
 
@@ -63,7 +64,7 @@ def diffuse_vectors(nodes: DataFrame, edges: DataFrame, dimensions: int, iterati
     means = [(F.sum(F.col(axis) * F.col("pull")) / F.sum("pull")).alias(axis) for axis in axes]
 
     def average(messages: DataFrame, _iteration: int) -> DataFrame:
-        return graph.gather(messages.withColumn("pull", _influence()), *means)
+        return graph.gather(messages.withColumn("pull", graph.influence()), *means)
 
     with _Graph(nodes, edges, own_weight=1) as graph:
         points = graph.iterate(graph.nodes.withColumns(start), average, iterations)
@@ -77,11 +78,6 @@ def diffuse_vectors(nodes: DataFrame, edges: DataFrame, dimensions: int, iterati
     return measured.select("node", unit.alias("vector"))
 
 
-def _influence() -> Column:
-    """A message's weight, damped by its sender's total so that the most popular nodes do not swallow the graph."""
-    return F.col("weight") / F.sqrt("out_weight")
-
-
 class _Graph:
     """Cached edges, including one of ``own_weight`` from each node to itself.
 
@@ -95,9 +91,11 @@ class _Graph:
                 F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / ROWS_PER_SALT).alias("parts")
             ),
             nodes=F.count("*"),
+            weight=F.sum("out_weight"),
         )
         self.nodes = senders.select("node", "parts")
         self.size = max(measured["nodes"], 1)
+        self.total_weight = measured["weight"] or 0
         self.edges = (
             lookup(edges, senders, ["node"])
             .withColumn("part", F.pmod(F.xxhash64("target"), "parts"))
@@ -118,6 +116,13 @@ class _Graph:
         """One message per edge, with the state of the ``node`` it leaves."""
         return self.edges.join(states.withColumn("part", each_below("parts")), ["node", "part"])
 
+    def influence(self) -> Column:
+        """A message's weight, scaled down for hubs so that they do not swallow the graph.
+
+        A node is a hub once it has more than the root of the total weight, where links to it arise by mere chance.
+        """
+        return F.col("weight") * F.least(math.sqrt(self.total_weight) / F.col("out_weight"), F.lit(1))
+
     def gather(self, messages: DataFrame, *aggregates: Column) -> DataFrame:
         """The next states: ``aggregates`` of the messages that each node received."""
         return messages.groupBy(F.col("target").alias("node")).agg(F.max("own_parts").alias("parts"), *aggregates)

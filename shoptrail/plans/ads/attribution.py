@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.aggregates import sums
 from shoptrail.functions.times import HOUR, MILLIS
 from shoptrail.operators.joins import lookup
-from shoptrail.operators.markov import chances_when_blocked
+from shoptrail.operators.markov import MarkovChain
 from shoptrail.operators.sequences import SLICE_MILLIS, with_latest, with_next
 from shoptrail.sources.actions import order_times
 from shoptrail.sources.ad_log import read_clicks
@@ -70,7 +70,8 @@ def journey_transitions(clicks: DataFrame, actions: DataFrame) -> DataFrame:
 
 def removal_effects(clicks: DataFrame, actions: DataFrame, steps: int = 30) -> DataFrame:
     """Per ad, the chance that a journey ends in an order within ``steps`` steps, with the ad and without it."""
-    chances = materialize(chances_when_blocked(materialize(journey_transitions(clicks, actions)), _START, steps))
+    chain = MarkovChain(materialize(journey_transitions(clicks, actions)))
+    chances = materialize(chain.chances_when_blocked(_START, steps))
     unchanged = F.col("blocked").isNull()
     return chances.where(~unchanged).select(
         F.col("blocked").alias("ad_id"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_order
 from shoptrail.operators.joins import lookup
-from shoptrail.operators.markov import success_chances
+from shoptrail.operators.markov import MarkovChain
 from shoptrail.plans.pages.steps import link_steps, page_moves, page_steps
 from shoptrail.sources.actions import in_sessions
 from shoptrail.sources.tables import read_actions
@@ -29,10 +29,9 @@ def order_probabilities(actions: DataFrame, steps: int = 30) -> DataFrame:
         .groupBy(F.col("from_page").alias("source"), F.col("to_page").alias("target"))
         .agg(F.sum("moves").alias("count"), F.count_if(orders & F.col("to_page").isNull()).alias("successes"))
     )
-    step_counts = transitions.groupBy(F.col("source").alias("state")).agg(F.sum("count").alias("step_count"))
-    return step_counts.join(success_chances(transitions, steps), "state").select(
-        F.col("state").alias("page_id"), "step_count", F.col("chance").alias("order_probability")
-    )
+    chain = MarkovChain(transitions)
+    pages = chain.states.join(chain.success_chances(steps), "state").select("state", "leaving", "chance")
+    return pages.toDF("page_id", "step_count", "order_probability")
 
 
 def page_order_probability(spark: SparkSession, data_dir: str, steps: int = 30) -> DataFrame:

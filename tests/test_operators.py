@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators import propagation
 from shoptrail.operators.graphs import connected_components, shortest_hops
 from shoptrail.operators.joins import fits_broadcast, salted_join, tiled_join
-from shoptrail.operators.markov import chances_when_blocked, success_chances
+from shoptrail.operators.markov import MarkovChain
 from shoptrail.operators.neighbours import nearest_neighbours
 from shoptrail.operators.sequences import trailing_totals, with_latest, with_next, with_run_number, with_running_total
 from shoptrail.operators.similarity import jaccard_pairs, overlap_components, overlapping_pairs
@@ -147,10 +147,11 @@ def test_page_rank_with_a_split_hub_and_dead_ends(table, monkeypatch):
 def test_markov_chances_by_matrix_and_by_joins(table, max_matrix_states):
     counts = [("start", "a", 3, 0), ("start", "", 1, 0), ("a", "", 1, 0), ("a", None, 3, 1), ("", None, 2, 2)]
     transitions = table(counts, "source string, target string, count bigint, successes bigint")
+    chain = MarkovChain(transitions, max_matrix_states)
     in_two_steps = [("", 1.0), ("a", 0.5), ("start", 0.75 * 0.25 + 0.25)]
-    assert_rows_equal(rows_of(success_chances(transitions, 2, max_matrix_states)), in_two_steps)
+    assert_rows_equal(rows_of(chain.success_chances(2)), in_two_steps)
     blocked = [(None, 0.75 * 0.5 + 0.25), ("", 0.75 * 0.25), ("a", 0.25)]
-    assert_rows_equal(rows_of(chances_when_blocked(transitions, "start", 3, max_matrix_states)), blocked)
+    assert_rows_equal(rows_of(chain.chances_when_blocked("start", 3)), blocked)
 
 
 def random_sets(chance: random.Random, owners: int, items: int, largest: int) -> dict[int, set[int]]:
