@@ -44,6 +44,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salted_join(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
@@ -52,7 +57,7 @@ def salted_join(
     Only the dimension rows of hot keys are copied. The list of hot keys is broadcast: it holds at most
     ``MAX_SALTED_KEYS`` hashes, and a key that misses it has under one in that many of the rows.
     """
-    most_salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_salts = 4 * shuffle_partitions(facts.sparkSession)
     key_hash = F.xxhash64(*keys)
     hot_keys = materialize(
         facts.groupBy(key_hash.alias("_key"))
@@ -111,7 +116,7 @@ def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     Naming the number of partitions keeps adaptive execution from merging them again by size.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def each_below(count: str) -> Column:

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.aggregates import most_counted
-from shoptrail.operators.joins import ROWS_PER_SALT, each_below, lookup
+from shoptrail.operators.joins import ROWS_PER_SALT, each_below, lookup, shuffle_partitions
 from shoptrail.workspace import materialize, materialize_measured
 
 ITERATIONS_PER_SAVE = 5
+MIN_EDGES_PER_TASK = 50_000
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -87,21 +88,24 @@ class _Graph:
     def __init__(self, nodes: DataFrame, edges: DataFrame, own_weight: float) -> None:
         edges = edges.toDF("node", "target", "weight").union(nodes.select("node", "node", F.lit(own_weight)))
         senders, measured = materialize_measured(
-            edges.groupBy("node").agg(
-                F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / ROWS_PER_SALT).alias("parts")
-            ),
+            edges.groupBy("node")
+            .agg(F.sum("weight").alias("out_weight"), F.count("*").alias("degree"))
+            .withColumn("parts", F.ceil(F.col("degree") / ROWS_PER_SALT)),
             nodes=F.count("*"),
+            edges=F.sum("degree"),
             weight=F.sum("out_weight"),
         )
         self.nodes = senders.select("node", "parts")
         self.size = max(measured["nodes"], 1)
         self.total_weight = measured["weight"] or 0
+        # Adaptive execution does not resize cached data, so a small graph is given few partitions here.
+        partitions = min(shuffle_partitions(edges.sparkSession), (measured["edges"] or 0) // MIN_EDGES_PER_TASK + 1)
         self.edges = (
-            lookup(edges, senders, ["node"])
+            lookup(edges, senders.drop("degree"), ["node"])
             .withColumn("part", F.pmod(F.xxhash64("target"), "parts"))
             .withColumn("own_parts", F.when(F.col("node") == F.col("target"), F.col("parts")))
             .drop("parts")
-            .repartition("node", "part")
+            .repartition(partitions, "node", "part")
             .sortWithinPartitions("node", "part")
         )
 

@@ -25,7 +25,7 @@ _RARITY_STEPS = 64
 
 
 def overlapping_pairs(members: DataFrame, min_overlap: int, small_crowd: int = SMALL_CROWD) -> DataFrame:
-    """The owners ``low`` < ``high`` whose shared items have a total ``weight``, their ``overlap``, of enough.
+    """All owners ``low`` < ``high`` whose ``overlap``, the weight of their shared items, reaches ``min_overlap``.
 
     ``members`` is stored, and has ``owner``, ``item``, and the item's ``weight`` and ``crowd``, its size.
     """
@@ -59,9 +59,9 @@ def overlap_components(members: DataFrame, min_overlap: int, small_crowd: int =
 
 
 def jaccard_pairs(members: DataFrame, min_similarity: float, min_size: int = 1) -> DataFrame:
-    """The owners ``low`` < ``high`` with ``min_size`` items or more and a Jaccard ``similarity`` of enough.
+    """All owners ``low`` < ``high`` whose sets have a Jaccard ``similarity`` of ``min_similarity`` or more.
 
-    Equal sets are compared once, through their smallest owner.
+    Sets smaller than ``min_size`` are left out. Equal sets are compared once, through their smallest owner.
     """
     threshold = Fraction(str(min_similarity))
     if not 0 < threshold <= 1:

@@ -69,7 +69,8 @@ def estimate_overlaps(clicks: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Estimate the shared and combined users of each two ads that reach ``min_share`` of all clicking users.
 
     Users are never paired with each other's ads. Each wide ad is reduced to a theta sketch, a pair of sketches
-    gives the two audiences' Jaccard similarity, and their exact sizes turn that into counts.
+    gives the two audiences' Jaccard similarity, and their exact sizes turn that into counts. The wide ads
+    are few at any volume: no more than the mean ads per user divided by ``min_share``.
     """
     share = Fraction(str(min_share))
     members = materialize(clicks.select("ad_id", "user_id").distinct())

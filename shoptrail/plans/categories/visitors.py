@@ -7,7 +7,7 @@ from shoptrail.functions.actions import is_click
 from shoptrail.functions.sketches import distinct_sketch
 from shoptrail.functions.times import day_of
 from shoptrail.operators.joins import spread_by
-from shoptrail.sinks.tables import replace_table
+from shoptrail.sinks.tables import append_table
 from shoptrail.sources.actions import timed
 from shoptrail.sources.tables import read_actions
 from shoptrail.workspace import new_folder
@@ -32,11 +32,18 @@ def rolling_visitors(sketches: DataFrame) -> DataFrame:
         merged = F.hll_union_agg("sketch").over(calendar.rangeBetween(1 - days, 0)) if days > 1 else F.col("sketch")
         return F.hll_sketch_estimate(merged).alias(f"visitors_{days}d")
 
-    days = spread_by(sketches, "category_id").withColumn("day_number", F.unix_date("day"))
-    return days.select("category_id", "day", *map(visitors, SPANS_IN_DAYS))
+    return (
+        spread_by(sketches, "category_id")
+        .groupBy("category_id", "day", F.unix_date("day").alias("day_number"))
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+        .select("category_id", "day", *map(visitors, SPANS_IN_DAYS))
+    )
 
 
 def approx_rolling_visitors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store daily visitor sketches in ``output``, and estimate from them the visitors over 1, 7 and 28 days."""
+    """Store daily visitor sketches in ``output``, and estimate from them the visitors over 1, 7 and 28 days.
+
+    Sketches of earlier runs are kept and merged, so a run needs only the new actions. Repeated ones add nobody.
+    """
     sketches = sketch_daily_visitors(read_actions(spark, data_dir))
-    return rolling_visitors(replace_table(sketches, output or new_folder(spark, "visitor_sketches")))
+    return rolling_visitors(append_table(sketches, output or new_folder(spark, "visitor_sketches")))

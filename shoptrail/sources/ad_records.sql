@@ -4,5 +4,6 @@ SELECT *,
             WHEN len(fields) < 5 THEN 'too_few_fields'
             WHEN NOT regexp_full_match(fields[1], '[0-9]{1,13}') THEN 'bad_time'
             ELSE 'ok' END AS status
-FROM (SELECT * REPLACE (arrival_time::TIMESTAMP AS arrival_time), string_split(rtrim(value, ' '), ' ') AS fields
+FROM (SELECT * REPLACE (make_timestamp(epoch_us(arrival_time)) AS arrival_time),
+             string_split(rtrim(value, ' '), ' ') AS fields
       FROM ads_log)

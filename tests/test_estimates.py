@@ -52,6 +52,13 @@ def test_rolling_visitors(spark, odd_shop):
             assert is_near(estimate, len(set().union(*(visitors[key] for key in days))))
 
 
+def test_rolling_visitors_build_on_earlier_runs(spark, tmp_path):
+    for name, visits in (("first", [(1, 7)]), ("second", [(1, 7), (1, 8), (2, 8), (8, 9)])):
+        rows = [action("s", f"2024-03-0{day} 10:00:00", user_id=user, click_category_id=5) for day, user in visits]
+        result = approx_rolling_visitors(spark, add_file(tmp_path / name, ACTIONS, rows), str(tmp_path / "sketches"))
+    assert [row[2:] for row in rows_of(result)] == [(2, 2, 2), (1, 2, 2), (1, 2, 3)]
+
+
 def test_dwell_quantiles_are_exact(spark, odd_shop):
     samples = "SELECT page_id, list(dwell_ms ORDER BY dwell_ms) FROM page_views WHERE dwell_ms IS NOT NULL GROUP BY 1"
     expected = [

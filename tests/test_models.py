@@ -195,6 +195,17 @@ def test_similar_products(spark, sample_shop, tmp_path):
     assert np.mean([category[row[0]] == category[row[1]] for row in result]) >= 5 * by_chance
 
 
+def test_similar_products_are_the_nearest_by_the_stored_vectors(spark, odd_shop, tmp_path):
+    result = rows_of(similar_products(spark, odd_shop, str(tmp_path / "vectors")))
+    vectors = dict(rows_of(spark.read.parquet(str(tmp_path / "vectors"))))
+    expected = []
+    for product, vector in vectors.items():
+        nearest = sorted((-np.dot(vector, vectors[other]), other) for other in vectors if other != product)[:5]
+        expected += [(product, other, rank, -distance) for rank, (distance, other) in enumerate(nearest, start=1)]
+    assert len(vectors) > 5 and np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1)
+    assert_rows_equal(result, expected)
+
+
 def test_communities_follow_browsing_and_not_categories(spark):
     def browse(session: str, products: list[int]) -> list[dict]:
         return [
