@@ -15,7 +15,7 @@ class UserSet:
 
     def read(self) -> DataFrame:
         """Return the members as they are stored now. A set that has gone missing is an error, not an empty set."""
-        return self.spark.read.schema(SCHEMAS[BLACKLIST]).parquet(self.path)
+        return self.spark.read.schema(SCHEMAS[BLACKLIST]).parquet(self.path).dropna()
 
     def add(self, users: DataFrame) -> None:
         """Append the users that are not yet members. Repeating a call, even one that failed midway, is harmless."""

@@ -76,7 +76,7 @@ def test_enforcement_recovers_from_a_crash_between_its_writes(spark, tmp_path):
 
 def test_enforcement_reloads_the_listed_users_for_each_batch(spark, tmp_path):
     job = EnforcedBlacklist(spark, None, UserSet(spark, table_path(str(tmp_path), BLACKLIST)))
-    for hour, listed in ((10, ["a"]), (11, ["a", "b"])):
+    for hour, listed in ((10, ["a"]), (11, ["a", "b", None])):
         add_file(tmp_path, BLACKLIST, [{"user_id": user} for user in listed])
         result = job.run(add_file(tmp_path, AD_LOG, [click(f"2024-03-01 {hour}:00", user) for user in "abc"]))
     assert [row[2:] for row in rows_of(result)] == [("b", 1, None), ("c", 2, None)]
