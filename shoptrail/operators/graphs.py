@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
-from shoptrail.workspace import materialize, materialize_measured
+from shoptrail.workspace import discard, materialize, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,11 +33,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return smallest
 
         # Large star: each node hands its larger neighbours to the smallest node it knows.
-        handed = materialize(lookup(links, smallest.toDF("low", "to"), ["low"]).select("high", "to").distinct())
+        handed = lookup(links, smallest.toDF("low", "to"), ["low"], part_of=nodes)
+        handed = materialize(handed.select("high", "to").distinct())
+        discard(links, nodes)
         # Small star: each node ties itself and its smaller neighbours to the smallest of them.
         lowest = materialize(handed.groupBy("high").agg(F.min("to").alias("low")))
         tied = F.when(F.col("to") == F.col("low"), F.col("high")).otherwise(F.col("to"))
         links = materialize(lookup(handed, lowest, ["high"]).select(tied.alias("high"), "low").distinct())
+        discard(handed, lowest)
 
 
 def shortest_hops(edges: DataFrame, roots: DataFrame) -> DataFrame:
@@ -55,6 +58,8 @@ def shortest_hops(edges: DataFrame, roots: DataFrame) -> DataFrame:
         hops += 1
         offers = edges.join(frontier, "source").select("target", F.lit(hops), "source")
         best = reached.union(offers).groupBy("node").agg(F.min(F.struct("hops", "via")).alias("best"))
+        earlier = reached
         reached, measured = materialize_measured(best.select("node", "best.*"), deepest=F.max("hops"))
+        discard(earlier)
         if measured["deepest"] != hops:
             return reached

@@ -5,36 +5,36 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from shoptrail.workspace import materialize
+from shoptrail.functions.sizes import total_bytes
+from shoptrail.workspace import materialize, stored
 
 ROWS_PER_SALT = 10_000
 MAX_SALTED_KEYS = 100_000
 ROWS_PER_TILE = 1_000
 
-_FIELD_BYTES = 8
-_ROW_BYTES = 16
 
-
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", part_of: DataFrame | None = None
+) -> DataFrame:
     """Join skewed ``facts`` to a ``dimension`` with few rows per key.
 
     The dimension is broadcast if its measured size allows, and the join is salted otherwise. ``how`` is
-    ``inner``, ``left``, ``left_semi`` or ``left_anti``. Measuring reads the dimension, so pass a stored one.
+    ``inner``, ``left``, ``left_semi`` or ``left_anti``. A materialized dimension was measured when it was written.
+    If the dimension only renames or narrows such a table, name that as ``part_of``. Any other costs a pass.
     """
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension if part_of is None else part_of):
         return facts.join(F.broadcast(dimension), list(keys), how)
     return salted_join(facts, dimension, keys, how)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the uncompressed size of ``rows`` against ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Hold the uncompressed size of ``rows`` against ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = broadcast_limit(rows.sparkSession)
     if limit <= 0:
         return False
-    row_bytes = sum((_field_bytes(field) for field in rows.schema), F.lit(_ROW_BYTES).cast("long"))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    size = known.size if (known := stored(rows)) else rows.agg(total_bytes(rows)).first()[0]
+    return size is not None and size <= limit
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -67,6 +67,8 @@ def salted_join(
         .limit(MAX_SALTED_KEYS)
         .select("_key", F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(most_salts)).alias("_salts"))
     )
+    if not stored(hot_keys).rows:
+        return facts.join(dimension, list(keys), how)
 
     def with_salt_count(rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(hot_keys), key_hash == F.col("_key"), "left").fillna({"_salts": 1})
@@ -95,7 +97,7 @@ def tiled_join(
         )
         .where(F.greatest("_rows", "_columns") > 1)
     )
-    if crowded.isEmpty():
+    if not stored(crowded).rows:
         return spread_by(left, *keys).join(right, list(keys))
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -122,11 +124,3 @@ def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
 def each_below(count: str) -> Column:
     """A generator of one row for each of 0 to ``count`` - 1."""
     return F.explode(F.when(F.col(count) > 0, F.sequence(F.lit(0), F.col(count) - 1)))
-
-
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return F.coalesce(F.octet_length(field.name), F.lit(0)) + _FIELD_BYTES
-    if isinstance(field.dataType, AtomicType):
-        return F.lit(_FIELD_BYTES)
-    raise TypeError(f"cannot measure column {field.name} of type {field.dataType.simpleString()}")

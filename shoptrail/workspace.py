@@ -6,12 +6,26 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
+from typing import Any, NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail import files
+from shoptrail.functions.sizes import total_bytes
 
+
+class Stored(NamedTuple):
+    """Where ``materialize`` put some rows, how many they are, and their uncompressed size if it can be measured."""
+
+    path: str
+    rows: int
+    size: int | None
+    owner: files.OwnPaths
+
+
+_stored: WeakKeyDictionary[DataFrame, Stored] = WeakKeyDictionary()
 _scope: ContextVar[files.OwnPaths | None] = ContextVar("intermediates", default=None)
 
 
@@ -41,19 +55,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     The rows go through Parquet rather than ``checkpoint()``, so later steps read only the columns they need
     and are planned on the real size of the data.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "intermediate")
-    if scope := _scope.get():
-        scope.claim(spark, path)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return materialize_measured(rows)[0]
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate whole-table aggregates in the same pass."""
-    observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    spark, owner, observation = rows.sparkSession, _scope.get() or files.OwnPaths(), Observation()
+    path = owner.claim(spark, new_folder(spark, "intermediate"))
+    wanted = {"_rows": F.count("*"), "_size": total_bytes(rows), **aggregates}
+    rows.observe(observation, *(aggregate.alias(name) for name, aggregate in wanted.items())).write.parquet(path)
+    result, measured = spark.read.schema(rows.schema).parquet(path), observation.get
+    _stored[result] = Stored(path, measured.pop("_rows"), measured.pop("_size"), owner)
+    return result, measured
+
+
+def stored(rows: DataFrame) -> Stored | None:
+    """What was measured when ``materialize`` returned this very DataFrame, and None for any other."""
+    return _stored.get(rows)
+
+
+def discard(*superseded: DataFrame) -> None:
+    """Remove the files of results of ``materialize`` that nothing will read again, such as an earlier iteration."""
+    for rows in superseded:
+        if known := _stored.pop(rows, None):
+            known.owner.remove(rows.sparkSession, [known.path])
 
 
 @contextmanager
