@@ -58,6 +58,12 @@ def list_array(offsets: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def unnest(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The elements of all lists, and before them the number of the list that each comes from."""
+    sizes = pc.list_value_length(lists).to_numpy()
+    return np.repeat(np.arange(len(sizes)), sizes), pc.list_flatten(lists).to_numpy()
+
+
 def text_function(function: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
     """Apply a function from texts to one value each, ``BATCH_BYTES`` of text at a time."""
 

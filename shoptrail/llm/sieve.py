@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.llm.corpus import row_key
+from shoptrail.operators.joins import lookup
 from shoptrail.workspace import materialize
 
 SLOT_BITS = 20
@@ -49,6 +51,19 @@ class Sieve:
         return rows.join(F.broadcast(self.slots), present, how)
 
 
+def without_rows(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose ``row_key`` is not in the stored table ``unwanted``."""
+    keyed, sieve = _wrapped(documents), Sieve.of(unwanted, "row_key")
+    cleared = lookup(sieve.passed(keyed, "row_key"), unwanted, ["row_key"], "left_anti")
+    return sieve.stopped(keyed, "row_key").unionByName(cleared).select("row.*")
+
+
+def one_of_each(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One document, with all its columns, for each ``row_key`` in the stored table ``wanted``."""
+    passed = Sieve.of(wanted, "row_key").passed(_wrapped(documents), "row_key")
+    return passed.dropDuplicates(["row_key"]).join(wanted, "row_key", "left_semi").select("row.*")
+
+
 def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The places of the unsigned hashes that may be in the filter."""
     bits = bitmap[(hashes >> np.uint64(64 - SLOT_BITS)).view(np.int64)]
@@ -58,6 +73,10 @@ def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return places
 
 
+def _wrapped(documents: DataFrame) -> DataFrame:
+    return documents.select(row_key().alias("row_key"), F.struct("*").alias("row"))
+
+
 def _slot(hashes: Column) -> Column:
     return F.shiftrightunsigned(hashes, 64 - SLOT_BITS)
 

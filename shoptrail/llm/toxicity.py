@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import Columns, byte_sizes, list_array, map_texts, text_function
+from shoptrail.llm.batches import Columns, byte_sizes, list_array, map_texts, text_function, unnest
 from shoptrail.llm.corpus import in_fold, read_corpus_table
 from shoptrail.llm.lexicon import STARTER_LEXICON, Lexicon, fold, fold_words
 from shoptrail.llm.words import spaced_words
@@ -143,8 +143,7 @@ def _refit(examples: DataFrame, lexicon: Lexicon) -> Lexicon:
 
     rows = map_texts(examples, exposures, "toxic boolean, terms array<int>, amounts array<double>")
     rows = rows.where(F.size("terms") > 0).toArrow()
-    text = pc.list_parent_indices(rows["terms"].combine_chunks()).to_numpy()
-    term, amount = (pc.list_flatten(rows[name]).to_numpy() for name in ("terms", "amounts"))
+    (text, term), (_, amount) = unnest(rows["terms"]), unnest(rows["amounts"])
     toxic = rows["toxic"].to_numpy()[text]
 
     prior = np.array(list(lexicon.weights.values()), float)
