@@ -27,7 +27,6 @@ from shoptrail.operators.ranking import top_n_per_group
 from shoptrail.sources.tables import read_folders
 from shoptrail.workspace import discard, materialize, materialize_measured, stored
 
-DOCS_PER_BLOCK = 512
 INDEX_BATCH_BYTES = 12 << 20
 QUERIES_PER_GROUP = 2_048
 POSTINGS_PER_GROUP = 800_000
@@ -49,11 +48,11 @@ class SearchIndex:
     shards: int
 
 
-def build_index(documents: DataFrame, k1: float = 1.2, b: float = 0.75) -> SearchIndex:
+def build_index(documents: DataFrame, k1: float = 1.2, b: float = 0.75, docs_per_block: int = 512) -> SearchIndex:
     """Index the whole texts. Terms are runs of letters and digits, whatever their case.
 
     Every row with an id is a document, so a repeated row counts and is found twice. A null text is a document of no
-    words. Rows without an id could not be reported, and are left out.
+    words. Rows without an id could not be reported, and are left out. Smaller blocks prune more, but cost more each.
     """
     texts = keyed_texts(documents).where(F.col("doc_id").isNotNull()).drop("row_key")
     counts = map_texts(texts, _term_statistics, "term long, holders long, uses long", INDEX_BATCH_BYTES)
@@ -61,7 +60,8 @@ def build_index(documents: DataFrame, k1: float = 1.2, b: float = 0.75) -> Searc
         counts.groupBy("term").agg(F.sum("holders").alias("holders"), F.sum("uses").alias("uses")), words=F.sum("uses")
     )
     size = texts.count()
-    index_batch = partial(_index_blocks, k1=k1, b=b, mean_length=(totals["words"] or 1) / max(size, 1))
+    mean_length = (totals["words"] or 1) / max(size, 1)
+    index_batch = partial(_index_blocks, k1=k1, b=b, mean_length=mean_length, size=docs_per_block)
     blocks = map_texts(texts, index_batch, _BLOCKS, INDEX_BATCH_BYTES).withColumn("shard", F.spark_partition_id())
     blocks, built = materialize_measured(blocks, last_shard=F.max("shard"))
     idf = F.log1p((size - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
@@ -146,7 +146,7 @@ def _query_terms(batch: pa.RecordBatch) -> Iterator[Columns]:
     yield batch["row_key"].take(rows), batch["query_id"].take(rows), words.vocabulary_hashes[codes].view(np.int64), uses
 
 
-def _index_blocks(batch: pa.RecordBatch, k1: float, b: float, mean_length: float) -> Iterator[Columns]:
+def _index_blocks(batch: pa.RecordBatch, k1: float, b: float, mean_length: float, size: int) -> Iterator[Columns]:
     """Block maxima are tightest where a block's documents are alike, so they are ordered by top word and length."""
     words = plain_words(batch["text"])
     rows, codes, counts = words.counts()
@@ -156,7 +156,7 @@ def _index_blocks(batch: pa.RecordBatch, k1: float, b: float, mean_length: float
     # A text's top word is its commonest in the batch, which mostly tells its language.
     top_word = np.maximum.reduceat(np.bincount(codes)[codes], offsets[:-1])
     order = np.lexsort((-words.lengths[filled], -top_word))
-    for members in np.array_split(order, math.ceil(len(order) / DOCS_PER_BLOCK)) if len(order) else ():
+    for members in np.array_split(order, math.ceil(len(order) / size)) if len(order) else ():
         sizes = np.diff(offsets)[members]
         postings = ranges(offsets[members], sizes)
         by_term = np.argsort(terms[postings])
