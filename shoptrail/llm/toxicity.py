@@ -12,15 +12,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.aggregates import sums
 from shoptrail.llm.batches import Columns, byte_sizes, list_array, map_texts, text_function, unnest
 from shoptrail.llm.corpus import in_fold, read_corpus_table
 from shoptrail.llm.lexicon import STARTER_LEXICON, Lexicon, fold, fold_words
-from shoptrail.llm.words import spaced_words
+from shoptrail.llm.words import Words, spaced_words
 from shoptrail.workspace import materialize_measured
 
 PIVOT_WORDS = 100
 STEM_LENGTHS = (4, 5, 7)
-NEW_TERM_WEIGHT = 1.0
+# A text votes for a stem once with each different word that has it, but no more often than this.
+MAX_VOTES = 3
+NEW_TERM_WEIGHT = 0.5
 # A term keeps its first weight until the labels speak against it. This is how many clean hits halve it.
 PRIOR_STRENGTH = 0.2
 # The evidence that every text has without any hit, so that a mislabelled text cannot make a weight grow for ever.
@@ -103,20 +106,22 @@ def _length_factors(folded: pa.Array) -> np.ndarray:
 
 def _telling_terms(examples: DataFrame, toxic_share: float, total_bytes: int, limit: int) -> list[str]:
     """The words and stems found mostly in toxic texts, and more surely so than chance allows among so many terms."""
-    counts = map_texts(examples, _term_counts, "term string, toxic long, texts long")
-    counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
-    share, clean = F.col("toxic") / F.col("texts"), F.col("texts") - F.col("toxic")
+    counts = map_texts(examples, _term_votes, "term string, toxic double, votes double")
+    counts = counts.groupBy("term").agg(*sums("toxic", "votes")).where(F.col("toxic") > MAX_VOTES)
+    share, clean = F.col("toxic") / F.col("votes"), F.col("votes") - F.col("toxic")
     against = F.when(clean > 0, clean * F.log((1 - share) / (1 - toxic_share))).otherwise(0)
     log_likelihood_ratio = F.col("toxic") * F.log(share / toxic_share) + against
     # By Heaps' law, the number of terms that could pass by luck grows about as this power of the text.
-    by_luck = 0.6 * np.log(total_bytes)
+    by_luck = 0.5 * np.log(total_bytes)
     telling = counts.where((share > (1 + toxic_share) / 2) & (log_likelihood_ratio > by_luck))
     terms = (row.term for row in telling.orderBy(log_likelihood_ratio.desc(), "term").limit(limit).collect())
     return [term for term in terms if fold_words(term)]
 
 
-def _term_counts(batch: pa.RecordBatch) -> Iterator[Columns]:
+def _term_votes(batch: pa.RecordBatch) -> Iterator[Columns]:
     words = spaced_words(batch["text"])
+    owners, distinct, _ = words.counts()
+    words = Words(words.vocabulary, distinct, np.searchsorted(owners, np.arange(len(batch) + 1)))
     toxic = batch["toxic"].to_numpy(zero_copy_only=False)
     each_alone = np.arange(len(words.vocabulary) + 1)
     forms = [words]
@@ -125,10 +130,11 @@ def _term_counts(batch: pa.RecordBatch) -> Iterator[Columns]:
         long_enough = pc.greater_equal(pc.utf8_length(words.vocabulary), length)
         forms.append(words.replaced(list_array(each_alone, pc.if_else(long_enough, stems, ""))))
     for form in forms:
-        text, term, _ = form.counts()
-        texts = np.bincount(term, minlength=len(form.vocabulary))
-        in_toxic = np.bincount(term[toxic[text]], minlength=len(texts))
-        yield form.vocabulary.filter(texts > 0), in_toxic[texts > 0], texts[texts > 0]
+        text, term, uses = form.counts()
+        uses = np.minimum(uses, MAX_VOTES)
+        votes, in_toxic = (np.bincount(term, each).astype(float) for each in (uses, uses * toxic[text]))
+        voted = np.flatnonzero(votes)
+        yield form.vocabulary.take(voted), in_toxic[voted], votes[voted]
 
 
 def _refit(examples: DataFrame, lexicon: Lexicon) -> Lexicon:
