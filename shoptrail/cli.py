@@ -10,7 +10,7 @@ from operator import attrgetter
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.jobs import JOBS
-from shoptrail.sinks.console import show
+from shoptrail.sinks.console import preview
 from shoptrail.sinks.keyvalue import KeyValueStore
 from shoptrail.sinks.reports import CatalogReports, JdbcReports, Reports
 from shoptrail.sinks.tables import replace_table
@@ -23,12 +23,13 @@ JDBC_PASSWORD_VARIABLE = "SHOPTRAIL_JDBC_PASSWORD"
 _MEANINGS = {
     "data_dir": "folder that holds the input tables as NAME.parquet",
     "output": "folder to write to; default: a new one under spark.checkpoint.dir",
-    "source": "data folder, kafka://BROKERS/TOPIC, text:FOLDER or socket://HOST:PORT",
+    "source": "data folder, kafka://BROKERS/TOPIC[?OPTION=VALUE&...], text:FOLDER or socket://HOST:PORT",
     "store": "folder of the job's tables and checkpoints; give the same one again to resume",
     "start_date": "first day, inclusive; blank for no bound",
     "end_date": "last day, inclusive; blank for no bound",
     "threshold": "clicks on one ad in one day that make a user an offender",
     "blacklist": "Parquet file or folder of banned user_id values; default: that of the data folder",
+    "time_zone": "zone whose midnight ends a day, such as Asia/Shanghai or +08:00",
     "late_hours": "bound the state, by dropping clicks this many hours from their arrival; default: keep all",
 }
 
@@ -53,7 +54,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         if options.save_result:
             result = replace_table(result, options.save_result)
         if options.show:
-            show(result, options.job.__name__, options.show)
+            preview(result, options.job.__name__, options.show)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,5 +1,7 @@
 """The few file operations Spark has no DataFrame call for, on any file system Hadoop supports."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +30,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Return the names of the folders directly under ``path``."""
+    file_system, location = _resolve(spark, path)
+    return [status.getPath().getName() for status in file_system.listStatus(location) if status.isDirectory()]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Return the content of a small UTF-8 file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if one is already there."""
     file_system, location = _resolve(spark, path)
@@ -47,8 +69,8 @@ class OwnPaths:
         return path
 
     def remove(self, spark: SparkSession, paths: list[str]) -> None:
-        """Remove those of ``paths`` that were claimed, and leave the others alone."""
-        for path in self._paths.intersection(paths):
+        """Remove those of ``paths`` that were claimed, or lie directly in a claimed folder, and leave the others."""
+        for path in [path for path in paths if {path, path.rpartition("/")[0]} & self._paths]:
             file_system, location = _resolve(spark, path)
             file_system.delete(location, True)
             self._paths.discard(path)

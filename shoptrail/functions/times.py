@@ -1,7 +1,7 @@
 """Time expressions.
 
 Jobs carry times as whole seconds or milliseconds since the epoch and convert them only for output. All days and
-hours are therefore UTC, whatever the session's time zone is.
+hours are therefore UTC, whatever the session's time zone is, unless a job is given a zone of its own.
 """
 
 import datetime as dt
@@ -45,9 +45,14 @@ def day_of(second: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(second, DAY).cast("int"))
 
 
-def day_of_millis(millis: Column | str) -> Column:
-    """The date that holds an epoch millisecond."""
-    return F.date_from_unix_date(floor_div(millis, DAY * MILLIS).cast("int"))
+def local_time(millis: Column | str, time_zone: str) -> Column:
+    """The timestamp whose UTC reading is what clocks in a zone, such as ``Asia/Shanghai`` or ``+08:00``, show."""
+    return F.from_utc_timestamp(F.timestamp_millis(millis), time_zone)
+
+
+def day_of_millis(millis: Column | str, time_zone: str = "UTC") -> Column:
+    """The date that holds an epoch millisecond in a time zone."""
+    return day_of(F.unix_seconds(local_time(millis, time_zone)))
 
 
 def week_of(second: Column | str) -> Column:

@@ -12,7 +12,7 @@ from shoptrail.sinks.tables import replace_table
 from shoptrail.sources.ad_log import encode_click
 from shoptrail.sources.schemas import CITIES
 from shoptrail.sources.tables import read_actions, read_table
-from shoptrail.workspace import materialize, new_folder
+from shoptrail.workspace import materialize_measured, new_folder
 
 # A line's time has no sign and at most 13 digits, which last through the year 2285.
 _END_OF_TIME_MS = epoch_second("2286-01-01") * MILLIS
@@ -45,17 +45,25 @@ def encode_product_clicks(actions: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def click_log_export(
-    spark: SparkSession, data_dir: str, destination: str | None = None, rejects: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    rejects: str | None = None,
+    name: str | None = None,
 ) -> DataFrame:
     """Publish the product clicks as ad-log lines, and set those that no line can express aside in ``rejects``.
 
-    ``destination`` is a folder for text files or a ``kafka://`` topic.
+    ``destination`` is a folder for text files or a ``kafka://`` topic. A folder takes each ``name`` once. By default
+    the name is a digest of the lines, so running the same export again adds nothing.
     """
-    folder = new_folder(spark, "click_log_export")
-    encoded = materialize(encode_product_clicks(read_actions(spark, data_dir), read_table(spark, data_dir, CITIES)))
-    written = F.col("status") == "written"
+    folder, written = new_folder(spark, "click_log_export"), F.col("status") == "written"
+    encoded, measured = materialize_measured(
+        encode_product_clicks(read_actions(spark, data_dir), read_table(spark, data_dir, CITIES)),
+        digest=F.sum(F.xxhash64("value").cast("decimal(28)")).cast("string"),
+    )
     replace_table(encoded.where(~written).drop("value"), rejects or files.join(folder, "rejects"))
-    publish_lines(encoded.where(written).select("value"), destination or files.join(folder, "lines"))
+    lines = encoded.where(written).select("value")
+    publish_lines(lines, destination or files.join(folder, "lines"), name or f"sum{measured['digest']}")
     return encoded
 
 

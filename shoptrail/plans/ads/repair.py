@@ -1,45 +1,41 @@
-"""Reconciling served click totals with a recount of the log."""
+"""Reconciling the click totals that ``ad_click_counts`` serves with a recount of the log."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.sinks.tables import replace_partitions
+from shoptrail.sinks.keyvalue import KeyValueStore
 from shoptrail.sources.ad_log import read_clicks
-from shoptrail.workspace import materialize
+from shoptrail.streaming.counts import TOTAL_KEYS, ClickTotals
+from shoptrail.workspace import materialize, stored
 
-TOTAL_KEYS = ["date", "area", "city", "ad_id"]
-TOTALS_SCHEMA = "date date, area string, city string, ad_id string, click_count bigint"
 
+def repair_totals(clicks: DataFrame, totals: ClickTotals) -> DataFrame:
+    """Correct the served totals, and return those that were wrong or missing.
 
-def count_totals(clicks: DataFrame) -> DataFrame:
-    """The ``click_count`` of each date, area, city and ad."""
-    return clicks.groupBy(*TOTAL_KEYS).agg(F.count("*").alias("click_count"))
-
-
-def store_totals(totals: DataFrame, path: str) -> DataFrame:
-    """Replace the dates that ``totals`` covers in the table of served totals at ``path``."""
-    return replace_partitions(totals.select(*TOTAL_KEYS, "click_count").hint("rebalance", "date"), path, "date")
-
-
-def repair_totals(clicks: DataFrame, path: str) -> DataFrame:
-    """Correct the served totals at ``path``, and return those that were wrong or missing.
-
-    ``clicks`` is the whole log behind the totals, in which each partition and offset counts once. Only the dates
-    with a wrong total are rewritten, and a total that the log has no click for is set to 0.
+    ``clicks`` is the whole log behind the totals, in which each partition and offset counts once. The differences are
+    stored as corrections, so they outlast whatever the stream adds later. A total without any click becomes 0.
     """
-    served = clicks.sparkSession.read.schema(TOTALS_SCHEMA).parquet(path)
-    recount = count_totals(clicks.select("log_partition", "log_offset", *TOTAL_KEYS).distinct())
-    compared = materialize(
-        served.withColumnRenamed("click_count", "served_count")
-        .join(recount.withColumnRenamed("click_count", "true_count"), TOTAL_KEYS, "full")
+    distinct = clicks.select("log_partition", "log_offset", *TOTAL_KEYS).distinct()
+    wrong = materialize(
+        totals.result()
+        .select(*TOTAL_KEYS, F.col("click_count").alias("served_count"))
+        .join(distinct.groupBy(*TOTAL_KEYS).agg(F.count("*").alias("true_count")), list(TOTAL_KEYS), "full")
         .fillna(0)
+        .where(F.col("served_count") != F.col("true_count"))
     )
-    wrong = compared.where(F.col("served_count") != F.col("true_count"))
-    affected = compared.join(wrong.select("date").distinct(), "date", "left_semi")
-    store_totals(affected.withColumnRenamed("true_count", "click_count"), path)
+    if stored(wrong).rows:
+        totals.correct(wrong.withColumn("click_count", F.col("true_count") - F.col("served_count")))
     return wrong
 
 
-def repair_click_totals(spark: SparkSession, data_dir: str, totals: str) -> DataFrame:
-    """Recount the stored log and correct the served totals that redelivered or missed records made wrong."""
-    return repair_totals(read_clicks(spark, data_dir), totals)
+def repair_click_totals(
+    spark: SparkSession, data_dir: str, store: str, serving: KeyValueStore | None = None, time_zone: str = "UTC"
+) -> DataFrame:
+    """Recount the stored log and correct the served totals that redelivered or missed records made wrong.
+
+    ``store`` is that of ``ad_click_counts``, which must have come exactly as far as the stored log.
+    """
+    totals = ClickTotals(spark, store, serving=serving)
+    if not totals.store.next_version():
+        raise FileNotFoundError(f"{store} holds no click totals")
+    return repair_totals(read_clicks(spark, data_dir, time_zone), totals)

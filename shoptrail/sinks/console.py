@@ -1,11 +1,21 @@
 """Printing results for a person to read."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-SCREEN_ROWS = 1000
+COLUMN_WIDTH = 20
 
 
-def show(rows: DataFrame, title: str, limit: int = SCREEN_ROWS) -> None:
-    """Print a titled table. Spark says so when there are more than ``limit`` rows."""
+def show(rows: DataFrame, title: str) -> None:
+    """Print a title and every row. The rows come to this process one partition at a time."""
+    widths = [max(len(name), COLUMN_WIDTH) for name in rows.columns]
+    cells = rows.select(F.array(*(F.coalesce(rows[name].cast("string"), F.lit("NULL")) for name in rows.columns)))
+    print(title, " ".join(map(str.rjust, rows.columns, widths)), sep="\n")
+    for (row,) in cells.toLocalIterator():
+        print(" ".join(map(str.rjust, row, widths)))
+
+
+def preview(rows: DataFrame, title: str, limit: int) -> None:
+    """Print a title and the first rows. Spark says so when there are more than ``limit``."""
     print(title)
     rows.show(limit, truncate=120)

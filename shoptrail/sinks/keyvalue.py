@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from itertools import batched
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,7 +28,7 @@ def set_entries(rows: DataFrame, store_key: str, member: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class KeyValueStore:
-    """A store that the executors write to. ``connect`` makes a client with the interface of ``redis.Redis``."""
+    """A store that the executors reach. ``connect`` makes a client with the interface of ``redis.Redis``."""
 
     connect: Callable[[], Any]
     commands_per_call: int = 1000
@@ -41,23 +42,43 @@ class KeyValueStore:
                 import redis
             except ImportError as error:
                 raise ImportError("serving from Redis needs the redis package on the executors") from error
-            return redis.Redis.from_url(url)
+            return redis.Redis.from_url(url, decode_responses=True)
 
         return cls(connect)
 
     def publish(self, entries: DataFrame) -> None:
-        """Send entries in pipelined calls, over one connection per task."""
+        """Set hash fields and add set members."""
+
+        def put(pipeline: Any, store_key: str, field: str, value: str | None) -> Any:
+            return pipeline.sadd(store_key, field) if value is None else pipeline.hset(store_key, field, value)
+
+        self._send(entries, put)
+
+    def withdraw(self, entries: DataFrame) -> None:
+        """Remove set members."""
+        self._send(entries, lambda pipeline, store_key, member, _: pipeline.srem(store_key, member))
+
+    def members(self, spark: SparkSession, store_key: str, column: str) -> DataFrame:
+        """The members of a set at the time that the result is computed. A task follows the set's cursor."""
+        connect, per_call = self.connect, self.commands_per_call
+
+        def scan(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with closing(connect()) as client:
+                for chunk in batched(client.sscan_iter(store_key, count=per_call), per_call):
+                    yield pa.record_batch({column: pa.array(chunk, pa.string())})
+
+        return spark.range(1, numPartitions=1).mapInArrow(scan, f"{column} string")
+
+    def _send(self, entries: DataFrame, command: Callable[..., Any]) -> None:
+        """Send a command for each entry in pipelined calls, over one connection per task."""
         connect, commands_per_call = self.connect, self.commands_per_call
 
         def send(partition: Iterator[Row]) -> None:
             with closing(connect()) as client:
                 for chunk in batched(partition, commands_per_call):
                     pipeline = client.pipeline(transaction=False)
-                    for store_key, field, value in chunk:
-                        if value is None:
-                            pipeline.sadd(store_key, field)
-                        else:
-                            pipeline.hset(store_key, field, value)
+                    for entry in chunk:
+                        command(pipeline, *entry)
                     pipeline.execute()
 
         entries.foreachPartition(send)

@@ -1,14 +1,23 @@
 """Publishing text lines where a stream can pick them up."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame
 
+from shoptrail import files
 from shoptrail.sources.feeds import kafka_address
 
 
-def publish_lines(lines: DataFrame, destination: str) -> None:
-    """Append the column ``value`` to a ``kafka://`` topic, or as UTF-8 text files to a folder."""
+def publish_lines(lines: DataFrame, destination: str, name: str) -> None:
+    """Add the column ``value`` to a folder as UTF-8 text files, or append it to a ``kafka://`` topic.
+
+    A folder takes each ``name`` once: a finished export is left alone, and one that failed midway is written again.
+    A topic keeps no record of names, and takes the lines as often as they are published.
+    """
     if address := kafka_address(destination):
-        brokers, topic = address
-        lines.write.format("kafka").option("kafka.bootstrap.servers", brokers).option("topic", topic).save()
-    else:
-        lines.write.mode("append").text(destination)
+        lines.write.format("kafka").options(**address.options, topic=address.topic).save()
+        return
+    folder = files.join(destination, f"export={quote(name, safe='')}")
+    if not files.exists(lines.sparkSession, files.join(folder, "_PUBLISHED")):
+        lines.write.mode("overwrite").text(folder)
+        files.touch(lines.sparkSession, files.join(folder, "_PUBLISHED"))

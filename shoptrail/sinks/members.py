@@ -3,23 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import files
+from shoptrail.sinks.store import KeyedTable, Store
 from shoptrail.sources.schemas import BLACKLIST, SCHEMAS
 
 
 class UserSet:
-    """A plain Parquet file or folder of ``user_id`` values, which other tools may read and add to at any time."""
+    """The ``user_id`` values at a path.
+
+    That is either a plain Parquet file or folder, which other tools may read and add to at any time, or a table in a
+    stream's store, such as ``STORE/blacklist`` or ``STORE/offenders``, which only its stream changes.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
 
     def read(self) -> DataFrame:
-        """Return the members as they are stored now. A set that has gone missing is an error, not an empty set."""
-        return self.spark.read.schema(SCHEMAS[BLACKLIST]).parquet(self.path).dropna()
+        """Return the members as they are stored now. A missing set or an unknown layout is an error, not an empty set."""
+        if table := self._store_table():
+            return table.read().select("user_id")
+        if not files.exists(self.spark, self.path):
+            raise FileNotFoundError(self.path)
+        if any("=" not in name and name[0] not in "_." for name in files.list_folders(self.spark, self.path)):
+            raise ValueError(f"{self.path} is neither a Parquet table nor a committed table of a store")
+        return self.spark.read.schema(SCHEMAS[BLACKLIST]).parquet(self.path).select("user_id").dropna()
 
     def add(self, users: DataFrame) -> None:
         """Append the users that are not yet members. Repeating a call, even one that failed midway, is harmless."""
+        if self._store_table():
+            raise ValueError(f"{self.path} belongs to a stream, and takes no members from others")
         if not files.exists(self.spark, self.path):
             users.select("user_id").distinct().write.parquet(self.path)
         elif not (missing := users.select("user_id").subtract(self.read())).isEmpty():
             missing.write.parquet(self.path, mode="append")
+
+    def _store_table(self) -> KeyedTable | None:
+        folder, _, name = files.qualified(self.spark, self.path).rpartition("/")
+        store = Store(self.spark, folder)
+        return KeyedTable(store, name, "user_id string", "banned_at timestamp") if name in store.committed() else None

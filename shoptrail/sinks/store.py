@@ -1,15 +1,18 @@
 """Parquet tables that a job updates together, once per micro-batch or delivery.
 
-An update only ever writes new folders, named after its version, and then drops a commit marker. Readers look at
-committed versions alone, so they see all tables of a store move at once, and an update that failed midway is
-simply written again. Writing costs as much as the change, not as the table.
+An update only ever writes new folders, and then commits the list of folders that make up each table. Readers look at
+committed lists alone, so they see all tables of a store move at once, and an update that failed midway is simply
+written again. Writing costs as much as the change, not as the table.
 
-Every ``MERGE_FACTOR`` folders of a table are merged into one, which keeps reads short as a stream ages.
-A store has one writer at a time.
+Tables are partitioned by time, and every ``MERGE_FACTOR`` folders of one partition are merged into one. A partition
+that no longer changes is never written again. A store has one writer at a time.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +20,19 @@ from pyspark.sql.types import StructType
 
 from shoptrail import files
 from shoptrail.functions.aggregates import sums
+from shoptrail.sinks.layout import UNPARTITIONED, Layout
 from shoptrail.sources.tables import read_folders
 
 MERGE_FACTOR = 16
-MAX_LISTED_VALUES = 64
+ROWS_PER_PAGE = 1_024
+
+
+class Folder(NamedTuple):
+    """Some rows of one partition, and how many merges they have been through."""
+
+    period: int
+    level: int
+    parent: str
 
 
 class Store:
@@ -32,30 +44,40 @@ class Store:
         self.tables: list[AppendTable] = []
         self.open_version: int | None = None
         self.own_paths = files.OwnPaths()
-        self._superseded: list[str] = []
+        self._superseded: dict[int, list[str]] = {}
+        self._listing: tuple[int, dict[str, list[Folder]]] = (0, {})
 
     def next_version(self) -> int:
         """The number of committed versions."""
         names = files.list_names(self.spark, files.join(self.path, "_commits"))
         return max((int(name) + 1 for name in names if name.isdigit()), default=0)
 
+    def committed(self) -> dict[str, list[Folder]]:
+        """The folders of each table in the newest committed version."""
+        versions = self.next_version() if self.open_version is None else self.open_version
+        if versions != self._listing[0]:
+            listed = json.loads(files.read_text(self.spark, self._marker(versions - 1) + ".json"))
+            self._listing = versions, {name: [Folder(*folder) for folder in folders] for name, folders in listed.items()}
+        return self._listing[1]
+
     @contextmanager
     def update(self) -> Iterator[None]:
         """Open the next version for writing, and commit it if the block ends without an error."""
         version = self.open_version = self.next_version()
         try:
             yield
-            superseded = [folder for table in self.tables for folder in table.finish(version)]
+            before, after = self.committed(), {table.name: table.finish() for table in self.tables}
+            self._superseded[version] = [path for table in self.tables for path in table.outdated(after[table.name])]
+            listing = self.own_paths.claim(self.spark, self._marker(version) + ".json")
+            files.write_text(self.spark, listing, json.dumps(before | after))
             files.touch(self.spark, self.own_paths.claim(self.spark, self._marker(version)))
         finally:
             self.open_version = None
             for table in self.tables:
-                table.written = False
-        self.own_paths.remove(self.spark, [self._marker(version - MERGE_FACTOR)])
-        if superseded:
-            # Merged folders stay until the following merge, for readers that are still at work on them.
-            self.own_paths.remove(self.spark, self._superseded)
-            self._superseded = superseded
+                table.written = None
+        # What a version replaced stays for some more versions, for readers that are still at work on it.
+        old = version - MERGE_FACTOR
+        self.own_paths.remove(self.spark, [self._marker(old), self._marker(old) + ".json", *self._superseded.pop(old, [])])
 
     def _marker(self, version: int) -> str:
         return files.join(self.path, "_commits", str(version))
@@ -64,86 +86,123 @@ class Store:
 class AppendTable:
     """A table whose content is all the rows ever written to it."""
 
-    def __init__(self, store: Store, name: str, columns: str) -> None:
+    def __init__(self, store: Store, name: str, columns: str, layout: Layout = UNPARTITIONED) -> None:
         self.store = store
+        self.name = name
         self.path = files.join(store.path, name)
         self.schema = StructType.fromDDL(columns)
+        self.layout = layout
         self.keys = self.schema.names[:1]
-        self.written = False
+        self.written: list[Folder] | None = None
         store.tables.append(self)
 
     def write(self, rows: DataFrame) -> DataFrame:
-        """Write the open version's rows, once per update, and return them as stored."""
-        if self.store.open_version is None or self.written:
+        """Write the open version's rows, once per update, and return them as stored.
+
+        ``written`` then lists their folders, and is empty if there were no rows.
+        """
+        if self.store.open_version is None or self.written is not None:
             raise RuntimeError(f"{self.path} takes one write inside each Store.update()")
-        folder = self._folder(self.store.open_version, 1)
-        self._save(rows, folder)
-        self.written = True
-        return self._load([folder])
+        parent = _parent(self.store.open_version)
+        self.written = [Folder(period, 0, parent) for period in self._save(rows, parent)]
+        return self._load(self.written)
 
     def read(
-        self, where: Column | None = None, matching: DataFrame | None = None, before_write: bool = False
+        self, matching: DataFrame | None = None, between: tuple[int, int] | None = None, before_write: bool = False
     ) -> DataFrame:
-        """The table's content, optionally narrowed before any rows are combined.
+        """The table's content, optionally narrowed to the partitions and pages that are needed.
 
-        ``where`` is a condition on key columns, and reaches the Parquet scan. ``matching`` holds values of some
-        key columns, and keeps the rows that have one of them. An update sees its own write unless it asks for
-        the content ``before_write``.
+        ``matching`` is a stored table of values of some key columns, and keeps the rows that have one of them.
+        ``between`` keeps those whose integer time lies in that closed range. An update sees its own write unless it
+        asks for the content ``before_write``.
         """
-        version = self.store.open_version
-        folders = self._folders(0, self.store.next_version() if version is None else version)
-        if self.written and not before_write:
-            folders.append(self._folder(version, 1))
-        rows = self._load(folders)
-        if where is not None:
-            rows = rows.where(where)
+        folders, wanted = self.store.committed().get(self.name, []), F.lit(True)
+        if between:
+            first, last = (time // self.layout.span for time in between)
+            folders = [folder for folder in folders if first <= folder.period <= last]
+            wanted = F.col(self.layout.time).between(*between)
+        if matching is not None and folders:
+            periods, placed = self.layout.locate(matching, self.schema, {folder.period for folder in folders})
+            folders, wanted = [folder for folder in folders if folder.period in periods], wanted & placed
+        folders = folders if before_write else folders + (self.written or [])
+        rows = self._load(folders, wanted)
         if matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi").select(*self.schema.names)
-        return self._present(self._combine(rows) if len(folders) > 1 else rows)
-
-    def finish(self, version: int) -> list[str]:
-        """Complete ``version``, merge folders if it is their turn, and return the folders no longer needed."""
-        if not self.written:
-            self._save(self._load([]), self._folder(version, 1))
-        span = _span_ending_at(version + 1)
-        if span == 1:
-            return []
-        first = version + 1 - span
-        merged = [*self._folders(first, version), self._folder(version, 1)]
-        self._save(self._combine(self._load(merged)), self._folder(first, span))
-        return merged
+        return self._present(self._combine(rows) if len({folder.period for folder in folders}) < len(folders) else rows)
+
+    def last_write(self) -> DataFrame:
+        """What the newest committed version wrote."""
+        parent = _parent(self.store.next_version() - 1)
+        return self._present(self._load([Folder(period, 0, parent) for period in self._periods(parent)]))
+
+    def finish(self) -> list[Folder]:
+        """Merge the folders whose turn it is, each partition on its own, and return the table's folders."""
+        folders = self._current()
+        due, levels, whole = [], {}, []
+        for period, members in groupby(sorted(folders), lambda folder: folder.period):
+            members = list(members)
+            chosen, levels[period] = _due_for_merge(members)
+            due += chosen
+            whole += [period] if chosen == members else []
+        if not due:
+            return folders
+        parent = _parent(self.store.open_version) + "-merged"
+        merged = self._combine(self._load(due)).where(self._is_live() | ~self.layout.period(self.schema).isin(whole))
+        return [*sorted(set(folders) - set(due)), *(Folder(each, levels[each], parent) for each in self._save(merged, parent))]
+
+    def outdated(self, kept: Sequence[Folder]) -> list[str]:
+        """The paths that the table no longer needs if it consists of ``kept``."""
+        gone = set(self._current()) - set(kept)
+        parents = {folder.parent for folder in gone} - {folder.parent for folder in kept}
+        return [*map(self._path_of, gone), *(files.join(self.path, parent) for parent in parents)]
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _is_live(self) -> Column:
+        return F.lit(True)
+
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _folder(self, first: int, span: int) -> str:
-        return files.join(self.path, f"{first:010d}-{first + span - 1:010d}")
-
-    def _folders(self, first: int, end: int) -> list[str]:
-        folders = []
-        while end > first:
-            span = _span_ending_at(end)
-            end -= span
-            folders.append(self._folder(end, span))
-        return folders
-
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        # Keys usually start with a time. Sorting by them lets later reads skip most of each file.
-        clustered = rows.to(self.schema).sortWithinPartitions(*self.keys)
-        clustered.write.parquet(self.store.own_paths.claim(self.store.spark, folder), mode="overwrite")
-
-    def _load(self, folders: Sequence[str]) -> DataFrame:
-        return read_folders(self.store.spark, folders, self.schema)
+    def _current(self) -> list[Folder]:
+        return self.store.committed().get(self.name, []) + (self.written or [])
+
+    def _path_of(self, folder: Folder) -> str:
+        return files.join(self.path, folder.parent, f"period={folder.period}")
+
+    def _periods(self, parent: str) -> list[int]:
+        names = files.list_names(self.store.spark, files.join(self.path, parent))
+        return [int(name.removeprefix("period=")) for name in names if name.startswith("period=")]
+
+    def _save(self, rows: DataFrame, parent: str) -> list[int]:
+        rows, order, options = rows.to(self.schema), self.keys, {}
+        if self.layout.lookup:
+            place = self.layout.place_column(self.schema)
+            rows, order = rows.withColumn(place, self.layout.place(self.schema)), [place]
+            # Small pages can be skipped finely, and without a dictionary the sorted places are stored as differences.
+            options = {
+                "compression": "zstd",
+                "parquet.page.row.count.limit": ROWS_PER_PAGE,
+                "parquet.writer.version": "v2",
+                f"parquet.enable.dictionary#{place}": False,
+            }
+        rows = rows.withColumn("period", self.layout.period(self.schema)).sortWithinPartitions("period", *order)
+        path = self.store.own_paths.claim(self.store.spark, files.join(self.path, parent))
+        rows.write.options(**options).parquet(path, mode="overwrite", partitionBy="period")
+        return self._periods(parent)
+
+    def _load(self, folders: Sequence[Folder], wanted: Column | None = None) -> DataFrame:
+        schema = StructType(list(self.schema)).add("_place", "long")
+        rows = read_folders(self.store.spark, [self._path_of(folder) for folder in folders], schema)
+        return (rows if wanted is None else rows.where(wanted)).drop("_place")
 
 
 class CounterTable(AppendTable):
     """A table to whose counters each write adds. A key whose counters are all back at 0 disappears."""
 
-    def __init__(self, store: Store, name: str, keys: str, counters: Sequence[str]) -> None:
-        super().__init__(store, name, ", ".join([keys, *(f"{counter} bigint" for counter in counters)]))
+    def __init__(self, store: Store, name: str, keys: str, counters: Sequence[str], layout: Layout = UNPARTITIONED) -> None:
+        super().__init__(store, name, ", ".join([keys, *(f"{counter} bigint" for counter in counters)]), layout)
         self.keys = StructType.fromDDL(keys).names
         self.counters = list(counters)
 
@@ -159,8 +218,8 @@ class CounterTable(AppendTable):
 class KeyedTable(AppendTable):
     """A table in which each write replaces the rows with the same key, or deletes them if ``deleted`` is true."""
 
-    def __init__(self, store: Store, name: str, keys: str, values: str) -> None:
-        super().__init__(store, name, f"{keys}, {values}, deleted boolean, version bigint")
+    def __init__(self, store: Store, name: str, keys: str, values: str, layout: Layout = UNPARTITIONED) -> None:
+        super().__init__(store, name, f"{keys}, {values}, deleted boolean, version bigint", layout)
         self.keys = StructType.fromDDL(keys).names
         self.values = StructType.fromDDL(values).names
 
@@ -171,29 +230,29 @@ class KeyedTable(AppendTable):
         return self._present(super().write(stamped))
 
     def replace(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        """Upsert ``new`` and delete the keys of ``old`` that it lacks."""
-        both = new.withColumn("_kept", F.lit(True)).join(old.select(*self.keys), self.keys, "full")
-        return self.write(both.withColumn("deleted", F.col("_kept").isNull()))
+        """Upsert the rows of ``new`` that differ from ``old``, and delete the keys of ``old`` that it lacks."""
+        old, new = (rows.select(*self.keys, F.struct(*self.values).alias(name)) for name, rows in (("old", old), ("new", new)))
+        changed = new.join(old, self.keys, "full").where(~F.col("new").eqNullSafe(F.col("old")))
+        return self.write(changed.select(*self.keys, "new.*", F.col("new").isNull().alias("deleted")))
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         newest = [F.max_by(name, "version").alias(name) for name in (*self.values, "deleted", "version")]
         return rows.groupBy(*self.keys).agg(*newest)
 
+    def _is_live(self) -> Column:
+        return ~F.col("deleted").eqNullSafe(True)
+
     def _present(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("deleted")).select(*self.keys, *self.values)
+        return rows.where(self._is_live()).select(*self.keys, *self.values)
 
 
-def touched(rows: DataFrame, column: str) -> Column:
-    """A condition for ``read`` that admits every value of ``column`` in ``rows``: a list if short, else a range."""
-    values = rows.select(column).distinct().take(MAX_LISTED_VALUES + 1)
-    if len(values) <= MAX_LISTED_VALUES:
-        return F.col(column).isin([value for (value,) in values])
-    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+def _parent(version: int) -> str:
+    return f"{version:010d}"
 
 
-def _span_ending_at(end: int) -> int:
-    """How many versions the folder that ends just before version ``end`` holds."""
-    span = 1
-    while end % (span * MERGE_FACTOR) == 0:
-        span *= MERGE_FACTOR
-    return span
+def _due_for_merge(folders: list[Folder]) -> tuple[list[Folder], int]:
+    """The folders of a partition that carry over, like the digits of a counter, and the level that they reach."""
+    due, level = [], 0
+    while len(same := [folder for folder in folders if folder.level == level]) + bool(due) >= MERGE_FACTOR:
+        due, level = due + same, level + 1
+    return due, level

@@ -29,20 +29,19 @@ def record_status() -> Column:
     )
 
 
-def decode_clicks(log: DataFrame) -> DataFrame:
-    """Decode the well-formed records of a batch or stream.
+def decode_records(log: DataFrame, time_zone: str = "UTC") -> DataFrame:
+    """Give each record of a batch or stream its ``status``, and its five click fields and ``date`` if that is ``ok``.
 
-    ``value`` gives way to the five click fields and ``date``, the UTC day of the click's own time.
+    ``date`` is the day of the click's own time in ``time_zone``. Only malformed records keep their ``value``.
     """
-    fields = F.col("fields")
-    return (
-        log.where(_is_click())
-        .withColumn("fields", F.split("value", " ", len(CLICK_FIELDS) + 1))
-        .withColumn("event_ms", F.get(fields, 0).try_cast("long"))
-        .withColumns({name: F.get(fields, index) for index, name in enumerate(TEXT_FIELDS, start=1)})
-        .withColumn("date", day_of_millis("event_ms"))
-        .drop("value", "fields")
-    )
+    is_ok = F.col("status") == "ok"
+    records = _with_fields(log.withColumn("status", record_status()), F.when(is_ok, F.col("value")), time_zone)
+    return records.withColumn("value", F.when(~is_ok, F.col("value")))
+
+
+def decode_clicks(log: DataFrame, time_zone: str = "UTC") -> DataFrame:
+    """Decode the well-formed records alone. ``value`` gives way to the five click fields and ``date``."""
+    return _with_fields(log.where(_is_click()), F.col("value"), time_zone).drop("value")
 
 
 def malformed_records(log: DataFrame) -> DataFrame:
@@ -66,9 +65,20 @@ def is_timely(seconds: int) -> Column:
     return F.abs(lag_micros) <= seconds * MILLIS * MILLIS
 
 
-def read_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_clicks(spark: SparkSession, data_dir: str, time_zone: str = "UTC") -> DataFrame:
     """Read and decode the stored ad log."""
-    return decode_clicks(read_table(spark, data_dir, AD_LOG))
+    return decode_clicks(read_table(spark, data_dir, AD_LOG), time_zone)
+
+
+def _with_fields(log: DataFrame, line: Column, time_zone: str) -> DataFrame:
+    fields = F.col("fields")
+    return (
+        log.withColumn("fields", F.split(line, " ", len(CLICK_FIELDS) + 1))
+        .withColumn("event_ms", F.get(fields, 0).try_cast("long"))
+        .withColumns({name: F.get(fields, index) for index, name in enumerate(TEXT_FIELDS, start=1)})
+        .withColumn("date", day_of_millis("event_ms", time_zone))
+        .drop("fields")
+    )
 
 
 def _is_click() -> Column:

@@ -3,6 +3,7 @@
 A source is named by one string:
 
 - ``kafka://broker:9092,other:9092/topic`` follows a topic. It needs Spark's Kafka connector on the class path.
+  Options of the connector and its client go after a ``?``, as in ``?kafka.group.id=ads&startingOffsets=earliest``.
 - ``socket://host:port`` reads lines from a socket, which cannot replay them after a restart.
 - ``text:folder`` follows a folder of text files. A line arrives when its file was written, and has no offset.
 - Anything else is a data folder, in which the table's Parquet files are followed.
@@ -11,6 +12,8 @@ Whatever the source, the stream has the table's declared schema.
 """
 
 import re
+from typing import NamedTuple
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,20 +23,27 @@ from shoptrail.sources.schemas import SCHEMAS, conform
 from shoptrail.sources.tables import table_path
 
 
+class KafkaAddress(NamedTuple):
+    """A topic, and the connector's options for reaching it."""
+
+    topic: str
+    options: dict[str, str]
+
+
 def open_feed(
     spark: SparkSession,
     source: str,
     table: str,
     batch_limit: int | None = None,
-    starting_offsets: str = "latest",
+    from_start: bool = False,
 ) -> DataFrame:
     """Open ``source`` as a stream of ``table``.
 
-    ``batch_limit`` is the most files, or Kafka records, that one micro-batch takes. ``starting_offsets`` tells
-    where a topic is first read from. A job that has run before resumes from its own checkpoint.
+    ``batch_limit`` is the most files, or Kafka records, that one micro-batch takes. A topic is first read
+    from its newest offsets, unless ``from_start``. A job that has run before resumes from its own checkpoint.
     """
     if kafka_address(source):
-        options = kafka_options(source, batch_limit, starting_offsets)
+        options = kafka_options(source, batch_limit, from_start)
         return conform(from_kafka(spark.readStream.format("kafka").options(**options).load()), table)
     if address := re.fullmatch(r"socket://(.+):(\d+)", source):
         lines = spark.readStream.load(format="socket", host=address[1], port=address[2], includeTimestamp=True)
@@ -41,7 +51,7 @@ def open_feed(
 
     reader = spark.readStream.options(**({"maxFilesPerTrigger": batch_limit} if batch_limit else {}))
     if source.startswith("text:"):
-        return conform(_from_text(reader.text(source.removeprefix("text:"))), table)
+        return conform(_from_text(reader.text(source.removeprefix("text:"), recursiveFileLookup=True)), table)
     if not files.exists(spark, table_path(source, table)):
         raise FileNotFoundError(table_path(source, table))
     # The file source refuses a path to a single file, but takes a pattern that matches either a file or a folder.
@@ -53,17 +63,17 @@ def is_data_folder(source: str) -> bool:
     return not source.startswith(("kafka://", "socket://", "text:"))
 
 
-def kafka_address(source: str) -> tuple[str, str] | None:
-    """The brokers and topic of a ``kafka://`` address, or None for any other text."""
-    address = re.fullmatch(r"kafka://([^/]+)/([^/]+)", source)
-    return address.groups() if address else None
+def kafka_address(source: str) -> KafkaAddress | None:
+    """Take a ``kafka://`` address apart. Any other text gives None."""
+    address = re.fullmatch(r"kafka://([^/]+)/([^/?]+)(?:\?(.*))?", source)
+    return address and KafkaAddress(address[2], {"kafka.bootstrap.servers": address[1], **dict(parse_qsl(address[3]))})
 
 
-def kafka_options(source: str, batch_limit: int | None, starting_offsets: str) -> dict[str, str]:
+def kafka_options(source: str, batch_limit: int | None = None, from_start: bool = False) -> dict[str, str]:
     """The options of Spark's Kafka source for a ``kafka://`` address."""
-    brokers, topic = kafka_address(source)
-    options = {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": starting_offsets}
-    return options | ({"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {})
+    topic, given = kafka_address(source)
+    options = {"subscribe": topic, "startingOffsets": "earliest" if from_start else "latest"}
+    return options | ({"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {}) | given
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.operators.joins import lookup
+from shoptrail.sinks.layout import Layout
 from shoptrail.sinks.members import UserSet
 from shoptrail.sinks.store import AppendTable
-from shoptrail.sources.ad_log import CLICK_FIELDS, TEXT_FIELDS, decode_clicks, event_time
+from shoptrail.sources.ad_log import CLICK_FIELDS, TEXT_FIELDS, decode_clicks, event_time, malformed_records
 from shoptrail.sources.feeds import open_feed
 from shoptrail.sources.schemas import AD_LOG
 from shoptrail.streaming.blacklists import given_blacklist
-from shoptrail.streaming.job import CATCH_UP, AdLogJob, Schedule, StreamJob
+from shoptrail.streaming.job import CATCH_UP, AdLogJob, Batch, Schedule, StreamJob
 from shoptrail.streaming.state import expiring, thin_copies, timely_clicks
 
 _POSITION = "log_partition bigint, log_offset bigint"
@@ -26,7 +27,7 @@ class ClickArchive(StreamJob):
         clicks = decode_clicks(log).withColumn("event_time", event_time()).drop("event_ms")
         return {
             "archive": self.appending(clicks, "archive").partitionBy("date"),
-            "quarantine": self.setting_aside(log, "quarantine"),
+            "quarantine": self.appending(malformed_records(log), "quarantine").partitionBy("status"),
         }
 
     def result(self) -> DataFrame:
@@ -41,10 +42,10 @@ class BlacklistFilter(AdLogJob):
     def __init__(self, spark: SparkSession, path: str | None, blacklist: UserSet) -> None:
         super().__init__(spark, path)
         self.blacklist = blacklist
-        self.passed = AppendTable(self.store, "passed", f"{_POSITION}, {_CLICK}")
+        self.passed = AppendTable(self.store, "passed", f"{_POSITION}, {_CLICK}", Layout("event_time"))
 
-    def merge(self, batch: DataFrame) -> None:
-        clicks = lookup(batch, self.blacklist.read(), ["user_id"], "left_anti")
+    def merge(self, batch: Batch) -> None:
+        clicks = lookup(batch.rows, self.blacklist.read(), ["user_id"], "left_anti")
         self.passed.write(clicks.withColumn("event_time", event_time()))
 
     def result(self) -> DataFrame:

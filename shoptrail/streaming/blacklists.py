@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import MILLIS, floor_to
 from shoptrail.operators.joins import lookup
-from shoptrail.plans.fraud.rules import BAN_THRESHOLD, COUNTER_KEYS, is_offence, listed_users
+from shoptrail.plans.fraud.rules import BAN_THRESHOLD, COUNTER_KEYS, daily_user_counts, is_offence, listed_users
 from shoptrail.sinks.keyvalue import KeyValueStore, set_entries
+from shoptrail.sinks.layout import BY_DATE
 from shoptrail.sinks.members import UserSet
-from shoptrail.sinks.store import AppendTable, CounterTable, KeyedTable, touched
+from shoptrail.sinks.store import AppendTable, CounterTable, KeyedTable
 from shoptrail.sources.feeds import is_data_folder
 from shoptrail.sources.schemas import BLACKLIST
 from shoptrail.sources.tables import table_path
-from shoptrail.streaming.counts import running_daily_counts, store_field, total_entries
-from shoptrail.streaming.job import CATCH_UP, AdLogJob, Schedule
-from shoptrail.workspace import materialize
+from shoptrail.streaming.counts import running_daily_counts, total_entries
+from shoptrail.streaming.job import CATCH_UP, AdLogJob, Batch, Schedule
+from shoptrail.workspace import materialize, materialize_measured
 
 COUNTER_COLUMNS = "date date, ad_id string, user_id string"
 BAN_INTERVAL_SECONDS = 5
@@ -40,10 +41,15 @@ def given_blacklist(spark: SparkSession, source: str, path: str | None) -> UserS
     return blacklist
 
 
+def offences(batch: Batch, threshold: int) -> DataFrame:
+    """Those of the running counters per date, ad and user that a micro-batch changed and that reach the threshold."""
+    return batch.state.where(F.col("user_id").isNotNull() & is_offence(threshold)).select(*COUNTER_KEYS, "click_count")
+
+
 class OffenderDetection(AdLogJob):
     """Counts every click in Spark's keyed state and adds the users who reach the threshold to ``offenders``."""
 
-    OUTPUT_MODE = "update"
+    NEEDS_CLICKS = False
 
     def __init__(
         self,
@@ -52,17 +58,18 @@ class OffenderDetection(AdLogJob):
         threshold: int = BAN_THRESHOLD,
         late_hours: int | None = None,
         serving: KeyValueStore | None = None,
+        time_zone: str = "UTC",
     ) -> None:
-        super().__init__(spark, path, serving)
+        super().__init__(spark, path, serving, time_zone)
         self.threshold = threshold
         self.late_hours = late_hours
         self.offenders = AppendTable(self.store, "offenders", "user_id string")
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return running_daily_counts(super().prepare(feed), ["ad_id", "user_id"], self.late_hours)
+    def track(self, rows: DataFrame) -> DataFrame:
+        return running_daily_counts(rows, COUNTER_KEYS[1:], self.late_hours, self.time_zone)
 
-    def merge(self, batch: DataFrame) -> None:
-        offenders = batch.where(is_offence(self.threshold)).select("user_id")
+    def merge(self, batch: Batch) -> None:
+        offenders = offences(batch, self.threshold).select("user_id")
         added = self.offenders.write(offenders.subtract(self.offenders.read()))
         if self.serving:
             self.serving.publish(set_entries(added, FLAGGED_KEY, "user_id"))
@@ -81,15 +88,17 @@ class UserClickCounters(OffenderDetection):
         threshold: int = BAN_THRESHOLD,
         late_hours: int | None = None,
         serving: KeyValueStore | None = None,
+        time_zone: str = "UTC",
     ) -> None:
-        super().__init__(spark, path, threshold, late_hours, serving)
-        self.counters = KeyedTable(self.store, "counters", COUNTER_COLUMNS, "store_field string, click_count bigint")
+        super().__init__(spark, path, threshold, late_hours, serving, time_zone)
+        values = "store_field string, click_count bigint"
+        self.counters = KeyedTable(self.store, "counters", COUNTER_COLUMNS, values, BY_DATE)
 
-    def merge(self, batch: DataFrame) -> None:
-        changed = self.counters.write(batch.withColumn("store_field", store_field(*COUNTER_KEYS)))
-        super().merge(changed)
+    def merge(self, batch: Batch) -> None:
+        self.counters.write(batch.state.where("own"))
+        super().merge(batch)
         if self.serving:
-            self.serving.publish(total_entries(self.counters, USER_COUNTERS_KEY, changed))
+            self.serving.publish(total_entries(batch.state.where("served"), USER_COUNTERS_KEY))
 
     def result(self) -> DataFrame:
         flags = self.counters.read().join(listed_users(self.offenders.read()), "user_id", "left")
@@ -98,7 +107,7 @@ class UserClickCounters(OffenderDetection):
     def served(self) -> DataFrame:
         """All entries that the job keeps in the key-value store."""
         flagged = set_entries(self.offenders.read(), FLAGGED_KEY, "user_id")
-        return total_entries(self.counters, USER_COUNTERS_KEY).union(flagged)
+        return total_entries(self.counters.read(), USER_COUNTERS_KEY).union(flagged)
 
 
 class EnforcedBlacklist(AdLogJob):
@@ -108,7 +117,11 @@ class EnforcedBlacklist(AdLogJob):
     stored in ``blacklist`` with that moment. A click is admitted if it arrived before its user's ban. The result
     thus does not depend on how many intervals a micro-batch holds or where it cuts one.
 
-    Every micro-batch also reads ``listed`` anew, and bans the users in it outright.
+    The running counters are in Spark's keyed state, and ``admitted`` is only added to, so a micro-batch reads no
+    stored counts. The counters include dropped clicks, which cannot matter before a user's ban.
+
+    Every micro-batch also reads ``listed`` and the served set anew, and drops the clicks of the users in them for as
+    long as they are there. ``blacklist`` mirrors ``listed``, in rows without a moment.
     """
 
     def __init__(
@@ -118,27 +131,40 @@ class EnforcedBlacklist(AdLogJob):
         listed: UserSet | None = None,
         threshold: int = BAN_THRESHOLD,
         serving: KeyValueStore | None = None,
+        time_zone: str = "UTC",
     ) -> None:
-        super().__init__(spark, path, serving)
+        super().__init__(spark, path, serving, time_zone)
         self.listed = listed
         self.threshold = threshold
-        self.blacklist = AppendTable(self.store, "blacklist", "user_id string, banned_at timestamp")
-        self.admitted = CounterTable(self.store, "admitted", COUNTER_COLUMNS, ["click_count"])
+        self.blacklist = KeyedTable(self.store, "blacklist", "user_id string", "banned_at timestamp")
+        self.admitted = CounterTable(self.store, "admitted", COUNTER_COLUMNS, ["click_count"], BY_DATE)
 
-    def merge(self, batch: DataFrame) -> None:
-        interval_ms = BAN_INTERVAL_SECONDS * MILLIS
-        interval_end = F.timestamp_millis(floor_to(F.unix_millis("arrival_time"), interval_ms) + interval_ms)
-        counts = materialize(
-            batch.groupBy(*COUNTER_KEYS, interval_end.alias("interval_end")).agg(F.count("*").alias("click_count"))
+    def track(self, rows: DataFrame) -> DataFrame:
+        return daily_user_counts(rows).where(is_offence(self.threshold))
+
+    def merge(self, batch: Batch) -> None:
+        standing, listing = materialize_measured(self._standing(), changes=F.count_if("changed"))
+        counts, measured = materialize_measured(
+            _before_bans(self._interval_counts(batch), standing.where(~F.col("deleted")), standing),
+            offences=F.count("total"),
         )
-        stored = self.blacklist.read()
-        listed = self.listed.read() if self.listed else stored.select("user_id").limit(0)
-        newly_listed = listed.subtract(stored.select("user_id")).withColumn("banned_at", F.lit(None))
-        offenders = self._offenders(counts, stored.union(newly_listed))
-        added = self.blacklist.write(offenders.union(newly_listed))
-        self.admitted.write(_before_bans(counts, self.blacklist.read()))
+        changes = standing.where("changed").select("user_id", "banned_at", "deleted")
+        if self.serving and listing["changes"]:
+            self.serving.withdraw(set_entries(changes.where("deleted"), BANNED_KEY, "user_id"))
+        if measured["offences"]:
+            offenders = materialize(self._offenders(counts))
+            counts = _before_bans(counts, offenders, offenders)
+            changes = changes.unionByName(offenders, allowMissingColumns=True)
+        if measured["offences"] or listing["changes"]:
+            self.blacklist.write(changes)
+        self.admitted.write(counts)
+
+    def commit(self, batch: Batch, batch_id: int) -> bool:
+        # The set is read back, so a ban that was served before its commit would drop clicks of a repeated batch.
+        is_new = super().commit(batch, batch_id)
         if self.serving:
-            self.serving.publish(set_entries(added, BANNED_KEY, "user_id"))
+            self.serving.publish(set_entries(self.blacklist.last_write(), BANNED_KEY, "user_id"))
+        return is_new
 
     def result(self) -> DataFrame:
         counts = self.admitted.read().join(self.blacklist.read(), "user_id", "left")
@@ -148,14 +174,34 @@ class EnforcedBlacklist(AdLogJob):
         """All entries that the job keeps in the key-value store."""
         return set_entries(self.blacklist.read(), BANNED_KEY, "user_id")
 
-    def _offenders(self, counts: DataFrame, bans: DataFrame) -> DataFrame:
-        """The users without a ban whom ``counts`` take to the threshold, with the end of that interval."""
-        counts = lookup(counts, bans.select("user_id"), ["user_id"], "left_anti")
-        earlier = self.admitted.read(touched(counts, "date"), counts.select(*COUNTER_KEYS))
-        so_far = Window.partitionBy(*COUNTER_KEYS).orderBy(F.asc_nulls_first("interval_end"))
+    def _standing(self) -> DataFrame:
+        """Everyone who is stored, listed or served as banned, and whether ``listed`` has gained or lost them."""
+        users = self.blacklist.read().withColumn("is_stored", F.lit(True)).withColumn("is_listed", F.lit(not self.listed))
+        if self.listed:
+            users = users.union(self.listed.read().select("user_id", F.lit(None), F.lit(False), F.lit(True)))
+        if self.serving:
+            served = self.serving.members(self.spark, BANNED_KEY, "user_id")
+            users = users.union(served.select("user_id", F.lit(None), F.lit(False), F.lit(False)))
+        banned_at, is_stored, is_listed = (F.max(name) for name in users.columns[1:])
+        lost, gained = is_stored & ~is_listed & banned_at.isNull(), is_listed & ~is_stored
+        return users.groupBy("user_id").agg(
+            banned_at.alias("banned_at"), lost.alias("deleted"), (lost | gained).alias("changed")
+        )
+
+    def _interval_counts(self, batch: Batch) -> DataFrame:
+        """Each counter's clicks by interval, and its running ``total``, without an interval, if that is an offence."""
+        interval_ms = BAN_INTERVAL_SECONDS * MILLIS
+        interval_end = F.timestamp_millis(floor_to(F.unix_millis("arrival_time"), interval_ms) + interval_ms)
+        counts = batch.rows.groupBy(*COUNTER_KEYS, interval_end.alias("interval_end"))
+        totals = offences(batch, self.threshold).withColumnRenamed("click_count", "total")
+        return counts.agg(F.count("*").alias("click_count")).unionByName(totals, allowMissingColumns=True)
+
+    def _offenders(self, counts: DataFrame) -> DataFrame:
+        """The end of each user's first interval after which a total, less the clicks of later ones, is an offence."""
+        latest_first = Window.partitionBy(*COUNTER_KEYS).orderBy(F.desc_nulls_first("interval_end"))
+        later = F.sum("click_count").over(latest_first) - F.col("click_count")
         return (
-            counts.unionByName(earlier, allowMissingColumns=True)
-            .withColumn("click_count", F.sum("click_count").over(so_far))
+            counts.withColumn("click_count", F.max("total").over(latest_first) - later)
             .where(is_offence(self.threshold))
             .groupBy("user_id")
             .agg(F.min("interval_end").alias("banned_at"))
@@ -170,9 +216,10 @@ def ad_blacklist_detect(
     late_hours: int | None = None,
     schedule: Schedule = CATCH_UP,
     serving: KeyValueStore | None = None,
+    time_zone: str = "UTC",
 ) -> DataFrame:
     """Flag users who click one ad too often in a day, without dropping any click."""
-    return OffenderDetection(spark, store, threshold, late_hours, serving).run(source, schedule)
+    return OffenderDetection(spark, store, threshold, late_hours, serving, time_zone).run(source, schedule)
 
 
 def ad_user_click_counters(
@@ -183,9 +230,10 @@ def ad_user_click_counters(
     late_hours: int | None = None,
     schedule: Schedule = CATCH_UP,
     serving: KeyValueStore | None = None,
+    time_zone: str = "UTC",
 ) -> DataFrame:
     """Keep readable click counters per day, ad and user, and flag the users whose counter reaches the threshold."""
-    return UserClickCounters(spark, store, threshold, late_hours, serving).run(source, schedule)
+    return UserClickCounters(spark, store, threshold, late_hours, serving, time_zone).run(source, schedule)
 
 
 def ad_blacklist_enforced(
@@ -196,15 +244,17 @@ def ad_blacklist_enforced(
     blacklist: str | None = None,
     schedule: Schedule = CATCH_UP,
     serving: KeyValueStore | None = None,
+    time_zone: str = "UTC",
 ) -> DataFrame:
     """Ban users who click one ad too often in a day, and drop their later clicks from the stream.
 
     The users at ``blacklist``, or else in the data folder's blacklist, are banned as well.
     """
-    job = EnforcedBlacklist(spark, store, optional_blacklist(spark, source, blacklist), threshold, serving)
-    return job.run(source, schedule)
+    listed = optional_blacklist(spark, source, blacklist)
+    return EnforcedBlacklist(spark, store, listed, threshold, serving, time_zone).run(source, schedule)
 
 
-def _before_bans(counts: DataFrame, bans: DataFrame) -> DataFrame:
-    marked = lookup(counts, bans.withColumn("banned", F.lit(True)), ["user_id"], "left")
-    return marked.where(F.col("banned").isNull() | (F.col("interval_end") <= F.col("banned_at")))
+def _before_bans(counts: DataFrame, bans: DataFrame, part_of: DataFrame) -> DataFrame:
+    marks = bans.select("user_id", "banned_at", F.lit(True).alias("banned"))
+    marked = lookup(counts, marks, ["user_id"], "left", part_of)
+    return marked.where(F.col("banned").isNull() | (F.col("interval_end") <= F.col("banned_at"))).select(*counts.columns)

@@ -1,14 +1,19 @@
 """Bursts: runs of one user's ad clicks with no long pause between them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.aggregates import sums
-from shoptrail.functions.times import MILLIS, MINUTE, floor_to
+from shoptrail.functions.times import MILLIS, MINUTE, floor_div, floor_to
 from shoptrail.operators.sequences import with_run_number
+from shoptrail.sinks.layout import Layout
 from shoptrail.sinks.store import CounterTable, KeyedTable
-from shoptrail.streaming.job import CATCH_UP, AdLogJob, Schedule
-from shoptrail.workspace import materialize, materialize_measured
+from shoptrail.streaming.job import CATCH_UP, AdLogJob, Batch, Schedule
+from shoptrail.workspace import materialize
+
+GAPS_PER_SHELF = 5
+SHELVES_PER_PARTITION = 288
+_ENDLESS_SHELF = -1
 
 
 class ClickBursts(AdLogJob):
@@ -16,6 +21,9 @@ class ClickBursts(AdLogJob):
 
     A session window would have to drop late clicks to ever emit, and would give a robot's clicks to one task.
     Here the clicks are first reduced to short spans, and only the stored bursts near them are merged again.
+
+    To find those, a burst is stored on the *shelf* of the stretch of time in which it ends. Shelves are short for short
+    bursts and long for long ones, so a span need only look at the few next to it, however old or wrong its clock is.
     """
 
     def __init__(self, spark: SparkSession, path: str | None, gap_seconds: int, min_clicks: int) -> None:
@@ -23,29 +31,31 @@ class ClickBursts(AdLogJob):
         self.gap_ms = gap_seconds * MILLIS
         self.min_clicks = min_clicks
         self.burst_ads = CounterTable(
-            self.store, "burst_ads", "last_ms bigint, first_ms bigint, user_id string, ad_id string", ["click_count"]
+            self.store,
+            "burst_ads",
+            "shelf bigint, user_id string, first_ms bigint, last_ms bigint, ad_id string",
+            ["click_count"],
+            Layout("shelf", SHELVES_PER_PARTITION, lookup=("shelf", "user_id")),
         )
         self.bursts = KeyedTable(
             self.store,
             "bursts",
             "user_id string, burst_start timestamp",
             "burst_end timestamp, click_count bigint, ad_count bigint",
+            Layout("burst_start"),
         )
 
-    def merge(self, batch: DataFrame) -> None:
-        spans, measured = materialize_measured(
-            batch.groupBy("user_id", "ad_id", floor_to("event_ms", self.gap_ms))
+    def merge(self, batch: Batch) -> None:
+        spans = materialize(
+            batch.rows.groupBy("user_id", "ad_id", floor_to("event_ms", self.gap_ms).alias("slice"))
             .agg(
                 F.min("event_ms").alias("first_ms"),
                 F.max("event_ms").alias("last_ms"),
                 F.count("*").alias("click_count"),
             )
-            .select(*self.burst_ads.schema.names),
-            earliest=F.min("first_ms"),
+            .drop("slice")
         )
-        if measured["earliest"] is None:
-            return
-        old = materialize(self._stored_near(spans, measured["earliest"]))
+        old = materialize(self._stored_near(spans))
         burst = Window.partitionBy("user_id", "run")
         new = materialize(
             with_run_number(spans.union(old), ["user_id"], "first_ms", "last_ms", self.gap_ms)
@@ -54,19 +64,37 @@ class ClickBursts(AdLogJob):
             .withColumns({"first_ms": F.min("first_ms").over(burst), "last_ms": F.max("last_ms").over(burst)})
             .drop("run")
         )
-        self.burst_ads.write(new.unionByName(old.withColumn("click_count", -F.col("click_count"))))
+        changes = new.unionByName(old.withColumn("click_count", -F.col("click_count")))
+        self.burst_ads.write(changes.withColumn("shelf", self._shelf()))
         self.bursts.replace(self._long_bursts(old), self._long_bursts(new))
 
     def result(self) -> DataFrame:
         return self.bursts.read()
 
-    def _stored_near(self, spans: DataFrame, earliest: int) -> DataFrame:
-        reach = spans.groupBy("user_id").agg(
-            (F.min("first_ms") - self.gap_ms).alias("from_ms"), (F.max("last_ms") + self.gap_ms).alias("to_ms")
+    def _shelf_lengths(self) -> tuple[int, int]:
+        return GAPS_PER_SHELF * self.gap_ms, GAPS_PER_SHELF * self.gap_ms * SHELVES_PER_PARTITION
+
+    def _shelf(self) -> Column:
+        """Short shelves count up from 0, and long ones down from the one for endless bursts."""
+        (short, long), length = self._shelf_lengths(), F.col("last_ms") - F.col("first_ms")
+        return (
+            F.when(length <= short, floor_div("last_ms", short))
+            .when(length <= long, _ENDLESS_SHELF - floor_div("last_ms", long))
+            .otherwise(_ENDLESS_SHELF)
+        )
+
+    def _stored_near(self, spans: DataFrame) -> DataFrame:
+        from_ms, to_ms = F.col("first_ms") - self.gap_ms, F.col("last_ms") + self.gap_ms
+        short, long = (F.sequence(floor_div(from_ms, each), floor_div(to_ms, each) + 1) for each in self._shelf_lengths())
+        shelves = F.concat(short, F.transform(F.array_append(long, 0), lambda number: _ENDLESS_SHELF - number))
+        reach = materialize(
+            spans.withColumn("shelf", F.explode(shelves))
+            .groupBy("shelf", "user_id")
+            .agg(F.min(from_ms).alias("from_ms"), F.max(to_ms).alias("to_ms"))
         )
         return (
-            self.burst_ads.read(F.col("last_ms") >= earliest - self.gap_ms, spans.select("user_id"))
-            .join(reach, "user_id")
+            self.burst_ads.read(reach.select("shelf", "user_id"))
+            .join(reach, ["shelf", "user_id"])
             .where((F.col("last_ms") >= F.col("from_ms")) & (F.col("first_ms") <= F.col("to_ms")))
             .select(*spans.columns)
         )

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import HOUR, floor_to
+from shoptrail.functions.times import DAY, HOUR, floor_to
 from shoptrail.operators.ranking import top_n_per_group
 from shoptrail.plans.categories.ranking import COUNTS, count_categories, popularity_order
-from shoptrail.sinks.store import CounterTable, KeyedTable, touched
+from shoptrail.sinks.layout import Layout
+from shoptrail.sinks.store import CounterTable, KeyedTable
 from shoptrail.sources.actions import timed
 from shoptrail.sources.schemas import ACTIONS
-from shoptrail.streaming.job import CATCH_UP, MergeJob, Schedule
+from shoptrail.streaming.job import CATCH_UP, Batch, MergeJob, Schedule
 
 
 class HourlyTopCategories(MergeJob):
@@ -20,13 +21,16 @@ class HourlyTopCategories(MergeJob):
     def __init__(self, spark: SparkSession, path: str | None, categories: int) -> None:
         super().__init__(spark, path)
         self.categories = categories
-        self.counts = CounterTable(self.store, "counts", "hour_second bigint, category_id string", COUNTS)
+        weekly = Layout("hour_second", 7 * DAY, lookup=("hour_second",))
+        self.counts = CounterTable(self.store, "counts", "hour_second bigint, category_id string", COUNTS, weekly)
         ranked = ", ".join(["category_id string", *(f"{name} bigint" for name in COUNTS)])
-        self.rankings = KeyedTable(self.store, "rankings", "hour_start timestamp, rank int", ranked)
+        self.rankings = KeyedTable(
+            self.store, "rankings", "hour_start timestamp, rank int", ranked, Layout("hour_start", 7)
+        )
 
-    def merge(self, batch: DataFrame) -> None:
-        changes = self.counts.write(count_categories(timed(batch), floor_to("second", HOUR).alias("hour_second")))
-        hours = self.counts.read(touched(changes, "hour_second"), changes.select("hour_second"))
+    def merge(self, batch: Batch) -> None:
+        changes = self.counts.write(count_categories(timed(batch.rows), floor_to("second", HOUR).alias("hour_second")))
+        hours = self.counts.read(changes.select("hour_second"))
         ranked = top_n_per_group(hours, ["hour_second"], popularity_order(), self.categories)
         self.rankings.write(ranked.withColumn("hour_start", F.timestamp_seconds("hour_second")))
 

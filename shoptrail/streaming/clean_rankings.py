@@ -3,50 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.aggregates import sums
-from shoptrail.plans.fraud.rules import BAN_THRESHOLD, COUNTER_KEYS, is_offence
+from shoptrail.operators.joins import lookup
+from shoptrail.plans.fraud.rules import BAN_THRESHOLD, daily_user_counts, is_offence
+from shoptrail.sinks.layout import BY_DATE, Layout
 from shoptrail.sinks.members import UserSet
-from shoptrail.sinks.store import AppendTable, CounterTable, KeyedTable, touched
+from shoptrail.sinks.store import AppendTable, CounterTable, KeyedTable
 from shoptrail.streaming.blacklists import given_blacklist
 from shoptrail.streaming.counts import AREA_AD_COLUMNS, AREA_AD_KEYS, rank_touched_areas
-from shoptrail.streaming.job import CATCH_UP, AdLogJob, Schedule
+from shoptrail.streaming.job import CATCH_UP, AdLogJob, Batch, Schedule
+from shoptrail.workspace import materialize
 
 
 class CleanTopAds(AdLogJob):
     """Remembers what each user added to the totals, so that it can be subtracted when the user is excluded.
 
-    Exclusions, totals and rankings change in one version of the store, and no reader sees one without the others.
+    Offenders are found in Spark's keyed state. The stored shares are sorted by user, and are read only for those who
+    have just been excluded. Exclusions, totals and rankings change in one version of the store, and no reader sees one
+    without the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None, blacklist: UserSet, threshold: int, ads: int) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str | None, blacklist: UserSet, threshold: int, ads: int, time_zone: str = "UTC"
+    ) -> None:
+        super().__init__(spark, path, time_zone=time_zone)
         self.blacklist = blacklist
         self.threshold = threshold
         self.ads = ads
         self.exclusions = AppendTable(self.store, "exclusions", "user_id string")
-        self.shares = CounterTable(self.store, "shares", f"{AREA_AD_COLUMNS}, user_id string", ["click_count"])
-        self.totals = CounterTable(self.store, "totals", AREA_AD_COLUMNS, ["click_count"])
-        self.rankings = KeyedTable(
-            self.store, "rankings", "date date, area string, rank int", "ad_id string, click_count bigint"
-        )
+        by_user = Layout("date", lookup=("user_id",))
+        self.shares = CounterTable(self.store, "shares", f"{AREA_AD_COLUMNS}, user_id string", ["click_count"], by_user)
+        self.totals = CounterTable(self.store, "totals", AREA_AD_COLUMNS, ["click_count"], BY_DATE)
+        places, entries = "date date, area string, rank int", "ad_id string, click_count bigint"
+        self.rankings = KeyedTable(self.store, "rankings", places, entries, Layout("date", 64))
 
-    def merge(self, batch: DataFrame) -> None:
-        excluded_before = self.exclusions.read()
-        counts = batch.groupBy(*AREA_AD_KEYS, "user_id").agg(F.count("*").alias("click_count"))
-        added = self.shares.write(counts.join(excluded_before, "user_id", "left_anti"))
+    def track(self, rows: DataFrame) -> DataFrame:
+        return daily_user_counts(rows).where(is_offence(self.threshold))
 
-        offenders = (
-            self.shares.read(touched(added, "date"), added.select("user_id"))
-            .groupBy(*COUNTER_KEYS)
-            .agg(*sums("click_count"))
-            .where(is_offence(self.threshold))
-        )
-        unwanted = offenders.select("user_id").union(self.blacklist.read())
-        excluded_now = self.exclusions.write(unwanted.subtract(excluded_before))
-        withdrawn = self.shares.read(matching=excluded_now).withColumn("click_count", -F.col("click_count"))
+    def merge(self, batch: Batch) -> None:
+        unwanted = batch.state.select("user_id").union(self.blacklist.read()).withColumn("is_new", F.lit(True))
+        known = self.exclusions.read().withColumn("is_new", F.lit(False))
+        excluded = materialize(unwanted.union(known).groupBy("user_id").agg(F.min("is_new").alias("is_new")))
+        excluded_now = self.exclusions.write(excluded.where("is_new"))
 
-        changes = self.totals.write(added.unionByName(withdrawn))
-        outdated = self.rankings.read(matching=changes.select("date", "area"))
+        counts = batch.rows.groupBy(*AREA_AD_KEYS, "user_id").agg(F.count("*").alias("click_count"))
+        shares = self.shares.write(lookup(counts, excluded, ["user_id"], "left_anti"))
+        if self.exclusions.written:
+            shares = shares.union(self.shares.read(excluded_now).withColumn("click_count", -F.col("click_count")))
+
+        changes = self.totals.write(shares)
+        outdated = self.rankings.read(changes.select("date", "area"))
         self.rankings.replace(outdated, rank_touched_areas(self.totals, changes, self.ads))
 
     def result(self) -> DataFrame:
@@ -61,6 +66,8 @@ def stream_clean_top_ads(
     threshold: int = BAN_THRESHOLD,
     ads: int = 3,
     schedule: Schedule = CATCH_UP,
+    time_zone: str = "UTC",
 ) -> DataFrame:
     """Detect fraud and rank each area's ads on one stream, without any click of a listed or flagged user."""
-    return CleanTopAds(spark, store, given_blacklist(spark, source, blacklist), threshold, ads).run(source, schedule)
+    listed = given_blacklist(spark, source, blacklist)
+    return CleanTopAds(spark, store, listed, threshold, ads, time_zone).run(source, schedule)

@@ -5,17 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail import files
 from shoptrail.functions.aggregates import sums
 from shoptrail.functions.sketches import distinct_sketch
-from shoptrail.functions.times import day_of
+from shoptrail.functions.times import day_of, local_time
 from shoptrail.operators.ranking import top_n_per_group
 from shoptrail.sinks.keyvalue import KeyValueStore, hash_entries
-from shoptrail.sinks.store import CounterTable, KeyedTable, touched
-from shoptrail.sources.ad_log import event_time
-from shoptrail.streaming.job import CATCH_UP, AdLogJob, Schedule
+from shoptrail.sinks.layout import BY_DATE, Layout
+from shoptrail.sinks.store import CounterTable, KeyedTable, Store
+from shoptrail.streaming.job import CATCH_UP, AdLogJob, Batch, Schedule
 from shoptrail.streaming.state import expiring, timely_clicks
 from shoptrail.workspace import materialize
 
+TOTAL_KEYS = ("date", "area", "city", "ad_id")
 AREA_AD_KEYS = ("date", "area", "ad_id")
 AREA_AD_COLUMNS = "date date, area string, ad_id string"
 
@@ -29,89 +31,112 @@ def store_field(*columns: str) -> Column:
     return F.concat_ws("_", *columns)
 
 
-def total_entries(totals: KeyedTable, store_key: str, changed: DataFrame | None = None) -> DataFrame:
-    """The hash entries of all stored totals, or of the ``changed`` ones. Totals that share a field are added."""
-    rows = totals.read() if changed is None else totals.read(touched(changed, "date"), changed.select("store_field"))
-    fields = rows.groupBy("store_field").agg(*sums("click_count"))
+def total_entries(totals: DataFrame, store_key: str) -> DataFrame:
+    """The hash entries of some totals. Those that share a field are added."""
+    fields = totals.groupBy("store_field").agg(*sums("click_count"))
     return hash_entries(fields, F.lit(store_key), "store_field", "click_count")
 
 
-def running_daily_counts(clicks: DataFrame, keys: Sequence[str], late_hours: int | None = None) -> DataFrame:
-    """A streaming ``click_count`` by the clicks' own ``date`` and ``keys``.
+def running_daily_counts(
+    clicks: DataFrame, keys: Sequence[str], late_hours: int | None = None, time_zone: str = "UTC"
+) -> DataFrame:
+    """A streaming ``click_count`` by the clicks' own ``date`` and two or more ``keys``, with its ``store_field``.
+
+    Keys with an underscore can share their field with others, so they also count in a row for the field as a whole.
+    ``own`` marks the rows of keys, and ``served`` those that hold the whole count of a field.
 
     By default a click counts however late it is, and no counter leaves the state. With ``late_hours``, clicks
     more than that many hours from their arrival are dropped, and a day's counters are freed once no other click
     can reach them.
     """
+    ambiguous, own = F.concat(*keys).contains("_"), F.col("own")
+    clicks = (
+        timely_clicks(clicks, late_hours)
+        .withColumn("own", F.explode(F.when(ambiguous, F.lit([True, False])).otherwise(F.lit([True]))))
+        .withColumn(keys[0], F.when(own, F.col(keys[0])).otherwise(store_field(*keys)))
+        .withColumns({key: F.when(own, F.col(key)) for key in keys[1:]})
+    )
     click_count = F.count("*").alias("click_count")
     if late_hours is None:
-        return clicks.groupBy("date", *keys).agg(click_count)
-    return (
-        expiring(timely_clicks(clicks, late_hours).select("*", event_time()), "event_time", late_hours)
-        .groupBy(F.window("event_time", "1 day"), *keys)
-        .agg(click_count)
-        .select(day_of(F.unix_seconds("window.start")).alias("date"), *keys, "click_count")
-    )
+        counts = clicks.groupBy("date", *keys).agg(click_count)
+    else:
+        # Local clocks can be set back by an hour.
+        counts = (
+            expiring(clicks.withColumn("local_time", local_time("event_ms", time_zone)), "local_time", late_hours + 1)
+            .groupBy(F.window("local_time", "1 day"), *keys)
+            .agg(click_count)
+            .select(day_of(F.unix_seconds("window.start")).alias("date"), *keys, "click_count")
+        )
+    own = F.col(keys[-1]).isNotNull()
+    return counts.withColumns({"store_field": store_field("date", *keys), "own": own, "served": ~own | ~ambiguous})
 
 
 def rank_touched_areas(totals: CounterTable, changes: DataFrame, ads: int) -> DataFrame:
     """The current top ``ads`` of each date and area that ``changes`` has a row for."""
-    current = totals.read(touched(changes, "date"), changes.select("date", "area"))
+    current = totals.read(changes.select("date", "area"))
     return top_n_per_group(current, ["date", "area"], [F.desc("click_count"), "ad_id"], ads)
 
 
 class ClickTotals(AdLogJob):
-    """Counts clicks per date, area, city and ad in Spark's keyed state, and upserts the totals that changed."""
+    """Adds each micro-batch's counts to the stored totals per date, area, city and ad.
 
-    OUTPUT_MODE = "update"
+    Corrections are further additions. They have a store of their own, so a repair need not stop the stream.
+    """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str | None,
-        late_hours: int | None = None,
-        serving: KeyValueStore | None = None,
+        self, spark: SparkSession, path: str | None, serving: KeyValueStore | None = None, time_zone: str = "UTC"
     ) -> None:
-        super().__init__(spark, path, serving)
-        self.late_hours = late_hours
-        self.totals = KeyedTable(
-            self.store,
-            "totals",
-            "date date, area string, city string, ad_id string",
-            "store_field string, click_count bigint",
+        super().__init__(spark, path, serving, time_zone)
+        keys = "date date, area string, city string, ad_id string, store_field string"
+        self.totals, self.corrections = (
+            CounterTable(store, "totals", keys, ["click_count"], Layout("date", lookup=("store_field",)))
+            for store in (self.store, Store(spark, files.join(self.path, "corrections")))
         )
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return running_daily_counts(super().prepare(feed), ["area", "city", "ad_id"], self.late_hours)
+    def merge(self, batch: Batch) -> None:
+        self._add(self.totals, batch.rows.groupBy(*TOTAL_KEYS).agg(F.count("*").alias("click_count")))
 
-    def merge(self, batch: DataFrame) -> None:
-        changed = self.totals.write(batch.withColumn("store_field", store_field(*self.totals.keys)))
-        if self.serving:
-            self.serving.publish(total_entries(self.totals, CLICK_TOTALS_KEY, changed))
+    def correct(self, differences: DataFrame) -> None:
+        """Add a ``click_count``, which may be negative, to some totals."""
+        with self.corrections.store.update():
+            self._add(self.corrections, differences)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        if not self.corrections.store.next_version():
+            return self.totals.read()
+        return self.totals.read().union(self.corrections.read()).groupBy(*self.totals.keys).agg(*sums("click_count"))
 
     def served(self) -> DataFrame:
         """All entries that the job keeps in the key-value store."""
-        return total_entries(self.totals, CLICK_TOTALS_KEY)
+        return total_entries(self.result(), CLICK_TOTALS_KEY)
+
+    def _add(self, table: CounterTable, counts: DataFrame) -> None:
+        changed = table.write(counts.withColumn("store_field", store_field(*TOTAL_KEYS))).select("date", "store_field")
+        if self.serving:
+            totals = self.totals.read(changed).union(self.corrections.read(changed))
+            self.serving.publish(total_entries(totals, CLICK_TOTALS_KEY))
 
 
 class AreaTopAds(AdLogJob):
     """Adds each micro-batch to totals per date, area and ad, and ranks again the areas it touched."""
 
     def __init__(
-        self, spark: SparkSession, path: str | None, ads: int = 3, serving: KeyValueStore | None = None
+        self,
+        spark: SparkSession,
+        path: str | None,
+        ads: int = 3,
+        serving: KeyValueStore | None = None,
+        time_zone: str = "UTC",
     ) -> None:
-        super().__init__(spark, path, serving)
+        super().__init__(spark, path, serving, time_zone)
         self.ads = ads
-        self.totals = CounterTable(self.store, "totals", AREA_AD_COLUMNS, ["click_count"])
+        self.totals = CounterTable(self.store, "totals", AREA_AD_COLUMNS, ["click_count"], BY_DATE)
         self.rankings = KeyedTable(
-            self.store, "rankings", "date date, area string", "store_key string, top_ads_json string"
+            self.store, "rankings", "date date, area string", "store_key string, top_ads_json string", Layout("date", 64)
         )
 
-    def merge(self, batch: DataFrame) -> None:
-        changes = self.totals.write(batch.withColumn("click_count", F.lit(1)))
+    def merge(self, batch: Batch) -> None:
+        changes = self.totals.write(batch.rows.withColumn("click_count", F.lit(1)))
         in_order = F.sort_array(F.collect_list(F.struct("rank", F.struct("ad_id", "click_count").alias("entry"))))
         rankings = (
             rank_touched_areas(self.totals, changes, self.ads)
@@ -141,16 +166,16 @@ class AdReach(AdLogJob):
     def __init__(self, spark: SparkSession, path: str | None) -> None:
         super().__init__(spark, path)
         self.reach = KeyedTable(
-            self.store, "reach", AREA_AD_COLUMNS, "click_count bigint, user_estimate bigint, sketch binary"
+            self.store, "reach", AREA_AD_COLUMNS, "click_count bigint, user_estimate bigint, sketch binary", BY_DATE
         )
 
-    def merge(self, batch: DataFrame) -> None:
+    def merge(self, batch: Batch) -> None:
         fresh = materialize(
-            batch.groupBy(*AREA_AD_KEYS).agg(
+            batch.rows.groupBy(*AREA_AD_KEYS).agg(
                 F.count("*").alias("click_count"), distinct_sketch("user_id").alias("sketch")
             )
         )
-        stored = self.reach.read(touched(fresh, "date"), fresh.select(*AREA_AD_KEYS))
+        stored = self.reach.read(fresh.select(*AREA_AD_KEYS))
         merged = (
             fresh.union(stored.select(*fresh.columns))
             .groupBy(*AREA_AD_KEYS)
@@ -166,12 +191,12 @@ def ad_click_counts(
     spark: SparkSession,
     source: str,
     store: str | None = None,
-    late_hours: int | None = None,
     schedule: Schedule = CATCH_UP,
     serving: KeyValueStore | None = None,
+    time_zone: str = "UTC",
 ) -> DataFrame:
     """Keep running daily click totals per area, city and ad."""
-    return ClickTotals(spark, store, late_hours, serving).run(source, schedule)
+    return ClickTotals(spark, store, serving, time_zone).run(source, schedule)
 
 
 def area_top_ads(
@@ -181,9 +206,10 @@ def area_top_ads(
     ads: int = 3,
     schedule: Schedule = CATCH_UP,
     serving: KeyValueStore | None = None,
+    time_zone: str = "UTC",
 ) -> DataFrame:
     """Keep each area's most clicked ads of each day up to date, as JSON."""
-    return AreaTopAds(spark, store, ads, serving).run(source, schedule)
+    return AreaTopAds(spark, store, ads, serving, time_zone).run(source, schedule)
 
 
 def approx_ad_reach(

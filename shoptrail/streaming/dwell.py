@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.aggregates import sums
-from shoptrail.functions.times import day_of, floor_to
+from shoptrail.functions.times import DAY, day_of, floor_div
 from shoptrail.operators.sequences import SLICE_SECONDS
 from shoptrail.plans.pages.dwell import dwell_samples, dwell_totals, mean_of_totals
-from shoptrail.plans.pages.steps import page_steps
-from shoptrail.sinks.store import CounterTable, KeyedTable, touched
+from shoptrail.sinks.layout import Layout
+from shoptrail.sinks.store import CounterTable, KeyedTable
+from shoptrail.sources.actions import in_sessions
 from shoptrail.sources.schemas import ACTIONS
-from shoptrail.streaming.job import CATCH_UP, MergeJob, Schedule
+from shoptrail.streaming.job import CATCH_UP, Batch, MergeJob, Schedule
 from shoptrail.workspace import materialize
 
 _SLICE = ["slice", "session_id"]
@@ -22,42 +23,51 @@ _TOTALS = ("sample_count", "total_ms")
 class DailyPageDwell(MergeJob):
     """Works out the samples around a micro-batch's actions with and without them, and applies the difference.
 
-    New actions only change the gaps next to them. Their stored neighbours lie in the same time slice of the
-    session, or are the first or last step of another slice. Only those steps are read back, so a session of any
-    length is never replayed. Gaps between the other slices' ends are wrong, but equally so on both sides.
+    New actions only change the gaps next to them. Their stored neighbours lie in the same time slice of the session,
+    or in its slice before or after, which Spark's keyed state names. Only those steps are read back, so a session of
+    any length is never replayed. Gaps across the slices left out are wrong, but equally so on both sides.
     """
 
     FEED = ACTIONS
+    FANS_OUT = True
 
     def __init__(self, spark: SparkSession, path: str | None) -> None:
         super().__init__(spark, path)
-        slice_key, step = "slice bigint, session_id string", "second bigint, page_id bigint"
-        self.steps = CounterTable(self.store, "steps", f"{slice_key}, {step}", ["views"])
-        self.slice_ends = KeyedTable(self.store, "slice_ends", slice_key, f"first struct<{step}>, last struct<{step}>")
+        self.steps = CounterTable(
+            self.store,
+            "steps",
+            "slice bigint, session_id string, second bigint, page_id bigint",
+            ["views"],
+            Layout("slice", DAY // SLICE_SECONDS, lookup=tuple(_SLICE)),
+        )
         self.figures = KeyedTable(
             self.store,
             "figures",
             "day date, page_id bigint",
             "sample_count bigint, total_ms bigint, avg_dwell_ms bigint",
+            Layout("day", 16, lookup=tuple(_FIGURE)),
         )
 
-    def merge(self, batch: DataFrame) -> None:
-        fresh = self.steps.write(page_steps(batch).withColumn("slice", floor_to("second", SLICE_SECONDS)))
-        stored_ends = self.slice_ends.read(matching=fresh.select("session_id"))
-        ends = stored_ends.select(*_SLICE, F.inline(F.array("first", "last")), F.lit(0).alias("views"))
-        nearby = self.steps.read(touched(fresh, "slice"), fresh.select(*_SLICE), before_write=True)
-        known = materialize(nearby.unionByName(ends))
-
-        place = F.struct("second", "page_id")
-        self.slice_ends.write(
-            fresh.union(known.where(F.col("views") > 0))
-            .groupBy(*_SLICE)
-            .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    def decode(self, feed: DataFrame) -> DataFrame:
+        return in_sessions(feed).select(floor_div("second", SLICE_SECONDS).alias("slice"), *_STEP)
+
+    def track(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("session_id").agg(F.sort_array(F.collect_set("slice")).alias("slices"))
+
+    def merge(self, batch: Batch) -> None:
+        fresh = self.steps.write(batch.rows.withColumn("views", F.lit(1)))
+        around = F.transform("slices", lambda own, at: F.array(own, F.get("slices", at - 1), F.get("slices", at + 1)))
+        nearby = (
+            batch.state.select("session_id", F.explode(around).alias("around"))
+            .withColumn("slice", F.col("around")[0])
+            .join(fresh.select(*_SLICE).distinct(), _SLICE, "left_semi")
+            .select(F.explode(F.array_compact("around")).alias("slice"), "session_id")
         )
+        known = materialize(self.steps.read(materialize(nearby), before_write=True))
 
         without = _daily_totals(known).withColumns({name: -F.col(name) for name in _TOTALS})
         changes = materialize(_daily_totals(known.union(fresh)).union(without))
-        stored = self.figures.read(touched(changes, "day"), changes.select(*_FIGURE)).select(*changes.columns)
+        stored = self.figures.read(changes.select(*_FIGURE)).select(*changes.columns)
         totals = changes.union(stored).groupBy(*_FIGURE).agg(*sums(*_TOTALS))
         self.figures.write(totals.select("*", mean_of_totals()))
 

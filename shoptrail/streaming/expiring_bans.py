@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.aggregates import sums
-from shoptrail.functions.times import HOUR, MILLIS, floor_div
+from shoptrail.functions.times import DAY, HOUR, MILLIS, floor_div
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_n_per_group
-from shoptrail.plans.fraud.rules import BAN_THRESHOLD, COUNTER_KEYS, is_offence
-from shoptrail.sinks.store import CounterTable, KeyedTable, touched
+from shoptrail.plans.fraud.rules import BAN_THRESHOLD, COUNTER_KEYS, daily_user_counts, is_offence
+from shoptrail.sinks.layout import Layout
+from shoptrail.sinks.store import AppendTable, KeyedTable
 from shoptrail.streaming.blacklists import COUNTER_COLUMNS
-from shoptrail.streaming.job import CATCH_UP, AdLogJob, Schedule
-from shoptrail.workspace import materialize, materialize_measured
+from shoptrail.streaming.job import CATCH_UP, AdLogJob, Batch, Schedule
+from shoptrail.workspace import materialize, materialize_measured, stored
 
 # The order in which a user's clicks are taken. The last two matter only for feeds without offsets.
 _LOG_ORDER = ("arrival_us", "log_partition", "log_offset", "ad_id", "date")
-_ALWAYS = -(1 << 62)
 
 
 class ExpiringBans(AdLogJob):
@@ -28,52 +28,76 @@ class ExpiringBans(AdLogJob):
     Rather than walk through a robot's clicks in one task, the job finds the next ban of all users at once, and
     repeats that as often as bans fit into the micro-batch one after another: once, when it keeps up with the feed.
 
-    Counters are stored under ``free_us``, the time since which their user has been free, so a ban outdates them.
+    Spark's keyed state counts all clicks, dropped or not. Only where that count reaches the threshold for a user who
+    is free does the job look up which of the stored ``counted`` clicks came after the user's last ban.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None, threshold: int, ban_hours: int) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str | None, threshold: int, ban_hours: int, time_zone: str = "UTC"
+    ) -> None:
+        super().__init__(spark, path, time_zone=time_zone)
         if ban_hours < 1:
             raise ValueError("a ban must last at least an hour")
         self.threshold = threshold
         self.ban_us = ban_hours * HOUR * MILLIS * MILLIS
-        self.counters = CounterTable(self.store, "counters", f"{COUNTER_COLUMNS}, free_us bigint", ["click_count"])
+        self.counted = AppendTable(
+            self.store,
+            "counted",
+            f"{COUNTER_COLUMNS}, arrival_us bigint, click_count bigint",
+            Layout("date", lookup=("user_id",)),
+        )
         self.bans = KeyedTable(
-            self.store, "bans", "user_id string, start_us bigint", "ad_id string, dropped_count bigint"
+            self.store,
+            "bans",
+            "user_id string, start_us bigint",
+            "ad_id string, dropped_count bigint",
+            Layout("start_us", DAY * MILLIS * MILLIS, lookup=("user_id",)),
         )
 
-    def merge(self, batch: DataFrame) -> None:
-        records = materialize(
-            batch.withColumn("arrival_us", F.unix_micros("arrival_time"))
+    def track(self, rows: DataFrame) -> DataFrame:
+        return daily_user_counts(rows).where(is_offence(self.threshold))
+
+    def merge(self, batch: Batch) -> None:
+        records, arrival = materialize_measured(
+            batch.rows.withColumn("arrival_us", F.unix_micros("arrival_time"))
             .groupBy("user_id", *_LOG_ORDER)
-            .agg(F.count("*").alias("click_count"))
+            .agg(F.count("*").alias("click_count")),
+            first=F.min("arrival_us"),
+            last=F.max("arrival_us"),
         )
-        stored = self.bans.read(matching=records.select("user_id"))
-        previous = materialize(top_n_per_group(stored, ["user_id"], [F.desc("start_us")], 1).drop("rank"))
-        # Every record of this micro-batch comes after the click that caused an earlier ban.
+        if arrival["first"] is None:
+            return
+        # Every record of this micro-batch comes after the click that caused a running ban.
         no_cause = [F.lit(None).cast(records.schema[name].dataType).alias(name) for name in _LOG_ORDER[1:]]
-        previous = previous.withColumn("cause", F.struct(F.col("start_us").alias("arrival_us"), *no_cause))
+        running = materialize(
+            self.bans.read(between=(arrival["first"] - self.ban_us + 1, arrival["last"]))
+            .join(records.select("user_id").distinct(), "user_id", "left_semi")
+            .withColumn("cause", F.struct(F.col("start_us").alias("arrival_us"), *no_cause))
+        )
+        free = materialize(self._after(records, running, "left"))
+        at_risk = materialize(batch.state.select(*COUNTER_KEYS).intersect(free.select(*COUNTER_KEYS).distinct()))
 
-        bans = materialize(reduce(DataFrame.unionByName, self._new_bans(records, previous), previous))
-        self.bans.write(self._with_dropped(bans, records))
-        last_bans = materialize(bans.groupBy("user_id").agg(F.max("start_us").alias("start_us")))
-        self.counters.write(self._after(records, last_bans, "left"))
+        bans, rounds = running, (arrival["last"] - arrival["first"]) // self.ban_us + 1
+        if stored(at_risk).rows and (new := list(self._new_bans(free, at_risk, rounds))):
+            bans = materialize(reduce(DataFrame.unionByName, new, running))
+            free = self._after(free, materialize(_latest(bans)), "left")
+        if stored(bans).rows:
+            self.bans.write(self._with_dropped(bans, records))
+        self.counted.write(free.groupBy(*COUNTER_KEYS).agg(F.min("arrival_us").alias("arrival_us"), *sums("click_count")))
 
     def result(self) -> DataFrame:
         ban_start = F.timestamp_micros("start_us").alias("ban_start")
         return self.bans.read().select("user_id", ban_start, "ad_id", "dropped_count")
 
-    def _new_bans(self, records: DataFrame, previous: DataFrame) -> Iterator[DataFrame]:
+    def _new_bans(self, free: DataFrame, at_risk: DataFrame, rounds: int) -> Iterator[DataFrame]:
         """Yield each user's first new ban, then their second, and so on."""
-        carried = self.counters.read(touched(records, "date"), records.select(*COUNTER_KEYS))
-        clicks = records.unionByName(carried.withColumnRenamed("free_us", "arrival_us"), allowMissingColumns=True)
-        at_risk = clicks.groupBy(*COUNTER_KEYS).agg(*sums("click_count")).where(is_offence(self.threshold))
-        clicks = materialize(lookup(clicks, materialize(at_risk.select(*COUNTER_KEYS)), COUNTER_KEYS, "left_semi"))
-
-        counted = self._after(clicks, previous, "left")
-        while True:
-            bans, measured = materialize_measured(self._first_bans(counted), bans=F.count("*"))
-            if not measured["bans"]:
+        past_bans = materialize(_latest(self.bans.read(at_risk.select("user_id"))))
+        carried = self._after(self.counted.read(at_risk), past_bans, "left")
+        fresh = lookup(free, at_risk, COUNTER_KEYS, "left_semi")
+        counted = clicks = materialize(fresh.unionByName(carried, allowMissingColumns=True))
+        for _ in range(rounds):
+            bans = materialize(self._first_bans(counted))
+            if not stored(bans).rows:
                 return
             yield bans
             counted = self._after(clicks, bans, "inner")
@@ -91,13 +115,10 @@ class ExpiringBans(AdLogJob):
         )
 
     def _after(self, clicks: DataFrame, bans: DataFrame, how: str) -> DataFrame:
-        """The clicks that arrive once their user's one ban in ``bans`` is over, with that time as ``free_us``."""
+        """The clicks that arrive once their user's one ban in the stored table ``bans`` is over."""
         releases = bans.select("user_id", (F.col("start_us") + self.ban_us).alias("free_us"))
-        return (
-            lookup(clicks, releases, ["user_id"], how)
-            .withColumn("free_us", F.coalesce("free_us", F.lit(_ALWAYS)))
-            .where(F.col("arrival_us") >= F.col("free_us"))
-        )
+        is_free = F.col("free_us").isNull() | (F.col("arrival_us") >= F.col("free_us"))
+        return lookup(clicks, releases, ["user_id"], how, part_of=bans).where(is_free).drop("free_us")
 
     def _with_dropped(self, bans: DataFrame, records: DataFrame) -> DataFrame:
         # A ban lies within two periods of its own length, so each click meets at most two bans.
@@ -125,6 +146,11 @@ def stream_expiring_bans(
     threshold: int = BAN_THRESHOLD,
     ban_hours: int = 24,
     schedule: Schedule = CATCH_UP,
+    time_zone: str = "UTC",
 ) -> DataFrame:
     """Enforce click-fraud bans that lapse after some hours, and keep the history of bans."""
-    return ExpiringBans(spark, store, threshold, ban_hours).run(source, schedule)
+    return ExpiringBans(spark, store, threshold, ban_hours, time_zone).run(source, schedule)
+
+
+def _latest(bans: DataFrame) -> DataFrame:
+    return bans.groupBy("user_id").agg(F.max("start_us").alias("start_us"))

@@ -1,26 +1,31 @@
 """Hourly ad totals that a batch backfill starts and a stream continues."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import epoch_second, hour_of_millis
+from shoptrail.functions.times import epoch_second, floor_div, hour_of_millis
+from shoptrail.operators.joins import lookup
 from shoptrail.plans.periods import STREAM_HANDOVER
-from shoptrail.sinks.store import AppendTable, CounterTable
+from shoptrail.sinks.layout import Layout
+from shoptrail.sinks.store import AppendTable, CounterTable, KeyedTable
 from shoptrail.sources.ad_log import decode_clicks
 from shoptrail.sources.feeds import open_feed
 from shoptrail.sources.schemas import AD_LOG
 from shoptrail.sources.tables import read_table
-from shoptrail.streaming.job import CATCH_UP, AdLogJob, Schedule
-from shoptrail.streaming.state import thin_copies
+from shoptrail.streaming.job import CATCH_UP, AdLogJob, Batch, Schedule
+from shoptrail.workspace import materialize, materialize_measured
 
-# One handover offset is two numbers, so this many make a few megabytes.
-MAX_BROADCAST_PARTITIONS = 100_000
+OFFSETS_PER_BLOCK = 4_096
+OFFSETS_PER_PARTITION = 1 << 26
+
+_RECORD = ("log_partition", "log_offset", "event_ms", "ad_id")
 
 
 class BackfilledTotals(AdLogJob):
     """Splits the log by offset rather than by time, so that no record falls on both sides or on neither.
 
-    The backfill and its offsets are the store's first version. Each partition and offset counts once.
+    The backfill and its offsets are the store's first version. Each partition and offset counts once. To know which
+    have, the stream keeps the unbroken runs of offsets it has ``seen``, so it remembers gaps rather than records.
     """
 
     FIRST_BATCH_VERSION = 1
@@ -28,8 +33,14 @@ class BackfilledTotals(AdLogJob):
     def __init__(self, spark: SparkSession, path: str | None) -> None:
         super().__init__(spark, path)
         self.offsets = AppendTable(self.store, "handover", "log_partition bigint, handover_offset bigint")
+        by_end = Layout("last", OFFSETS_PER_PARTITION, lookup=("last",))
+        self.seen = KeyedTable(self.store, "seen", "log_partition bigint, last bigint", "first bigint", by_end)
         self.totals = CounterTable(
-            self.store, "totals", "hour_start timestamp, ad_id string", ["backfill_count", "stream_count"]
+            self.store,
+            "totals",
+            "hour_start timestamp, ad_id string",
+            ["backfill_count", "stream_count"],
+            Layout("hour_start", 7),
         )
 
     def backfill(self, log: DataFrame, handover: str) -> None:
@@ -39,28 +50,35 @@ class BackfilledTotals(AdLogJob):
         with self.store.update():
             early = log.where(F.col("arrival_time") < F.timestamp_seconds(F.lit(epoch_second(handover))))
             self.offsets.write(early.groupBy("log_partition").agg(F.max("log_offset").alias("handover_offset")))
-            self._count(self._clicks(log, backfilled=True).distinct(), "backfill_count")
+            self._count(decode_clicks(self._side(log, backfilled=True)).select(*_RECORD).distinct(), "backfill_count")
 
     def open(self, source: str, batch_limit: int | None) -> DataFrame:
-        return open_feed(self.spark, source, AD_LOG, batch_limit, starting_offsets="earliest")
+        return open_feed(self.spark, source, AD_LOG, batch_limit, from_start=True)
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return thin_copies(self._clicks(feed, backfilled=False)).dropDuplicates(["log_partition", "log_offset"])
+    def merge(self, batch: Batch) -> None:
+        records, offsets = materialize_measured(
+            self._side(batch.rows, backfilled=False).select(*_RECORD).distinct(), lowest=F.min("log_offset")
+        )
+        if offsets["lowest"] is None:
+            return
+        reach = records.groupBy("log_partition").agg(F.min("log_offset").alias("low"), F.max("log_offset").alias("high"))
+        old = lookup(self.seen.read(between=(offsets["lowest"] - 1, 2**63 - 1)), materialize(reach), ["log_partition"])
+        old = materialize(old.where((F.col("last") >= F.col("low") - 1) & (F.col("first") <= F.col("high") + 1)))
 
-    def merge(self, batch: DataFrame) -> None:
-        self._count(batch, "stream_count")
+        records = records.withColumn("block", floor_div("log_offset", OFFSETS_PER_BLOCK))
+        self._count(_outside(records, old).where(F.col("event_ms").isNotNull()), "stream_count")
+        self.seen.replace(old, _joined_runs(_runs(records).union(old.select("log_partition", "first", "last"))))
 
     def result(self) -> DataFrame:
         return self.totals.read().withColumn("click_count", F.col("backfill_count") + F.col("stream_count"))
 
-    def _clicks(self, log: DataFrame, backfilled: bool) -> DataFrame:
-        offsets = self.offsets.read()
-        if offsets.count() <= MAX_BROADCAST_PARTITIONS:
-            offsets = F.broadcast(offsets)
+    def _usable(self, rows: DataFrame) -> DataFrame:
+        # Malformed records have offsets too, and would otherwise leave gaps.
+        return rows
+
+    def _side(self, log: DataFrame, backfilled: bool) -> DataFrame:
         is_backfilled = F.coalesce(F.col("log_offset") <= F.col("handover_offset"), F.lit(False))
-        records = log.join(offsets, "log_partition", "left")
-        clicks = decode_clicks(records.where(is_backfilled if backfilled else ~is_backfilled))
-        return clicks.select("log_partition", "log_offset", "event_ms", "ad_id")
+        return lookup(log, self.offsets.read(), ["log_partition"], "left").where(is_backfilled == backfilled)
 
     def _count(self, clicks: DataFrame, counter: str) -> None:
         increments = {name: F.lit(int(name == counter)) for name in self.totals.counters}
@@ -84,3 +102,30 @@ def stream_backfill_handover(
     job = BackfilledTotals(spark, store)
     job.backfill(read_table(spark, data_dir, AD_LOG), handover)
     return job.run(source or data_dir, schedule)
+
+
+def _outside(records: DataFrame, runs: DataFrame) -> DataFrame:
+    """The records in none of the runs. A run meets the blocks of offsets that it shares with ``low`` to ``high``."""
+    ends = F.greatest("first", "low"), F.least("last", "high")
+    blocks = runs.withColumn("block", F.explode(F.sequence(*(floor_div(end, OFFSETS_PER_BLOCK) for end in ends))))
+    same_block = [records[name] == blocks[name] for name in ("log_partition", "block")]
+    return records.join(blocks, [*same_block, F.col("log_offset").between(F.col("first"), F.col("last"))], "left_anti")
+
+
+def _runs(records: DataFrame) -> DataFrame:
+    """The runs of consecutive offsets within each block."""
+    run = F.col("log_offset") - F.dense_rank().over(Window.partitionBy("log_partition", "block").orderBy("log_offset"))
+    runs = records.withColumn("run", run).groupBy("log_partition", "block", "run")
+    return runs.agg(F.min("log_offset").alias("first"), F.max("log_offset").alias("last")).drop("block", "run")
+
+
+def _joined_runs(runs: DataFrame) -> DataFrame:
+    """Join the runs that touch or overlap."""
+    in_order = Window.partitionBy("log_partition").orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        runs.withColumn("opens", F.col("first") > reached + 1)
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .groupBy("log_partition", "run")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    )

@@ -5,16 +5,18 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail import files
 from shoptrail.sinks.keyvalue import KeyValueStore
 from shoptrail.sinks.store import Store
-from shoptrail.sources.ad_log import decode_clicks, malformed_records
+from shoptrail.sources.ad_log import decode_records
 from shoptrail.sources.feeds import open_feed
-from shoptrail.sources.schemas import AD_LOG
+from shoptrail.sources.schemas import AD_LOG, SCHEMAS
 from shoptrail.workspace import new_folder, temporary_intermediates
 
 POLL_SECONDS = 0.1
@@ -46,6 +48,13 @@ class Schedule:
 CATCH_UP = Schedule()
 
 
+class Batch(NamedTuple):
+    """A micro-batch: its ``rows``, and the rows of Spark's keyed ``state`` that they changed, if the job has any."""
+
+    rows: DataFrame
+    state: DataFrame | None = None
+
+
 class StreamJob(ABC):
     """One or more streaming queries that keep their results and their checkpoints in one folder.
 
@@ -76,10 +85,6 @@ class StreamJob(ABC):
         """A writer that appends a stream exactly once to the Parquet folder ``name``."""
         return rows.writeStream.format("parquet").option("path", files.join(self.path, name))
 
-    def setting_aside(self, log: DataFrame, name: str) -> DataStreamWriter:
-        """A writer that appends the malformed records of an ad stream to the folder ``name``, by their status."""
-        return self.appending(malformed_records(log), name).partitionBy("status")
-
     def appended(self, name: str, schema: str) -> DataFrame:
         """Read back what ``appending`` has committed."""
         return self.spark.read.schema(schema).parquet(files.join(self.path, name))
@@ -96,61 +101,111 @@ class StreamJob(ABC):
 
 
 class MergeJob(StreamJob):
-    """A job that merges each micro-batch of one feed into the tables of a ``Store``."""
+    """A job that follows one feed with one query, and merges each micro-batch into the tables of a ``Store``.
+
+    What a job must remember about every key is kept in Spark's keyed state, which ``track`` declares. The store holds
+    results, and what only a few keys at a time need to look up.
+    """
 
     FEED: str
-    OUTPUT_MODE = "append"
     FIRST_BATCH_VERSION = 0
+    # Whether a micro-batch has several readers, and is cached for them.
+    FANS_OUT = False
 
     def __init__(self, spark: SparkSession, path: str | None, serving: KeyValueStore | None = None) -> None:
         super().__init__(spark, path)
         self.store = Store(spark, self.path)
         self.serving = serving
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        """The streaming part of the plan, whose micro-batches go to ``merge``."""
-        return feed
-
-    @abstractmethod
-    def merge(self, batch: DataFrame) -> None:
-        """Write one micro-batch's changes to the store's tables."""
-
     def open(self, source: str, batch_limit: int | None) -> DataFrame:
         """Open the job's feed."""
         return open_feed(self.spark, source, self.FEED, batch_limit)
 
-    def merging(self, source: str, batch_limit: int | None) -> DataStreamWriter:
-        """The writer that delivers the prepared feed to the store."""
-        stream = self.prepare(self.open(source, batch_limit))
-        return stream.writeStream.outputMode(self.OUTPUT_MODE).foreachBatch(self.deliver)
+    def decode(self, feed: DataFrame) -> DataFrame:
+        """The rows that the job works on."""
+        return feed
 
-    def writers(self, source: str, batch_limit: int | None) -> dict[str, DataStreamWriter]:
-        return {"merge": self.merging(source, batch_limit)}
+    def carry(self, rows: DataFrame) -> DataFrame | None:
+        """Those of the rows that ``merge`` needs to see, if any."""
+        return rows
+
+    def track(self, rows: DataFrame) -> DataFrame | None:
+        """A streaming aggregate of the rows, whose changed keys ``merge`` sees as well."""
+        return None
 
-    def deliver(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge a micro-batch as one version of the store, unless that version is committed already."""
+    @abstractmethod
+    def merge(self, batch: Batch) -> None:
+        """Write one micro-batch's changes to the store's tables."""
+
+    def writers(self, source: str, batch_limit: int | None) -> dict[str, DataStreamWriter]:
+        rows = self.decode(self.open(source, batch_limit))
+        stream, state = self.carry(rows), self.track(self._usable(rows))
+        if state is not None:
+            state = state.select(F.struct("*").alias("state"))
+            stream = state if stream is None else stream.unionByName(state, allowMissingColumns=True)
+        return {"merge": stream.writeStream.outputMode("update").foreachBatch(self.deliver)}
+
+    def deliver(self, delivered: DataFrame, batch_id: int) -> None:
+        """Take a micro-batch from Spark."""
+        with ExitStack() as cleanup:
+            if self.FANS_OUT:
+                cleanup.callback(delivered.persist().unpersist)
+            rows, state = delivered, None
+            if "state" in delivered.columns:
+                rows = delivered.where(F.col("state").isNull()).drop("state")
+                state = delivered.where(F.col("state").isNotNull()).select("state.*")
+            self._set_aside(rows, batch_id)
+            if not self.commit(Batch(self._usable(rows), state), batch_id):
+                # Spark's own state advances only if the batch is computed.
+                delivered.write.format("noop").mode("append").save()
+
+    def commit(self, batch: Batch, batch_id: int) -> bool:
+        """Merge a micro-batch as one version of the store. Returns False if that version was committed already."""
         version, expected = batch_id + self.FIRST_BATCH_VERSION, self.store.next_version()
+        if version not in (expected, expected - 1):
+            raise RuntimeError(f"batch {batch_id} does not continue {self.path}: its checkpoint was lost or replaced")
         if version == expected:
             with temporary_intermediates(self.spark), self.store.update():
                 self.merge(batch)
-        elif version == expected - 1:
-            # Spark's own state advances only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            raise RuntimeError(f"batch {batch_id} does not continue {self.path}: its checkpoint was lost or replaced")
+        return version == expected
+
+    def divert(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        """Add some rows of a micro-batch to the plain Parquet folder ``name``, once however often it is delivered."""
+        writer = rows.withColumn("batch", F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(files.join(self.path, name), mode="overwrite", partitionBy="batch")
+
+    def _usable(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _set_aside(self, rows: DataFrame, batch_id: int) -> None:
+        return None
 
 
 class AdLogJob(MergeJob):
-    """A merge job over decoded ad clicks. Malformed records are set aside in the folder ``malformed``."""
+    """A merge job over ad clicks, whose days are those of ``time_zone``. Other records go to the folder ``malformed``."""
 
     FEED = AD_LOG
+    FANS_OUT = True
+    # A job that works from its keyed state alone is not handed the clicks themselves.
+    NEEDS_CLICKS = True
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return decode_clicks(feed)
+    def __init__(
+        self, spark: SparkSession, path: str | None, serving: KeyValueStore | None = None, time_zone: str = "UTC"
+    ) -> None:
+        super().__init__(spark, path, serving)
+        self.time_zone = time_zone
 
-    def writers(self, source: str, batch_limit: int | None) -> dict[str, DataStreamWriter]:
-        malformed = self.setting_aside(self.open(source, batch_limit), "malformed")
-        return super().writers(source, batch_limit) | {"malformed": malformed}
+    def decode(self, feed: DataFrame) -> DataFrame:
+        return decode_records(feed, self.time_zone)
+
+    def carry(self, rows: DataFrame) -> DataFrame:
+        return rows if self.NEEDS_CLICKS else rows.where(F.col("status") != "ok")
+
+    def _usable(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("status") == "ok").drop("status", "value")
+
+    def _set_aside(self, rows: DataFrame, batch_id: int) -> None:
+        self.divert(rows.where(F.col("status") != "ok").select(*SCHEMAS[AD_LOG].names, "status"), "malformed", batch_id)
 
 
 def _triggered(writer: DataStreamWriter, schedule: Schedule) -> DataStreamWriter:

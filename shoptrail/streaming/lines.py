@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import MILLIS, floor_to
-from shoptrail.sinks.console import show
+from shoptrail.functions.times import HOUR, MILLIS, floor_to
+from shoptrail.sinks.console import preview
 from shoptrail.sinks.keyvalue import KeyValueStore, hash_entries
-from shoptrail.sinks.store import CounterTable, touched
+from shoptrail.sinks.layout import Layout
+from shoptrail.sinks.store import CounterTable
 from shoptrail.sources.schemas import LINES
-from shoptrail.streaming.job import CATCH_UP, MergeJob, Schedule
+from shoptrail.streaming.job import CATCH_UP, Batch, MergeJob, Schedule
 
 BATCH_SECONDS = 3
 LINES_SHOWN = 10
@@ -29,14 +30,15 @@ class LineCounts(MergeJob):
     ) -> None:
         super().__init__(spark, path, serving)
         self.batch_seconds = batch_seconds
-        self.counts = CounterTable(self.store, "counts", "start_ms bigint, line string", ["line_count"])
+        hourly = Layout("start_ms", HOUR * MILLIS, lookup=("start_ms",))
+        self.counts = CounterTable(self.store, "counts", "start_ms bigint, line string", ["line_count"], hourly)
 
-    def merge(self, batch: DataFrame) -> None:
+    def merge(self, batch: Batch) -> None:
         start_ms = floor_to(F.unix_millis("arrival_time"), self.batch_seconds * MILLIS)
-        added = self.counts.write(batch.select(start_ms, "value", F.lit(1)).toDF(*self.counts.schema.names))
-        show(_readable(added).orderBy(F.desc("batch_start"), F.desc("line_count")), "Lines received", LINES_SHOWN)
+        added = self.counts.write(batch.rows.select(start_ms, "value", F.lit(1)).toDF(*self.counts.schema.names))
+        preview(_readable(added).orderBy(F.desc("batch_start"), F.desc("line_count")), "Lines received", LINES_SHOWN)
         if self.serving:
-            self.serving.publish(_entries(self.counts.read(touched(added, "start_ms"))))
+            self.serving.publish(_entries(self.counts.read(added.select("start_ms"))))
 
     def result(self) -> DataFrame:
         return _readable(self.counts.read())

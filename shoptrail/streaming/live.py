@@ -9,18 +9,18 @@ from shoptrail import files
 from shoptrail.plans.fraud.rules import BAN_THRESHOLD
 from shoptrail.sinks.keyvalue import KeyValueStore
 from shoptrail.sinks.members import UserSet
-from shoptrail.sources.feeds import is_data_folder, open_feed
-from shoptrail.sources.schemas import AD_LOG
+from shoptrail.sources.feeds import is_data_folder
 from shoptrail.streaming.blacklists import EnforcedBlacklist, UserClickCounters, optional_blacklist
 from shoptrail.streaming.counts import AreaTopAds, ClickTotals
-from shoptrail.streaming.job import CATCH_UP, Schedule, StreamJob
+from shoptrail.streaming.job import CATCH_UP, AdLogJob, Batch, Schedule
 from shoptrail.streaming.lines import LineCounts
 
 
-class LiveService(StreamJob):
-    """Runs bans, user counters, click totals and rankings side by side, and counts ``lines`` if given.
+class LiveService(AdLogJob):
+    """Follows the ad feed once, and hands each micro-batch to the bans, user counters, click totals and rankings.
 
-    Each part has its own folder and checkpoint. They stop together, also when one of them fails.
+    The parts share the feed's offsets and the running counters, and each has a store in a folder of its own. After
+    a crash, those that had committed the last micro-batch skip it. ``lines``, if given, are counted alongside.
     """
 
     def __init__(
@@ -31,29 +31,33 @@ class LiveService(StreamJob):
         threshold: int,
         lines: str | None,
         serving: KeyValueStore | None,
+        time_zone: str = "UTC",
     ) -> None:
-        super().__init__(spark, path)
-        self.parts = {
-            "bans": EnforcedBlacklist(spark, files.join(self.path, "bans"), listed, threshold, serving),
-            "counters": UserClickCounters(spark, files.join(self.path, "counters"), threshold, serving=serving),
-            "totals": ClickTotals(spark, files.join(self.path, "totals"), serving=serving),
-            "rankings": AreaTopAds(spark, files.join(self.path, "rankings"), serving=serving),
-        }
-        self.other_sources = {}
-        if lines:
-            self.parts["lines"] = LineCounts(spark, files.join(self.path, "lines"), serving=serving)
-            self.other_sources["lines"] = lines
+        super().__init__(spark, path, serving, time_zone)
+        self.counters = UserClickCounters(spark, files.join(self.path, "counters"), threshold, serving=serving)
+        self.parts = [
+            EnforcedBlacklist(spark, files.join(self.path, "bans"), listed, threshold, serving),
+            self.counters,
+            ClickTotals(spark, files.join(self.path, "totals"), serving),
+            AreaTopAds(spark, files.join(self.path, "rankings"), serving=serving),
+        ]
+        self.lines = lines
+        self.line_counts = LineCounts(spark, files.join(self.path, "lines"), serving=serving)
+
+    def track(self, rows: DataFrame) -> DataFrame:
+        return self.counters.track(rows)
+
+    def merge(self, batch: Batch) -> None:
+        for part in self.parts:
+            part.commit(batch, self.store.open_version)
 
     def writers(self, source: str, batch_limit: int | None) -> dict[str, DataStreamWriter]:
-        merges = {
-            name: part.merging(self.other_sources.get(name, source), batch_limit) for name, part in self.parts.items()
-        }
-        log = open_feed(self.spark, source, AD_LOG, batch_limit)
-        return merges | {"malformed": self.setting_aside(log, "malformed")}
+        lines = {"lines": self.line_counts.writers(self.lines, batch_limit)["merge"]} if self.lines else {}
+        return super().writers(source, batch_limit) | lines
 
     def result(self) -> DataFrame:
         """Every served entry. Publishing them all rebuilds a key-value store that lost its content."""
-        return reduce(DataFrame.union, (part.served() for part in self.parts.values()))
+        return reduce(DataFrame.union, (part.served() for part in [*self.parts, self.line_counts]))
 
 
 def live_feed_serving(
@@ -65,11 +69,12 @@ def live_feed_serving(
     lines: str | None = None,
     schedule: Schedule = CATCH_UP,
     serving: KeyValueStore | None = None,
+    time_zone: str = "UTC",
 ) -> DataFrame:
     """Run the serving jobs on the ad feed and a text feed, and return their counters, sets and rankings as entries.
 
     A data folder as ``source`` also provides the ``blacklist`` and the feed ``lines``.
     """
     lines = lines or (str(source) if is_data_folder(str(source)) else None)
-    service = LiveService(spark, store, optional_blacklist(spark, source, blacklist), threshold, lines, serving)
-    return service.run(source, schedule)
+    listed = optional_blacklist(spark, source, blacklist)
+    return LiveService(spark, store, listed, threshold, lines, serving, time_zone).run(source, schedule)

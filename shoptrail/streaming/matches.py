@@ -1,25 +1,37 @@
 """Ad clicks matched with the orders that follow them."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shoptrail import files
 from shoptrail.functions.times import MILLIS, MINUTE, floor_div
 from shoptrail.sources.actions import order_times
-from shoptrail.sources.ad_log import decode_clicks
+from shoptrail.sources.ad_log import decode_clicks, read_clicks
 from shoptrail.sources.feeds import open_feed
 from shoptrail.sources.schemas import ACTIONS, AD_LOG
+from shoptrail.sources.tables import read_table, table_path
 from shoptrail.streaming.job import CATCH_UP, Schedule, StreamJob
 from shoptrail.streaming.state import expiring, thin_copies, timely_clicks
 
+# A user is hot with this share of the clicks, so there are at most 200, and this many at least.
+HOT_SHARE = 0.005
+HOT_CLICKS = 1_000
+# An ordinary user's slice of time, in time limits. Only the orders in the first of them are kept twice.
+LIMITS_PER_SLICE = 48
+
 _MATCH = "user_id bigint, ad_id string, click_time timestamp, order_time timestamp, delay_ms bigint"
 
 
 class AdOrderMatches(StreamJob):
     """A stream-stream join in which each side waits for the other, for good or for ``late_hours``.
 
-    The join key is the user, a slice of time and a salt. An order therefore meets only the clicks of two slices,
-    and a robot's clicks are spread over tasks even within one slice. ``salts`` must not change between restarts.
+    Both sides are rid of copies first, so no match has to be remembered. The join key is the user and a long slice of
+    time. A hot user has short slices instead, each spread over ``salts`` keys, and only their orders are copied that
+    often. Who is hot is settled at the first start, and ``salts`` must not change after it.
     """
 
     def __init__(
@@ -30,12 +42,14 @@ class AdOrderMatches(StreamJob):
         within_seconds: int,
         salts: int,
         late_hours: int | None,
+        hot_users: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, path)
         self.actions = actions
         self.within_ms = within_seconds * MILLIS
-        self.salts = salts
         self.late_hours = late_hours
+        self.is_hot = F.col("user_id").isin(self._settle_hot_users(hot_users))
+        self.salts = F.when(self.is_hot, salts).otherwise(1)
 
     def writers(self, source: str, batch_limit: int | None) -> dict[str, DataStreamWriter]:
         clicks = self._clicks(open_feed(self.spark, source, AD_LOG, batch_limit)).alias("click")
@@ -49,31 +63,47 @@ class AdOrderMatches(StreamJob):
             "order_time",
             (F.col("order_ms") - F.col("event_ms")).alias("delay_ms"),
         )
-        return {"matches": self.appending(matches.dropDuplicates(), "matches")}
+        return {"matches": self.appending(matches, "matches")}
 
     def result(self) -> DataFrame:
         return self.appended("matches", _MATCH)
 
+    def _settle_hot_users(self, named: Sequence[str]) -> list[str]:
+        """The ``named`` users and those who are hot in the ad log stored beside the actions, as of the first start."""
+        listing = files.join(self.path, "_hot_users.json")
+        if not files.exists(self.spark, files.join(self.path, "_checkpoints")):
+            files.write_text(self.spark, listing, json.dumps([*named, *self._dominant_users()]))
+        return json.loads(files.read_text(self.spark, listing))
+
+    def _dominant_users(self) -> list[str]:
+        if not files.exists(self.spark, table_path(self.actions, AD_LOG)):
+            return []
+        least = max(HOT_CLICKS, HOT_SHARE * read_table(self.spark, self.actions, AD_LOG).count())
+        counts = read_clicks(self.spark, self.actions).groupBy("user_id").count()
+        return [row.user_id for row in counts.where(F.col("count") >= least).collect()]
+
+    def _slice(self, millis: Column) -> Column:
+        short = floor_div(millis, self.within_ms)
+        return F.when(self.is_hot, short).otherwise(floor_div(short, LIMITS_PER_SLICE))
+
+    def _distinct(self, rows: DataFrame, millis: str, time: str) -> DataFrame:
+        timed = thin_copies(rows).withColumn(time, F.timestamp_millis(millis))
+        return expiring(timed, time, self.late_hours).dropDuplicates()
+
     def _clicks(self, log: DataFrame) -> DataFrame:
-        clicks = timely_clicks(decode_clicks(log), self.late_hours).select("user_id", "ad_id", "event_ms")
-        keyed = thin_copies(clicks).withColumns(
-            {
-                "click_time": F.timestamp_millis("event_ms"),
-                "slice": floor_div("event_ms", self.within_ms),
-                "salt": F.pmod(F.hash("event_ms", "ad_id"), self.salts),
-            }
+        can_order = F.col("user_id").try_cast("long").cast("string") == F.col("user_id")
+        clicks = timely_clicks(decode_clicks(log), self.late_hours).where(can_order)
+        return self._distinct(clicks.select("user_id", "ad_id", "event_ms"), "event_ms", "click_time").withColumns(
+            {"slice": self._slice(F.col("event_ms")), "salt": F.pmod(F.hash("event_ms", "ad_id"), self.salts)}
         )
-        return expiring(keyed, "click_time", self.late_hours)
 
     def _orders(self, actions: DataFrame) -> DataFrame:
-        own_slice = floor_div("order_ms", self.within_ms)
-        keyed = (
-            thin_copies(order_times(actions))
-            .withColumn("order_time", F.timestamp_millis("order_ms"))
-            .withColumn("slice", F.explode(F.array(own_slice - 1, own_slice)))
-            .withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
+        slices = F.sequence(self._slice(F.col("order_ms") - self.within_ms), self._slice(F.col("order_ms")))
+        return (
+            self._distinct(order_times(actions), "order_ms", "order_time")
+            .withColumn("slice", F.explode(slices))
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), self.salts - 1)))
         )
-        return expiring(keyed, "order_time", self.late_hours)
 
 
 def stream_ad_order_matches(
@@ -82,13 +112,16 @@ def stream_ad_order_matches(
     store: str | None = None,
     actions: str | None = None,
     within_seconds: int = 30 * MINUTE,
-    salts: int = 2,
+    salts: int = 16,
+    hot_users: str = "",
     late_hours: int | None = None,
     schedule: Schedule = CATCH_UP,
 ) -> DataFrame:
     """Report every ad click that an order of the same user follows shortly after.
 
-    ``actions`` is the data folder of the action stream, if that is not ``source``.
+    ``actions`` is the data folder of the action stream, if that is not ``source``. ``hot_users`` is a comma list of
+    users to spread over ``salts`` tasks, besides those who dominate that folder's ad log.
     """
-    job = AdOrderMatches(spark, store, actions or str(source), within_seconds, salts, late_hours)
+    named = [user for user in hot_users.split(",") if user]
+    job = AdOrderMatches(spark, store, actions or str(source), within_seconds, salts, late_hours, named)
     return job.run(source, schedule)

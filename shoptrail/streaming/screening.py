@@ -1,80 +1,68 @@
-"""A fraud screen that needs no counter for every user, ad and day."""
-
-from functools import reduce
+"""A fraud screen that stores neither users nor ads, in fewer bytes than exact counters."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.aggregates import sums
-from shoptrail.plans.fraud.rules import BAN_THRESHOLD, daily_user_counts
-from shoptrail.sinks.store import KeyedTable, touched
-from shoptrail.streaming.job import CATCH_UP, AdLogJob, Schedule
+from shoptrail.operators.joins import lookup
+from shoptrail.plans.fraud.rules import BAN_THRESHOLD, COUNTER_KEYS, daily_user_counts, is_offence
+from shoptrail.sinks.layout import Layout
+from shoptrail.sinks.store import CounterTable, KeyedTable
+from shoptrail.streaming.job import CATCH_UP, AdLogJob, Batch, Schedule
 from shoptrail.workspace import materialize
 
-_WORDS = ("word_0", "word_1", "word_2")
-_USER_DAY = ["date", "user_id"]
+# A day's table has at least 2 ** MIN_BITS cells, and 2 ** SPARE_BITS times as many as it has had entries.
+MIN_BITS = 22
+SPARE_BITS = 9
 
 
 class FraudScreen(AdLogJob):
-    """Keeps one 24-byte count-min sketch and a total for each user and day, however many ads the user clicks.
+    """Counts each day's clicks in a count-min table of one row, which all users and ads share.
 
-    Each of the sketch's three words is cut into cells just wide enough to count to the threshold, and an ad
-    counts in one cell of each word. Its smallest cell is never below its true count, so no offender is missed.
-    A full cell stays full, and the day's total then stands in as the estimate. Sketches merge cell by cell, so
-    cutting the stream finer adds no error.
+    A user and ad count in the cell named by the first bits of their hash. The table is sized to its load: as a day
+    fills, later clicks use two more bits at a time, and an estimate adds the cells of all widths in use. It is never
+    below the true count, so no offender is missed, and under one cell in 500 of each width holds another's clicks,
+    however many ads a user clicks. Only the cells in use are stored, sorted, which takes some two bytes each.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None, threshold: int) -> None:
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str | None, threshold: int, time_zone: str = "UTC") -> None:
+        super().__init__(spark, path, time_zone=time_zone)
         self.threshold = threshold
-        self.cell_bits = max(4, threshold.bit_length())
-        self.full = (1 << self.cell_bits) - 1
-        self.cells = 64 // self.cell_bits
-        values = ", ".join(f"{name} bigint" for name in ("day_total", *_WORDS))
-        self.sketches = KeyedTable(self.store, "sketches", "date date, user_id string", values)
+        self.loads = KeyedTable(self.store, "loads", "date date", "entries bigint, widths array<int>")
+        self.sketches = CounterTable(
+            self.store, "sketches", "date date, cell bigint", ["click_count"], Layout("date", lookup=("cell",))
+        )
         self.suspects = KeyedTable(self.store, "suspects", "user_id string", "peak_estimate bigint")
 
-    def merge(self, batch: DataFrame) -> None:
-        counts = materialize(daily_user_counts(batch))
-        one_ad_sketches = counts.select(
-            *_USER_DAY,
-            F.col("click_count").alias("day_total"),
-            *(self._fill(F.col("click_count"), self._place(word)).alias(word) for word in _WORDS),
-        )
-        sketches = self.sketches.write(
-            self.sketches.read(touched(counts, "date"), counts.select(*_USER_DAY))
-            .union(one_ad_sketches)
-            .groupBy(*_USER_DAY)
-            .agg(*sums("day_total"), *(self._merged(word).alias(word) for word in _WORDS))
-        )
+    def merge(self, batch: Batch) -> None:
+        counts = materialize(daily_user_counts(batch.rows))
+        loads = materialize(self._loads_with(counts))
+        self.loads.write(loads)
+        sized = lookup(counts, loads, ["date"])
+        self.sketches.write(sized.withColumn("cell", _cell(F.array_max("widths"))))
 
-        smallest = F.least(*(self._cell(word, self._place(word)) for word in _WORDS))
-        estimate = F.when(smallest < self.full, smallest).otherwise(F.col("day_total"))
+        probes = sized.withColumn("bits", F.explode("widths"))
+        probes = materialize(probes.select(*COUNTER_KEYS, _cell(F.col("bits")).alias("cell")))
         suspects = (
-            counts.join(sketches.where(F.col("day_total") >= self.threshold), _USER_DAY)
-            .select("user_id", estimate.alias("peak_estimate"))
-            .where(F.col("peak_estimate") >= self.threshold)
+            probes.join(self.sketches.read(probes.select("date", "cell")), ["date", "cell"])
+            .groupBy(*COUNTER_KEYS)
+            .agg(*sums("click_count"))
+            .where(is_offence(self.threshold))
+            .groupBy("user_id")
+            .agg(F.max("click_count").alias("peak_estimate"))
         )
-        estimates = suspects.union(self.suspects.read(matching=suspects.select("user_id")))
-        self.suspects.write(estimates.groupBy("user_id").agg(F.max("peak_estimate").alias("peak_estimate")))
+        compared = suspects.join(self.suspects.read().toDF("user_id", "so_far"), "user_id", "left")
+        self.suspects.write(compared.where(F.col("peak_estimate") > F.coalesce("so_far", F.lit(0))))
 
     def result(self) -> DataFrame:
         return self.suspects.read()
 
-    def _place(self, word: str) -> Column:
-        """The lowest bit of the cell that the row's ad counts in. Ads collide differently for each user."""
-        return F.pmod(F.xxhash64(F.lit(word), "user_id", "ad_id"), F.lit(self.cells)).cast("int") * self.cell_bits
-
-    def _cell(self, word: str, place: Column) -> Column:
-        return F.call_function("shiftright", F.col(word), place).bitwiseAND(self.full)
-
-    def _fill(self, count: Column, place: Column) -> Column:
-        return F.call_function("shiftleft", F.least(count, F.lit(self.full)), place)
-
-    def _merged(self, word: str) -> Column:
-        places = [F.lit(cell * self.cell_bits) for cell in range(self.cells)]
-        cells = [self._fill(F.sum(self._cell(word, place)), place) for place in places]
-        return reduce(lambda left, right: left.bitwiseOR(right), cells)
+    def _loads_with(self, counts: DataFrame) -> DataFrame:
+        days = counts.groupBy("date").count().join(self.loads.read(), "date", "left")
+        entries = F.col("count") + F.coalesce("entries", F.lit(0))
+        bits = F.greatest(2 * F.ceil((F.log2(entries) + SPARE_BITS) / 2), F.lit(MIN_BITS)).cast("int")
+        widths = F.coalesce(F.array_union("widths", F.array(bits)), F.array(bits))
+        return days.select("date", entries.alias("entries"), widths.alias("widths"))
 
 
 def approx_fraud_screen(
@@ -83,6 +71,13 @@ def approx_fraud_screen(
     store: str | None = None,
     threshold: int = BAN_THRESHOLD,
     schedule: Schedule = CATCH_UP,
+    time_zone: str = "UTC",
 ) -> DataFrame:
     """Screen the ad stream for offenders in little state, missing none and wrongly naming few."""
-    return FraudScreen(spark, store, threshold).run(source, schedule)
+    return FraudScreen(spark, store, threshold, time_zone).run(source, schedule)
+
+
+def _cell(bits: Column) -> Column:
+    """A one, which keeps the widths apart, and then the first ``bits`` of the hash."""
+    marked = F.xxhash64(F.concat_ws(" ", *COUNTER_KEYS)).bitwiseOR(-(1 << 63))
+    return F.call_function("shiftrightunsigned", marked, 63 - bits)

@@ -9,14 +9,16 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.aggregates import sums
-from shoptrail.functions.times import MILLIS, MINUTE, floor_to
+from shoptrail.functions.times import DAY, MILLIS, MINUTE, floor_to
 from shoptrail.sinks.console import show
+from shoptrail.sinks.layout import Layout
 from shoptrail.sinks.store import CounterTable, KeyedTable
-from shoptrail.sources.ad_log import decode_clicks, is_timely
-from shoptrail.streaming.job import CATCH_UP, AdLogJob, Schedule
+from shoptrail.sources.ad_log import is_timely
+from shoptrail.streaming.job import CATCH_UP, AdLogJob, Batch, Schedule
+
+_BY_WINDOW = Layout("window_end")
 
 
 class _SlidingJob(AdLogJob):
@@ -49,14 +51,15 @@ class ArrivalTrend(_SlidingJob):
     ) -> None:
         super().__init__(spark, path, window_seconds, slide_seconds)
         self.bucket_seconds = bucket_seconds
-        self.panes = CounterTable(self.store, "panes", "pane_ms bigint, bucket_start timestamp", ["click_count"])
+        daily = Layout("pane_ms", DAY * MILLIS, lookup=("pane_ms",))
+        self.panes = CounterTable(self.store, "panes", "pane_ms bigint, bucket_start timestamp", ["click_count"], daily)
         self.windows = KeyedTable(
-            self.store, "windows", "window_end timestamp, bucket_start timestamp", "click_count bigint"
+            self.store, "windows", "window_end timestamp, bucket_start timestamp", "click_count bigint", _BY_WINDOW
         )
 
-    def merge(self, batch: DataFrame) -> None:
+    def merge(self, batch: Batch) -> None:
         changes = self.panes.write(
-            batch.select(
+            batch.rows.select(
                 self.pane_of(F.unix_millis("arrival_time")),
                 F.timestamp_millis(floor_to("event_ms", self.bucket_seconds * MILLIS)).alias("bucket_start"),
                 F.lit(1).alias("click_count"),
@@ -67,7 +70,7 @@ class ArrivalTrend(_SlidingJob):
             return
         length, end_ms = self.window_seconds * MILLIS, F.unix_millis("window_end")
         windows = self.windows.write(
-            self.in_windows(self.panes.read(F.col("pane_ms").between(first - length, last + length)))
+            self.in_windows(self.panes.read(between=(first - length, last + length)))
             .where((end_ms > first) & (end_ms <= last + length))
             .repartition("window_end")
             .groupBy("window_end", "bucket_start")
@@ -88,15 +91,14 @@ class EventTimeTrend(_SlidingJob):
     ) -> None:
         super().__init__(spark, path, window_seconds, slide_seconds)
         self.wait_seconds = wait_seconds
-        self.windows = CounterTable(self.store, "windows", "window_end timestamp, area string", ["click_count"])
-
-    def writers(self, source: str, batch_limit: int | None) -> dict[str, DataStreamWriter]:
-        diverted = decode_clicks(self.open(source, batch_limit)).where(~is_timely(self.wait_seconds))
-        return super().writers(source, batch_limit) | {"diverted": self.appending(diverted, "diverted")}
+        self.windows = CounterTable(
+            self.store, "windows", "window_end timestamp, area string", ["click_count"], _BY_WINDOW
+        )
 
-    def merge(self, batch: DataFrame) -> None:
+    def merge(self, batch: Batch) -> None:
+        self.divert(batch.rows.where(~is_timely(self.wait_seconds)), "diverted", self.store.open_version)
         panes = (
-            batch.where(is_timely(self.wait_seconds))
+            batch.rows.where(is_timely(self.wait_seconds))
             .groupBy(self.pane_of("event_ms"), "area")
             .agg(F.count("*").alias("click_count"))
         )

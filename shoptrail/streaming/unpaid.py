@@ -1,26 +1,26 @@
 """Alerts for ordered products that are not paid in time."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_click
-from shoptrail.functions.times import MINUTE, floor_div
-from shoptrail.sinks.store import AppendTable, KeyedTable, touched
+from shoptrail.functions.times import DAY, MINUTE, floor_div
+from shoptrail.sinks.layout import Layout
+from shoptrail.sinks.store import KeyedTable
 from shoptrail.sources.actions import product_mentions, timed
 from shoptrail.sources.schemas import ACTIONS
 from shoptrail.sources.tables import one_row
-from shoptrail.streaming.job import CATCH_UP, MergeJob, Schedule
-from shoptrail.workspace import materialize
-
-_PURCHASE = ["slice", "user_id", "product_id"]
-_PURCHASE_COLUMNS = "slice bigint, user_id bigint, product_id string"
+from shoptrail.streaming.job import CATCH_UP, Batch, MergeJob, Schedule
+from shoptrail.workspace import materialize_measured
 
 
 class UnpaidOrders(MergeJob):
     """Keeps the unsettled orders: ``waiting`` while their time runs, then ``unpaid``, until a payment removes them.
 
-    The clock is the latest action seen. Time is cut into slices as long as the time limit, and the payments of one
-    slice together settle one unbroken range of order times. That range is stored, rather than the payments.
+    Time is cut into slices as long as the time limit. For each user, product and slice, Spark's keyed state holds the
+    order times and two bounds: the slice's own payments settle all orders up to the last of them, and those of the
+    next slice all from one limit before the first. The clock is the latest action seen, and the only stored rows that
+    a micro-batch reads are those whose time it makes run out.
     """
 
     FEED = ACTIONS
@@ -29,48 +29,58 @@ class UnpaidOrders(MergeJob):
         super().__init__(spark, path)
         self.limit = limit_seconds
         self.clock = KeyedTable(self.store, "clock", "feed string", "latest bigint")
-        self.settled = AppendTable(self.store, "settled", f"{_PURCHASE_COLUMNS}, earliest bigint, latest bigint")
-        self.orders = KeyedTable(self.store, "orders", f"{_PURCHASE_COLUMNS}, second bigint", "status string")
+        self.orders = KeyedTable(
+            self.store,
+            "orders",
+            "second bigint, user_id bigint, product_id string",
+            "status string",
+            Layout("second", DAY, lookup=("second",)),
+        )
+
+    def decode(self, feed: DataFrame) -> DataFrame:
+        return timed(feed)
+
+    def carry(self, rows: DataFrame) -> None:
+        return None
+
+    def track(self, rows: DataFrame) -> DataFrame:
+        second, own, is_payment = F.col("second"), floor_div("second", self.limit), F.col("kind") == "pay"
+        slices = F.explode(F.when(is_payment, F.array(own - 1, own)).otherwise(F.array(own))).alias("slice")
+        lines = product_mentions(rows.where(~is_click())).select("user_id", "product_id", slices, "kind", "second")
+        # Every action also counts under the null key, as it moves the clock.
+        return (
+            lines.unionByName(rows.select("second"), allowMissingColumns=True)
+            .groupBy("user_id", "product_id", "slice")
+            .agg(
+                F.collect_set(F.when(F.col("kind") == "order", second)).alias("ordered"),
+                F.max(F.when(is_payment & (own == F.col("slice")), second)).alias("paid_until"),
+                F.min(F.when(is_payment & (own > F.col("slice")), second - self.limit)).alias("paid_from"),
+                F.max(second).alias("latest"),
+            )
+        )
 
-    def merge(self, batch: DataFrame) -> None:
-        actions = timed(batch)
-        before = self.clock.read().agg(F.max("latest")).first()[0]
-        now = actions.agg(F.greatest(F.max("second"), F.lit(before))).first()[0]
-        if now is None:
+    def merge(self, batch: Batch) -> None:
+        purchases, measured = materialize_measured(batch.state, now=F.max("latest"))
+        if (now := measured["now"]) is None:
             return
+        before = next((row.latest for row in self.clock.read().collect()), now)
         self.clock.write(one_row(self.spark, feed=ACTIONS, latest=now))
 
-        lines = materialize(
-            product_mentions(actions.where(~is_click()))
-            .select("kind", floor_div("second", self.limit).alias("slice"), "user_id", "product_id", "second")
-            .distinct()
+        second = F.col("second")
+        settled = F.coalesce((second <= F.col("paid_until")) | (second >= F.col("paid_from")), F.lit(False))
+        changed = purchases.withColumn("second", F.explode("ordered")).select(*self.orders.keys, settled.alias("deleted"))
+        run_out = self.orders.read(between=(before - self.limit, now - self.limit - 1))
+        self.orders.write(
+            changed.union(run_out.select(*self.orders.keys, F.lit(False)))
+            .groupBy(*self.orders.keys)
+            .agg(F.max("deleted").alias("deleted"))
+            .withColumn("status", F.when(second >= now - self.limit, "waiting").otherwise("unpaid"))
         )
-        paid = self.settled.write(self._settled_ranges(lines.where(F.col("kind") == "pay")))
-        stored = materialize(self.orders.read(self._is_waiting(before) | touched(paid, "slice")).drop("status"))
-        orders = stored.union(lines.where(F.col("kind") == "order").drop("kind"))
-        status = F.when(self._is_waiting(now), "waiting").otherwise("unpaid")
-        self.orders.replace(stored, self._unsettled(orders).withColumn("status", status))
 
     def result(self) -> DataFrame:
         order_time = F.timestamp_seconds("second").alias("order_time")
         return self.orders.read().select("user_id", "product_id", order_time, "status")
 
-    def _settled_ranges(self, payments: DataFrame) -> DataFrame:
-        return (
-            payments.groupBy(*_PURCHASE)
-            .agg((F.min("second") - self.limit).alias("earliest"), F.max("second").alias("latest"))
-            .withColumn("slice", F.explode(F.array(F.col("slice") - 1, "slice")))
-        )
-
-    def _unsettled(self, orders: DataFrame) -> DataFrame:
-        ranges = self.settled.read(touched(orders, "slice")).alias("paid")
-        same_purchase = [F.col(f"ordered.{name}") == F.col(f"paid.{name}") for name in _PURCHASE]
-        in_range = F.col("second").between(F.col("earliest"), F.col("latest"))
-        return orders.distinct().alias("ordered").join(ranges, [*same_purchase, in_range], "left_anti")
-
-    def _is_waiting(self, clock: int | None) -> Column:
-        return F.col("second") >= F.lit(clock).cast("long") - self.limit
-
 
 def stream_unpaid_orders(
     spark: SparkSession,

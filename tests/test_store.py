@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import files
+from shoptrail.sinks import layout as layout_module
 from shoptrail.sinks import store as store_module
+from shoptrail.sinks.layout import Layout
 from shoptrail.sinks.members import UserSet
-from shoptrail.sinks.store import AppendTable, CounterTable, KeyedTable, Store, touched
-from shoptrail.workspace import materialize, shared_folder, temporary_intermediates
+from shoptrail.sinks.store import AppendTable, CounterTable, KeyedTable, Store
+from shoptrail.workspace import discard, materialize, shared_folder, stored, temporary_intermediates
 from tests.comparing import rows_of
 
 
@@ -45,11 +47,21 @@ def test_tables_keep_their_content_through_merges_and_restarts(spark, tmp_path,
     assert log.read().count() == 18
     assert rows_of(counts.read()) == [("always", 25), ("v1", 1), *others]
     assert rows_of(last.read()) == [("always", 8), ("v1", 7), *others]
-    folders_read = {name.split("/")[-2] for name in last.read().inputFiles()}
-    assert folders_read == {"0000000000-0000000007", "0000000008-0000000008"}
+    assert {name.split("/")[-3] for name in log.read().inputFiles()} == {"0000000007-merged", "0000000008"}
     # A run removes the merged folders that it wrote itself, and no others.
-    assert not (tmp_path / "log" / "0000000003-0000000003").exists()
-    assert (tmp_path / "log" / "0000000002-0000000002").exists()
+    assert not (tmp_path / "log" / "0000000003").exists()
+    assert (tmp_path / "log" / "0000000002").exists()
+
+
+def test_a_merge_stays_within_its_partition_and_drops_deleted_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_FACTOR", 2)
+    store = Store(spark, str(tmp_path))
+    table = KeyedTable(store, "last", "n int, key string", "value int", Layout("n", 10))
+    for rows in ("('old', 1), ('gone', 11)", "('gone', 11), ('new', 12)"):
+        with store.update():
+            table.write(values(spark, rows).selectExpr("*", "1 AS value", f"key = 'gone' AND {'new' in rows} AS deleted"))
+    assert store.committed()["last"] == [(0, 0, "0000000000"), (1, 1, "0000000001-merged")]
+    assert rows_of(spark.read.parquet(str(tmp_path / "last" / "0000000001-merged")).select("key")) == [("new",)]
 
 
 def test_a_failed_update_is_invisible_and_can_be_repeated(spark, tmp_path):
@@ -72,9 +84,16 @@ def test_writes_need_an_open_update(spark, tmp_path):
         open_tables(spark, tmp_path)[1].write(values(spark, "('a', 1)"))
 
 
-@pytest.mark.parametrize("count", [0, 3, 500])
-def test_touched_admits_every_value(spark, count):
-    assert spark.range(-5, 1000).where(touched(spark.range(count), "id")).count() == count
+def test_a_narrowed_read_finds_every_key_however_many_are_asked_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout_module, "MAX_LISTED_KEYS", 400)
+    store = Store(spark, str(tmp_path))
+    table = AppendTable(store, "log", "time bigint, key string", Layout("time", 50, lookup=("time", "key")))
+    rows = spark.range(6_000).selectExpr("id % 120 - 20 AS time", "string(id) AS key")
+    with store.update():
+        table.write(rows)
+    for count in (0, 3, 390, 500):
+        assert table.read(rows.where(f"int(key) < {count}")).count() == count
+    assert table.read(between=(-1, 50)).count() == 52 * 50
 
 
 def test_user_set_lists_each_user_once(spark, tmp_path):
@@ -92,6 +111,15 @@ def test_intermediates_go_to_the_shared_folder_and_end_with_their_scope(spark):
     assert not files.exists(spark, temporary) and kept.count() == 3
 
 
+def test_only_intermediates_can_be_discarded(spark):
+    rows = materialize(spark.range(3))
+    path, count, size, _ = stored(rows)
+    discard(spark.read.parquet(path))
+    assert files.exists(spark, path) and (count, size) == (3, 72)
+    discard(rows)
+    assert not files.exists(spark, path)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -8,6 +8,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -21,7 +22,8 @@ from shoptrail.streaming.archive import ad_blacklist_filter, stream_ad_dedup
 from shoptrail.streaming.blacklists import EnforcedBlacklist, ad_user_click_counters
 from shoptrail.streaming.bursts import stream_click_bursts
 from shoptrail.streaming.clean_rankings import stream_clean_top_ads
-from shoptrail.streaming.counts import ad_click_counts, area_top_ads
+from shoptrail.streaming.counts import area_top_ads
+from shoptrail.streaming.handover import BackfilledTotals
 from shoptrail.streaming.job import Schedule
 from shoptrail.streaming.lines import LineCounts, line_counts
 from shoptrail.streaming.live import live_feed_serving
@@ -30,7 +32,7 @@ from shoptrail.streaming.trends import ad_click_trend, stream_event_time_trend
 from shoptrail.streaming.unpaid import stream_unpaid_orders
 from tests.comparing import rows_of, sort_rows
 from tests.replay import run_in_pieces
-from tests.shop import action, add_file, click
+from tests.shop import action, add_file, as_arrow, click, frame
 
 FILE_BY_FILE = Schedule(batch_limit=1)
 
@@ -191,9 +193,9 @@ def test_an_alert_is_raised_and_withdrawn(spark, tmp_path):
 @pytest.mark.parametrize(
     ("job", "state"),
     [
-        (ad_click_counts, {"path": "merge"}),
+        (ad_user_click_counters, {"path": "merge"}),
         (stream_ad_dedup, {"path": "clicks"}),
-        (stream_ad_order_matches, {"path": "matches", "operatorId": 1, "joinSide": "left"}),
+        (stream_ad_order_matches, {"path": "matches", "operatorId": 0, "joinSide": "left"}),
     ],
 )
 def test_late_hours_bound_the_state(spark, tmp_path, job, state):
@@ -206,6 +208,12 @@ def test_late_hours_bound_the_state(spark, tmp_path, job, state):
     assert spark.read.format("statestore").options(**options).load().count() == 1
 
 
+def recorded_content(folder: Path) -> list[tuple]:
+    commands = [command for path in sorted(folder.glob("*.json")) for command in json.loads(path.read_text() or "[]")]
+    content = {(key, field): value for key, field, value in commands}
+    return sort_rows([(*entry, value) for entry, value in content.items() if value is not False])
+
+
 def recording_store(folder: Path) -> KeyValueStore:
     """A stand-in for Redis that writes each call's commands to a file, as the executors cannot share memory."""
 
@@ -220,6 +228,12 @@ def recording_store(folder: Path) -> KeyValueStore:
         def sadd(self, key: str, member: str) -> None:
             self.commands.append((key, member, None))
 
+        def srem(self, key: str, member: str) -> None:
+            self.commands.append((key, member, False))
+
+        def sscan_iter(self, key: str, count: int) -> list[str]:
+            return [field for store_key, field, _ in recorded_content(folder) if store_key == key]
+
         def execute(self) -> None:
             (folder / f"{time.time_ns()}-{uuid.uuid4()}.json").write_text(json.dumps(self.commands))
 
@@ -234,14 +248,63 @@ def test_the_key_value_store_ends_up_with_the_served_entries(spark, odd_shop, tm
         return live_feed_serving(spark, source, store, schedule=schedule, serving=recording_store(tmp_path))
 
     served = rows_of(run_in_pieces(run, odd_shop, tmp_path))
-    commands = [command for path in sorted(tmp_path.glob("*.json")) for command in json.loads(path.read_text())]
-    content = {(key, field): value for key, field, value in commands}
-    assert sort_rows([(*entry, value) for entry, value in content.items()]) == served
+    assert recorded_content(tmp_path) == served
+    assert {path.name for path in (tmp_path / "store" / "_checkpoints").iterdir()} == {"merge", "lines"}
+    assert len(list((tmp_path / "store" / "_checkpoints" / "merge" / "sources").iterdir())) == 1
+
+
+def test_users_are_dropped_just_while_they_are_listed_or_in_the_served_set(spark, tmp_path):
+    serving, listing = recording_store(tmp_path), tmp_path / "blacklist.parquet"
+    job = EnforcedBlacklist(spark, None, UserSet(spark, str(listing)), serving=serving)
+    for hour, command, listed in ((10, "sadd", ["listed"]), (11, "srem", [])):
+        pipeline = serving.connect().pipeline(False)
+        getattr(pipeline, command)("blacklist", "by-hand")
+        pipeline.execute()
+        pq.write_table(as_arrow(BLACKLIST, [{"user_id": user} for user in listed]), listing)
+        clicks = [click(f"2024-03-01 {hour}:00", user) for user in ("by-hand", "free", "listed")]
+        result = job.run(add_file(tmp_path, AD_LOG, clicks))
+    assert [row[2:4] for row in rows_of(result)] == [("by-hand", 1), ("free", 2), ("listed", 1)]
+    assert recorded_content(tmp_path) == rows_of(job.blacklist.read()) == []
+
+
+def test_the_filter_drops_the_users_that_enforcement_has_banned(spark, tmp_path):
+    source, store = three_batches_of_clicks(tmp_path), tmp_path / "bans"
+    EnforcedBlacklist(spark, str(store)).run(source)
+    passed = ad_blacklist_filter(spark, source, blacklist=str(store / "blacklist"))
+    assert rows_of(passed.select("user_id").distinct()) == [("u2",), ("u3",)]
+    with pytest.raises(ValueError, match="neither"):
+        UserSet(spark, str(store)).read()
+
+
+def test_a_day_ends_at_midnight_in_the_given_zone(spark, tmp_path):
+    source = add_file(tmp_path, AD_LOG, [click("2024-03-01 23:59", "u")] * 5 + [click("2024-03-02 00:01", "u")] * 5)
+    for zone, banned in (("UTC", []), ("+08:00", [("u",)])):
+        job = EnforcedBlacklist(spark, None, time_zone=zone)
+        assert rows_of(job.run(source).where("banned_at IS NOT NULL").select("user_id")) == banned
+
+
+def test_a_hot_users_half_hour_is_spread_over_tasks(spark, tmp_path):
+    add_file(tmp_path, ACTIONS, [action("s", "2024-03-01 10:29:59", order_category_ids="1")] * 2)
+    source = add_file(tmp_path, AD_LOG, [click("2024-03-01 10:00", "1", str(ad)) for ad in range(600)] * 2)
+    assert stream_ad_order_matches(spark, source, str(tmp_path / "store")).count() == 600
+    state = spark.read.load(str(tmp_path / "store" / "_checkpoints" / "matches"), "statestore", joinSide="left")
+    sizes = [size for _, size in rows_of(state.groupBy("partition_id").count())]
+    assert len(sizes) == 3 and sum(sizes) == 600 and state.select("key").distinct().count() == 16
+
+
+def test_the_handover_remembers_gaps_rather_than_records(spark, tmp_path):
+    job, record = BackfilledTotals(spark, None), click("2024-03-20 10:00", "u")
+    job.backfill(frame(spark, AD_LOG, []), "2024-03-15")
+    for offsets in ([*range(5_000), *range(5_010, 9_000)], [17, *range(5_000, 5_009), *range(8_990, 9_500)]):
+        source = add_file(tmp_path, AD_LOG, [record | {"log_offset": offset} for offset in offsets])
+    assert [row.click_count for row in job.run(source, FILE_BY_FILE).collect()] == [9_499]
+    assert rows_of(job.seen.read().select("first", "last")) == [(0, 5_008), (5_010, 9_499)]
 
 
 def test_kafka_is_read_from_its_newest_offsets_as_the_ad_log(spark):
-    assert kafka_options("kafka://a:9092,b:9092/ads_log", 500, "latest") == {
+    assert kafka_options("kafka://a:9092,b:9092/ads_log?kafka.group.id=ads", 500) == {
         "kafka.bootstrap.servers": "a:9092,b:9092",
+        "kafka.group.id": "ads",
         "subscribe": "ads_log",
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "500",
