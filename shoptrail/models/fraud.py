@@ -24,15 +24,13 @@ from shoptrail.workspace import materialize, new_folder
 
 def describe_clickers(clicks: DataFrame) -> DataFrame:
     """Per user: ``click_count``, the time of the first click, and ``features`` of their times, ads and places."""
-    # Each place sets one of 64 bits, which is all the precision that "few or many places" needs.
-    place_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("area", "city"), F.lit(64)))
+    places = clicks.select("user_id", "area", "city").distinct().groupBy("user_id").agg(F.count("*").alias("places"))
     return (
         clicks.groupBy(*COUNTER_KEYS)
         .agg(
             F.count("*").alias("click_count"),
             F.min("event_ms").alias("first_ms"),
             (F.max("event_ms") - F.min("event_ms")).alias("span_ms"),
-            F.bit_or(place_bit).alias("places"),
         )
         .groupBy("user_id")
         .agg(
@@ -40,9 +38,9 @@ def describe_clickers(clicks: DataFrame) -> DataFrame:
             F.min("first_ms").alias("first_ms"),
             F.max("click_count").alias("peak"),
             F.count("*").alias("ad_days"),
-            F.datediff(F.max("date"), F.min("date")).alias("days"),
-            F.bit_count(F.bit_or("places")).alias("places"),
+            F.count_distinct("date").alias("days"),
         )
+        .join(places, "user_id")
         .select("user_id", "click_count", "first_ms", feature_vector(_features()))
     )
 
@@ -83,5 +81,5 @@ def _features() -> list[Column]:
         repeats / F.col("click_count"),
         F.coalesce(1 / F.log(2 + seconds_between_repeats), F.lit(0)),
         F.log("places"),
-        F.log1p(F.least("days", F.lit(30))),
+        F.log("days"),
     ]

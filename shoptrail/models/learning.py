@@ -11,13 +11,16 @@ from pyspark import inheritable_thread_target
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoptrail import files
 from shoptrail.sinks.console import show
 from shoptrail.sinks.tables import replace_table
 from shoptrail.sources.tables import one_row
+from shoptrail.workspace import materialize, stored
 
 FOLDS = 3
 _SCORE_STEPS = 10_000
@@ -29,6 +32,17 @@ def feature_vector(features: Iterable[Column]) -> Column:
     return array_to_vector(F.array(*(feature.cast("double") for feature in features))).alias("features")
 
 
+def sparse_features(entries: DataFrame, key: str, width: int) -> DataFrame:
+    """Store rows of a key, a ``slot`` and its ``value`` as one sparse vector of ``features`` for each key."""
+    ordered = F.sort_array(F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "value"))))
+    # SQL has no function that makes a sparse vector, but Parquet holds one as this struct and reads it back as such.
+    fields = F.struct(F.lit(0), F.lit(width), ordered["slot"], ordered["value"])
+    layout = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
+    written = materialize(entries.groupBy(key).agg(fields.cast(layout).alias("features")))
+    schema = StructType([written.schema[key]]).add("features", VectorUDT())
+    return entries.sparkSession.read.schema(schema).parquet(stored(written).path)
+
+
 def with_prior(examples: DataFrame, width: int, labels: list[float]) -> DataFrame:
     """Weigh the labelled examples, and add a faint prior that makes each of ``labels`` possible.
 

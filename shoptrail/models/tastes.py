@@ -1,7 +1,6 @@
 """What the categories that users click say about them: their segment and their age."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,17 +8,14 @@ from pyspark.sql import functions as F
 from shoptrail import files
 from shoptrail.functions.aggregates import sums
 from shoptrail.functions.demographics import MAX_AGE, MIN_AGE, plausible_age, segment_label
-from shoptrail.models.learning import cross_fit, model_path, report_quality, with_prior
+from shoptrail.models.learning import cross_fit, model_path, report_quality, sparse_features, with_prior
 from shoptrail.operators.joins import lookup
-from shoptrail.operators.ranking import top_n
+from shoptrail.operators.ranking import numbered
 from shoptrail.plans.categories.insights import user_category_clicks
 from shoptrail.sinks.tables import replace_table
 from shoptrail.sources.schemas import USERS
 from shoptrail.sources.tables import read_actions, read_table
-from shoptrail.workspace import materialize, materialize_measured, new_folder
-
-# The most common traits each get a place of their own in a user's vector. Any others share those places by hash.
-MAX_SLOTS = 256
+from shoptrail.workspace import materialize, new_folder, stored
 
 # Added to a user's clicks when taking shares, so that one or two clicks do not count as a firm taste.
 _DOUBT_CLICKS = 3
@@ -33,11 +29,8 @@ def segment_users(actions: DataFrame, output: str, segments: int = 6, seed: int
     shares = materialize(_category_clicks(actions).withColumn("value", F.col("click_count") / F.col("total")))
     traits = shares.select("user_id", F.col("category_id").alias("trait"), "value")
     slots = materialize(_assign_slots(traits))
-    digest = F.xxhash64("features")
-    profiles, measured = materialize_measured(
-        _vectors(traits, slots, max(slots.count(), 1)), varied=F.min(digest) != F.max(digest)
-    )
-    if not measured["varied"]:
+    profiles, digest = _vectors(traits, slots, max(stored(slots).rows, 1)), F.xxhash64("features")
+    if not profiles.agg(F.min(digest) != F.max(digest)).first()[0]:
         members = profiles.select("user_id", F.lit(0).alias("segment"))
     else:
         learner = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
@@ -71,7 +64,7 @@ def learn_ages(actions: DataFrame, users: DataFrame, output: str) -> DataFrame:
     examples = materialize(_vectors(traits, slots, width).join(ages, "user_id", "left"))
 
     def fit(rows: DataFrame) -> LinearRegressionModel:
-        learner = LinearRegression(weightCol="weight", regParam=1.0, solver="normal")
+        learner = LinearRegression(weightCol="weight", regParam=1.0)
         return learner.fit(with_prior(rows, width, [float(MIN_AGE), float(MAX_AGE)]))
 
     estimates = materialize(
@@ -126,22 +119,13 @@ def _age_traits(actions: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _assign_slots(traits: DataFrame) -> DataFrame:
-    common = top_n(traits.groupBy("trait").count(), [F.desc("count"), "trait"], MAX_SLOTS)
-    return common.select("trait", (F.col("rank") - 1).alias("slot"))
+    """Give every trait a dimension of its own."""
+    return numbered(materialize(traits.select("trait").distinct()), "trait", "slot")
 
 
 def _vectors(traits: DataFrame, slots: DataFrame, width: int) -> DataFrame:
-    """Turn rows of ``user_id``, ``trait`` and ``value`` into one vector of ``width`` features per user."""
-    all_slots = F.sequence(F.lit(0), F.lit(width - 1))
-    dense = F.transform(all_slots, lambda slot: F.coalesce(F.col("values")[slot], F.lit(0.0)))
-    return (
-        lookup(traits, slots, ["trait"], "left")
-        .groupBy("user_id", F.coalesce("slot", F.pmod(F.hash("trait"), F.lit(width))).alias("slot"))
-        .agg(*sums("value"))
-        .groupBy("user_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("values"))
-        .select("user_id", array_to_vector(dense).alias("features"))
-    )
+    """A vector for each user. A trait without a slot is one that the model has never seen, and has no effect."""
+    return sparse_features(lookup(traits, slots, ["trait"], "left"), "user_id", width)
 
 
 def _estimated_age() -> Column:

@@ -3,101 +3,69 @@
 A chain is given as stored transition counts: ``source``, ``target`` (null where walks end), ``count``, and
 ``successes``, how many of the walks that end there end well. Every target is also a source.
 
-Counting the transitions is the work that grows with the data. The chain itself has one state per page or ad, and
-while a count shows it to be small, each task gets it as a matrix. A larger chain is walked with one join per step.
+Chances flow backwards along the cached, sparse moves, with one join for each step. Where many scenarios are asked
+for, a state carries them in arrays, so that a step makes one row per move and array.
 """
 
-from functools import cache
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.aggregates import sums
-from shoptrail.operators.joins import lookup, spread_by, tiled_join
-from shoptrail.sources.tables import one_row
-from shoptrail.workspace import materialize, materialize_measured
+from shoptrail.operators.joins import each_below, lookup
+from shoptrail.operators.propagation import Graph
+from shoptrail.operators.ranking import numbered
+from shoptrail.workspace import materialize, stored
 
-# 32 MB as a dense matrix of doubles.
-MAX_MATRIX_STATES = 2048
+SCENARIOS_PER_ROW = 64
 
 
 class MarkovChain:
     """The ``states``, each with its ``direct`` chance of success, and the ``moves`` between them with their share."""
 
-    def __init__(self, transitions: DataFrame, max_matrix_states: int = MAX_MATRIX_STATES) -> None:
+    def __init__(self, transitions: DataFrame) -> None:
         transitions = transitions.withColumnRenamed("source", "state")
         leaving = F.sum("count")
-        self.states, measured = materialize_measured(
-            transitions.groupBy("state").agg(leaving.alias("leaving"), (F.sum("successes") / leaving).alias("direct")),
-            states=F.count("*"),
+        self.states = materialize(
+            transitions.groupBy("state").agg(leaving.alias("leaving"), (F.sum("successes") / leaving).alias("direct"))
         )
-        self.fits_matrix = measured["states"] <= max_matrix_states
         self.moves = lookup(transitions.where(F.col("target").isNotNull()), self.states, ["state"]).select(
             "state", "target", (F.col("count") / F.col("leaving")).alias("share")
         )
 
     def success_chances(self, steps: int) -> DataFrame:
         """For each ``state``, the ``chance`` that a walk from it succeeds within ``steps`` steps."""
-        if self.fits_matrix:
-            chance = self._chance_by_matrix(F.col("state"), self._no_state(), steps)
-            return self.states.select("state", chance)
-
-        moves = materialize(self.moves)
-        direct = self.states.select("state", F.col("direct").alias("chance"))
-        chances = direct.withColumn("chance", F.lit(0.0))
-        for _ in range(steps):
-            onward = lookup(moves, chances.withColumnRenamed("state", "target"), ["target"])
-            ways = direct.union(onward.select("state", F.col("share") * F.col("chance")))
-            chances = materialize(ways.groupBy("state").agg(*sums("chance")))
-        return chances
+        return self._walk(self.states.withColumn("blocked_in", F.lit(-1)), 1, steps).select("state", "chance")
 
     def chances_when_blocked(self, start: object, steps: int) -> DataFrame:
         """The ``chance`` of success from ``start`` if each state in turn is ``blocked``, so that entering it fails.
 
         The row in which ``blocked`` is null has the chance on the unchanged chain.
         """
-        others = self.states.where(F.col("state") != start).select(F.col("state").alias("blocked"))
-        scenarios = others.union(one_row(others.sparkSession, blocked=self._no_state()))
-        if self.fits_matrix:
-            chance = self._chance_by_matrix(F.lit(start), F.col("blocked"), steps)
-            return spread_by(scenarios, "blocked").select("blocked", chance)
-
-        # The walks spread out from the start. Those that have succeeded gather in the null state.
-        moves = materialize(self.moves.union(self.states.select("state", self._no_state(), "direct")))
-        succeeded = scenarios.select("blocked", self._no_state().alias("state"), F.lit(0.0).alias("chance"))
-        walking = scenarios.select("blocked", F.lit(start).alias("state"), F.lit(1.0).alias("chance"))
-        walks = materialize(succeeded.union(walking))
-        has_ended = F.col("state").isNull()
-        for _ in range(steps):
-            going_on = walks.where(~has_ended & ~F.col("state").eqNullSafe(F.col("blocked")))
-            moved = tiled_join(going_on, moves, ["state"]).select("blocked", "target", F.col("chance") * F.col("share"))
-            walks = materialize(walks.where(has_ended).union(moved).groupBy("blocked", "state").agg(*sums("chance")))
-        return walks.where(has_ended).drop("state")
-
-    def _no_state(self) -> Column:
-        return F.lit(None).cast(self.states.schema["state"].dataType)
-
-    def _chance_by_matrix(self, start: Column, blocked: Column, steps: int) -> Column:
-        states, moves = self.states.toArrow().to_pandas(), self.moves.toArrow().to_pandas()
-        names = pd.Index(states["state"])
-        matrix = np.zeros((len(names), len(names)))
-        matrix[names.get_indexer(moves["state"]), names.get_indexer(moves["target"])] = moves["share"]
-        shared = self.states.sparkSession.sparkContext.broadcast((names, states["direct"].to_numpy(), matrix))
-
-        @F.pandas_udf("double")
-        def walk(starts: pd.Series, blocks: pd.Series) -> pd.Series:
-            labels, direct, shares = shared.value
-
-            @cache
-            def chances_without(blocked_index: int) -> np.ndarray:
-                is_open, chances = np.arange(len(labels)) != blocked_index, np.zeros(len(labels))
-                for _ in range(steps):
-                    chances = direct + shares @ (chances * is_open)
-                return chances
+        states, is_other = materialize(numbered(self.states, "state", "scenario")), F.col("state") != start
+        blocked_in = F.when(is_other, F.col("scenario")).otherwise(-1)
+        chances = self._walk(states.withColumn("blocked_in", blocked_in), stored(states).rows, steps)
+        scenarios = states.select("scenario", F.when(is_other, F.col("state")).alias("blocked"))
+        return scenarios.join(chances.where(~is_other), "scenario").select("blocked", "chance")
+
+    def _walk(self, states: DataFrame, scenarios: int, steps: int) -> DataFrame:
+        """The ``chance`` of each ``state`` in each ``scenario``. It is 0 in the one that the state is ``blocked_in``."""
+        width = max(1, min(scenarios, SCENARIOS_PER_ROW))
+        start = (
+            states.select(F.col("state").alias("node"), "direct", "blocked_in", F.lit(-(-scenarios // width)).alias("block"))
+            .withColumn("block", each_below("block"))
+            .withColumn("blocked_in", F.col("blocked_in") - F.col("block") * width)
+            .withColumn("chances", F.array_repeat(F.lit(0.0), width))
+        )
+        own = [F.max(F.when(F.col("node") == F.col("target"), F.col(name))).alias(name) for name in ("direct", "blocked_in")]
+        onward = F.array(*(F.sum(F.col("weight") * F.col("chances")[place]) for place in range(width))).alias("chances")
+        in_all = F.transform(
+            "chances", lambda chance, place: F.when(place == F.col("blocked_in"), 0.0).otherwise(chance + F.col("direct"))
+        )
 
-            cases = zip(labels.get_indexer(starts), labels.get_indexer(blocks))
-            return pd.Series([chances_without(block)[origin] if origin >= 0 else 0.0 for origin, block in cases])
+        def step(messages: DataFrame, _iteration: int) -> DataFrame:
+            return graph.gather(messages, *own, onward, also_by=["block"]).withColumn("chances", in_all)
 
-        return walk(start, blocked).alias("chance")
+        nodes, backwards = self.states.select(F.col("state").alias("node")), self.moves.select("target", "state", "share")
+        with Graph(nodes, backwards, own_weight=0) as graph:
+            ends = graph.iterate(graph.nodes.join(start, "node"), step, steps)
+        places = ends.select("node", "block", F.posexplode("chances").alias("place", "chance"))
+        return places.select("node", F.col("block") * width + F.col("place"), "chance").toDF("state", "scenario", "chance")

@@ -1,99 +1,78 @@
-"""Exact nearest neighbours of unit vectors, without comparing all pairs."""
+"""Near neighbours of unit vectors, from hashed candidates that are ranked by their true cosines."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import lookup, spread_by, tiled_join
+from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_n_per_group
-from shoptrail.workspace import materialize
+from shoptrail.workspace import discard, materialize, stored
 
-MAX_CELLS = 4096
-ROWS_PER_BLOCK = 1500
-_BLOCKS_PER_TILE = 4
-_TOLERANCE = 1e-9
+TABLES = 12
+ROWS_PER_BLOCK = 128
 
 
 def nearest_neighbours(vectors: DataFrame, k: int, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """For each ``id`` of stored unit ``vectors``, the ``k`` others with the highest cosine ``similarity``.
+    """For each ``id`` of stored unit ``vectors``, ``k`` others with a high cosine ``similarity``, or all if fewer.
 
-    Some vectors serve as pivots, and each vector belongs to the cell of its nearest pivot. A first search among
-    its cell mates tells a vector how far away its k-th neighbour can be at most. It then visits exactly the cells
-    whose border is within that distance, so no neighbour is missed. Vectors are compared in blocks of bounded size.
+    A vector is compared with those in its block of each of ``TABLES`` hash tables, about as many whatever the number
+    of vectors. If that gives it fewer than ``k``, its search is repeated with ever wider buckets.
     """
-    cells = min(MAX_CELLS, vectors.count() // rows_per_block + 1)
-    pivot_rows = vectors.orderBy(F.xxhash64("id")).select("vector").take(cells)
-    cells_within = _cell_finder(np.array([row.vector for row in pivot_rows]))
-
-    unbounded = vectors.select("id", "vector", F.lit(-1.0).alias("floor"))
-    blocks = _blocks(materialize(unbounded.withColumn("cell", cells_within("vector", F.lit(1.0))[0])), rows_per_block)
-    floors = (
-        _compare(spread_by(blocks, F.col("block")[0]["id"]).select("block", F.col("block").alias("seekers")), k)
-        .groupBy("id")
-        .agg(F.when(F.count("*") == k, F.min("similarity")).alias("floor"))
+    size, best = vectors.count(), None
+    seekers = vectors.select("id", "vector", F.lit(True).alias("seeks"))
+    for attempt in count():
+        found = _compare(candidate_blocks(seekers, size, rows_per_block << attempt, attempt), k)
+        found = found if best is None else found.union(best.drop("rank"))
+        distinct = found.groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity"))
+        earlier, best = best, materialize(top_n_per_group(distinct, ["id"], [F.desc("similarity"), "neighbour"], k))
+        if earlier is not None:
+            discard(earlier)
+        if stored(best).rows >= size * min(k, size - 1) or rows_per_block << attempt >= size:
+            return best
+        satisfied = best.where(F.col("rank") == k).select("id", "rank")
+        seekers = vectors.join(satisfied, "id", "left").select("id", "vector", F.col("rank").isNull().alias("seeks"))
+
+
+def candidate_blocks(vectors: DataFrame, size: int, rows_per_block: int, seed: int = 0) -> DataFrame:
+    """Arrays of vectors that lie on the same sides of some random planes. A crowded bucket is dealt into several."""
+    bits = math.ceil(math.log2(max(size / rows_per_block, 1)))
+    tables = TABLES if bits else 1
+
+    @F.arrow_udf("array<long>")
+    def buckets(batch: pa.Array) -> pa.Array:
+        points = batch.flatten().to_numpy().reshape(len(batch), -1)
+        planes = np.random.default_rng(seed).normal(size=(points.shape[1], tables * bits))
+        sides = (points @ planes > 0).reshape(len(batch) * tables, bits)
+        return pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * tables, sides @ 2 ** np.arange(bits))
+
+    hashed = materialize(vectors.select(F.struct("*").alias("member"), F.posexplode(buckets("vector")).alias("table", "bucket")))
+    sizes = materialize(hashed.groupBy("table", "bucket").agg(F.ceil(F.count("*") / rows_per_block).alias("blocks")))
+    return (
+        lookup(hashed, sizes, ["table", "bucket"])
+        .groupBy("table", "bucket", F.pmod(F.xxhash64("table", "member.id"), "blocks"))
+        .agg(F.sort_array(F.collect_list("member")).alias("block"))
+        .select("block")
     )
-    bounded = vectors.join(floors, "id", "left").fillna({"floor": -1.0})
-    visiting = materialize(bounded.withColumn("cell", F.explode(cells_within("vector", "floor"))))
-    visits = _blocks(visiting, rows_per_block)
-    meetings = tiled_join(visits.withColumnRenamed("block", "seekers"), blocks, ["cell"], _BLOCKS_PER_TILE)
-    found = _compare(meetings.select("block", "seekers"), k)
-    return top_n_per_group(found, ["id"], [F.desc("similarity"), "neighbour"], k)
-
-
-def _cell_finder(pivots: np.ndarray) -> Callable[..., Column]:
-    @F.pandas_udf("array<int>")
-    def cells_within(vectors: pd.Series, floors: pd.Series) -> pd.Series:
-        """The cells that can hold a vector with a cosine of ``floor`` or more, the vector's own cell first."""
 
-        def cells(vector: np.ndarray, floor: float) -> np.ndarray:
-            closeness = pivots @ vector
-            home = closeness.argmax()
-            reach = math.sqrt(max(2 - 2 * floor, 0) + _TOLERANCE) * np.linalg.norm(pivots - pivots[home], axis=1)
-            near = np.flatnonzero(closeness[home] - closeness <= reach + _TOLERANCE)
-            return np.concatenate([[home], near[near != home]])
 
-        return pd.Series(list(map(cells, vectors, floors)))
-
-    return cells_within
-
-
-def _blocks(rows: DataFrame, rows_per_block: int) -> DataFrame:
-    """Pack the stored rows of each cell into arrays of about ``rows_per_block``, sorted by id."""
-    sizes = rows.groupBy("cell").agg(F.ceil(F.count("*") / rows_per_block).alias("blocks"))
-    return materialize(
-        lookup(rows, sizes, ["cell"])
-        .groupBy("cell", F.pmod(F.xxhash64("id"), "blocks"))
-        .agg(F.sort_array(F.collect_list(F.struct("id", "vector", "floor"))).alias("block"))
-        .select("cell", "block")
-    )
-
-
-def _compare(meetings: DataFrame, k: int) -> DataFrame:
-    """For each of the ``seekers``, its best ``k`` others in ``block`` that are not below its floor."""
+def _compare(blocks: DataFrame, k: int) -> DataFrame:
+    """For each vector that ``seeks``, its best ``k`` others in the ``block``."""
 
     def best_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def unpack(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            ids, points, floors = block.values.flatten()
-            return ids.to_numpy(), points.flatten().to_numpy().reshape(len(ids), -1), floors.to_numpy()
-
-        for batch in batches:
-            for block, seekers in zip(*batch.columns):
-                (others, other_points, _), (ids, points, floors) = unpack(block), unpack(seekers)
-                cosines = points @ other_points.T
-                cosines[ids[:, None] == others] = -np.inf
-                hopeful = np.flatnonzero(cosines.max(axis=1) >= floors - _TOLERANCE)
-                ids, floors, cosines, rows = ids[hopeful], floors[hopeful], cosines[hopeful], np.arange(len(hopeful))
-                for _ in range(k):
-                    best = cosines.argmax(axis=1)
-                    similarity = cosines[rows, best]
-                    cosines[rows, best] = -np.inf
-                    kept = similarity >= floors - _TOLERANCE
-                    columns = [ids[kept], others[best[kept]], similarity[kept].clip(-1, 1)]
-                    yield pa.record_batch(columns, names=["id", "neighbour", "similarity"])
-
-    return meetings.mapInArrow(best_of_blocks, "id bigint, neighbour bigint, similarity double")
+        for block in (block for batch in batches for block in batch["block"]):
+            ids, points, seeks = block.values.flatten()
+            ids, points = ids.to_numpy(), points.flatten().to_numpy().reshape(len(ids), -1)
+            seekers = np.flatnonzero(seeks.to_numpy(zero_copy_only=False))
+            cosines = (points[seekers] @ points.T).clip(-1, 1)
+            cosines[np.arange(len(seekers)), seekers] = -np.inf
+            best = np.argsort(-cosines, axis=1, kind="stable")[:, : min(k, len(ids) - 1)]
+            columns = [ids[seekers].repeat(best.shape[1]), ids[best].ravel(), np.take_along_axis(cosines, best, 1).ravel()]
+            yield pa.record_batch(columns, names=["id", "neighbour", "similarity"])
+
+    wanted = blocks.where(F.array_contains("block.seeks", True))
+    return wanted.mapInArrow(best_of_blocks, "id bigint, neighbour bigint, similarity double")

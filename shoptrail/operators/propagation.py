@@ -6,14 +6,14 @@ States are stored in the shared folder every few iterations, which bounds both t
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.aggregates import most_counted
 from shoptrail.operators.joins import ROWS_PER_SALT, each_below, lookup, shuffle_partitions
-from shoptrail.workspace import materialize, materialize_measured
+from shoptrail.workspace import discard, materialize, materialize_measured
 
 ITERATIONS_PER_SAVE = 5
 MIN_EDGES_PER_TASK = 50_000
@@ -24,14 +24,16 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     A node without edges gives its score to all nodes alike.
     """
-    with _Graph(nodes, edges, own_weight=0) as graph:
+    with Graph(nodes, edges, own_weight=0) as graph:
         # A score is what the node received plus ``base``, its even part of whatever no edge carried.
         states, base = graph.nodes.withColumn("received", F.lit(0.0)), 1 / graph.size
         for _ in range(iterations):
             sent = (F.col("received") + base) * damping * F.coalesce(F.try_divide("weight", "out_weight"), F.lit(0))
+            earlier = states
             states, measured = materialize_measured(
                 graph.gather(graph.send(states), F.sum(sent).alias("received")), carried=F.sum("received")
             )
+            discard(earlier)
             base = (1 - (measured["carried"] or 0)) / graph.size
     return states.select("node", (F.col("received") + base).alias("score"))
 
@@ -50,7 +52,7 @@ def propagate_labels(nodes: DataFrame, edges: DataFrame, iterations: int) -> Dat
         ballots = heard.groupBy("target", "label").agg(votes, F.max("own_parts").alias("own_parts"))
         return graph.gather(ballots, most_counted("label", "votes").alias("label"))
 
-    with _Graph(nodes, edges, own_weight=1) as graph:
+    with Graph(nodes, edges, own_weight=1) as graph:
         return graph.iterate(graph.nodes.withColumn("label", F.col("node")), vote, iterations).select("node", "label")
 
 
@@ -67,7 +69,7 @@ def diffuse_vectors(nodes: DataFrame, edges: DataFrame, dimensions: int, iterati
     def average(messages: DataFrame, _iteration: int) -> DataFrame:
         return graph.gather(messages.withColumn("pull", graph.influence()), *means)
 
-    with _Graph(nodes, edges, own_weight=1) as graph:
+    with Graph(nodes, edges, own_weight=1) as graph:
         points = graph.iterate(graph.nodes.withColumns(start), average, iterations)
     # All points drift towards one centre, so only their offsets from it tell them apart.
     centre = points.agg(*map(F.avg, axes)).first()
@@ -79,7 +81,7 @@ def diffuse_vectors(nodes: DataFrame, edges: DataFrame, dimensions: int, iterati
     return measured.select("node", unit.alias("vector"))
 
 
-class _Graph:
+class Graph:
     """Cached edges, including one of ``own_weight`` from each node to itself.
 
     That edge makes sure every node gets a message, and tells it again into how many ``parts`` its edges are split.
@@ -109,7 +111,7 @@ class _Graph:
             .sortWithinPartitions("node", "part")
         )
 
-    def __enter__(self) -> "_Graph":
+    def __enter__(self) -> "Graph":
         self.edges.persist()
         return self
 
@@ -127,14 +129,18 @@ class _Graph:
         """
         return F.col("weight") * F.least(math.sqrt(self.total_weight) / F.col("out_weight"), F.lit(1))
 
-    def gather(self, messages: DataFrame, *aggregates: Column) -> DataFrame:
-        """The next states: ``aggregates`` of the messages that each node received."""
-        return messages.groupBy(F.col("target").alias("node")).agg(F.max("own_parts").alias("parts"), *aggregates)
+    def gather(self, messages: DataFrame, *aggregates: Column, also_by: Sequence[str] = ()) -> DataFrame:
+        """The next states: ``aggregates`` of the messages that each node received, for each value of ``also_by``."""
+        receivers = messages.groupBy(F.col("target").alias("node"), *also_by)
+        return receivers.agg(F.max("own_parts").alias("parts"), *aggregates)
 
     def iterate(self, states: DataFrame, step: Callable[[DataFrame, int], DataFrame], iterations: int) -> DataFrame:
         """Apply ``step``, from messages to states, ``iterations`` times and return the stored result."""
+        saved = []
         for done in range(1, iterations + 1):
             states = step(self.send(states), done)
             if done % ITERATIONS_PER_SAVE == 0 or done == iterations:
                 states = materialize(states)
+                discard(*saved)
+                saved = [states]
         return states

@@ -1,10 +1,12 @@
-"""Top-n selections."""
+"""Top-n selections and row numbers."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+NUMBERING_BUCKETS = 1_024
+
 
 def top_n(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows, with ``rank`` from 1. Only those ``n`` rows meet in one task."""
@@ -19,3 +21,15 @@ def top_n_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)
+
+
+def numbered(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Number stored rows with distinct keys from 0, in no meaningful order but always the same one.
+
+    They are numbered within hash buckets, and only the ``NUMBERING_BUCKETS`` sizes meet in one task.
+    """
+    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(key), NUMBERING_BUCKETS))
+    before = F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")
+    starts = rows.groupBy("_bucket").count().select("_bucket", before.alias(name))
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(key)) - 1
+    return rows.join(F.broadcast(starts), "_bucket").withColumn(name, F.col(name) + within).drop("_bucket")

@@ -1,5 +1,7 @@
 """Category rankings for many saved date ranges, from one scan of the actions."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,38 +9,40 @@ from shoptrail.functions.aggregates import sums
 from shoptrail.functions.text import filled_or_null
 from shoptrail.operators.ranking import top_n_per_group
 from shoptrail.plans.categories.ranking import COUNTS, count_categories, popularity_order
-from shoptrail.sinks.reports import CatalogReports, Reports, append_run
+from shoptrail.sinks.reports import Reports, append_run, reports_of
 from shoptrail.sinks.tables import replace_table
 from shoptrail.sources.schemas import CONDITIONS
-from shoptrail.sources.tables import read_actions, read_table, working_database
+from shoptrail.sources.tables import read_actions, read_table
 from shoptrail.workspace import new_folder
 
 # Lengths of a date's text up to its day, its month and its year, and of the empty start that all dates share.
 _PERIOD_LENGTHS = (10, 7, 4, 0)
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_conditions(conditions: DataFrame) -> DataFrame:
     """Add ``start_date`` and ``end_date``, null where no bound applies, and the ``reason`` a row is unusable."""
-    # The JSON parser stops after the first value. Inside brackets, anything that follows it is noticed.
-    documents = F.try_parse_json(F.concat(F.lit("["), "params_json", F.lit("]")))
-
-    def type_at(path: str) -> Column:
-        return F.schema_of_variant(F.try_variant_get(documents, path, "variant"))
+    # The parser stops after the first value. The text is exactly one value if an unguessable second one follows it.
+    text, closing = F.col("params_json"), uuid.uuid4().hex
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{closing}"]')), "array<string>", _STRICT_JSON)
+    members = F.from_json(text, f"startDate variant, endDate variant, `{closing}` string", _STRICT_JSON | {"columnNameOfCorruptRecord": closing})
+    bounds = {"start_date": F.col("members.startDate"), "end_date": F.col("members.endDate")}
 
-    def is_not_text(path: str) -> Column:
-        return ~type_at(path).isin("STRING", "VOID")
+    def is_not_text(bound: Column) -> Column:
+        return ~F.schema_of_variant(bound).isin("STRING", "VOID") | F.col("members")[closing].isNotNull()
 
-    bounds = {"start_date": "$[0].startDate", "end_date": "$[0].endDate"}
     reason = (
-        F.when(F.col("params_json").isNull(), "missing")
-        .when(type_at("$[0]").isNull() | type_at("$[1]").isNotNull(), "not_json")
-        .when(~type_at("$[0]").startswith("OBJECT"), "not_an_object")
+        F.when(text.isNull(), "missing")
+        .when(~F.get(values, 1).eqNullSafe(closing), "not_json")
+        .when(~text.rlike(r"^\s*\{"), "not_an_object")
         .when(is_not_text(bounds["start_date"]) | is_not_text(bounds["end_date"]), "bound_not_text")
     )
     return (
-        conditions.withColumn("reason", reason)
-        .withColumns({name: F.try_variant_get(documents, path, "string") for name, path in bounds.items()})
+        conditions.withColumn("members", members)
+        .withColumn("reason", reason)
+        .withColumns({name: F.try_variant_get(bound, "$", "string") for name, bound in bounds.items()})
         .withColumns({name: filled_or_null(name) for name in bounds})
+        .drop("members")
     )
 
 
@@ -77,5 +81,5 @@ def top_categories_by_condition(
     unusable = conditions.where(~usable).select("condition_id", "params_json", "reason")
     replace_table(unusable, rejects or new_folder(spark, "unusable_conditions"))
     rankings = rank_categories_per_range(read_actions(spark, data_dir), conditions.where(usable))
-    reports = reports or CatalogReports(working_database(spark, "shop_reports", data_dir))
+    reports = reports or reports_of(data_dir)
     return append_run(rankings, reports, "category_top10_by_condition").drop("task_id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import counts_by_kind, is_click
 from shoptrail.operators.ranking import top_n, top_n_per_group
 from shoptrail.plans.periods import REPORT_END, REPORT_START
-from shoptrail.sinks.reports import CatalogReports, Reports, append_run
+from shoptrail.sinks.reports import CatalogReports, Reports, append_run, reports_of
 from shoptrail.sources.actions import category_mentions, in_date_range
 from shoptrail.sources.schemas import ACTIONS
 from shoptrail.sources.tables import attach_actions, read_catalog_table
@@ -76,7 +76,8 @@ def top_categories(
     reports: Reports | None = None,
 ) -> DataFrame:
     """Rank the ten most popular categories straight from a data folder, without loading it first."""
-    return report_top_categories(spark, attach_actions(spark, data_dir), start_date, end_date, reports)
+    database = attach_actions(spark, data_dir)
+    return report_top_categories(spark, database, start_date, end_date, reports or reports_of(data_dir))
 
 
 def top_category_sessions(
@@ -87,4 +88,5 @@ def top_category_sessions(
     reports: Reports | None = None,
 ) -> DataFrame:
     """Find the ten busiest sessions of each top category straight from a data folder, without loading it first."""
-    return report_top_category_sessions(spark, attach_actions(spark, data_dir), start_date, end_date, reports)
+    database = attach_actions(spark, data_dir)
+    return report_top_category_sessions(spark, database, start_date, end_date, reports or reports_of(data_dir))

@@ -3,14 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoptrail import files
 from shoptrail.functions.actions import is_click
 from shoptrail.functions.sketches import distinct_sketch
 from shoptrail.functions.times import day_of
 from shoptrail.operators.joins import spread_by
-from shoptrail.sinks.tables import append_table
+from shoptrail.sinks.tables import replace_partitions
 from shoptrail.sources.actions import timed
 from shoptrail.sources.tables import read_actions
-from shoptrail.workspace import new_folder
+from shoptrail.workspace import materialize, new_folder
 
 SPANS_IN_DAYS = (1, 7, 28)
 
@@ -24,6 +25,18 @@ def sketch_daily_visitors(actions: DataFrame) -> DataFrame:
     )
 
 
+def merge_sketches(sketches: DataFrame, path: str) -> DataFrame:
+    """Merge sketches into the table at ``path``, which keeps one for each category and day. Other weeks stay as is."""
+    sketches = sketches.withColumn("week", F.trunc("day", "week"))
+    if files.exists(sketches.sparkSession, path):
+        sketches = materialize(sketches)
+        weeks = [row.week for row in sketches.select(F.unix_date("week").alias("week")).distinct().collect()]
+        earlier = sketches.sparkSession.read.schema(sketches.schema).parquet(path).where(F.unix_date("week").isin(weeks))
+        merged = sketches.unionByName(earlier).groupBy("category_id", "day", "week")
+        sketches = materialize(merged.agg(F.hll_union_agg("sketch").alias("sketch")))
+    return replace_partitions(sketches, path, "week")
+
+
 def rolling_visitors(sketches: DataFrame) -> DataFrame:
     """Estimate the distinct visitors of each span that ends on a sketched day, by merging the days' sketches."""
     calendar = Window.partitionBy("category_id").orderBy("day_number")
@@ -34,8 +47,7 @@ def rolling_visitors(sketches: DataFrame) -> DataFrame:
 
     return (
         spread_by(sketches, "category_id")
-        .groupBy("category_id", "day", F.unix_date("day").alias("day_number"))
-        .agg(F.hll_union_agg("sketch").alias("sketch"))
+        .withColumn("day_number", F.unix_date("day"))
         .select("category_id", "day", *map(visitors, SPANS_IN_DAYS))
     )
 
@@ -46,4 +58,4 @@ def approx_rolling_visitors(spark: SparkSession, data_dir: str, output: str | No
     Sketches of earlier runs are kept and merged, so a run needs only the new actions. Repeated ones add nobody.
     """
     sketches = sketch_daily_visitors(read_actions(spark, data_dir))
-    return rolling_visitors(append_table(sketches, output or new_folder(spark, "visitor_sketches")))
+    return rolling_visitors(merge_sketches(sketches, output or new_folder(spark, "visitor_sketches")))

@@ -8,7 +8,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.sources.tables import quoted
+from shoptrail import files
+from shoptrail.sources.tables import create_database, database_name, quoted
 from shoptrail.workspace import materialize
 
 # Column spellings of the report tables in existing MySQL deployments.
@@ -32,12 +33,23 @@ class Reports(Protocol):
 
 @dataclass(frozen=True)
 class CatalogReports:
-    """Report tables in a database of Spark's own catalog."""
+    """Report tables in a database of Spark's own catalog, which is created in the warehouse if need be.
+
+    A table lies in the database's folder. Without a metastore the catalog forgets it when the process ends, and the
+    next process takes the folder up again with all earlier runs.
+    """
 
     database: str
 
     def append(self, rows: DataFrame, table: str) -> None:
-        rows.write.saveAsTable(quoted(self.database, table), format="parquet", mode="append")
+        spark, name = rows.sparkSession, quoted(self.database, table)
+        create_database(spark, self.database)
+        if spark.catalog.tableExists(name):
+            rows.write.saveAsTable(name, format="parquet", mode="append")
+            return
+        folder = files.join(spark.catalog.getDatabase(quoted(self.database)).locationUri, table)
+        rows.write.parquet(folder, mode="append")
+        spark.catalog.createTable(name, path=folder, source="parquet")
 
 
 @dataclass(frozen=True)
@@ -58,6 +70,11 @@ class JdbcReports:
         rows.write.jdbc(self.url, table, mode="append", properties=dict(self.options))
 
 
+def reports_of(data_dir: str) -> CatalogReports:
+    """Where the reports on a data folder go unless another place is given."""
+    return CatalogReports(database_name("shop_reports", data_dir))
+
+
 def append_run(rows: DataFrame, reports: Reports, table: str) -> DataFrame:
     """Stamp ``rows`` with one new ``task_id``, append them to a report table and return exactly those rows."""
     stamped = materialize(rows.select(F.lit(str(uuid.uuid4())).alias("task_id"), "*"))

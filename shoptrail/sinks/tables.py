@@ -12,12 +12,6 @@ def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -
     return _read_back(rows, path)
 
 
-def append_table(rows: DataFrame, path: str) -> DataFrame:
-    """Add ``rows`` to the table at ``path``."""
-    rows.write.parquet(path, mode="append")
-    return _read_back(rows, path)
-
-
 def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> DataFrame:
     """Replace the partitions that ``rows`` has values for, and leave the others as they are."""
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=partition_by)

@@ -56,16 +56,21 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
         spark.sql(statement + " LOCATION :location", args={"location": location})
 
 
+def database_name(label: str, data_dir: str) -> str:
+    """A name for a database about ``data_dir``, the same in every process."""
+    return f"{label}_{hashlib.sha256(str(data_dir).encode()).hexdigest()[:12]}"
+
+
 def working_database(spark: SparkSession, label: str, data_dir: str) -> str:
     """Name a database in the shared folder for work on ``data_dir``. Later calls get the same one."""
-    database = f"{label}_{hashlib.sha256(str(data_dir).encode()).hexdigest()[:12]}"
+    database = database_name(label, data_dir)
     create_database(spark, database, new_folder(spark, database))
     return database
 
 
 def attach_actions(spark: SparkSession, data_dir: str) -> str:
     """Register a data folder's action table in a database, without copying it, and return the database."""
-    database = working_database(spark, "shop_reports", data_dir)
+    database = working_database(spark, "shop_actions", data_dir)
     name = quoted(database, ACTIONS)
     if spark.catalog.tableExists(name):
         spark.catalog.refreshTable(name)

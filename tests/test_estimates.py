@@ -3,14 +3,17 @@
 import math
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
 from shoptrail.plans.ads.audience import approx_ad_overlap, estimate_overlaps
 from shoptrail.plans.categories.visitors import approx_rolling_visitors
+from shoptrail.plans.fraud.rules import COUNTER_KEYS, daily_user_counts
 from shoptrail.plans.pages.dwell import approx_dwell_quantiles
 from shoptrail.plans.search.keywords import approx_frequent_keywords, sketch_frequent_keywords
 from shoptrail.plans.sessions.summary import sample_sessions, session_sample
+from shoptrail.sources.ad_log import read_clicks
 from shoptrail.sources.schemas import ACTIONS, AD_LOG
 from shoptrail.sources.tables import read_actions
 from shoptrail.streaming.counts import approx_ad_reach
@@ -57,6 +60,7 @@ def test_rolling_visitors_build_on_earlier_runs(spark, tmp_path):
         rows = [action("s", f"2024-03-0{day} 10:00:00", user_id=user, click_category_id=5) for day, user in visits]
         result = approx_rolling_visitors(spark, add_file(tmp_path / name, ACTIONS, rows), str(tmp_path / "sketches"))
     assert [row[2:] for row in rows_of(result)] == [(2, 2, 2), (1, 2, 2), (1, 2, 3)]
+    assert spark.read.parquet(str(tmp_path / "sketches")).count() == 3
 
 
 def test_dwell_quantiles_are_exact(spark, odd_shop):
@@ -83,11 +87,29 @@ def test_fraud_screen_across_cuts_and_restarts(spark, odd_shop, tmp_path):
     assert_screen_is_sound(dict(rows_of(run_in_pieces(run, odd_shop, tmp_path))), odd_shop)
 
 
-def test_fraud_screen_keeps_less_than_exact_counters(spark, sample_shop):
-    screen = FraudScreen(spark, None, threshold=10)
-    assert_screen_is_sound(dict(rows_of(screen.run(sample_shop))), sample_shop)
-    [(exact_counters,)] = query(sample_shop, "SELECT count(*) FROM daily_user_counts")
-    assert screen.sketches.read().count() < exact_counters / 2
+def test_fraud_screen_keeps_fewer_bytes_than_exact_counters(spark, sample_shop, tmp_path):
+    data_dir = str(Path(sample_shop).with_name("sf0.1"))
+    assert_screen_is_sound(dict(rows_of(FraudScreen(spark, str(tmp_path / "store"), 10).run(data_dir))), data_dir)
+    exact = daily_user_counts(read_clicks(spark, data_dir)).coalesce(1).sortWithinPartitions(*COUNTER_KEYS)
+    exact.write.parquet(str(tmp_path / "exact"))
+
+    def size(pattern: str) -> int:
+        return sum(path.stat().st_size for path in tmp_path.glob(f"{pattern}/**/*.parquet"))
+
+    assert 0 < size("store/sketches") + size("store/loads") < 0.8 * size("exact")
+
+
+def test_fraud_screen_spares_users_who_click_many_ads(spark, tmp_path):
+    habits = [(20, 5)] * 100 + [(200, 1)] * 20 + [(1, 9)] * 880 + [(1, 10)]
+    clicks = [
+        click("2024-03-11 10:00", str(user), str(ad))
+        for turn in range(10)
+        for user, (ads, times) in enumerate(habits)
+        for ad in range(ads * (turn < times))
+    ]
+    for part in (clicks[:3_000], clicks[3_000:]):
+        source = add_file(tmp_path, AD_LOG, part)
+    assert_screen_is_sound(dict(rows_of(approx_fraud_screen(spark, source, schedule=Schedule(batch_limit=1)))), source)
 
 
 def assert_keywords_are_sound(result: list[tuple], truth: Counter) -> None:

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 from shoptrail.models.churn import predict_churn, user_churn_risk
 from shoptrail.models.forecast import ad_click_forecast, forecast_clicks
-from shoptrail.models.fraud import click_fraud_scores, learn_fraud_scores, score_new_clickers
+from shoptrail.models.fraud import click_fraud_scores, describe_clickers, learn_fraud_scores, score_new_clickers
 from shoptrail.models.propensity import predict_orders, session_order_propensity
 from shoptrail.models.recommendations import PRIOR_CLICKS, product_recommendations
 from shoptrail.models.similar_products import similar_products
-from shoptrail.models.tastes import estimate_new_ages, learn_ages, user_age_estimates, user_segments
+from shoptrail.models.tastes import estimate_new_ages, learn_ages, segment_users, user_age_estimates, user_segments
 from shoptrail.plans.products.browsing import find_communities, product_communities
-from shoptrail.sources.ad_log import read_clicks
-from shoptrail.sources.schemas import ACTIONS, BLACKLIST, USERS
+from shoptrail.sources.ad_log import decode_clicks, read_clicks
+from shoptrail.sources.schemas import ACTIONS, AD_LOG, BLACKLIST, USERS
 from shoptrail.sources.tables import read_actions, read_table
 from tests.comparing import assert_rows_equal, query, rows_of
-from tests.shop import action, frame
+from tests.shop import action, click, frame
 
 PRODUCT_CLICKS = "FROM typed_actions WHERE kind = 'click' AND click_product_id <> -1 AND ts IS NOT NULL"
 
@@ -138,6 +138,24 @@ def test_user_segments(spark, request, tmp_path, shop):
     assert dict(rows_of(sizes)) == Counter(segments)
 
 
+def test_each_of_many_categories_has_a_dimension_of_its_own(spark, tmp_path):
+    clicks = [(user, user % 2 * 300 + (user + step) % 300) for user in range(40) for step in range(280)]
+    actions = frame(spark, ACTIONS, [action("s", None, user_id=user, click_category_id=each) for user, each in clicks])
+    segments = rows_of(segment_users(actions, str(tmp_path / "segments"), segments=2))
+    assert len({(user % 2, segment) for user, _, segment, _ in segments}) == len({row[2] for row in segments}) == 2
+
+    users = frame(spark, USERS, [{"user_id": user, "age": 20 + user % 2 * 40} for user in range(40)])
+    assert all(abs(known - estimate) < 10 for _, known, estimate in rows_of(learn_ages(actions, users, str(tmp_path))))
+    slots = rows_of(spark.read.parquet(str(tmp_path / "slots")).select("slot"))
+    assert slots == [(slot,) for slot in range(600 + 2)]
+
+
+def test_places_and_days_of_a_clicker_are_counted_exactly(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(2 * number % 90) for number in range(200)]
+    log = frame(spark, AD_LOG, [click(str(day), "u", area=str(number)) for number, day in enumerate(days)])
+    assert np.exp(describe_clickers(decode_clicks(log)).first().features[-2:]) == pytest.approx([200, 45])
+
+
 def clicked_before(data_dir: str) -> dict[int, set[int]]:
     seen = query(data_dir, f"SELECT user_id, list(click_product_id) {PRODUCT_CLICKS} AND ts < '2024-03-11' GROUP BY 1")
     return {user: set(products) for user, products in seen}

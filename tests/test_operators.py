@@ -13,7 +13,7 @@ from shoptrail.operators import propagation
 from shoptrail.operators.graphs import connected_components, shortest_hops
 from shoptrail.operators.joins import fits_broadcast, salted_join, tiled_join
 from shoptrail.operators.markov import MarkovChain
-from shoptrail.operators.neighbours import nearest_neighbours
+from shoptrail.operators.neighbours import candidate_blocks, nearest_neighbours
 from shoptrail.operators.sequences import trailing_totals, with_latest, with_next, with_run_number, with_running_total
 from shoptrail.operators.similarity import jaccard_pairs, overlap_components, overlapping_pairs
 from shoptrail.plans.ads.log_health import ad_log_offset_audit
@@ -143,17 +143,31 @@ def test_page_rank_with_a_split_hub_and_dead_ends(table, monkeypatch):
     assert_rows_equal(rows_of(result), list(enumerate(np.linalg.matrix_power(step, 6).mean(axis=0))))
 
 
-@pytest.mark.parametrize("max_matrix_states", [0, 100])
-def test_markov_chances_by_matrix_and_by_joins(table, max_matrix_states):
+def test_markov_chances_on_a_chain_worked_by_hand(table):
     counts = [("start", "a", 3, 0), ("start", "", 1, 0), ("a", "", 1, 0), ("a", None, 3, 1), ("", None, 2, 2)]
     transitions = table(counts, "source string, target string, count bigint, successes bigint")
-    chain = MarkovChain(transitions, max_matrix_states)
+    chain = MarkovChain(transitions)
     in_two_steps = [("", 1.0), ("a", 0.5), ("start", 0.75 * 0.25 + 0.25)]
     assert_rows_equal(rows_of(chain.success_chances(2)), in_two_steps)
     blocked = [(None, 0.75 * 0.5 + 0.25), ("", 0.75 * 0.25), ("a", 0.25)]
     assert_rows_equal(rows_of(chain.chances_when_blocked("start", 3)), blocked)
 
 
+def test_markov_chances_on_a_large_chain_equal_matrix_powers(table, chance):
+    size = 2_100
+    counts = [(state, target, chance.randint(1, 5), 0) for state in range(size) for target in chance.sample(range(size), 3)]
+    counts += [(state, None, 2, state % 3) for state in range(size)]
+    moves, direct = np.zeros((size, size)), np.arange(size) % 3.0
+    for state, target, count, _ in counts[:-size]:
+        moves[state, target] = count
+    leaving, chances = moves.sum(axis=1, keepdims=True) + 2, np.zeros((size, size))
+    for _ in range(4):
+        chances = (direct[:, None] + moves @ chances) / leaving
+        chances[range(1, size), range(1, size)] = 0
+    chain = MarkovChain(table(counts, "source int, target int, count bigint, successes bigint"))
+    assert_rows_equal(rows_of(chain.chances_when_blocked(0, 4)), [(state or None, chances[0, state]) for state in range(size)])
+
+
 def random_sets(chance: random.Random, owners: int, items: int, largest: int) -> dict[int, set[int]]:
     def item() -> int:
         return min(chance.randrange(items), chance.randrange(items))
@@ -200,15 +214,29 @@ def test_jaccard_pairs_are_complete(table, chance, threshold):
     assert_rows_equal(rows_of(result), [pair for pair in pairs if pair[2] >= threshold])
 
 
-@pytest.mark.parametrize("count", [1, 3, 300])
-def test_nearest_neighbours_are_exact(table, count):
+def unit_points(count: int) -> np.ndarray:
     points = np.random.default_rng(0).normal(size=(count, 4))
-    points[count // 2 :] = points[-1]
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[2 * count // 3 :] = points[-1]
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize(("count", "k", "rows_per_block"), [(1, 4, 10), (3, 4, 10), (300, 4, 20), (40, 25, 4)])
+def test_nearest_neighbours_are_complete_and_nearly_all_the_true_ones(table, count, k, rows_per_block):
+    points, found, hits = unit_points(count), defaultdict(list), []
     vectors = table(enumerate(points.tolist()), "id bigint, vector array<double>")
-    found = defaultdict(list)
-    for owner, neighbour, similarity, _ in rows_of(nearest_neighbours(vectors, 4, rows_per_block=10)):
+    for owner, neighbour, similarity, _ in rows_of(nearest_neighbours(vectors, k, rows_per_block)):
         assert owner != neighbour and similarity == pytest.approx(points[owner] @ points[neighbour])
         found[owner].append(similarity)
     for owner in range(count):
-        assert sorted(found[owner]) == pytest.approx(sorted(np.delete(points @ points[owner], owner))[-4:])
+        truth = sorted(np.delete(points @ points[owner], owner))[-k:]
+        assert len(found[owner]) == len(truth)
+        hits += [similarity >= truth[0] - 1e-9 for similarity in found[owner]]
+    assert sum(hits) >= 0.9 * len(hits)
+
+
+def test_comparisons_per_vector_stay_flat_on_ten_times_the_vectors(table):
+    def comparisons(count: int) -> float:
+        vectors = table(enumerate(unit_points(count).tolist()), "id bigint, vector array<double>")
+        return candidate_blocks(vectors, count, 32).agg(F.sum(F.size("block") ** 2)).first()[0] / count
+
+    assert comparisons(6_000) < 1.3 * comparisons(600)

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.plans.ads.export import click_log_export
-from shoptrail.plans.ads.repair import count_totals, repair_click_totals, store_totals
-from shoptrail.plans.categories.conditions import top_categories_by_condition
+from shoptrail.plans.ads.repair import repair_click_totals
+from shoptrail.plans.categories.conditions import parse_conditions, top_categories_by_condition
 from shoptrail.plans.categories.daily import merge_category_delivery
 from shoptrail.plans.categories.ranking import report_top_categories, report_top_category_sessions, top_categories
 from shoptrail.plans.fraud.billing import ad_billable_clicks
@@ -18,12 +18,12 @@ from shoptrail.plans.users.profiles import UserProfiles
 from shoptrail.plans.warehouse.cleaning import actions_normalize
 from shoptrail.plans.warehouse.load import SHOP_TABLES, warehouse_load
 from shoptrail.plans.warehouse.quality import failing_rows
-from shoptrail.sinks.reports import JdbcReports
+from shoptrail.sinks.reports import CatalogReports, JdbcReports
 from shoptrail.sinks.tables import replace_table_staged
-from shoptrail.sources.ad_log import read_clicks
 from shoptrail.sources.schemas import ACTIONS, AD_LOG, BLACKLIST, CITIES, PRODUCTS, USERS, SchemaMismatch, conform
 from shoptrail.sources.tables import attach_actions, read_actions, read_table
 from shoptrail.streaming.archive import ad_log_archive
+from shoptrail.streaming.counts import ad_click_counts
 from tests.comparing import rows_of
 from tests.shop import action, add_file, click, frame
 
@@ -58,6 +58,33 @@ def test_reports_on_an_example_worked_by_hand(spark, tmp_path, capsys):
     assert [count for _, count in rows_of(runs)] == [3, 3]
 
 
+def test_every_page_is_printed(spark, tmp_path, capsys):
+    rows = [action(str(page), f"2019-03-01 10:00:0{second}", page_id=page) for page in range(1_200) for second in (0, 7)]
+    report_page_dwell(spark, attach_actions(spark, add_file(tmp_path, ACTIONS, rows)))
+    assert capsys.readouterr().out.count(" 7000\n") == 1_200
+
+
+def test_report_history_outlives_a_catalog_that_forgets_its_tables(spark, odd_shop):
+    for _ in range(2):
+        spark.sql("DROP TABLE IF EXISTS new_reports.category_top10")
+        top_categories(spark, odd_shop, reports=CatalogReports("new_reports"))
+    assert spark.table("new_reports.category_top10").select("task_id").distinct().count() == 2
+
+
+def test_a_condition_must_be_one_whole_object(spark):
+    reasons = {
+        '{"startDate":"2024-03-01"}]': "not_json",
+        "{}] junk": "not_json",
+        "{},{}": "not_json",
+        "{'startDate':'2024'}": "not_json",
+        '"{}"': "not_an_object",
+        '{"endDate":{"a":1,"a":2}}': "bound_not_text",
+        ' {"note":1,"note":2,"startDate":"2024"} ': None,
+    }
+    conditions = spark.range(1).select(F.explode(F.lit(list(reasons))).alias("params_json"))
+    assert dict(rows_of(parse_conditions(conditions).select("params_json", "reason"))) == reasons
+
+
 def test_reports_append_over_jdbc(spark, odd_shop):
     # Derby runs inside the test's own JVM, with no server or port.
     url = "jdbc:derby:memory:reports;create=true"
@@ -155,22 +182,23 @@ def test_billing_replaces_its_own_days(spark, tmp_path):
     assert rows_of(result) == [(dt.date(2024, 3, 1), "1", 1, 0, 0, 1), (dt.date(2024, 3, 2), "1", 3, 1, 0, 2)]
 
 
-def test_repair_corrects_totals_and_then_finds_nothing(spark, tmp_path):
+def test_a_repair_corrects_the_streams_totals_and_outlasts_its_next_batch(spark, tmp_path):
     redelivered = click("2024-03-02 10:00", "u") | {"log_offset": 500}
-    records = [click("2024-03-01 10:00", "u"), redelivered, redelivered, click("2024-03-02 10:00", "u", ad="missed")]
-    source = add_file(tmp_path, AD_LOG, [*records, click("2024-03-02 10:00", "u", ad="right")])
-    totals = tmp_path / "totals"
-    store_totals(count_totals(read_clicks(spark, source).where("ad_id <> 'missed'")), str(totals))
-    correct_day = files_in(totals / "date=2024-03-01")
+    records, store = [click("2024-03-01 10:00", "u"), redelivered, redelivered], tmp_path / "store"
+    ad_click_counts(spark, add_file(tmp_path / "feed", AD_LOG, records), str(store))
+    log = add_file(tmp_path / "log", AD_LOG, [*records, click("2024-03-02 10:00", "u", ad="missed")])
+    served = files_in(store / "totals")
 
-    corrections = rows_of(repair_click_totals(spark, source, str(totals)))
+    corrections = rows_of(repair_click_totals(spark, log, str(store)))
     assert [row[3:] for row in corrections] == [("1", 2, 1), ("missed", 0, 1)]
-    assert repair_click_totals(spark, source, str(totals)).isEmpty()
-    assert spark.read.parquet(str(totals)).count() == 4 and files_in(totals / "date=2024-03-01") == correct_day
+    assert repair_click_totals(spark, log, str(store)).isEmpty() and files_in(store / "totals") == served
+    totals = ad_click_counts(spark, add_file(tmp_path / "feed", AD_LOG, [click("2024-03-02 11:00", "u")]), str(store))
+    assert [(row[0].day, row[3], row[5]) for row in rows_of(totals)] == [(1, "1", 1), (2, "1", 2), (2, "missed", 1)]
 
 
-def test_exported_lines_stream_back_as_the_same_clicks(spark, odd_shop, tmp_path):
-    exported = click_log_export(spark, odd_shop, str(tmp_path / "lines"), str(tmp_path / "rejects"))
+def test_lines_exported_twice_stream_back_as_the_same_clicks_once(spark, odd_shop, tmp_path):
+    for _ in range(2):
+        exported = click_log_export(spark, odd_shop, str(tmp_path / "lines"), str(tmp_path / "rejects"))
     written = exported.where("status = 'written'")
     replayed = ad_log_archive(spark, f"text:{tmp_path / 'lines'}")
     lines = replayed.selectExpr("concat_ws(' ', unix_millis(event_time), area, city, user_id, ad_id)")
