@@ -22,7 +22,7 @@ _MESSAGE_BYTES = 64
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _PARTS = pa.schema(
-    {"conv_id": pa.int64(), "first_message": pa.int64(), "n_messages": pa.int64(), "text": pa.string(), "loss_spans": _SPANS}
+    dict.fromkeys(("conv_id", "first_message", "n_messages"), pa.int64()) | {"text": pa.string(), "loss_spans": _SPANS}
 )
 _AUDIT = pa.schema(
     {

@@ -85,7 +85,8 @@ def _telling_seeds(items: DataFrame, found: DataFrame, width: int, min_coverage:
     A leak must then have one of the rest, so nothing is lost, and a stock phrase does not pair every document that
     uses it with every item that does.
     """
-    words = items.select("item_key", F.size("item_words").alias("size"), F.posexplode(F.arrays_zip("seeds", "item_words")))
+    each_word = F.posexplode(F.arrays_zip("seeds", "item_words"))
+    words = items.select("item_key", F.size("item_words").alias("size"), each_word)
     words = words.select("item_key", "size", "pos", F.col("col.seeds").alias("seed"))
     counts = materialize(found.groupBy("seed").count())
     item = Window.partitionBy("item_key")

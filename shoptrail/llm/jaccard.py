@@ -79,7 +79,8 @@ def _classified(documents: DataFrame, width: int, threshold: float) -> DataFrame
         .groupBy("set_id", "n_shingles", "spare")
         .agg(F.count("*").alias("copies"), F.min(itself).alias("first"))
     )
-    entries = sets.select("set_id", "n_shingles", "copies", "first.row_key", F.posexplode("spare").alias("guest", "spare"))
+    in_both_bands = F.posexplode("spare").alias("guest", "spare")
+    entries = sets.select("set_id", "n_shingles", "copies", "first.row_key", in_both_bands)
     entries = entries.withColumn("entry", F.col("set_id") + F.col("guest"))
 
     shared = _shared_blocks(texts, tasks, (measured["shingles"] or 0) // SHINGLES_PER_SHARD + 1)
@@ -101,7 +102,8 @@ def _probes(shared: DataFrame, entries: DataFrame) -> DataFrame:
     open_entries = shared.groupBy("entry").agg(F.collect_set("key").alias("keys")).join(entries, "entry")
     # An entry's own blocks are the rarest of all, so only the rest of what it needs comes from the shared ones.
     open_entries = open_entries.select("entry", "keys", (F.size("keys") - F.col("spare")).alias("needed"))
-    offers = materialize(open_entries.where(F.col("needed") > 0)).select("entry", "needed", F.explode("keys").alias("key"))
+    open_entries = materialize(open_entries.where(F.col("needed") > 0))
+    offers = open_entries.select("entry", "needed", F.explode("keys").alias("key"))
     buckets = materialize(offers.groupBy("key").agg(F.count("*").alias("holders"), F.min("entry").alias("head")))
     rarity = F.row_number().over(Window.partitionBy("entry").orderBy("holders", "key"))
     chosen = materialize(
@@ -121,7 +123,8 @@ def _probes(shared: DataFrame, entries: DataFrame) -> DataFrame:
         .select("entry", F.flatten("parts.keys").alias("keys"), F.flatten("parts.cells").alias("cells"))
     )
     band = F.length(F.bin("n_shingles")) + F.col("guest")
-    return materialize(probes.join(entries.select("entry", "row_key", "copies", "n_shingles", band.alias("band")), "entry"))
+    details = entries.select("entry", "row_key", "copies", "n_shingles", band.alias("band"))
+    return materialize(probes.join(details, "entry"))
 
 
 def _verified_links(texts: DataFrame, probes: DataFrame, tasks: "_Tasks") -> DataFrame:

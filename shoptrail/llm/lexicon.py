@@ -3,7 +3,7 @@
 import re
 import unicodedata
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 import ahocorasick
@@ -60,18 +60,18 @@ class Lexicon:
     """
 
     weights: Mapping[str, float]
-    exceptions: tuple[str, ...] = field(default=())
+    exceptions: tuple[str, ...] = ()
 
     def hits(self, folded: str) -> list[str]:
         """The terms in a folded text, in order. A match that lies within a longer term or an exception is left out."""
         if not self.weights:
             return []
-        matches = self._automaton.iter(f" {folded} ")
+        matches = [(end - size, end, term) for end, (size, term) in self._automaton.iter(f" {folded} ")]
         found, covered = [], -1
-        for _, minus_end, _, term in sorted((end - size, -end, term is not None, term) for end, (size, term) in matches):
-            if -minus_end > covered:
-                covered = -minus_end
-                found += [term] if term is not None else []
+        for _, end, term in sorted(matches, key=lambda match: (match[0], -match[1])):
+            if end > covered and term is not None:
+                found.append(term)
+            covered = max(covered, end)
         return found
 
     @cached_property

@@ -16,7 +16,7 @@ from shoptrail.llm.license_rules import RULES, Rule
 
 # Everything in ASCII but digits and letters parts words.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_RULE_ROWS = "keyword: string, rule: int, label: string, pattern: string, priority: int, confidence: double, base: boolean"
+_RULE_FIELDS = "keyword string, rule int, label string, pattern string, priority int, confidence double, base boolean"
 
 BASE_PHRASE_PLACES_SQL = r"""
 WITH split AS (
@@ -31,7 +31,8 @@ followed AS (
     FROM numbered WINDOW by_place AS (PARTITION BY line ORDER BY place)),
 places AS (
     SELECT line, place, if(word = 'general', 'gpl', word) AS label FROM followed
-    WHERE word IN ('mit', 'apache') AND second = 'license' OR word = 'general' AND second = 'public' AND third = 'license')
+    WHERE word IN ('mit', 'apache') AND second = 'license'
+       OR word = 'general' AND second = 'public' AND third = 'license')
 SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
        coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM split LEFT JOIN places USING (line)
@@ -105,7 +106,8 @@ def _detections(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     lines = gated.select("*", F.posexplode_outer(F.split(marked, "\n")).alias("line", "content"))
     gap, match = (F.regexp_count(F.split_part("content", F.lit("\t"), F.lit(part)), F.lit(" ")) for part in (1, 2))
     is_match = F.contains("content", F.lit("\t"))
-    of_match = [F.when(is_match, F.col(name)).alias(name) for name in ("rule", "label", "priority", "confidence", "base")]
+    of_rule = ("rule", "label", "priority", "confidence", "base")
+    of_match = [F.when(is_match, F.col(name)).alias(name) for name in of_rule]
     spans = lines.select(
         "row_key", "doc_id", "n_words", "line", *of_match, F.when(is_match, gap).alias("gap"), match.alias("size")
     ).distinct()
@@ -136,4 +138,5 @@ def _rule_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
         for number, rule in enumerate(rules)
         for keyword in rule.keywords
     ]
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{_RULE_ROWS}>>")))
+    literal = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{_RULE_FIELDS}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(literal))

@@ -64,7 +64,8 @@ class ShingleSets:
         width = int(self.sizes.max()) * FOLDED_BITS_PER_SHINGLE // 64 + 1
         bits = (self.hashes % np.uint64(64 * width)).view(np.int64)
         sketches = np.zeros(len(self.sizes) * width, np.int64)
-        np.bitwise_xor.at(sketches, np.repeat(np.arange(len(self.sizes)) * width, self.sizes) + bits // 64, 1 << bits % 64)
+        row_starts = np.repeat(np.arange(len(self.sizes)) * width, self.sizes)
+        np.bitwise_xor.at(sketches, row_starts + bits // 64, 1 << bits % 64)
         return sketches.view(np.uint64).reshape(-1, width)
 
 

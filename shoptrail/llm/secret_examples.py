@@ -11,15 +11,19 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.llm.secret_features import CONTEXT_CHARS, TOKEN_PREFIXES, Language
+from shoptrail.llm.secret_features import CONTEXT_CHARS, TOKEN_PREFIXES, Finding, Language
 
 _HEX = "0123456789abcdef"
 _BASE36 = string.ascii_uppercase + string.digits
 _BASE62 = string.ascii_letters + string.digits
 _BASE64 = _BASE62 + "+/"
 
-_SECRET_NAMES = "token api_key apiKey secret client_secret password DB_PASSWORD auth_token SECRET_KEY access_key".split()
-_BENIGN_NAMES = "commit sha256 md5 checksum etag integrity request_id uuid version name path className public_key".split()
+_SECRET_NAMES = (
+    "token api_key apiKey secret client_secret password DB_PASSWORD auth_token SECRET_KEY access_key"
+).split()
+_BENIGN_NAMES = (
+    "commit sha256 md5 checksum etag integrity request_id uuid version name path className public_key"
+).split()
 _ASSIGNMENTS = ('{} = "', "{}='", '"{}": "', "{}: ", "{}=", "export {}=", "the {} is ", "{} ")
 _PLACEHOLDERS = (
     "your_api_key_here YOUR-SECRET-TOKEN changeme <password> ${API_TOKEN} {{secret}} xxxxxxxxxxxxxxxxxxxxxxxx ******** "
@@ -49,7 +53,7 @@ def _example(draw: random.Random, words: Sequence[str], is_secret: bool) -> dict
     before = " ".join(draw.choices(words, k=draw.randrange(6))) + draw.choice(" \n") + lead
     after = (lead[-1] if lead.endswith(("'", '"')) else "") + draw.choice(" \n") + " ".join(draw.choices(words, k=4))
     path = draw.choice(_HARMLESS_PATHS if draw.random() < (0.05 if is_secret else 0.25) else _PATHS)
-    return dict(value=value, before=before[-CONTEXT_CHARS:], after=after[:CONTEXT_CHARS], path=path, is_secret=is_secret)
+    return Finding(value, before[-CONTEXT_CHARS:], after[:CONTEXT_CHARS], path)._asdict() | {"is_secret": is_secret}
 
 
 def _secret(draw: random.Random, words: Sequence[str]) -> tuple[str, list[Sequence[str]]]:
@@ -74,7 +78,8 @@ def _look_alike(draw: random.Random, words: Sequence[str]) -> tuple[str, list[Se
     unnamed, anywhere = [_BENIGN_NAMES, [""]], [_SECRET_NAMES, _BENIGN_NAMES, [""], [""], words]
     style = draw.choice([str.lower, str.lower, str.upper, str.title])
     identifier = draw.choice(["", "", "_", "-", "/", "."]).join(map(style, draw.choices(words, k=draw.randint(1, 5))))
-    sample_token = draw.choice(TOKEN_PREFIXES) + draw.choice(["X" * 16, "x" * 36, _random(draw, _BASE36, 9) + "EXAMPLE"])
+    sample_token = draw.choice(TOKEN_PREFIXES)
+    sample_token += draw.choice(["X" * 16, "x" * 36, _random(draw, _BASE36, 9) + "EXAMPLE"])
     return draw.choice(
         [
             (_digest(draw), unnamed),

@@ -29,7 +29,8 @@ _CANDIDATE = re.compile(
             r"(?P<private_key>-----BEGIN [A-Z ]{0,20}KEY-----[A-Za-z0-9+/=\s\\]+-----END [A-Z ]{0,20}KEY-----)",
             r"://[^\s/:@]{1,40}:(?P<url_password>[^\s/@]{4,80})@",
             r"""[:=][ \t]{0,3}["'](?P<quoted_value>[!#-&(-~]{8,})["']""",
-            r"(?i:passw(?:or)?d|pwd|secret|token|key)[ \t]{0,3}[:=][ \t]{0,3}(?P<assigned_value>[!#-%*+\--:<-Z^-z~]{8,})",
+            r"(?i:passw(?:or)?d|pwd|secret|token|key)[ \t]{0,3}[:=][ \t]{0,3}"
+            r"(?P<assigned_value>[!#-%*+\--:<-Z^-z~]{8,})",
             r"(?P<long_token>[\w+/-]{20,}(?:\.[\w-]{20,})*={0,2})",
         ]
     ),
@@ -42,7 +43,9 @@ TOKEN_PREFIXES = (
 )
 _PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]*PRIVATE")
 # Words beside a value, in the value itself, and in a path, that speak for or against a secret.
-_SECRET_WORD = re.compile(r"(api|access|secret)?(key|token)s?|secrets?|pass(word|wd|phrase)?|pwd|auth\w*|bearer|credentials?")
+_SECRET_WORD = re.compile(
+    r"(api|access|secret)?(key|token)s?|secrets?|pass(word|wd|phrase)?|pwd|auth\w*|bearer|credentials?"
+)
 _BENIGN_WORD = re.compile(
     r"sha|md|hash|checksum|digest|commit|revision|etag|integrity|[gu]?u?id|version|name|path|file|url|class|type|title"
     r"|public|example|sample|dummy|fake|format"

@@ -34,7 +34,9 @@ class SecretFilter:
             yield from ((each, score) for each, score in zip(some, scores) if score >= threshold)
 
 
-def fit_secret_filter(findings: DataFrame, language: Language, max_findings: int = 20_000, trees: int = 40) -> SecretFilter:
+def fit_secret_filter(
+    findings: DataFrame, language: Language, max_findings: int = 20_000, trees: int = 40
+) -> SecretFilter:
     """Train on findings with ``value``, ``before``, ``after``, ``path`` and the verdict ``is_secret``.
 
     At most ``max_findings`` distinct ones, chosen by their hash, are used. A null text is empty, and findings without
@@ -91,7 +93,8 @@ def redact_secrets(
     @F.arrow_udf("string")
     def redact(texts: pa.Array, paths: pa.Array) -> pa.Array:
         changed, redacted = np.zeros(len(texts), bool), []
-        for row, secrets in groupby((each for each, _ in model.secrets(texts, paths, threshold)), lambda each: each.row):
+        found = (secret for secret, _ in model.secrets(texts, paths, threshold))
+        for row, secrets in groupby(found, lambda secret: secret.row):
             text, cuts = texts[row].as_py(), [0, *(cut for each in secrets for cut in (each.start, each.end)), None]
             redacted.append(REDACTED.join(text[start:end] for start, end in batched(cuts, 2)))
             changed[row] = True
@@ -100,7 +103,9 @@ def redact_secrets(
     return documents.withColumn("text", redact(F.make_valid_utf8("text"), _path(path)))
 
 
-def secret_findings(spark: SparkSession, data_dir: str, reviewed: str | None = None, threshold: float = 0.5) -> DataFrame:
+def secret_findings(
+    spark: SparkSession, data_dir: str, reviewed: str | None = None, threshold: float = 0.5
+) -> DataFrame:
     """Report where the documents hold credentials, with a digest in the place of each value.
 
     ``reviewed`` names a Parquet table of labelled findings to learn from as well.

@@ -75,7 +75,8 @@ _TOKEN = re.compile(rf"{_STRING}|\w+|[=!<>]=|\S", re.DOTALL | re.ASCII)
 _ESCAPES = {"n": "\n", "t": "\t", "r": "\r"}
 _LITERALS = {"true": True, "false": False, "none": None}
 _NOT = 3
-_PRECEDENCE = {"or": 1, "and": 2, **dict.fromkeys(["==", "!=", "<", "<=", ">", ">=", "in"], 4), "+": 5, "-": 5, "~": 6, "%": 7}
+_COMPARISONS = ("==", "!=", "<", "<=", ">", ">=", "in")
+_PRECEDENCE = {"or": 1, "and": 2, **dict.fromkeys(_COMPARISONS, 4), "+": 5, "-": 5, "~": 6, "%": 7}
 
 
 def parse(source: str) -> Block:

@@ -21,6 +21,10 @@ def turns(spark, rows):
     return typed.selectExpr("*", "1 AS key", "2 AS part", "3 AS total")
 
 
+def awkward(draw: random.Random) -> str:
+    return "".join(draw.choices(FRAGMENTS, k=6))
+
+
 def looped(body: str) -> str:
     return "{% for m in messages %}" + body + "{% endfor %}"
 
@@ -42,7 +46,8 @@ def test_templates_render(source, expected):
 
 
 def test_constants_are_folded_away():
-    source = "a{{ 1 + n }}{% if n > 5 %}never{% endif %}b" + looped("{% if n or m.role %}<{{ 'x' | upper }}{{ m.role }}{% endif %}")
+    source = "a{{ 1 + n }}{% if n > 5 %}never{% endif %}b"
+    source += looped("{% if n or m.role %}<{{ 'x' | upper }}{{ m.role }}{% endif %}")
     loop = Loop("m", Block((Constant("<X"), Name("message.role"))))
     assert fold_constants(parse(source), {"n": Constant(2)}) == Block((Constant("a3b"), loop))
 
@@ -70,7 +75,7 @@ def test_what_the_sandbox_lacks_is_refused_when_compiling(source):
 def test_escaping_is_reversible_and_leaves_no_control_string():
     draw, chat_format = random.Random(0), ChatFormat("", (*TAGGED.control_strings, "###"))
     for _ in range(2_000):
-        text = "".join(draw.choices(FRAGMENTS, k=6))
+        text = awkward(draw)
         escaped = chat_format.escape(text)
         assert unescape(escaped) == text and not any(each in escaped.lower() for each in chat_format.control_strings)
 
@@ -86,7 +91,7 @@ def test_odd_and_long_conversations_survive_the_round_trip(spark, monkeypatch):
     monkeypatch.setattr(chat, "PART_BYTES", 2_000)
     draw, roles = random.Random(1), ["user", "assistant", "assistant", None, "<text>\n"]
     rows = [
-        (conv_id, draw.choice([None, *range(-3, length)]), draw.choice(roles), draw.choice([None, "".join(draw.choices(FRAGMENTS, k=5))]))
+        (conv_id, draw.choice([None, *range(-3, length)]), draw.choice(roles), draw.choice([None, awkward(draw)]))
         for conv_id, length in [(None, 4), (1, 1), (2, 8), (3, 400)]
         for _ in range(length)
     ]
@@ -94,7 +99,7 @@ def test_odd_and_long_conversations_survive_the_round_trip(spark, monkeypatch):
 
     expected = []
     for conv_id in {row[0] for row in rows}:
-        own = sorted((turn is None, turn or 0, role or "", text or "") for key, turn, role, text in rows if key == conv_id)
+        own = sorted((row[1] is None, row[1] or 0, row[2] or "", row[3] or "") for row in rows if row[0] == conv_id)
         said = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         learnt = "".join(text for *_, role, text in own if role == "assistant")
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (said, learnt)]

@@ -29,7 +29,8 @@ def test_tiles_equal_marking_the_longest_match_one_at_a_time():
     draw = random.Random(0)
     for _ in range(150):
         item = draw.choices(range(draw.randint(1, 4)), k=draw.randrange(40))
-        text = [token for _ in range(4) for token in [*item[draw.randrange(30) :][: draw.randrange(25)], draw.choice([None, 0])]]
+        passages = [[*item[draw.randrange(30) :][: draw.randrange(25)], draw.choice([None, 0])] for _ in range(4)]
+        text = sum(passages, [])
         min_match = draw.randint(1, 5)
         assert greedy_tiles(item, text, min_match) == plain_tiles(item, text, min_match)
 

@@ -31,7 +31,8 @@ STATEMENTS = {
 
 def odd_rows() -> list[tuple]:
     draw = random.Random(0)
-    fragments = [*STATEMENTS, "MIT", "license", "LICENSE_", "general\npublic", "apache", "émit", "mıt", "MİT", " ", "\t"]
+    fragments = [*STATEMENTS, "MIT", "license", "LICENSE_", "general\npublic", "apache"]
+    fragments += ["émit", "mıt", "MİT", " ", "\t"]
     rows = [(number, draw.choice(" -\x00").join(draw.choices(fragments, k=number % 9))) for number in range(90)]
     long_texts = [(103, "MIT license " * 3_000), (104, prose(0, 20_000) + " Apache_License")]
     return [*rows, (100, None), (101, "..."), (None, "mit license"), (5, "another text"), *long_texts]
@@ -64,7 +65,9 @@ def test_detections_equal_brute_force(spark):
             suppressed = any(
                 left < end and right > start
                 if RULES[other].priority > rule.priority
-                else RULES[other].priority == rule.priority and right >= end and (left, -right, other) < (start, -end, number)
+                else RULES[other].priority == rule.priority
+                and right >= end
+                and (left, -right, other) < (start, -end, number)
                 for left, right, other in hits
             )
             expected += [(doc_id, rule.label, start, end, rule.confidence)] if rule.label and not suppressed else []

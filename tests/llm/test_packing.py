@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ def fewest_bins(items: list[int], capacity: int) -> int:
 
 
 def bins_of(patterns: list[Pattern]) -> list[list[int]]:
-    return [[length for length, copies in content for _ in range(copies)] for content, bins in patterns for _ in range(bins)]
+    return [list(Counter(dict(content)).elements()) for content, bins in patterns for _ in range(bins)]
 
 
 def test_fixed_bins_never_make_the_optimum_worse():
@@ -60,7 +60,7 @@ def test_the_plan_of_a_trillion_pieces_is_small_and_tight():
 
 def test_sequences_give_back_every_document(spark):
     rows = [(number, prose(number, 3 * number)) for number in range(40)]
-    rows += [(100, None), (None, "no id"), (101, " a" * 63), (102, " a" * 64), (103, prose(1, 3_000)), (7, prose(7, 21))]
+    rows += [(100, None), (None, "no id"), (101, " a" * 63), (102, " a" * 64), (103, prose(1, 3_000)), rows[7]]
     path = tokenizer_file("byte_bpe_50k.json")
     placed = pack_pieces(cut_pieces(documents(spark, rows), load_tokenizer(path), 64), 64)
 

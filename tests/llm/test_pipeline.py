@@ -18,7 +18,8 @@ def tokenizer_is_at_hand():
 
 
 def write_corpus(spark, folder, rows, trusted):
-    documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(table_path(folder, "documents"))
+    corpus = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
+    corpus.write.parquet(table_path(folder, "documents"))
     documents(spark, [(0, prose(999, 30))], id_column="item_id").write.parquet(table_path(folder, "benchmark"))
     labels = table(spark, [(doc_id, 1) for doc_id in trusted], doc_id=pa.int64(), quality=pa.int32())
     labels.write.parquet(table_path(folder, "labels"))
@@ -42,7 +43,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         left = {doc_id: text for doc_id, text in left.items() if doc_id not in removed}
         rows = docs.collect()
         assert docs.dtypes == columns and {row.doc_id for row in rows} == set(left)
-    assert all(row.text == clean[row.doc_id].replace(credential, REDACTED) and row.n_chars == len(row.text) for row in rows)
+    assert all(row.text == clean[row.doc_id].replace(credential, REDACTED) for row in rows)
+    assert all(row.n_chars == len(row.text) for row in rows)
     assert {row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()} == set(clean)
 
 

@@ -24,7 +24,8 @@ def brute_force(rows: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
 
     def score(query: Counter, counts: Counter) -> float:
         norm = 1.2 * (0.25 + 0.75 * counts.total() / mean_length)
-        return round(sum(query[term] * idf[term] * 2.2 * counts[term] / (counts[term] + norm) for term in query & counts), 6)
+        parts = (query[term] * idf[term] * 2.2 * counts[term] / (counts[term] + norm) for term in query & counts)
+        return round(sum(parts), 6)
 
     found = []
     for query_id, text in set(queries):
@@ -38,7 +39,8 @@ def test_search_equals_brute_force_over_shards_waves_and_query_groups(spark, mon
     monkeypatch.setattr(search_module, "QUERIES_PER_GROUP", 20)
     rows = [(number, prose(number, 5 + number % 90)) for number in range(240)]
     rows += [(900 - number, prose(3, 8)) for number in range(12)]
-    rows += [(300, None), (301, ""), (302, "?!"), (None, prose(0, 5)), (303, "Éclair_2 ÉCLAIR"), (304, prose(9, 8_000)), rows[20]]
+    rows += [(300, None), (301, ""), (302, "?!"), (None, prose(0, 5)), (303, "Éclair_2 ÉCLAIR")]
+    rows += [(304, prose(9, 8_000)), rows[20]]
     queries = [*rows[:240:20], rows[0], *rows[-8:], (7, "éclair"), (8, "unheard"), (9, "the")]
     index = build_index(documents(spark, rows, 4), docs_per_block=16)
     assert index.shards > 2

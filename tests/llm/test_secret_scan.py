@@ -72,7 +72,8 @@ def test_reviewed_findings_teach_the_filter_about_paths(spark, model):
     rows = rows.selectExpr("doc_id", "text", "if(doc_id % 2 = 0, NULL, 'tests/fixtures.py') AS file")
     reviewed = find_secrets(rows.where("doc_id < 100"), model, "file", 0).selectExpr("*", "path = '' AS is_secret")
     taught = fit_secret_filter(reviewed, model.language)
-    assert rows_of(find_secrets(rows.where("doc_id >= 100"), taught, "file").select("doc_id")) == [(n,) for n in range(100, 120, 2)]
+    found = find_secrets(rows.where("doc_id >= 100"), taught, "file")
+    assert rows_of(found.select("doc_id")) == [(number,) for number in range(100, 120, 2)]
     with pytest.raises(ValueError, match="both"):
         fit_secret_filter(reviewed.limit(0), model.language)
 

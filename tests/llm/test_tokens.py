@@ -50,14 +50,15 @@ def test_a_token_that_spans_words_forbids_splitting(tmp_path):
 
 
 def test_batches_are_balanced_by_bytes():
-    assert [(part.start, part.stop) for part in balanced_slices([4, 4, 4, 30, 0, 5, 5], 10)] == [(0, 2), (2, 3), (3, 4), (4, 7)]
+    parts = balanced_slices([4, 4, 4, 30, 0, 5, 5], 10)
+    assert [(part.start, part.stop) for part in parts] == [(0, 2), (2, 3), (3, 4), (4, 7)]
 
 
 def test_odd_rows_are_counted_without_a_shuffle(spark):
     rows = [(1, None), (2, ""), (None, "é <|endoftext|>"), (3, "a b"), (3, "a b"), (4, " a" * 1024), (5, " a" * 1025)]
     rows += [(6, prose(0, 30_000)), (7, "x" * 50_000)]
     counts = map(len, library_ids("byte_bpe_50k.json", [text or "" for _, text in rows]))
-    expected = [(doc_id, len((text or "").encode()), count, count > 1024) for (doc_id, text), count in zip(rows, counts)]
+    expected = [(row[0], len((row[1] or "").encode()), count, count > 1024) for row, count in zip(rows, counts)]
     result = count_tokens(documents(spark, rows), load_tokenizer(tokenizer_file("byte_bpe_50k.json")))
     assert rows_of(result) == sort_rows(expected)
     assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()

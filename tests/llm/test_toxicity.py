@@ -36,7 +36,8 @@ def test_folding_in_batches_equals_folding_each_text():
 def test_scores_fall_with_length_and_odd_rows_have_one(spark):
     rows = [(1, None), (2, ""), (3, "you moron"), (3, "you moron"), (None, "fine"), (4, prose(0, 30_000) + " moron")]
     scores = rows_of(score_toxicity(documents(spark, rows)))
-    assert [(row[0], row[2], row[3]) for row in scores] == [(None, 0, 0), (1, 0, 0), (2, 0, 0), (3, 1, 1), (3, 1, 1), (4, 0, 1)]
+    expected = [(None, 0, 0), (1, 0, 0), (2, 0, 0), (3, 1, 1), (3, 1, 1), (4, 0, 1)]
+    assert [(doc_id, predicted, n_hits) for doc_id, _, predicted, n_hits, _ in scores] == expected
     assert 0 == scores[1][1] < scores[5][1] < scores[3][1] < 1
 
 
