@@ -1,3 +1,3 @@
 """Clickstream and ad-click analytics for a web shop, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -34,9 +34,9 @@ _MEANINGS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable[..., DataFrame]] = JOBS) -> None:
     """Run one job in a Spark application of its own."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs).parse_args(argv)
     builder = SparkSession.builder.appName(f"shoptrail {options.job.__name__}")
     builder = builder.config("spark.sql.session.timeZone", "UTC")
     with (builder.enableHiveSupport() if options.hive else builder).getOrCreate() as spark:
@@ -57,11 +57,11 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
             preview(result, options.job.__name__, options.show)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
+def build_parser(jobs: Sequence[Callable[..., DataFrame]] = JOBS) -> argparse.ArgumentParser:
+    """The parser with a subcommand for each job."""
     parser = argparse.ArgumentParser(prog="shoptrail", description="Clickstream and ad-click analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)

@@ -10,7 +10,7 @@ for, a state carries them in arrays, so that a step makes one row per move and a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import each_below, lookup
+from shoptrail.operators.joins import lookup
 from shoptrail.operators.propagation import Graph
 from shoptrail.operators.ranking import numbered
 from shoptrail.workspace import materialize, stored
@@ -47,25 +47,25 @@ class MarkovChain:
         return scenarios.join(chances.where(~is_other), "scenario").select("blocked", "chance")
 
     def _walk(self, states: DataFrame, scenarios: int, steps: int) -> DataFrame:
-        """The ``chance`` of each ``state`` in each ``scenario``. It is 0 in the one that the state is ``blocked_in``."""
+        """The ``chance`` of each ``state`` in each ``scenario``. It is 0 in the one that it is ``blocked_in``."""
         width = max(1, min(scenarios, SCENARIOS_PER_ROW))
+        direct, blocked_in, first_scenario = F.col("direct"), F.col("blocked_in"), F.col("block") * width
         start = (
-            states.select(F.col("state").alias("node"), "direct", "blocked_in", F.lit(-(-scenarios // width)).alias("block"))
-            .withColumn("block", each_below("block"))
-            .withColumn("blocked_in", F.col("blocked_in") - F.col("block") * width)
+            states.select(F.col("state").alias("node"), direct, blocked_in)
+            .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit((scenarios - 1) // width))))
+            .withColumn("blocked_in", blocked_in - first_scenario)
             .withColumn("chances", F.array_repeat(F.lit(0.0), width))
         )
-        own = [F.max(F.when(F.col("node") == F.col("target"), F.col(name))).alias(name) for name in ("direct", "blocked_in")]
+        to_itself = F.col("node") == F.col("target")
+        own = [F.max(F.when(to_itself, F.col(name))).alias(name) for name in ("direct", "blocked_in")]
         onward = F.array(*(F.sum(F.col("weight") * F.col("chances")[place]) for place in range(width))).alias("chances")
-        in_all = F.transform(
-            "chances", lambda chance, place: F.when(place == F.col("blocked_in"), 0.0).otherwise(chance + F.col("direct"))
-        )
+        in_all = F.transform("chances", lambda chance, at: F.when(at == blocked_in, 0.0).otherwise(chance + direct))
 
         def step(messages: DataFrame, _iteration: int) -> DataFrame:
             return graph.gather(messages, *own, onward, also_by=["block"]).withColumn("chances", in_all)
 
-        nodes, backwards = self.states.select(F.col("state").alias("node")), self.moves.select("target", "state", "share")
-        with Graph(nodes, backwards, own_weight=0) as graph:
+        backwards = self.moves.select("target", "state", "share")
+        with Graph(self.states.select(F.col("state").alias("node")), backwards, own_weight=0) as graph:
             ends = graph.iterate(graph.nodes.join(start, "node"), step, steps)
         places = ends.select("node", "block", F.posexplode("chances").alias("place", "chance"))
-        return places.select("node", F.col("block") * width + F.col("place"), "chance").toDF("state", "scenario", "chance")
+        return places.select("node", first_scenario + F.col("place"), "chance").toDF("state", "scenario", "chance")

@@ -48,9 +48,11 @@ def candidate_blocks(vectors: DataFrame, size: int, rows_per_block: int, seed: i
         points = batch.flatten().to_numpy().reshape(len(batch), -1)
         planes = np.random.default_rng(seed).normal(size=(points.shape[1], tables * bits))
         sides = (points @ planes > 0).reshape(len(batch) * tables, bits)
-        return pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * tables, sides @ 2 ** np.arange(bits))
+        offsets = np.arange(len(batch) + 1, dtype=np.int32) * tables
+        return pa.ListArray.from_arrays(offsets, sides @ 2 ** np.arange(bits))
 
-    hashed = materialize(vectors.select(F.struct("*").alias("member"), F.posexplode(buckets("vector")).alias("table", "bucket")))
+    in_each_table = F.posexplode(buckets("vector")).alias("table", "bucket")
+    hashed = materialize(vectors.select(F.struct("*").alias("member"), in_each_table))
     sizes = materialize(hashed.groupBy("table", "bucket").agg(F.ceil(F.count("*") / rows_per_block).alias("blocks")))
     return (
         lookup(hashed, sizes, ["table", "bucket"])
@@ -71,7 +73,8 @@ def _compare(blocks: DataFrame, k: int) -> DataFrame:
             cosines = (points[seekers] @ points.T).clip(-1, 1)
             cosines[np.arange(len(seekers)), seekers] = -np.inf
             best = np.argsort(-cosines, axis=1, kind="stable")[:, : min(k, len(ids) - 1)]
-            columns = [ids[seekers].repeat(best.shape[1]), ids[best].ravel(), np.take_along_axis(cosines, best, 1).ravel()]
+            similarities = np.take_along_axis(cosines, best, axis=1)
+            columns = [ids[seekers].repeat(best.shape[1]), ids[best].ravel(), similarities.ravel()]
             yield pa.record_batch(columns, names=["id", "neighbour", "similarity"])
 
     wanted = blocks.where(F.array_contains("block.seeks", True))

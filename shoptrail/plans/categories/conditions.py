@@ -25,7 +25,9 @@ def parse_conditions(conditions: DataFrame) -> DataFrame:
     # The parser stops after the first value. The text is exactly one value if an unguessable second one follows it.
     text, closing = F.col("params_json"), uuid.uuid4().hex
     values = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{closing}"]')), "array<string>", _STRICT_JSON)
-    members = F.from_json(text, f"startDate variant, endDate variant, `{closing}` string", _STRICT_JSON | {"columnNameOfCorruptRecord": closing})
+    # A bound that cannot be read, such as an object with a repeated member, fills the field of that name.
+    fields = f"startDate variant, endDate variant, `{closing}` string"
+    members = F.from_json(text, fields, _STRICT_JSON | {"columnNameOfCorruptRecord": closing})
     bounds = {"start_date": F.col("members.startDate"), "end_date": F.col("members.endDate")}
 
     def is_not_text(bound: Column) -> Column:

@@ -31,7 +31,8 @@ def merge_sketches(sketches: DataFrame, path: str) -> DataFrame:
     if files.exists(sketches.sparkSession, path):
         sketches = materialize(sketches)
         weeks = [row.week for row in sketches.select(F.unix_date("week").alias("week")).distinct().collect()]
-        earlier = sketches.sparkSession.read.schema(sketches.schema).parquet(path).where(F.unix_date("week").isin(weeks))
+        table = sketches.sparkSession.read.schema(sketches.schema).parquet(path)
+        earlier = table.where(F.unix_date("week").isin(weeks))
         merged = sketches.unionByName(earlier).groupBy("category_id", "day", "week")
         sketches = materialize(merged.agg(F.hll_union_agg("sketch").alias("sketch")))
     return replace_partitions(sketches, path, "week")

@@ -19,7 +19,7 @@ class UserSet:
         self.path = path
 
     def read(self) -> DataFrame:
-        """Return the members as they are stored now. A missing set or an unknown layout is an error, not an empty set."""
+        """Return the members as they are stored now. A missing set or an unknown layout is an error."""
         if table := self._store_table():
             return table.read().select("user_id")
         if not files.exists(self.spark, self.path):

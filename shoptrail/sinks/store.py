@@ -57,7 +57,7 @@ class Store:
         versions = self.next_version() if self.open_version is None else self.open_version
         if versions != self._listing[0]:
             listed = json.loads(files.read_text(self.spark, self._marker(versions - 1) + ".json"))
-            self._listing = versions, {name: [Folder(*folder) for folder in folders] for name, folders in listed.items()}
+            self._listing = versions, {name: list(map(Folder._make, folders)) for name, folders in listed.items()}
         return self._listing[1]
 
     @contextmanager
@@ -77,7 +77,8 @@ class Store:
                 table.written = None
         # What a version replaced stays for some more versions, for readers that are still at work on it.
         old = version - MERGE_FACTOR
-        self.own_paths.remove(self.spark, [self._marker(old), self._marker(old) + ".json", *self._superseded.pop(old, [])])
+        markers = [self._marker(old), self._marker(old) + ".json"]
+        self.own_paths.remove(self.spark, markers + self._superseded.pop(old, []))
 
     def _marker(self, version: int) -> str:
         return files.join(self.path, "_commits", str(version))
@@ -148,7 +149,8 @@ class AppendTable:
             return folders
         parent = _parent(self.store.open_version) + "-merged"
         merged = self._combine(self._load(due)).where(self._is_live() | ~self.layout.period(self.schema).isin(whole))
-        return [*sorted(set(folders) - set(due)), *(Folder(each, levels[each], parent) for each in self._save(merged, parent))]
+        new = [Folder(period, levels[period], parent) for period in self._save(merged, parent)]
+        return sorted(set(folders) - set(due)) + new
 
     def outdated(self, kept: Sequence[Folder]) -> list[str]:
         """The paths that the table no longer needs if it consists of ``kept``."""
@@ -201,7 +203,9 @@ class AppendTable:
 class CounterTable(AppendTable):
     """A table to whose counters each write adds. A key whose counters are all back at 0 disappears."""
 
-    def __init__(self, store: Store, name: str, keys: str, counters: Sequence[str], layout: Layout = UNPARTITIONED) -> None:
+    def __init__(
+        self, store: Store, name: str, keys: str, counters: Sequence[str], layout: Layout = UNPARTITIONED
+    ) -> None:
         super().__init__(store, name, ", ".join([keys, *(f"{counter} bigint" for counter in counters)]), layout)
         self.keys = StructType.fromDDL(keys).names
         self.counters = list(counters)
@@ -231,7 +235,8 @@ class KeyedTable(AppendTable):
 
     def replace(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """Upsert the rows of ``new`` that differ from ``old``, and delete the keys of ``old`` that it lacks."""
-        old, new = (rows.select(*self.keys, F.struct(*self.values).alias(name)) for name, rows in (("old", old), ("new", new)))
+        values = F.struct(*self.values)
+        old, new = old.select(*self.keys, values.alias("old")), new.select(*self.keys, values.alias("new"))
         changed = new.join(old, self.keys, "full").where(~F.col("new").eqNullSafe(F.col("old")))
         return self.write(changed.select(*self.keys, "new.*", F.col("new").isNull().alias("deleted")))
 

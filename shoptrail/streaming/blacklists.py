@@ -176,7 +176,8 @@ class EnforcedBlacklist(AdLogJob):
 
     def _standing(self) -> DataFrame:
         """Everyone who is stored, listed or served as banned, and whether ``listed`` has gained or lost them."""
-        users = self.blacklist.read().withColumn("is_stored", F.lit(True)).withColumn("is_listed", F.lit(not self.listed))
+        # Without a list, nobody counts as having left it.
+        users = self.blacklist.read().withColumns({"is_stored": F.lit(True), "is_listed": F.lit(not self.listed)})
         if self.listed:
             users = users.union(self.listed.read().select("user_id", F.lit(None), F.lit(False), F.lit(True)))
         if self.serving:
@@ -257,4 +258,5 @@ def ad_blacklist_enforced(
 def _before_bans(counts: DataFrame, bans: DataFrame, part_of: DataFrame) -> DataFrame:
     marks = bans.select("user_id", "banned_at", F.lit(True).alias("banned"))
     marked = lookup(counts, marks, ["user_id"], "left", part_of)
-    return marked.where(F.col("banned").isNull() | (F.col("interval_end") <= F.col("banned_at"))).select(*counts.columns)
+    in_time = F.col("banned").isNull() | (F.col("interval_end") <= F.col("banned_at"))
+    return marked.where(in_time).select(*counts.columns)

@@ -85,7 +85,9 @@ class ClickBursts(AdLogJob):
 
     def _stored_near(self, spans: DataFrame) -> DataFrame:
         from_ms, to_ms = F.col("first_ms") - self.gap_ms, F.col("last_ms") + self.gap_ms
-        short, long = (F.sequence(floor_div(from_ms, each), floor_div(to_ms, each) + 1) for each in self._shelf_lengths())
+        short, long = (
+            F.sequence(floor_div(from_ms, length), floor_div(to_ms, length) + 1) for length in self._shelf_lengths()
+        )
         shelves = F.concat(short, F.transform(F.array_append(long, 0), lambda number: _ENDLESS_SHELF - number))
         reach = materialize(
             spans.withColumn("shelf", F.explode(shelves))

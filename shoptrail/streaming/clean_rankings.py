@@ -23,7 +23,13 @@ class CleanTopAds(AdLogJob):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str | None, blacklist: UserSet, threshold: int, ads: int, time_zone: str = "UTC"
+        self,
+        spark: SparkSession,
+        path: str | None,
+        blacklist: UserSet,
+        threshold: int,
+        ads: int,
+        time_zone: str = "UTC",
     ) -> None:
         super().__init__(spark, path, time_zone=time_zone)
         self.blacklist = blacklist

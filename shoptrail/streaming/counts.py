@@ -131,9 +131,8 @@ class AreaTopAds(AdLogJob):
         super().__init__(spark, path, serving, time_zone)
         self.ads = ads
         self.totals = CounterTable(self.store, "totals", AREA_AD_COLUMNS, ["click_count"], BY_DATE)
-        self.rankings = KeyedTable(
-            self.store, "rankings", "date date, area string", "store_key string, top_ads_json string", Layout("date", 64)
-        )
+        values = "store_key string, top_ads_json string"
+        self.rankings = KeyedTable(self.store, "rankings", "date date, area string", values, Layout("date", 64))
 
     def merge(self, batch: Batch) -> None:
         changes = self.totals.write(batch.rows.withColumn("click_count", F.lit(1)))

@@ -83,7 +83,8 @@ class ExpiringBans(AdLogJob):
             free = self._after(free, materialize(_latest(bans)), "left")
         if stored(bans).rows:
             self.bans.write(self._with_dropped(bans, records))
-        self.counted.write(free.groupBy(*COUNTER_KEYS).agg(F.min("arrival_us").alias("arrival_us"), *sums("click_count")))
+        since = F.min("arrival_us").alias("arrival_us")
+        self.counted.write(free.groupBy(*COUNTER_KEYS).agg(since, *sums("click_count")))
 
     def result(self) -> DataFrame:
         ban_start = F.timestamp_micros("start_us").alias("ban_start")

@@ -61,7 +61,8 @@ class BackfilledTotals(AdLogJob):
         )
         if offsets["lowest"] is None:
             return
-        reach = records.groupBy("log_partition").agg(F.min("log_offset").alias("low"), F.max("log_offset").alias("high"))
+        ends = F.min("log_offset").alias("low"), F.max("log_offset").alias("high")
+        reach = records.groupBy("log_partition").agg(*ends)
         old = lookup(self.seen.read(between=(offsets["lowest"] - 1, 2**63 - 1)), materialize(reach), ["log_partition"])
         old = materialize(old.where((F.col("last") >= F.col("low") - 1) & (F.col("first") <= F.col("high") + 1)))
 

@@ -182,7 +182,7 @@ class MergeJob(StreamJob):
 
 
 class AdLogJob(MergeJob):
-    """A merge job over ad clicks, whose days are those of ``time_zone``. Other records go to the folder ``malformed``."""
+    """A merge job over ad clicks, dated in ``time_zone``. Other records go to the folder ``malformed``."""
 
     FEED = AD_LOG
     FANS_OUT = True

@@ -68,7 +68,8 @@ class UnpaidOrders(MergeJob):
 
         second = F.col("second")
         settled = F.coalesce((second <= F.col("paid_until")) | (second >= F.col("paid_from")), F.lit(False))
-        changed = purchases.withColumn("second", F.explode("ordered")).select(*self.orders.keys, settled.alias("deleted"))
+        ordered = purchases.withColumn("second", F.explode("ordered"))
+        changed = ordered.select(*self.orders.keys, settled.alias("deleted"))
         run_out = self.orders.read(between=(before - self.limit, now - self.limit - 1))
         self.orders.write(
             changed.union(run_out.select(*self.orders.keys, F.lit(False)))

@@ -155,7 +155,9 @@ def test_markov_chances_on_a_chain_worked_by_hand(table):
 
 def test_markov_chances_on_a_large_chain_equal_matrix_powers(table, chance):
     size = 2_100
-    counts = [(state, target, chance.randint(1, 5), 0) for state in range(size) for target in chance.sample(range(size), 3)]
+    counts = [
+        (state, target, chance.randint(1, 5), 0) for state in range(size) for target in chance.sample(range(size), 3)
+    ]
     counts += [(state, None, 2, state % 3) for state in range(size)]
     moves, direct = np.zeros((size, size)), np.arange(size) % 3.0
     for state, target, count, _ in counts[:-size]:
@@ -165,7 +167,8 @@ def test_markov_chances_on_a_large_chain_equal_matrix_powers(table, chance):
         chances = (direct[:, None] + moves @ chances) / leaving
         chances[range(1, size), range(1, size)] = 0
     chain = MarkovChain(table(counts, "source int, target int, count bigint, successes bigint"))
-    assert_rows_equal(rows_of(chain.chances_when_blocked(0, 4)), [(state or None, chances[0, state]) for state in range(size)])
+    expected = [(state or None, chances[0, state]) for state in range(size)]
+    assert_rows_equal(rows_of(chain.chances_when_blocked(0, 4)), expected)
 
 
 def random_sets(chance: random.Random, owners: int, items: int, largest: int) -> dict[int, set[int]]:

@@ -59,7 +59,7 @@ def test_reports_on_an_example_worked_by_hand(spark, tmp_path, capsys):
 
 
 def test_every_page_is_printed(spark, tmp_path, capsys):
-    rows = [action(str(page), f"2019-03-01 10:00:0{second}", page_id=page) for page in range(1_200) for second in (0, 7)]
+    rows = [action(str(page), f"2019-03-01 10:00:0{at}", page_id=page) for page in range(1_200) for at in (0, 7)]
     report_page_dwell(spark, attach_actions(spark, add_file(tmp_path, ACTIONS, rows)))
     assert capsys.readouterr().out.count(" 7000\n") == 1_200
 

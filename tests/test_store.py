@@ -59,7 +59,8 @@ def test_a_merge_stays_within_its_partition_and_drops_deleted_rows(spark, tmp_pa
     table = KeyedTable(store, "last", "n int, key string", "value int", Layout("n", 10))
     for rows in ("('old', 1), ('gone', 11)", "('gone', 11), ('new', 12)"):
         with store.update():
-            table.write(values(spark, rows).selectExpr("*", "1 AS value", f"key = 'gone' AND {'new' in rows} AS deleted"))
+            deleted = (F.col("key") == "gone") & F.lit(store.open_version == 1)
+            table.write(values(spark, rows).withColumns({"value": F.lit(1), "deleted": deleted}))
     assert store.committed()["last"] == [(0, 0, "0000000000"), (1, 1, "0000000001-merged")]
     assert rows_of(spark.read.parquet(str(tmp_path / "last" / "0000000001-merged")).select("key")) == [("new",)]
 
