@@ -32,7 +32,7 @@ class UserProfiles:
 
         Every fact merges by minimum, maximum or sum, so a late row cannot overwrite a newer one.
         """
-        if not self.applied.read(where=F.col("delivery") == delivery).isEmpty():
+        if not self.applied.read().where(F.col("delivery") == delivery).isEmpty():
             return
         visits = materialize(_session_facts(actions))
         with self.store.update():

@@ -117,15 +117,15 @@ class AppendTable:
         ``between`` keeps those whose integer time lies in that closed range. An update sees its own write unless it
         asks for the content ``before_write``.
         """
-        folders, wanted = self.store.committed().get(self.name, []), F.lit(True)
+        history, wanted = self.store.committed().get(self.name, []), F.lit(True)
+        folders = history if before_write else self._current()
         if between:
             first, last = (time // self.layout.span for time in between)
             folders = [folder for folder in folders if first <= folder.period <= last]
             wanted = F.col(self.layout.time).between(*between)
-        if matching is not None and folders:
+        if matching is not None and history:
             periods, placed = self.layout.locate(matching, self.schema, {folder.period for folder in folders})
             folders, wanted = [folder for folder in folders if folder.period in periods], wanted & placed
-        folders = folders if before_write else folders + (self.written or [])
         rows = self._load(folders, wanted)
         if matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi").select(*self.schema.names)

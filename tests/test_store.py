@@ -91,7 +91,10 @@ def test_a_narrowed_read_finds_every_key_however_many_are_asked_for(spark, tmp_p
     table = AppendTable(store, "log", "time bigint, key string", Layout("time", 50, lookup=("time", "key")))
     rows = spark.range(6_000).selectExpr("id % 120 - 20 AS time", "string(id) AS key")
     with store.update():
-        table.write(rows)
+        table.write(rows.where("time < 50"))
+    with store.update():
+        table.write(rows.where("time >= 50"))
+        assert table.read(rows.where("int(key) < 120")).count() == 120
     for count in (0, 3, 390, 500):
         assert table.read(rows.where(f"int(key) < {count}")).count() == count
     assert table.read(between=(-1, 50)).count() == 52 * 50
