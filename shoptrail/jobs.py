@@ -39,6 +39,7 @@ from shoptrail.plans.search.keywords import (
     search_click_through,
     search_refinements,
 )
+from shoptrail.plans.search.suggestions import search_suggestions
 from shoptrail.plans.sessions.funnel import purchase_funnel
 from shoptrail.plans.sessions.robots import robot_sessions
 from shoptrail.plans.sessions.summary import session_length_distribution, session_sample, session_summary
@@ -62,6 +63,7 @@ from shoptrail.streaming.handover import stream_backfill_handover
 from shoptrail.streaming.lines import line_counts
 from shoptrail.streaming.live import live_feed_serving
 from shoptrail.streaming.matches import stream_ad_order_matches
+from shoptrail.streaming.release import blacklist_release
 from shoptrail.streaming.screening import approx_fraud_screen
 from shoptrail.streaming.trends import ad_click_trend, stream_event_time_trend
 from shoptrail.streaming.unpaid import stream_unpaid_orders
@@ -123,6 +125,7 @@ JOBS = (
     search_click_through,
     approx_frequent_keywords,
     search_refinements,
+    search_suggestions,
     # Ads
     ad_order_attribution,
     ad_removal_effects,
@@ -147,6 +150,7 @@ JOBS = (
     ad_blacklist_filter,
     stream_ad_dedup,
     ad_blacklist_enforced,
+    blacklist_release,
     ad_blacklist_detect,
     ad_user_click_counters,
     stream_click_bursts,

@@ -9,3 +9,4 @@ LATEST_WEEK = "2024-03-11"
 CHURN_START = "2024-03-04"
 STREAM_HANDOVER = "2024-03-15"
 FORECAST_DAY = "2024-03-17"
+BAN_REVIEW = "2024-03-14"

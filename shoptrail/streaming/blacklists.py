@@ -46,6 +46,21 @@ def offences(batch: Batch, threshold: int) -> DataFrame:
     return batch.state.where(F.col("user_id").isNotNull() & is_offence(threshold)).select(*COUNTER_KEYS, "click_count")
 
 
+def interval_counts(clicks: DataFrame) -> DataFrame:
+    """The ``click_count`` of each date, ad and user in each fixed interval of arrival time, by its ``interval_end``."""
+    interval_ms = BAN_INTERVAL_SECONDS * MILLIS
+    interval_end = F.timestamp_millis(floor_to(F.unix_millis("arrival_time"), interval_ms) + interval_ms)
+    return clicks.groupBy(*COUNTER_KEYS, interval_end.alias("interval_end")).agg(F.count("*").alias("click_count"))
+
+
+def before_bans(counts: DataFrame, bans: DataFrame, part_of: DataFrame) -> DataFrame:
+    """The interval counts that came before their user's ban, if any. ``bans`` is drawn from the table ``part_of``."""
+    marks = bans.select("user_id", "banned_at", F.lit(True).alias("banned"))
+    marked = lookup(counts, marks, ["user_id"], "left", part_of)
+    in_time = F.col("banned").isNull() | (F.col("interval_end") <= F.col("banned_at"))
+    return marked.where(in_time).select(*counts.columns)
+
+
 class OffenderDetection(AdLogJob):
     """Counts every click in Spark's keyed state and adds the users who reach the threshold to ``offenders``."""
 
@@ -145,7 +160,7 @@ class EnforcedBlacklist(AdLogJob):
     def merge(self, batch: Batch) -> None:
         standing, listing = materialize_measured(self._standing(), changes=F.count_if("changed"))
         counts, measured = materialize_measured(
-            _before_bans(self._interval_counts(batch), standing.where(~F.col("deleted")), standing),
+            before_bans(self._interval_counts(batch), standing.where(~F.col("deleted")), standing),
             offences=F.count("total"),
         )
         changes = standing.where("changed").select("user_id", "banned_at", "deleted")
@@ -153,7 +168,7 @@ class EnforcedBlacklist(AdLogJob):
             self.serving.withdraw(set_entries(changes.where("deleted"), BANNED_KEY, "user_id"))
         if measured["offences"]:
             offenders = materialize(self._offenders(counts))
-            counts = _before_bans(counts, offenders, offenders)
+            counts = before_bans(counts, offenders, offenders)
             changes = changes.unionByName(offenders, allowMissingColumns=True)
         if measured["offences"] or listing["changes"]:
             self.blacklist.write(changes)
@@ -191,11 +206,8 @@ class EnforcedBlacklist(AdLogJob):
 
     def _interval_counts(self, batch: Batch) -> DataFrame:
         """Each counter's clicks by interval, and its running ``total``, without an interval, if that is an offence."""
-        interval_ms = BAN_INTERVAL_SECONDS * MILLIS
-        interval_end = F.timestamp_millis(floor_to(F.unix_millis("arrival_time"), interval_ms) + interval_ms)
-        counts = batch.rows.groupBy(*COUNTER_KEYS, interval_end.alias("interval_end"))
         totals = offences(batch, self.threshold).withColumnRenamed("click_count", "total")
-        return counts.agg(F.count("*").alias("click_count")).unionByName(totals, allowMissingColumns=True)
+        return interval_counts(batch.rows).unionByName(totals, allowMissingColumns=True)
 
     def _offenders(self, counts: DataFrame) -> DataFrame:
         """The end of each user's first interval after which a total, less the clicks of later ones, is an offence."""
@@ -253,10 +265,3 @@ def ad_blacklist_enforced(
     """
     listed = optional_blacklist(spark, source, blacklist)
     return EnforcedBlacklist(spark, store, listed, threshold, serving, time_zone).run(source, schedule)
-
-
-def _before_bans(counts: DataFrame, bans: DataFrame, part_of: DataFrame) -> DataFrame:
-    marks = bans.select("user_id", "banned_at", F.lit(True).alias("banned"))
-    marked = lookup(counts, marks, ["user_id"], "left", part_of)
-    in_time = F.col("banned").isNull() | (F.col("interval_end") <= F.col("banned_at"))
-    return marked.where(in_time).select(*counts.columns)

@@ -28,6 +28,7 @@ from shoptrail.streaming.job import Schedule
 from shoptrail.streaming.lines import LineCounts, line_counts
 from shoptrail.streaming.live import live_feed_serving
 from shoptrail.streaming.matches import stream_ad_order_matches
+from shoptrail.streaming.release import blacklist_release
 from shoptrail.streaming.trends import ad_click_trend, stream_event_time_trend
 from shoptrail.streaming.unpaid import stream_unpaid_orders
 from tests.comparing import rows_of, sort_rows
@@ -267,6 +268,23 @@ def test_users_are_dropped_just_while_they_are_listed_or_in_the_served_set(spark
     assert recorded_content(tmp_path) == rows_of(job.blacklist.read()) == []
 
 
+def test_the_review_happens_once_and_the_served_set_decides_who_is_banned(spark, tmp_path):
+    serving = recording_store(tmp_path)
+    add_file(tmp_path, BLACKLIST, [{"user_id": "bystander"}])
+
+    def after(time: str, *users: str) -> list[tuple]:
+        source = add_file(tmp_path, AD_LOG, [click(time, user) for user in users])
+        return rows_of(blacklist_release(spark, source, str(tmp_path / "store"), threshold=2, serving=serving))
+
+    after("2024-03-14 10:00", "bystander", "robot", "robot")
+    assert recorded_content(tmp_path) == [("blacklist", "robot", None)]
+    pipeline = serving.connect().pipeline(False)
+    pipeline.sadd("blacklist", "bystander")
+    pipeline.srem("blacklist", "robot")
+    pipeline.execute()
+    assert after("2024-03-15", "bystander", "robot") == [("bystander", True, 1, 1, True), ("robot", False, 3, 0, False)]
+
+
 def test_the_filter_drops_the_users_that_enforcement_has_banned(spark, tmp_path):
     source, store = three_batches_of_clicks(tmp_path), tmp_path / "bans"
     EnforcedBlacklist(spark, str(store)).run(source)
