@@ -50,8 +50,11 @@ def _example(draw: random.Random, words: Sequence[str], is_secret: bool) -> dict
     value, names = _secret(draw, words) if is_secret else _look_alike(draw, words)
     name = draw.choice(draw.choice(names))
     lead = name if "://" in name else draw.choice(_ASSIGNMENTS).format(name) if name else ""
-    before = " ".join(draw.choices(words, k=draw.randrange(6))) + draw.choice(" \n") + lead
-    after = (lead[-1] if lead.endswith(("'", '"')) else "") + draw.choice(" \n") + " ".join(draw.choices(words, k=4))
+    # Words that speak for the other verdict also stand nearby, so that the value's own name is what decides.
+    misleading = [*_BENIGN_NAMES, "example"] if is_secret else _SECRET_NAMES if name in _BENIGN_NAMES else words
+    context = [draw.choice(misleading if draw.random() < 0.15 else words) for _ in range(9)]
+    before = " ".join(context[: draw.randrange(6)]) + draw.choice("  \n") + lead
+    after = (lead[-1] if lead.endswith(("'", '"')) else "") + draw.choice("  \n") + " ".join(context[5:])
     path = draw.choice(_HARMLESS_PATHS if draw.random() < (0.05 if is_secret else 0.25) else _PATHS)
     return Finding(value, before[-CONTEXT_CHARS:], after[:CONTEXT_CHARS], path)._asdict() | {"is_secret": is_secret}
 

@@ -21,6 +21,7 @@ def made_up(length: int, alphabet: str = string.ascii_letters + string.digits) -
 HEX = "0123456789abcdef"
 SECRETS = [
     ('token = "{}"', made_up(40, HEX)),
+    ('ann@example.com token = "{}" id', made_up(40, HEX)),
     ("é🙂 {} and so on", "AKIA" + made_up(16, string.ascii_uppercase + string.digits)),
     ("export GITHUB_TOKEN={}", "ghp_" + made_up(36)),
     ("password: {}", "Tr0ub4dor" + made_up(4)),
