@@ -25,6 +25,7 @@ from shoptrail.sources.tables import read_folders
 
 MERGE_FACTOR = 16
 ROWS_PER_PAGE = 1_024
+_LAST_WRITE = "/last_write"
 
 
 class Folder(NamedTuple):
@@ -68,6 +69,7 @@ class Store:
             yield
             before, after = self.committed(), {table.name: table.finish() for table in self.tables}
             self._superseded[version] = [path for table in self.tables for path in table.outdated(after[table.name])]
+            after |= {table.name + _LAST_WRITE: table.written or [] for table in self.tables}
             listing = self.own_paths.claim(self.spark, self._marker(version) + ".json")
             files.write_text(self.spark, listing, json.dumps(before | after))
             files.touch(self.spark, self.own_paths.claim(self.spark, self._marker(version)))
@@ -133,8 +135,7 @@ class AppendTable:
 
     def last_write(self) -> DataFrame:
         """What the newest committed version wrote."""
-        parent = _parent(self.store.next_version() - 1)
-        return self._present(self._load([Folder(period, 0, parent) for period in self._periods(parent)]))
+        return self._present(self._load(self.store.committed().get(self.name + _LAST_WRITE, [])))
 
     def finish(self) -> list[Folder]:
         """Merge the folders whose turn it is, each partition on its own, and return the table's folders."""
@@ -173,10 +174,6 @@ class AppendTable:
     def _path_of(self, folder: Folder) -> str:
         return files.join(self.path, folder.parent, f"period={folder.period}")
 
-    def _periods(self, parent: str) -> list[int]:
-        names = files.list_names(self.store.spark, files.join(self.path, parent))
-        return [int(name.removeprefix("period=")) for name in names if name.startswith("period=")]
-
     def _save(self, rows: DataFrame, parent: str) -> list[int]:
         rows, order, options = rows.to(self.schema), self.keys, {}
         if self.layout.lookup:
@@ -192,7 +189,8 @@ class AppendTable:
         rows = rows.withColumn("period", self.layout.period(self.schema)).sortWithinPartitions("period", *order)
         path = self.store.own_paths.claim(self.store.spark, files.join(self.path, parent))
         rows.write.options(**options).parquet(path, mode="overwrite", partitionBy="period")
-        return self._periods(parent)
+        names = files.list_names(self.store.spark, path)
+        return [int(name.removeprefix("period=")) for name in names if name.startswith("period=")]
 
     def _load(self, folders: Sequence[Folder], wanted: Column | None = None) -> DataFrame:
         schema = StructType(list(self.schema)).add("_place", "long")

@@ -77,8 +77,8 @@ class ExpiringBans(AdLogJob):
         free = materialize(self._after(records, running, "left"))
         at_risk = materialize(batch.state.select(*COUNTER_KEYS).intersect(free.select(*COUNTER_KEYS).distinct()))
 
-        bans, rounds = running, (arrival["last"] - arrival["first"]) // self.ban_us + 1
-        if stored(at_risk).rows and (new := list(self._new_bans(free, at_risk, rounds))):
+        bans, most_in_a_row = running, (arrival["last"] - arrival["first"]) // self.ban_us + 1
+        if stored(at_risk).rows and (new := list(self._new_bans(free, at_risk, most_in_a_row))):
             bans = materialize(reduce(DataFrame.unionByName, new, running))
             free = self._after(free, materialize(_latest(bans)), "left")
         if stored(bans).rows:
@@ -90,13 +90,13 @@ class ExpiringBans(AdLogJob):
         ban_start = F.timestamp_micros("start_us").alias("ban_start")
         return self.bans.read().select("user_id", ban_start, "ad_id", "dropped_count")
 
-    def _new_bans(self, free: DataFrame, at_risk: DataFrame, rounds: int) -> Iterator[DataFrame]:
+    def _new_bans(self, free: DataFrame, at_risk: DataFrame, most_in_a_row: int) -> Iterator[DataFrame]:
         """Yield each user's first new ban, then their second, and so on."""
         past_bans = materialize(_latest(self.bans.read(at_risk.select("user_id"))))
         carried = self._after(self.counted.read(at_risk), past_bans, "left")
         fresh = lookup(free, at_risk, COUNTER_KEYS, "left_semi")
         counted = clicks = materialize(fresh.unionByName(carried, allowMissingColumns=True))
-        for _ in range(rounds):
+        for _ in range(most_in_a_row):
             bans = materialize(self._first_bans(counted))
             if not stored(bans).rows:
                 return
