@@ -30,7 +30,7 @@ from shoptrail.llm.parity_sketch import Pigeonholes, ShingleSets
 from shoptrail.llm.sieve import Sieve, one_of_each, without_rows
 from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.joins import each_below, lookup
-from shoptrail.workspace import materialize, materialize_measured
+from shoptrail.workspace import discard, materialize, materialize_measured
 
 SHINGLES_PER_SHARD = 2_000_000
 SHINGLES_PER_TILE = 300_000
@@ -84,8 +84,10 @@ def _classified(documents: DataFrame, width: int, threshold: float) -> DataFrame
     entries = entries.withColumn("entry", F.col("set_id") + F.col("guest"))
 
     shared = _shared_blocks(texts, tasks, (measured["shingles"] or 0) // SHINGLES_PER_SHARD + 1)
-    links = materialize(_verified_links(texts, _probes(shared, entries), tasks))
+    probes = _probes(shared, entries)
+    links = materialize(_verified_links(texts, probes, tasks))
     classes = lookup(members, _classes(sets, links), ["set_id"], "left")
+    discard(sets, probes, links)
     return classes.withColumn("first", F.coalesce("first", itself)).fillna({"n_links": 0})
 
 
@@ -124,7 +126,9 @@ def _probes(shared: DataFrame, entries: DataFrame) -> DataFrame:
     )
     band = F.length(F.bin("n_shingles")) + F.col("guest")
     details = entries.select("entry", "row_key", "copies", "n_shingles", band.alias("band"))
-    return materialize(probes.join(details, "entry"))
+    probes = materialize(probes.join(details, "entry"))
+    discard(open_entries, buckets, chosen, leaders)
+    return probes
 
 
 def _verified_links(texts: DataFrame, probes: DataFrame, tasks: "_Tasks") -> DataFrame:

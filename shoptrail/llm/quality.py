@@ -7,7 +7,7 @@ Estimator" (2017). The prior comes from the best-bin estimator of Garg et al., "
 Learning" (2021).
 
 Every unlabelled document takes part. The corpus is dealt into random shards, each task descends on its shard, and the
-weights are averaged between rounds.
+weights are averaged between epochs.
 """
 
 from dataclasses import dataclass
@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from shoptrail.llm.batches import Columns, list_array, map_groups, text_function
 from shoptrail.llm.corpus import in_fold, read_corpus_table, row_key
 from shoptrail.llm.text_signals import SIGNALS, text_signals
-from shoptrail.workspace import materialize_measured
+from shoptrail.workspace import discard, materialize_measured
 
 RAMPS = 8
 ROWS_PER_SHARD = 20_000
-ROUNDS = 2
-STEPS_PER_ROUND = 150
+EPOCHS = 2
+STEPS_PER_EPOCH = 150
 LEARNING_RATE = 0.1
 # Weight decay, as a number of trusted documents: the fewer there are, the smoother the model has to be.
 SMOOTHING = 0.1
@@ -66,17 +66,16 @@ def fit_quality(documents: DataFrame, trusted: DataFrame, max_trusted: int = 20_
     )
     sample = unlabelled.join(trusted.select("doc_id").distinct(), "doc_id").orderBy("row_key").limit(max_trusted)
     positives = _matrix(sample.toArrow())
-    weights = np.zeros(len(SIGNALS) * RAMPS + 1)
-    if len(positives) < 3:
-        return QualityModel(weights, 1.0)
-
-    shards = unlabelled.withColumn("shard", F.pmod("row_key", -(-measured["texts"] // ROWS_PER_SHARD)))
-    # With an even prior the model ranks texts by how trusted they look. A third of the trusted ones judge it.
-    judges = np.arange(len(positives)) % 3 == 0
-    ranking = _train_round(shards, positives[~judges], QualityModel(weights, 0.5))
-    model = QualityModel(ranking.weights, _estimate_prior(shards, positives[judges], ranking))
-    for _ in range(ROUNDS):
-        model = _train_round(shards, positives, model)
+    model = QualityModel(np.zeros(len(SIGNALS) * RAMPS + 1), 0.5)
+    if len(positives) >= 3:
+        shards = unlabelled.withColumn("shard", F.pmod("row_key", -(-measured["texts"] // ROWS_PER_SHARD)))
+        # With an even prior the model ranks texts by how trusted they look. The true prior is read off that ranking.
+        held_back = np.arange(len(positives)) % 3 == 0
+        ranking = _train_epoch(shards, positives[~held_back], model)
+        model = QualityModel(ranking.weights, _estimate_prior(shards, positives[held_back], ranking))
+        for _ in range(EPOCHS):
+            model = _train_epoch(shards, positives, model)
+    discard(unlabelled)
     return model
 
 
@@ -118,7 +117,7 @@ def risk_gradient(weights: np.ndarray, positives: np.ndarray, unlabelled: np.nda
     return from_unlabelled - prior * np.ones_like(on_positives) @ positives / len(positives)
 
 
-def _train_round(shards: DataFrame, positives: np.ndarray, model: QualityModel) -> QualityModel:
+def _train_epoch(shards: DataFrame, positives: np.ndarray, model: QualityModel) -> QualityModel:
     """Run Adam on every shard from the same weights, and average the results by the shards' sizes."""
 
     def descend(shard: pa.Table) -> Columns:
@@ -130,12 +129,12 @@ def _train_round(shards: DataFrame, positives: np.ndarray, model: QualityModel)
         unlabelled[:, 1:] -= centre
         weights[0] += weights[1:] @ centre
         momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
-        for step in range(1, STEPS_PER_ROUND + 1):
+        for step in range(1, STEPS_PER_EPOCH + 1):
             gradient = risk_gradient(weights, trusted, unlabelled, model.prior)
             gradient[1:] += (SMOOTHING / len(trusted) + 1e-4) * weights[1:]
             momentum += 0.1 * (gradient - momentum)
             energy += 0.01 * (gradient**2 - energy)
-            rate = LEARNING_RATE * (1 - step / STEPS_PER_ROUND)
+            rate = LEARNING_RATE * (1 - step / STEPS_PER_EPOCH)
             weights -= rate * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-3)
         weights[0] -= weights[1:] @ centre
         return np.arange(len(weights)), weights.astype(float), np.full(len(weights), len(shard))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.batches import Columns, byte_sizes, map_texts
 from shoptrail.llm.corpus import whole_text
 from shoptrail.llm.words import plain_words
-from shoptrail.workspace import materialize
+from shoptrail.workspace import discard, materialize
 
 CONTEXT_CHARS = 48
 WORD_LENGTHS = range(16, 3, -1)
@@ -104,6 +104,7 @@ def learn_language(documents: DataFrame, dictionary_size: int = 50_000) -> Langu
     dictionary = spelled.orderBy(F.desc("uses"), "text").limit(dictionary_size).toArrow()["text"].to_pylist()
 
     pairs = map_texts(words, _transition_counts, "pair long, uses double").groupBy("pair").sum("uses").toArrow()
+    discard(words)
     counts = np.full((256, 256), 0.01)
     counts.ravel()[pairs[0].to_numpy()] += pairs[1].to_numpy()
     return Language(frozenset(dictionary), np.log2(counts.sum(axis=1, keepdims=True) / counts).astype(np.float32))

@@ -17,7 +17,7 @@ from shoptrail.llm.batches import Columns, byte_sizes, list_array, map_texts, te
 from shoptrail.llm.corpus import in_fold, read_corpus_table
 from shoptrail.llm.lexicon import STARTER_LEXICON, Lexicon, fold, fold_words
 from shoptrail.llm.words import Words, spaced_words
-from shoptrail.workspace import materialize_measured
+from shoptrail.workspace import discard, materialize_measured
 
 PIVOT_WORDS = 100
 STEM_LENGTHS = (4, 5, 7)
@@ -87,7 +87,9 @@ def fit_lexicon(
     if sizes["toxic"] and sizes["toxic"] < sizes["total"]:
         telling = _telling_terms(examples, sizes["toxic"] / sizes["total"], sizes["total"], max_new_terms)
         weights = dict.fromkeys(telling, NEW_TERM_WEIGHT) | weights
-    return _refit(examples, Lexicon(weights, starter.exceptions))
+    lexicon = _refit(examples, Lexicon(weights, starter.exceptions))
+    discard(examples)
+    return lexicon
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
