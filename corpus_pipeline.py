@@ -14,7 +14,8 @@ from shoptrail.llm.packing import checked_plan
 from shoptrail.llm.quality import fit_quality, keep_good, trusted_documents
 from shoptrail.llm.secret_scan import corpus_secret_filter, redact_secrets
 from shoptrail.llm.tokens import load_tokenizer
-from shoptrail.workspace import materialize
+from shoptrail.sinks.tables import replace_table
+from shoptrail.workspace import new_folder, temporary_intermediates
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,6 +58,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a data folder's documents. Each result is written to the shared folder and read again."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with temporary_intermediates(spark):
+            docs = replace_table(stage(spark, docs, sf_dir), new_folder(spark, name))
     return docs
