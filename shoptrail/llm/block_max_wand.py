@@ -21,7 +21,7 @@ from shoptrail.llm.batches import balanced_slices, ranges, run_offsets
 # Scores are rounded, so that equal documents tie in whatever order their terms were added.
 DECIMALS = 6
 # A list is long if it touches this share of the pairs of a query and a document. Then a matrix product is faster.
-LONG_LIST_SHARE = 0.004
+LONG_LIST_SHARE = 0.01
 MAX_LONG_LISTS = 2_048
 PAIRS_PER_STEP = 1 << 17
 
@@ -47,7 +47,8 @@ class PostingLists:
     def matrix(self, lists: np.ndarray, holders: int) -> np.ndarray:
         """The weights of some lists, with a row for each list and a column for each holder."""
         places, matrix = self.postings(lists), np.zeros(len(lists) * holders)
-        matrix[np.repeat(np.arange(len(lists)) * holders, self.sizes[lists]) + self.holders[places]] = self.weights[places]
+        row_starts = np.repeat(np.arange(len(lists)) * holders, self.sizes[lists])
+        matrix[row_starts + self.holders[places]] = self.weights[places]
         return matrix.reshape(len(lists), holders)
 
 
@@ -84,7 +85,8 @@ class ShardSearch:
 
         read = live[users]
         row_starts = (np.cumsum(live) - 1)[users[read]] * len(doc_ids)
-        live, lists, weights = np.flatnonzero(live), lists[read], weights[read]
+        # Unpickled arrays have a copy of their dtype, with which ``add.at`` takes a path that is thirty times slower.
+        live, lists, weights = np.flatnonzero(live), lists[read], weights[read].view(float)
         scores, sizes = np.zeros((len(live), len(doc_ids))), block.sizes[lists]
         for step in balanced_slices(sizes, PAIRS_PER_STEP):
             postings = block.postings(lists[step])

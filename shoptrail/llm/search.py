@@ -3,7 +3,7 @@
 Each input partition becomes a shard where it lies, so the corpus is never shuffled. Document frequencies and the mean
 length are those of the whole corpus, which makes the scores of all shards comparable and their merge exact.
 
-Queries are broadcast in groups of bounded size. A group searches a few shards first and eight times as many in each
+Queries are broadcast in passes of bounded size. A pass searches a few shards first and eight times as many in each
 later wave. The k-th best score so far primes the next wave, which prunes from its first block and returns few rows.
 """
 
@@ -11,12 +11,15 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoptrail.llm.batches import Columns, list_array, map_texts, offsets_of, ranges, run_offsets
 from shoptrail.llm.block_max_wand import PostingLists, ShardSearch
@@ -30,6 +33,7 @@ from shoptrail.workspace import discard, materialize, materialize_measured, stor
 INDEX_BATCH_BYTES = 12 << 20
 QUERIES_PER_GROUP = 2_048
 POSTINGS_PER_GROUP = 800_000
+GROUPS_PER_PASS = 4
 WAVE_GROWTH = 8
 
 _BLOCKS = (
@@ -48,6 +52,13 @@ class SearchIndex:
     shards: int
 
 
+class _QueryGroup(NamedTuple):
+    """As many queries as are scored against a block at once."""
+
+    ids: pa.Array
+    lists: PostingLists
+
+
 def build_index(documents: DataFrame, k1: float = 1.2, b: float = 0.75, docs_per_block: int = 512) -> SearchIndex:
     """Index the whole texts. Terms are runs of letters and digits, whatever their case.
 
@@ -84,11 +95,10 @@ def search(index: SearchIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     weighted = materialize(weighted.select("row_key", "query_id", "term", "weight"))
     discard(terms)
 
-    found = []
-    for group in range(groups):
-        postings = weighted.where(F.pmod("row_key", groups) == group).toArrow().sort_by("term")
-        if len(postings):
-            found.append(stored(_search_group(index, postings, k)).path)
+    postings = (weighted.where(F.pmod("row_key", groups) == group).toArrow() for group in range(groups))
+    passes = batched(map(_invert, filter(len, postings)), GROUPS_PER_PASS)
+    found = [stored(_search_pass(index, each, k)).path for each in passes]
+    discard(weighted)
     return read_folders(queries.sparkSession, found, "query_id long, rank int, doc_id long, score double")
 
 
@@ -99,38 +109,50 @@ def similar_documents(spark: SparkSession, data_dir: str, every: int = 20, k: in
     return search(build_index(documents), queries, k)
 
 
-def _search_group(index: SearchIndex, postings: pa.Table, k: int) -> DataFrame:
+def _invert(postings: pa.Table) -> _QueryGroup:
+    postings = postings.sort_by([("term", "ascending"), ("row_key", "ascending")])
     _, first, holders = np.unique(postings["row_key"].to_numpy(), return_index=True, return_inverse=True)
     terms = postings["term"].to_numpy()
     offsets = run_offsets(terms)
     lists = PostingLists(terms[offsets[:-1]], offsets, holders.astype(np.int32), postings["weight"].to_numpy())
-    group = index.blocks.sparkSession.sparkContext.broadcast((postings["query_id"].take(first).combine_chunks(), lists))
+    return _QueryGroup(postings["query_id"].take(first).combine_chunks(), lists)
+
 
-    best, floors, searched = None, np.zeros(len(first)), F.lit(False)
+def _search_pass(index: SearchIndex, groups: tuple[_QueryGroup, ...], k: int) -> DataFrame:
+    """Read the index once for some groups. ``query`` numbers the queries of all of them."""
+    shared = index.blocks.sparkSession.sparkContext.broadcast(groups)
+    earlier, floors, searched = None, np.zeros(sum(len(group.ids) for group in groups)), F.lit(False)
     for level in reversed(range(max(1, round(math.log(index.shards, WAVE_GROWTH))))):
         reached = F.col("shard") % WAVE_GROWTH**level == 0
-        in_shard = partial(_search_shard, group=group, floors=floors.copy(), k=k)
-        hits = index.blocks.where(reached & ~searched).mapInArrow(in_shard, "query long, query_id long, doc_id long, score double")
-        earlier, searched = [] if best is None else [best], reached
-        hits = hits.union(best.drop("rank")) if earlier else hits
+        in_shard = partial(_search_shard, groups=shared, floors=floors.copy(), k=k)
+        hits = index.blocks.where(reached & ~searched).mapInArrow(in_shard, from_arrow_schema(_HITS))
+        hits = hits if earlier is None else hits.union(earlier.drop("rank"))
         best = materialize(top_n_per_group(hits, ["query"], [F.desc("score"), "doc_id"], k))
-        discard(*earlier)
+        if earlier is not None:
+            discard(earlier)
         if level:
             last = best.where(F.col("rank") == k).toArrow()
             floors[last["query"].to_numpy()] = last["score"].to_numpy()
-    group.destroy()
+        earlier, searched = best, reached
+    shared.destroy()
     return best
 
 
-def _search_shard(batches: Iterable[pa.RecordBatch], group: Broadcast, floors: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
-    query_ids, queries = group.value
-    found = ShardSearch(queries, floors, k)
+def _search_shard(
+    batches: Iterable[pa.RecordBatch], groups: Broadcast, floors: np.ndarray, k: int
+) -> Iterator[pa.RecordBatch]:
+    starts = offsets_of([len(group.ids) for group in groups.value])
+    searches = [ShardSearch(group.lists, own, k) for group, own in zip(groups.value, np.split(floors, starts[1:]))]
     for batch in batches:
         for row in zip(*batch.drop_columns("shard").columns):
             doc_ids, norms, terms, sizes, maxima, docs, counts = (cell.values.to_numpy() for cell in row)
             docs = docs.astype(np.int64)
-            found.visit(doc_ids, PostingLists(terms, offsets_of(sizes), docs, counts / (counts + norms[docs])), maxima)
-    yield pa.record_batch([found.query, query_ids.take(found.query), found.doc_id, found.score], schema=_HITS)
+            block = PostingLists(terms, offsets_of(sizes), docs, counts / (counts + norms[docs]))
+            for found in searches:
+                found.visit(doc_ids, block, maxima)
+    for start, group, found in zip(starts, groups.value, searches):
+        columns = [start + found.query, group.ids.take(found.query), found.doc_id, found.score]
+        yield pa.record_batch(columns, schema=_HITS)
 
 
 def _term_statistics(batch: pa.RecordBatch) -> Iterator[Columns]:
