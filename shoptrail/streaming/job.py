@@ -2,8 +2,8 @@
 
 import datetime as dt
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail import files
+from shoptrail.settings import default_settings
 from shoptrail.sinks.keyvalue import KeyValueStore
 from shoptrail.sinks.store import Store
 from shoptrail.sources.ad_log import decode_records
@@ -92,7 +93,7 @@ class StreamJob(ABC):
     def _execute(self, source: str, schedule: Schedule) -> None:
         with ExitStack() as running:
             queries = []
-            with _default_settings(self.spark, STATE_SETTINGS):
+            with default_settings(self.spark, STATE_SETTINGS):
                 for name, writer in self.writers(source, schedule.batch_limit).items():
                     checkpoint = files.join(self.path, "_checkpoints", name)
                     queries.append(_triggered(writer, schedule).option("checkpointLocation", checkpoint).start())
@@ -230,16 +231,3 @@ def _has_caught_up(query: StreamingQuery, moment: dt.datetime) -> bool:
     """A trigger that began after ``moment`` and has reported saw everything received until then."""
     progress = query.lastProgress
     return progress is not None and dt.datetime.fromisoformat(progress.timestamp) > moment
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A query keeps those it was started with."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
