@@ -27,6 +27,7 @@ from shoptrail.llm.corpus import keyed_texts, read_corpus_table
 from shoptrail.llm.words import plain_words
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_n_per_group
+from shoptrail.settings import default_settings
 from shoptrail.sources.tables import read_folders
 from shoptrail.workspace import discard, materialize, materialize_measured, stored
 
@@ -36,6 +37,14 @@ POSTINGS_PER_GROUP = 800_000
 GROUPS_PER_PASS = 4
 WAVE_GROWTH = 8
 
+# A block is one row of about a megabyte. By default, a task would write, read and hand to Python a shard at a time.
+_FEW_BLOCKS_AT_ONCE = {
+    "parquet.block.size": str(4 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
+_SMALL_TRANSFERS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(INDEX_BATCH_BYTES * 7 // 8)}
+
 _BLOCKS = (
     "doc_ids array<long>, norms array<double>, terms array<long>, sizes array<int>, maxima array<float>, "
     "docs array<short>, counts array<int>"
@@ -65,16 +74,17 @@ def build_index(documents: DataFrame, k1: float = 1.2, b: float = 0.75, docs_per
     Every row with an id is a document, so a repeated row counts and is found twice. A null text is a document of no
     words. Rows without an id could not be reported, and are left out. Smaller blocks prune more, but cost more each.
     """
-    texts = keyed_texts(documents).where(F.col("doc_id").isNotNull()).drop("row_key")
+    spark, texts = documents.sparkSession, keyed_texts(documents).where(F.col("doc_id").isNotNull()).drop("row_key")
     counts = map_texts(texts, _term_statistics, "term long, holders long, uses long", INDEX_BATCH_BYTES)
-    counts, totals = materialize_measured(
-        counts.groupBy("term").agg(F.sum("holders").alias("holders"), F.sum("uses").alias("uses")), words=F.sum("uses")
-    )
+    counts = counts.groupBy("term").agg(F.sum("holders").alias("holders"), F.sum("uses").alias("uses"))
+    with default_settings(spark, _SMALL_TRANSFERS):
+        counts, totals = materialize_measured(counts, words=F.sum("uses"))
     size = texts.count()
     mean_length = (totals["words"] or 1) / max(size, 1)
     index_batch = partial(_index_blocks, k1=k1, b=b, mean_length=mean_length, size=docs_per_block)
     blocks = map_texts(texts, index_batch, _BLOCKS, INDEX_BATCH_BYTES).withColumn("shard", F.spark_partition_id())
-    blocks, built = materialize_measured(blocks, last_shard=F.max("shard"))
+    with default_settings(spark, _SMALL_TRANSFERS | _FEW_BLOCKS_AT_ONCE):
+        blocks, built = materialize_measured(blocks, last_shard=F.max("shard"))
     idf = F.log1p((size - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     return SearchIndex(counts.select("term", (idf * (k1 + 1)).alias("idf")), blocks, (built["last_shard"] or 0) + 1)
 
@@ -97,7 +107,8 @@ def search(index: SearchIndex, queries: DataFrame, k: int = 10) -> DataFrame:
 
     postings = (weighted.where(F.pmod("row_key", groups) == group).toArrow() for group in range(groups))
     passes = batched(map(_invert, filter(len, postings)), GROUPS_PER_PASS)
-    found = [stored(_search_pass(index, each, k)).path for each in passes]
+    with default_settings(queries.sparkSession, _SMALL_TRANSFERS):
+        found = [stored(_search_pass(index, each, k)).path for each in passes]
     discard(weighted)
     return read_folders(queries.sparkSession, found, "query_id long, rank int, doc_id long, score double")
 
