@@ -13,17 +13,18 @@ of a block for all queries in a few array operations:
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
-from shoptrail.llm.batches import balanced_slices, ranges, run_offsets
+from shoptrail.llm.batches import ranges, run_offsets
 
 # Scores are rounded, so that equal documents tie in whatever order their terms were added.
 DECIMALS = 6
 # A list is long if it touches this share of the pairs of a query and a document. Then a matrix product is faster.
-LONG_LIST_SHARE = 0.01
+LONG_LIST_SHARE = 0.004
 MAX_LONG_LISTS = 2_048
-PAIRS_PER_STEP = 1 << 17
+PAIRS_PER_STEP = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,18 @@ class PostingLists:
         matrix[row_starts + self.holders[places]] = self.weights[places]
         return matrix.reshape(len(lists), holders)
 
+    def add_to(self, scores: np.ndarray, rows: np.ndarray, lists: np.ndarray, factors: np.ndarray) -> None:
+        """Add a multiple of each list to a row of ``scores``. Adjoining lists of one length are added at once."""
+        starts, sizes, row_starts = self.offsets.take(lists), self.sizes.take(lists), rows * scores.shape[1]
+        for first, end in pairwise(run_offsets(sizes).tolist()):
+            depths, at_once = np.arange(sizes[first])[:, None], PAIRS_PER_STEP // sizes[first] + 1
+            for step in (slice(start, min(start + at_once, end)) for start in range(first, end, at_once)):
+                postings = starts[step] + depths
+                cells, amounts = self.holders.take(postings), self.weights.take(postings)
+                cells += row_starts[step]
+                amounts *= factors[step]
+                np.add.at(scores.ravel(), cells.ravel(), amounts.ravel())
+
 
 class ShardSearch:
     """The best documents of each query among the blocks visited so far.
@@ -68,6 +81,7 @@ class ShardSearch:
         queries, count = self.queries, len(self.thresholds)
         places = np.searchsorted(queries.terms, block.terms).clip(max=len(queries.terms) - 1)
         held = np.flatnonzero(queries.terms[places] == block.terms)
+        held = held[np.argsort(block.sizes[held])]
         asked = places[held]
         pairs = queries.sizes[asked] * block.sizes[held]
         least_long = LONG_LIST_SHARE * count * len(doc_ids)
@@ -78,26 +92,22 @@ class ShardSearch:
         long_weights = queries.matrix(asked[long], count)
         long_bounds = maxima[held[long]] @ long_weights
         uses = queries.postings(asked[~long])
-        users, weights = queries.holders[uses], queries.weights[uses]
+        users, weights = queries.holders.take(uses), queries.weights.take(uses)
         lists = np.repeat(held[~long], queries.sizes[asked[~long]])
         needed = np.maximum(self.thresholds - 10.0**-DECIMALS, np.finfo(float).tiny)
-        live = long_bounds + np.bincount(users, weights * maxima[lists], count) >= needed
-
-        read = live[users]
-        row_starts = (np.cumsum(live) - 1)[users[read]] * len(doc_ids)
-        # Unpickled arrays have a copy of their dtype, with which ``add.at`` takes a path that is thirty times slower.
-        live, lists, weights = np.flatnonzero(live), lists[read], weights[read].view(float)
-        scores, sizes = np.zeros((len(live), len(doc_ids))), block.sizes[lists]
-        for step in balanced_slices(sizes, PAIRS_PER_STEP):
-            postings = block.postings(lists[step])
-            cells = np.repeat(row_starts[step], sizes[step]) + block.holders[postings]
-            np.add.at(scores.ravel(), cells, np.repeat(weights[step], sizes[step]) * block.weights[postings])
+        live = long_bounds + np.bincount(users, weights * maxima.take(lists), count) >= needed
+
+        read = np.flatnonzero(live.take(users))
+        rows, live = (np.cumsum(live) - 1).take(users.take(read)), np.flatnonzero(live)
+        scores = np.zeros((len(live), len(doc_ids)))
+        block.add_to(scores, rows, lists.take(read), weights.take(read))
 
         pivots = scores >= (needed - long_bounds)[live, None]
         rows, docs = np.flatnonzero(pivots.any(axis=1)), np.flatnonzero(pivots.any(axis=0))
         if len(rows):
             long_lists = block.matrix(held[long], len(doc_ids)).take(docs, axis=1)
-            scores = scores[rows].take(docs, axis=1) + long_weights.take(live[rows], axis=1).T @ long_lists
+            scores = scores[rows].take(docs, axis=1)
+            scores += long_weights.take(live[rows], axis=1).T @ long_lists
             self.evaluated += scores.size
             self._admit(live[rows], doc_ids[docs], scores, needed[live[rows]])
 
@@ -111,9 +121,11 @@ class ShardSearch:
         query, doc_id = np.append(self.query, queries[rows]), np.append(self.doc_id, doc_ids[docs])
         score = np.append(self.score, scores[rows, docs].round(DECIMALS))
 
-        order = np.lexsort((doc_id, -score, query))
+        contested = np.isin(query, queries[rows], kind="table")
+        order = np.flatnonzero(contested)
+        order = order[np.lexsort((doc_id[order], -score[order], query[order]))]
         sizes = np.diff(run_offsets(query[order]))
         ranks = ranges(np.ones_like(sizes), sizes)
-        kept, last = order[ranks <= self.k], order[ranks == self.k]
+        kept, last = np.append(np.flatnonzero(~contested), order[ranks <= self.k]), order[ranks == self.k]
         self.query, self.doc_id, self.score = query[kept], doc_id[kept], score[kept]
         self.thresholds[query[last]] = np.maximum(self.thresholds[query[last]], score[last])

@@ -3,8 +3,9 @@
 Each input partition becomes a shard where it lies, so the corpus is never shuffled. Document frequencies and the mean
 length are those of the whole corpus, which makes the scores of all shards comparable and their merge exact.
 
-Queries are broadcast in passes of bounded size. A pass searches a few shards first and eight times as many in each
-later wave. The k-th best score so far primes the next wave, which prunes from its first block and returns few rows.
+The distinct query texts are broadcast in passes of bounded size. A pass searches a few shards first and eight times as
+many in each later wave. The k-th best score so far primes the next wave, which prunes from its first block and returns
+few rows.
 """
 
 import math
@@ -49,7 +50,7 @@ _BLOCKS = (
     "doc_ids array<long>, norms array<double>, terms array<long>, sizes array<int>, maxima array<float>, "
     "docs array<short>, counts array<int>"
 )
-_HITS = pa.schema({"query": pa.int64(), "query_id": pa.int64(), "doc_id": pa.int64(), "score": pa.float64()})
+_HITS = pa.schema({"query": pa.int64(), "text_key": pa.int64(), "doc_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ class SearchIndex:
 class _QueryGroup(NamedTuple):
     """As many queries as are scored against a block at once."""
 
-    ids: pa.Array
+    keys: pa.Array
     lists: PostingLists
 
 
@@ -93,24 +94,20 @@ def search(index: SearchIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     """Give ``query_id``, ``rank``, ``doc_id`` and ``score`` of the k best documents for each ``query_id`` and ``text``.
 
     A term counts as often as the query has it. Scores have six decimals, and ties go to the smaller id. Documents that
-    share no term with a query are not listed, so a null or empty query has no rows. Repeated queries are answered once.
+    share no term with a query are not listed, so a null or empty query has no rows. Repeated rows are answered once,
+    and a text is searched for once however many ids ask for it. A null id is reported as null.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    distinct = keyed_texts(queries, "query_id").dropDuplicates(["row_key"])
-    terms = materialize(map_texts(distinct, _query_terms, "row_key long, query_id long, term long, uses long"))
-    weighted = lookup(terms, index.terms, ["term"]).withColumn("weight", F.col("uses") * F.col("idf"))
-    asked = terms.select("row_key").distinct().count()
-    groups = max(math.ceil(asked / QUERIES_PER_GROUP), math.ceil(stored(terms).rows / POSTINGS_PER_GROUP))
-    weighted = materialize(weighted.select("row_key", "query_id", "term", "weight"))
-    discard(terms)
-
-    postings = (weighted.where(F.pmod("row_key", groups) == group).toArrow() for group in range(groups))
+    spark, texts = queries.sparkSession, keyed_texts(queries, "query_id").withColumn("text_key", F.xxhash64("text"))
+    weighted, groups = _weighted_terms(index, texts.select("text_key", "text").distinct())
+    postings = (weighted.where(F.col("group") == group).drop("group").toArrow() for group in range(groups))
     passes = batched(map(_invert, filter(len, postings)), GROUPS_PER_PASS)
-    with default_settings(queries.sparkSession, _SMALL_TRANSFERS):
+    with default_settings(spark, _SMALL_TRANSFERS):
         found = [stored(_search_pass(index, each, k)).path for each in passes]
     discard(weighted)
-    return read_folders(queries.sparkSession, found, "query_id long, rank int, doc_id long, score double")
+    answers = read_folders(spark, found, "text_key long, rank int, doc_id long, score double")
+    return lookup(materialize(texts.select("text_key", "query_id").distinct()), answers, ["text_key"]).drop("text_key")
 
 
 def similar_documents(spark: SparkSession, data_dir: str, every: int = 20, k: int = 10) -> DataFrame:
@@ -120,19 +117,31 @@ def similar_documents(spark: SparkSession, data_dir: str, every: int = 20, k: in
     return search(build_index(documents), queries, k)
 
 
+def _weighted_terms(index: SearchIndex, texts: DataFrame) -> tuple[DataFrame, int]:
+    """The ``weight`` of each query's terms, stored in order of the query's ``group``, and the number of groups."""
+    terms = materialize(map_texts(texts, _query_terms, "text_key long, term long, uses long"))
+    asked = terms.select("text_key").distinct().count()
+    groups = max(math.ceil(asked / QUERIES_PER_GROUP), math.ceil(stored(terms).rows / POSTINGS_PER_GROUP), 1)
+    group, weight = F.pmod("text_key", groups).alias("group"), (F.col("uses") * F.col("idf")).alias("weight")
+    weighted = lookup(terms, index.terms, ["term"]).select(group, "text_key", "term", weight)
+    weighted = materialize(weighted.sortWithinPartitions("group"))
+    discard(terms)
+    return weighted, groups
+
+
 def _invert(postings: pa.Table) -> _QueryGroup:
-    postings = postings.sort_by([("term", "ascending"), ("row_key", "ascending")])
-    _, first, holders = np.unique(postings["row_key"].to_numpy(), return_index=True, return_inverse=True)
+    postings = postings.sort_by([("term", "ascending"), ("text_key", "ascending")])
+    keys, holders = np.unique(postings["text_key"].to_numpy(), return_inverse=True)
     terms = postings["term"].to_numpy()
     offsets = run_offsets(terms)
     lists = PostingLists(terms[offsets[:-1]], offsets, holders.astype(np.int32), postings["weight"].to_numpy())
-    return _QueryGroup(postings["query_id"].take(first).combine_chunks(), lists)
+    return _QueryGroup(pa.array(keys), lists)
 
 
 def _search_pass(index: SearchIndex, groups: tuple[_QueryGroup, ...], k: int) -> DataFrame:
     """Read the index once for some groups. ``query`` numbers the queries of all of them."""
     shared = index.blocks.sparkSession.sparkContext.broadcast(groups)
-    earlier, floors, searched = None, np.zeros(sum(len(group.ids) for group in groups)), F.lit(False)
+    earlier, floors, searched = None, np.zeros(sum(len(group.keys) for group in groups)), F.lit(False)
     for level in reversed(range(max(1, round(math.log(index.shards, WAVE_GROWTH))))):
         reached = F.col("shard") % WAVE_GROWTH**level == 0
         in_shard = partial(_search_shard, groups=shared, floors=floors.copy(), k=k)
@@ -152,7 +161,7 @@ def _search_pass(index: SearchIndex, groups: tuple[_QueryGroup, ...], k: int) ->
 def _search_shard(
     batches: Iterable[pa.RecordBatch], groups: Broadcast, floors: np.ndarray, k: int
 ) -> Iterator[pa.RecordBatch]:
-    starts = offsets_of([len(group.ids) for group in groups.value])
+    starts = offsets_of([len(group.keys) for group in groups.value])
     searches = [ShardSearch(group.lists, own, k) for group, own in zip(groups.value, np.split(floors, starts[1:]))]
     for batch in batches:
         for row in zip(*batch.drop_columns("shard").columns):
@@ -162,7 +171,7 @@ def _search_shard(
             for found in searches:
                 found.visit(doc_ids, block, maxima)
     for start, group, found in zip(starts, groups.value, searches):
-        columns = [start + found.query, group.ids.take(found.query), found.doc_id, found.score]
+        columns = [start + found.query, group.keys.take(found.query), found.doc_id, found.score]
         yield pa.record_batch(columns, schema=_HITS)
 
 
@@ -176,7 +185,7 @@ def _term_statistics(batch: pa.RecordBatch) -> Iterator[Columns]:
 def _query_terms(batch: pa.RecordBatch) -> Iterator[Columns]:
     words = plain_words(batch["text"])
     rows, codes, uses = words.counts()
-    yield batch["row_key"].take(rows), batch["query_id"].take(rows), words.vocabulary_hashes[codes].view(np.int64), uses
+    yield batch["text_key"].take(rows), words.vocabulary_hashes[codes].view(np.int64), uses
 
 
 def _index_blocks(batch: pa.RecordBatch, k1: float, b: float, mean_length: float, size: int) -> Iterator[Columns]:

@@ -41,7 +41,7 @@ def test_search_equals_brute_force_over_shards_waves_and_query_groups(spark, mon
     rows += [(900 - number, prose(3, 8)) for number in range(12)]
     rows += [(300, None), (301, ""), (302, "?!"), (None, prose(0, 5)), (303, "Éclair_2 ÉCLAIR")]
     rows += [(304, prose(9, 8_000)), rows[20]]
-    queries = [*rows[:240:20], rows[0], *rows[-8:], (7, "éclair"), (8, "unheard"), (9, "the")]
+    queries = [*rows[:240:20], rows[0], *rows[-8:], (7, "éclair"), (8, "unheard"), (9, "the"), (10, "the")]
     index = build_index(documents(spark, rows, 4), docs_per_block=16)
     assert index.shards > 2
     found = search(index, documents(spark, queries, id_column="query_id"), 5)
@@ -62,5 +62,18 @@ def test_blocks_and_documents_that_cannot_reach_the_threshold_are_not_evaluated(
     assert (found.evaluated, found.doc_id.tolist(), found.thresholds.tolist()) == (1, [13], [1.5])
 
 
+def test_a_text_that_many_ids_ask_for_is_searched_once(spark, monkeypatch, no_broadcast):
+    searched, invert = [], search_module._invert
+    monkeypatch.setattr(search_module, "_invert", lambda postings: searched.append(len(postings)) or invert(postings))
+    rows, queries = [(1, "red fox"), (2, "red hen"), (3, "owl")], [(number, "red fox") for number in range(300)]
+    found = search(build_index(documents(spark, rows)), documents(spark, queries, id_column="query_id"), 2)
+    assert_rows_equal(rows_of(found), brute_force(rows, queries, 2))
+    assert searched == [2]
+
+
+def test_no_queries_have_no_answers(spark):
+    assert search(build_index(documents(spark, [(1, "a")])), documents(spark, [], id_column="query_id")).collect() == []
+
+
 def test_an_empty_index_finds_nothing(spark):
     assert search(build_index(documents(spark, [])), documents(spark, [(1, "a")], id_column="query_id")).collect() == []
