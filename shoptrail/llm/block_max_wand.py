@@ -17,19 +17,21 @@ from itertools import pairwise
 
 import numpy as np
 
-from shoptrail.llm.batches import ranges, run_offsets
+from shoptrail.llm.batches import offsets_of, ranges, run_offsets
 
 # Scores are rounded, so that equal documents tie in whatever order their terms were added.
 DECIMALS = 6
 # A list is long if it touches this share of the pairs of a query and a document. Then a matrix product is faster.
-LONG_LIST_SHARE = 0.004
+LONG_LIST_SHARE = 0.005
 MAX_LONG_LISTS = 2_048
-PAIRS_PER_STEP = 1 << 14
+PAIRS_PER_STEP = 1 << 15
+# If more of the queries than this need a block, taking the others out of its short lists costs more than it saves.
+MOSTLY_LIVE = 0.6
 
 
 @dataclass(frozen=True)
 class PostingLists:
-    """For each of some sorted terms, the documents or queries that hold it, and its weight in each."""
+    """For each of some terms, the documents or queries that hold it, and its weight in each."""
 
     terms: np.ndarray
     offsets: np.ndarray
@@ -52,23 +54,22 @@ class PostingLists:
         matrix[row_starts + self.holders[places]] = self.weights[places]
         return matrix.reshape(len(lists), holders)
 
-    def add_to(self, scores: np.ndarray, rows: np.ndarray, lists: np.ndarray, factors: np.ndarray) -> None:
-        """Add a multiple of each list to a row of ``scores``. Adjoining lists of one length are added at once."""
-        starts, sizes, row_starts = self.offsets.take(lists), self.sizes.take(lists), rows * scores.shape[1]
-        for first, end in pairwise(run_offsets(sizes).tolist()):
-            depths, at_once = np.arange(sizes[first])[:, None], PAIRS_PER_STEP // sizes[first] + 1
-            for step in (slice(start, min(start + at_once, end)) for start in range(first, end, at_once)):
-                postings = starts[step] + depths
-                cells, amounts = self.holders.take(postings), self.weights.take(postings)
-                cells += row_starts[step]
-                amounts *= factors[step]
-                np.add.at(scores.ravel(), cells.ravel(), amounts.ravel())
+    def take(self, lists: np.ndarray) -> "PostingLists":
+        """Some of the lists, in the order given."""
+        places, offsets = self.postings(lists), offsets_of(self.sizes[lists])
+        return PostingLists(self.terms[lists], offsets, self.holders.take(places), self.weights.take(places))
+
+    def held_by(self, kept: np.ndarray) -> "PostingLists":
+        """The same lists with only the holders that ``kept`` marks."""
+        places = np.flatnonzero(kept.take(self.holders))
+        offsets = np.searchsorted(places, self.offsets)
+        return PostingLists(self.terms, offsets, self.holders.take(places), self.weights.take(places))
 
 
 class ShardSearch:
     """The best documents of each query among the blocks visited so far.
 
-    ``floors`` are scores that k documents are known to reach elsewhere, or 0.
+    The terms of ``queries`` are sorted. ``floors`` are scores that k documents are known to reach elsewhere, or 0.
     """
 
     def __init__(self, queries: PostingLists, floors: np.ndarray, k: int) -> None:
@@ -91,25 +92,25 @@ class ShardSearch:
 
         long_weights = queries.matrix(asked[long], count)
         long_bounds = maxima[held[long]] @ long_weights
-        uses = queries.postings(asked[~long])
-        users, weights = queries.holders.take(uses), queries.weights.take(uses)
-        lists = np.repeat(held[~long], queries.sizes[asked[~long]])
+        short = queries.take(asked[~long])
+        short_bounds = np.bincount(short.holders, short.weights * np.repeat(maxima[held[~long]], short.sizes), count)
         needed = np.maximum(self.thresholds - 10.0**-DECIMALS, np.finfo(float).tiny)
-        live = long_bounds + np.bincount(users, weights * maxima.take(lists), count) >= needed
-
-        read = np.flatnonzero(live.take(users))
-        rows, live = (np.cumsum(live) - 1).take(users.take(read)), np.flatnonzero(live)
-        scores = np.zeros((len(live), len(doc_ids)))
-        block.add_to(scores, rows, lists.take(read), weights.take(read))
+        live = long_bounds + short_bounds >= needed
+        if not live.any():
+            return
 
-        pivots = scores >= (needed - long_bounds)[live, None]
+        scores = np.zeros((count, len(doc_ids)))
+        _add_products(scores, short if live.mean() > MOSTLY_LIVE else short.held_by(live), block, held[~long])
+        pivots = scores >= (needed - long_bounds)[:, None]
         rows, docs = np.flatnonzero(pivots.any(axis=1)), np.flatnonzero(pivots.any(axis=0))
+        long_lists = block.matrix(held[long], len(doc_ids))
+        if len(docs) < len(doc_ids):
+            scores, long_lists = scores.take(docs, axis=1), long_lists.take(docs, axis=1)
         if len(rows):
-            long_lists = block.matrix(held[long], len(doc_ids)).take(docs, axis=1)
-            scores = scores[rows].take(docs, axis=1)
-            scores += long_weights.take(live[rows], axis=1).T @ long_lists
-            self.evaluated += scores.size
-            self._admit(live[rows], doc_ids[docs], scores, needed[live[rows]])
+            totals = long_weights.take(rows, axis=1).T @ long_lists
+            totals += scores[rows]
+            self.evaluated += totals.size
+            self._admit(rows, doc_ids[docs], totals, needed[rows])
 
     def _admit(self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray, needed: np.ndarray) -> None:
         good = scores >= needed[:, None]
@@ -129,3 +130,17 @@ class ShardSearch:
         kept, last = np.append(np.flatnonzero(~contested), order[ranks <= self.k]), order[ranks == self.k]
         self.query, self.doc_id, self.score = query[kept], doc_id[kept], score[kept]
         self.thresholds[query[last]] = np.maximum(self.thresholds[query[last]], score[last])
+
+
+def _add_products(scores: np.ndarray, asking: PostingLists, block: PostingLists, lists: np.ndarray) -> None:
+    """Add what each term gives each query and document. Adjoining ``lists`` of one length are read at once."""
+    sizes, starts = block.sizes[lists], np.repeat(block.offsets[lists], asking.sizes)
+    row_starts, runs = asking.holders * np.int64(scores.shape[1]), run_offsets(sizes)
+    for size, (first, end) in zip(sizes[runs[:-1]].tolist(), pairwise(asking.offsets[runs].tolist())):
+        depths, at_once = np.arange(size)[:, None], PAIRS_PER_STEP // size + 1
+        for step in (slice(start, min(start + at_once, end)) for start in range(first, end, at_once)):
+            postings = starts[step] + depths
+            cells, amounts = block.holders.take(postings), block.weights.take(postings)
+            cells += row_starts[step]
+            amounts *= asking.weights[step]
+            np.add.at(scores.ravel(), cells.ravel(), amounts.ravel())

@@ -35,7 +35,7 @@ from shoptrail.workspace import discard, materialize, materialize_measured, stor
 INDEX_BATCH_BYTES = 12 << 20
 QUERIES_PER_GROUP = 2_048
 POSTINGS_PER_GROUP = 800_000
-GROUPS_PER_PASS = 4
+GROUPS_PER_PASS = 8
 WAVE_GROWTH = 8
 
 # A block is one row of about a megabyte. By default, a task would write, read and hand to Python a shard at a time.
