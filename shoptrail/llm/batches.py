@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from shoptrail.llm.corpus import whole_text
 from shoptrail.operators.joins import spread_by
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -64,12 +64,20 @@ def unnest(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(sizes)), sizes), pc.list_flatten(lists).to_numpy()
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks, and each allocator would keep its own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_function(function: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
     """Apply a function from texts to one value each, ``BATCH_BYTES`` of text at a time."""
 
     @F.arrow_udf(returns)
     def in_batches(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in balanced_slices(byte_sizes(texts), BATCH_BYTES)])
+        values = [function(texts[rows]) for rows in balanced_slices(byte_sizes(texts), BATCH_BYTES)]
+        release_memory()
+        return pa.concat_arrays(values)
 
     return in_batches(whole_text(text))
 
@@ -88,6 +96,7 @@ def map_texts(
             for part in balanced_slices(byte_sizes(batch["text"]), batch_bytes):
                 for columns in function(batch[part]):
                     yield pa.record_batch(list(columns), schema=arrow_schema)
+            release_memory()
 
     return rows.mapInArrow(in_batches, schema)
 
