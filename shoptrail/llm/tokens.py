@@ -24,7 +24,7 @@ from shoptrail.llm.corpus import read_corpus_table
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ENCODE_BYTES = 32 << 10
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 12 << 20
 
 # Spacing, punctuation and scripts on which splitting must leave the ids unchanged.
 _PROBES = (
