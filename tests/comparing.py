@@ -8,18 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shoptrail import sql
-from shoptrail.sources.schemas import SCHEMAS
-from shoptrail.sources.tables import table_path
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the data folder's tables as views."""
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
-    for table in SCHEMAS:
-        path = Path(table_path(data_dir, table))
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
