@@ -6,12 +6,18 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A query keeps those it was started with."""
+def fill_settings(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    """Apply the settings that the session leaves unset, and return their names."""
     missing = [name for name in settings if spark.conf.get(name, None) is None]
     for name in missing:
         spark.conf.set(name, settings[name])
+    return missing
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in settings until the block ends. A query keeps those it was started with."""
+    missing = fill_settings(spark, settings)
     try:
         yield
     finally:
