@@ -2,11 +2,15 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns that they were given. Null and blank texts go in the first stage, and pass through the others.
+
+A stage sizes Spark's buffers for long rows, unless the session has sizes of its own. They stay in force because the
+caller computes the stage's result. ``run`` takes them back when it ends.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.llm.batches import TEXT_BUFFERS
 from shoptrail.llm.corpus import read_corpus_table
 from shoptrail.llm.decontamination import drop_leaks
 from shoptrail.llm.jaccard import drop_near_duplicates
@@ -14,27 +18,32 @@ from shoptrail.llm.packing import checked_plan
 from shoptrail.llm.quality import fit_quality, keep_good, trusted_documents
 from shoptrail.llm.secret_scan import corpus_secret_filter, redact_secrets
 from shoptrail.llm.tokens import load_tokenizer
+from shoptrail.settings import default_settings, fill_settings
 from shoptrail.sinks.tables import replace_table
 from shoptrail.workspace import new_folder, temporary_intermediates
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. Without trusted documents, only blank ones go."""
+    fill_settings(spark, TEXT_BUFFERS)
     return keep_good(docs, fit_quality(docs, trusted_documents(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose five-word shingles are linked at a similarity of 0.8, once."""
+    fill_settings(spark, TEXT_BUFFERS)
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain half or more of a benchmark item."""
+    fill_settings(spark, TEXT_BUFFERS)
     return drop_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Redact credentials, keeping every document, and bring ``n_chars`` up to date."""
+    fill_settings(spark, TEXT_BUFFERS)
     redacted = redact_secrets(docs, corpus_secret_filter(docs), "source" if "source" in docs.columns else None)
     if "n_chars" not in docs.columns:
         return redacted
@@ -43,6 +52,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document in sequences of 1,024 tokens, and return a row for each piece."""
+    fill_settings(spark, TEXT_BUFFERS)
     return checked_plan(docs, load_tokenizer())
 
 
@@ -59,6 +69,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a data folder's documents. Each result is written to the shared folder and read again."""
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        with temporary_intermediates(spark):
+        with default_settings(spark, TEXT_BUFFERS), temporary_intermediates(spark):
             docs = replace_table(stage(spark, docs, sf_dir), new_folder(spark, name))
     return docs

@@ -14,6 +14,13 @@ from shoptrail.llm.corpus import whole_text
 from shoptrail.operators.joins import spread_by
 
 BATCH_BYTES = 2 << 20
+# Spark's own buffer sizes suit narrow rows. Of whole documents, a task would hold tens of megabytes several times over.
+TEXT_BUFFERS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * BATCH_BYTES * 7 // 8),
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "parquet.block.size": str(8 << 20),
+}
+_INITIAL_POOL = pa.default_memory_pool()
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -65,8 +72,12 @@ def unnest(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def release_memory() -> None:
-    """Give freed memory back to the system. Workers outlive their tasks, and each allocator would keep its own peak."""
-    pa.default_memory_pool().release_unused()
+    """Give freed memory back to the system, since workers outlive their tasks.
+
+    From then on Arrow shares NumPy's allocator, so that the two do not each keep a peak of their own.
+    """
+    _INITIAL_POOL.release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
     pa.system_memory_pool().release_unused()
 
 

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from shoptrail.llm.batches import BATCH_BYTES, TEXT_BUFFERS
 from shoptrail.llm.secret_scan import REDACTED
 from shoptrail.sources.tables import table_path
 from shoptrail.workspace import materialize
@@ -17,6 +18,13 @@ def tokenizer_is_at_hand():
     tokenizer_file("byte_bpe_50k.json")
 
 
+@pytest.fixture(autouse=True)
+def buffer_sizes_are_taken_back(spark):
+    yield
+    for name in TEXT_BUFFERS:
+        spark.conf.unset(name)
+
+
 def write_corpus(spark, folder, rows, trusted):
     corpus = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
     corpus.write.parquet(table_path(folder, "documents"))
@@ -51,3 +59,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert all(spark.conf.get(name, None) is None for name in TEXT_BUFFERS)
+
+
+def test_a_stage_bounds_what_python_is_sent_and_keeps_the_sessions_own_sizes(spark, tmp_path):
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", "77")
+    corpus_pipeline.filter_quality(spark, write_corpus(spark, tmp_path, [], []), str(tmp_path))
+    texts = spark.range(0, 2_000, 1, 1).selectExpr("concat(id, repeat(' word', 2000)) AS text")
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"size": [each.nbytes]}) for each in batches), "size long")
+    assert max(row.size for row in sizes.collect()) <= 2 * BATCH_BYTES
+    assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "77"
