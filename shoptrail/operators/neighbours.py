@@ -9,24 +9,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import each_below, lookup, spread_by
 from shoptrail.operators.ranking import top_n_per_group
 from shoptrail.workspace import discard, materialize, stored
 
 TABLES = 12
 ROWS_PER_BLOCK = 128
+BLOCKS_PER_STRIP = 32
 
 
 def nearest_neighbours(vectors: DataFrame, k: int, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """For each ``id`` of stored unit ``vectors``, ``k`` others with a high cosine ``similarity``, or all if fewer.
 
-    A vector is compared with those in its block of each of ``TABLES`` hash tables, about as many whatever the number
-    of vectors. If that gives it fewer than ``k``, its search is repeated with ever wider buckets.
+    A vector is compared with all others in its bucket of each of ``TABLES`` hash tables, however crowded, so a bucket
+    costs the square of its distinct vectors. If that gives it fewer than ``k``, its search is repeated with ever wider
+    buckets.
     """
-    size, best = vectors.count(), None
+    # Ties go to the smaller id. Copies after the first k + 1 are thus nobody's neighbours, and share the last one's.
+    searched = materialize(top_n_per_group(vectors.select("id", "vector"), ["vector"], ["id"], k + 1))
+    best = _search(searched.drop("rank"), stored(searched).rows, k, rows_per_block)
+    twins = materialize(searched.where(F.col("rank") == k + 1).select("vector", F.col("id").alias("twin")))
+    if not stored(twins).rows:
+        return best
+    copies = lookup(vectors, twins, ["vector"]).where(F.col("id") > F.col("twin")).select("id", "twin")
+    return best.unionByName(lookup(copies, best.withColumnRenamed("id", "twin"), ["twin"], part_of=best).drop("twin"))
+
+
+def _search(vectors: DataFrame, size: int, k: int, rows_per_block: int) -> DataFrame:
+    best = None
     seekers = vectors.select("id", "vector", F.lit(True).alias("seeks"))
     for attempt in count():
-        found = _compare(candidate_blocks(seekers, size, rows_per_block << attempt, attempt), k)
+        found = _compare(_tiles(candidate_blocks(seekers, size, rows_per_block << attempt, attempt)), k)
         found = found if best is None else found.union(best.drop("rank"))
         distinct = found.groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity"))
         earlier, best = best, materialize(top_n_per_group(distinct, ["id"], [F.desc("similarity"), "neighbour"], k))
@@ -56,26 +69,46 @@ def candidate_blocks(vectors: DataFrame, size: int, rows_per_block: int, seed: i
     sizes = materialize(hashed.groupBy("table", "bucket").agg(F.ceil(F.count("*") / rows_per_block).alias("blocks")))
     return (
         lookup(hashed, sizes, ["table", "bucket"])
-        .groupBy("table", "bucket", F.pmod(F.xxhash64("table", "member.id"), "blocks"))
-        .agg(F.sort_array(F.collect_list("member")).alias("block"))
-        .select("block")
+        .groupBy("table", "bucket", "blocks", F.pmod(F.xxhash64("table", "member.id"), "blocks").alias("number"))
+        .agg(F.collect_list("member").alias("block"))
+    )
+
+
+def _tiles(blocks: DataFrame) -> DataFrame:
+    """Gather a bucket's blocks into strips, and pair the ``blocks`` of each strip with the ``members`` of each."""
+    strips = (
+        blocks.withColumn("strips", F.ceil(F.col("blocks") / BLOCKS_PER_STRIP))
+        .groupBy("table", "bucket", "strips", F.pmod("number", "strips").alias("strip"))
+        .agg(F.collect_list("block").alias("blocks"))
+        .select("table", "bucket", "strip", each_below("strips").alias("other"), "blocks")
     )
+    tile, members = ["table", "bucket", "strip", "other"], F.flatten("blocks")
+    seeking = strips.where(F.array_contains(members["seeks"], True))
+    sought = strips.select("table", "bucket", "other", "strip", members).toDF(*tile, "members")
+    return spread_by(seeking, *tile).join(sought.hint("merge"), tile).select("blocks", "members")
+
 
+def _compare(tiles: DataFrame, k: int) -> DataFrame:
+    """For each vector of a tile's ``blocks`` that ``seeks``, its best ``k`` others among the ``members``."""
 
-def _compare(blocks: DataFrame, k: int) -> DataFrame:
-    """For each vector that ``seeks``, its best ``k`` others in the ``block``."""
+    def unpack(members: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids, points, seeks = members.values.sort(by="id").flatten()
+        return ids.to_numpy(), points.flatten().to_numpy().reshape(len(ids), -1), seeks.to_numpy(zero_copy_only=False)
 
-    def best_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (block for batch in batches for block in batch["block"]):
-            ids, points, seeks = block.values.flatten()
-            ids, points = ids.to_numpy(), points.flatten().to_numpy().reshape(len(ids), -1)
-            seekers = np.flatnonzero(seeks.to_numpy(zero_copy_only=False))
-            cosines = (points[seekers] @ points.T).clip(-1, 1)
-            cosines[np.arange(len(seekers)), seekers] = -np.inf
-            best = np.argsort(-cosines, axis=1, kind="stable")[:, : min(k, len(ids) - 1)]
-            similarities = np.take_along_axis(cosines, best, axis=1)
-            columns = [ids[seekers].repeat(best.shape[1]), ids[best].ravel(), similarities.ravel()]
-            yield pa.record_batch(columns, names=["id", "neighbour", "similarity"])
+    def best_of_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for blocks, members in (tile for batch in batches for tile in zip(*batch.columns)):
+            others, other_points, _ = unpack(members)
+            for ids, points, seeks in map(unpack, blocks.values):
+                ids, cosines = ids[seeks], points[seeks] @ other_points.T
+                cosines.clip(-1, 1, out=cosines)
+                cosines[ids[:, None] == others] = -np.inf
+                rows, found = np.arange(len(ids)), []
+                for _ in range(min(k, len(others))):
+                    best = cosines.argmax(axis=1)
+                    found.append((ids, others[best], cosines[rows, best]))
+                    cosines[rows, best] = -np.inf
+                if columns := [np.concatenate(column) for column in zip(*found)]:
+                    real = columns[2] != -np.inf
+                    yield pa.record_batch([column[real] for column in columns], names=["id", "neighbour", "similarity"])
 
-    wanted = blocks.where(F.array_contains("block.seeks", True))
-    return wanted.mapInArrow(best_of_blocks, "id bigint, neighbour bigint, similarity double")
+    return tiles.mapInArrow(best_of_tiles, "id bigint, neighbour bigint, similarity double")

@@ -237,6 +237,21 @@ def test_nearest_neighbours_are_complete_and_nearly_all_the_true_ones(table, cou
     assert sum(hits) >= 0.9 * len(hits)
 
 
+@pytest.mark.parametrize("rows_per_block", [8, 128])
+def test_a_crowded_bucket_loses_no_neighbour(table, no_broadcast, rows_per_block):
+    points = 1 + 0.01 * np.random.default_rng(1).normal(size=(900, 16))
+    points[860:] = points[0]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    cosines = points @ points.T
+    np.fill_diagonal(cosines, -np.inf)
+    truth = -np.sort(-cosines, axis=1)
+    vectors = table(enumerate(points.tolist()), "id bigint, vector array<double>")
+    found = rows_of(nearest_neighbours(vectors, 5, rows_per_block))
+    assert len(found) == len({row[:2] for row in found}) == len({(row[0], row[3]) for row in found}) == 5 * len(points)
+    for owner, neighbour, _, rank in found:
+        assert cosines[owner, neighbour] == pytest.approx(truth[owner, rank - 1], abs=1e-12)
+
+
 def test_comparisons_per_vector_stay_flat_on_ten_times_the_vectors(table):
     def comparisons(count: int) -> float:
         vectors = table(enumerate(unit_points(count).tolist()), "id bigint, vector array<double>")
