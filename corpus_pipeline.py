@@ -14,7 +14,7 @@ from shoptrail.llm.batches import TEXT_BUFFERS
 from shoptrail.llm.corpus import read_corpus_table
 from shoptrail.llm.decontamination import drop_leaks
 from shoptrail.llm.jaccard import drop_near_duplicates
-from shoptrail.llm.packing import checked_plan
+from shoptrail.llm.packing import cut_pieces, pack_pieces
 from shoptrail.llm.quality import fit_quality, keep_good, trusted_documents
 from shoptrail.llm.secret_scan import corpus_secret_filter, redact_secrets
 from shoptrail.llm.tokens import load_tokenizer
@@ -51,9 +51,12 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in sequences of 1,024 tokens, and return a row for each piece."""
+    """Place every document in sequences of 1,024 tokens, and return a row for each piece, with its token ``ids``.
+
+    A sequence is the pieces of one ``sequence_id`` in order of ``offset``. ``assemble_sequences`` makes it one row.
+    """
     fill_settings(spark, TEXT_BUFFERS)
-    return checked_plan(docs, load_tokenizer())
+    return pack_pieces(cut_pieces(docs, load_tokenizer()).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

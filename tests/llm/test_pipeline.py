@@ -1,9 +1,12 @@
 """Each stage's decisions take effect. The credential and the junk here are made up for the test."""
 
 import hashlib
+import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
+import tokenizers
 
 import corpus_pipeline
 from shoptrail.llm.batches import BATCH_BYTES, TEXT_BUFFERS
@@ -56,6 +59,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()} == set(clean)
 
 
+def test_the_packed_pieces_hold_every_token_of_every_document(spark, tmp_path):
+    texts = {1: prose(1, 3_000), 2: prose(2, 40), 3: prose(3, 70)}
+    pieces = corpus_pipeline.pack_sequences(spark, documents(spark, list(texts.items())), str(tmp_path)).collect()
+    tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    for doc_id, text in texts.items():
+        ids = b"".join(row.ids for row in sorted(pieces, key=lambda row: row.piece) if row.doc_id == doc_id)
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+    assert all(row.ids_crc32 == zlib.crc32(row.ids) and row.offset + row.length <= 1024 for row in pieces)
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
