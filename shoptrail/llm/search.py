@@ -1,35 +1,43 @@
 """Exact BM25 top-k search over a sharded inverted index.
 
-Each input partition becomes a shard where it lies, so the corpus is never shuffled. Document frequencies and the mean
+Each input partition becomes a shard where it lies, so the texts are never shuffled. Document frequencies and the mean
 length are those of the whole corpus, which makes the scores of all shards comparable and their merge exact.
 
-The distinct query texts are broadcast in passes of bounded size. A pass searches a few shards first and eight times as
-many in each later wave. The k-th best score so far primes the next wave, which prunes from its first block and returns
-few rows.
+Tasks invert the distinct query texts in groups of bounded size. A shuffle deals the index's blocks into a lane for each
+core, and brings every group to every lane. With many lanes, a few shards are searched first and eight times as many in
+each later wave. The k-th best score so far primes the next wave, which prunes from its first block and returns few
+rows.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
-from typing import NamedTuple
+from itertools import batched, chain
+from tempfile import TemporaryFile
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shoptrail.llm.batches import Columns, list_array, map_texts, offsets_of, ranges, run_offsets
+from shoptrail.llm.batches import (
+    Columns,
+    list_array,
+    map_groups,
+    map_texts,
+    offsets_of,
+    ranges,
+    release_memory,
+    run_offsets,
+)
 from shoptrail.llm.block_max_wand import PostingLists, ShardSearch
 from shoptrail.llm.corpus import keyed_texts, read_corpus_table
 from shoptrail.llm.words import plain_words
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_n_per_group
 from shoptrail.settings import default_settings
-from shoptrail.sources.tables import read_folders
 from shoptrail.workspace import discard, materialize, materialize_measured, stored
 
 INDEX_BATCH_BYTES = 12 << 20
@@ -50,7 +58,8 @@ _BLOCKS = (
     "doc_ids array<long>, norms array<double>, terms array<long>, sizes array<int>, maxima array<float>, "
     "docs array<short>, counts array<int>"
 )
-_HITS = pa.schema({"query": pa.int64(), "text_key": pa.int64(), "doc_id": pa.int64(), "score": pa.float64()})
+_GROUPS = "group long, keys array<long>, terms array<long>, sizes array<int>, holders array<int>, weights array<double>"
+_HITS = pa.schema({"group": pa.int64(), "text_key": pa.int64(), "doc_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -62,13 +71,6 @@ class SearchIndex:
     shards: int
 
 
-class _QueryGroup(NamedTuple):
-    """As many queries as are scored against a block at once."""
-
-    keys: pa.Array
-    lists: PostingLists
-
-
 def build_index(documents: DataFrame, k1: float = 1.2, b: float = 0.75, docs_per_block: int = 512) -> SearchIndex:
     """Index the whole texts. Terms are runs of letters and digits, whatever their case.
 
@@ -100,13 +102,10 @@ def search(index: SearchIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     if k < 1:
         raise ValueError("k must be positive")
     spark, texts = queries.sparkSession, keyed_texts(queries, "query_id").withColumn("text_key", F.xxhash64("text"))
-    weighted, groups = _weighted_terms(index, texts.select("text_key", "text").distinct())
-    postings = (weighted.where(F.col("group") == group).drop("group").toArrow() for group in range(groups))
-    passes = batched(map(_invert, filter(len, postings)), GROUPS_PER_PASS)
+    groups = _query_groups(index, texts.select("text_key", "text").distinct())
     with default_settings(spark, _SMALL_TRANSFERS):
-        found = [stored(_search_pass(index, each, k)).path for each in passes]
-    discard(weighted)
-    answers = read_folders(spark, found, "text_key long, rank int, doc_id long, score double")
+        answers = _search_in_waves(index, groups, k).select("text_key", "rank", "doc_id", "score")
+    discard(groups)
     return lookup(materialize(texts.select("text_key", "query_id").distinct()), answers, ["text_key"]).drop("text_key")
 
 
@@ -117,62 +116,99 @@ def similar_documents(spark: SparkSession, data_dir: str, every: int = 20, k: in
     return search(build_index(documents), queries, k)
 
 
-def _weighted_terms(index: SearchIndex, texts: DataFrame) -> tuple[DataFrame, int]:
-    """The ``weight`` of each query's terms, stored in order of the query's ``group``, and the number of groups."""
+def _query_groups(index: SearchIndex, texts: DataFrame) -> DataFrame:
+    """A stored row for each ``group`` of queries that are scored against a block at once, with their posting lists."""
     terms = materialize(map_texts(texts, _query_terms, "text_key long, term long, uses long"))
     asked = terms.select("text_key").distinct().count()
     groups = max(math.ceil(asked / QUERIES_PER_GROUP), math.ceil(stored(terms).rows / POSTINGS_PER_GROUP), 1)
     group, weight = F.pmod("text_key", groups).alias("group"), (F.col("uses") * F.col("idf")).alias("weight")
     weighted = lookup(terms, index.terms, ["term"]).select(group, "text_key", "term", weight)
-    weighted = materialize(weighted.sortWithinPartitions("group"))
+    with default_settings(texts.sparkSession, _FEW_BLOCKS_AT_ONCE):
+        inverted = materialize(map_groups(weighted, ["group"], _invert, _GROUPS))
     discard(terms)
-    return weighted, groups
+    return inverted
 
 
-def _invert(postings: pa.Table) -> _QueryGroup:
+def _invert(postings: pa.Table) -> Columns:
     postings = postings.sort_by([("term", "ascending"), ("text_key", "ascending")])
     keys, holders = np.unique(postings["text_key"].to_numpy(), return_inverse=True)
-    terms = postings["term"].to_numpy()
+    terms, weights = postings["term"].to_numpy(), postings["weight"].to_numpy()
     offsets = run_offsets(terms)
-    lists = PostingLists(terms[offsets[:-1]], offsets, holders.astype(np.int32), postings["weight"].to_numpy())
-    return _QueryGroup(pa.array(keys), lists)
+    columns = keys, terms[offsets[:-1]], np.diff(offsets).astype(np.int32), holders.astype(np.int32), weights
+    return [[postings["group"][0].as_py()], *(list_array(np.array([0, len(column)]), column) for column in columns)]
 
 
-def _search_pass(index: SearchIndex, groups: tuple[_QueryGroup, ...], k: int) -> DataFrame:
-    """Read the index once for some groups. ``query`` numbers the queries of all of them."""
-    shared = index.blocks.sparkSession.sparkContext.broadcast(groups)
-    earlier, floors, searched = None, np.zeros(sum(len(group.keys) for group in groups)), F.lit(False)
-    for level in reversed(range(max(1, round(math.log(index.shards, WAVE_GROWTH))))):
+def _search_in_waves(index: SearchIndex, groups: DataFrame, k: int) -> DataFrame:
+    """The stored k best hits of each ``text_key``. Each block is shuffled once, and each group once a lane and wave."""
+    lanes = min(index.shards, groups.sparkSession.sparkContext.defaultParallelism)
+    own_lane = F.pmod(F.xxhash64("doc_ids"), lanes).cast("int")
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+    primed, earlier, searched = groups, None, F.lit(False)
+    for level in reversed(range(max(1, round(math.log(lanes, WAVE_GROWTH))))):
         reached = F.col("shard") % WAVE_GROWTH**level == 0
-        in_shard = partial(_search_shard, groups=shared, floors=floors.copy(), k=k)
-        hits = index.blocks.where(reached & ~searched).mapInArrow(in_shard, from_arrow_schema(_HITS))
+        hits = (
+            index.blocks.where(reached & ~searched)
+            .withColumn("lane", own_lane)
+            .unionByName(primed.withColumn("lane", every_lane), allowMissingColumns=True)
+            .repartitionById(lanes, "lane")
+            .mapInArrow(partial(_search_lane, k=k, groups_per_pass=GROUPS_PER_PASS), from_arrow_schema(_HITS))
+        )
         hits = hits if earlier is None else hits.union(earlier.drop("rank"))
-        best = materialize(top_n_per_group(hits, ["query"], [F.desc("score"), "doc_id"], k))
+        best = materialize(top_n_per_group(hits, ["text_key"], [F.desc("score"), "doc_id"], k))
         if earlier is not None:
             discard(earlier)
         if level:
-            last = best.where(F.col("rank") == k).toArrow()
-            floors[last["query"].to_numpy()] = last["score"].to_numpy()
+            last = best.where(F.col("rank") == k).groupBy("group")
+            last = last.agg(F.collect_list(F.struct("text_key", "score")).alias("last"))
+            last = last.select("group", "last.text_key", "last.score").toDF("group", "floor_keys", "floors")
+            primed = groups.join(last.hint("merge"), "group", "left")
         earlier, searched = best, reached
-    shared.destroy()
     return best
 
 
-def _search_shard(
-    batches: Iterable[pa.RecordBatch], groups: Broadcast, floors: np.ndarray, k: int
-) -> Iterator[pa.RecordBatch]:
-    starts = offsets_of([len(group.keys) for group in groups.value])
-    searches = [ShardSearch(group.lists, own, k) for group, own in zip(groups.value, np.split(floors, starts[1:]))]
-    for batch in batches:
-        for row in zip(*batch.drop_columns("shard").columns):
-            doc_ids, norms, terms, sizes, maxima, docs, counts = (cell.values.to_numpy() for cell in row)
-            docs = docs.astype(np.int64)
-            block = PostingLists(terms, offsets_of(sizes), docs, counts / (counts + norms[docs]))
-            for found in searches:
-                found.visit(doc_ids, block, maxima)
-    for start, group, found in zip(starts, groups.value, searches):
-        columns = [start + found.query, group.keys.take(found.query), found.doc_id, found.score]
-        yield pa.record_batch(columns, schema=_HITS)
+def _search_lane(batches: Iterator[pa.RecordBatch], k: int, groups_per_pass: int) -> Iterator[pa.RecordBatch]:
+    """Neither a lane's blocks nor the groups need fit in memory, so they wait in a temporary file for their turn."""
+    if (first := next(batches, None)) is None:
+        return
+    with TemporaryFile() as file:
+        is_block = []
+        with pa.ipc.new_file(file, first.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
+            for batch in chain([first], batches):
+                writer.write_table(pa.Table.from_batches([batch]), max_chunksize=1)
+                is_block += batch["group"].is_null().to_pylist()
+        release_memory()
+        read, blocks = pa.ipc.open_file(file).get_batch, np.flatnonzero(is_block)
+        for groups in batched(np.flatnonzero(np.logical_not(is_block)), groups_per_pass):
+            yield from _search_pass(map(read, blocks), list(map(read, groups)), k)
+    release_memory()
+
+
+def _search_pass(blocks: Iterable[pa.RecordBatch], groups: list[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Read the blocks once for some groups. Each block and each group is a batch of one row."""
+    searches = [_start_search(group, k) for group in groups]
+    for row in blocks:
+        doc_ids, norms, maxima = _arrays(row, "doc_ids", "norms", "maxima")
+        terms, sizes, docs, counts = _arrays(row, "terms", "sizes", "docs", "counts")
+        docs = docs.astype(np.int64)
+        block = PostingLists(terms, offsets_of(sizes), docs, counts / (counts + norms[docs]))
+        for found in searches:
+            found.visit(doc_ids, block, maxima)
+    for group, found in zip(groups, searches):
+        keys = group["keys"][0].values.take(found.query)
+        yield pa.record_batch([pa.repeat(group["group"][0], len(keys)), keys, found.doc_id, found.score], schema=_HITS)
+
+
+def _start_search(group: pa.RecordBatch, k: int) -> ShardSearch:
+    keys, terms, sizes, holders, weights = _arrays(group, "keys", "terms", "sizes", "holders", "weights")
+    floors = np.zeros(len(keys))
+    if "floors" in group.column_names:
+        floor_keys, scores = _arrays(group, "floor_keys", "floors")
+        floors[np.searchsorted(keys, floor_keys)] = scores
+    return ShardSearch(PostingLists(terms, offsets_of(sizes), holders, weights), floors, k)
+
+
+def _arrays(row: pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    return [row[name].flatten().to_numpy() for name in names]
 
 
 def _term_statistics(batch: pa.RecordBatch) -> Iterator[Columns]:

@@ -5,6 +5,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 
 from shoptrail.llm import search as search_module
 from shoptrail.llm.block_max_wand import PostingLists, ShardSearch
@@ -63,12 +65,24 @@ def test_blocks_and_documents_that_cannot_reach_the_threshold_are_not_evaluated(
 
 
 def test_a_text_that_many_ids_ask_for_is_searched_once(spark, monkeypatch, no_broadcast):
-    searched, invert = [], search_module._invert
-    monkeypatch.setattr(search_module, "_invert", lambda postings: searched.append(len(postings)) or invert(postings))
+    searched, invert = spark.sparkContext.accumulator([], AddingAccumulatorParam([])), search_module._invert
+    monkeypatch.setattr(search_module, "_invert", lambda postings: searched.add([len(postings)]) or invert(postings))
     rows, queries = [(1, "red fox"), (2, "red hen"), (3, "owl")], [(number, "red fox") for number in range(300)]
     found = search(build_index(documents(spark, rows)), documents(spark, queries, id_column="query_id"), 2)
     assert_rows_equal(rows_of(found), brute_force(rows, queries, 2))
-    assert searched == [2]
+    assert searched.value == [2]
+
+
+def test_queries_are_neither_collected_nor_broadcast(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(search_module, "WAVE_GROWTH", 2)
+    monkeypatch.setattr(search_module, "QUERIES_PER_GROUP", 2)
+    rows = [(number, prose(number, 20)) for number in range(60)]
+    index, queries = build_index(documents(spark, rows, 4)), documents(spark, rows, id_column="query_id")
+    with monkeypatch.context() as patched:
+        for owner, name in ((type(queries), "toArrow"), (type(queries), "collect"), (spark.sparkContext, "broadcast")):
+            patched.setattr(owner, name, lambda *_: pytest.fail("the queries left the executors"))
+        found = search(index, queries, 3)
+    assert_rows_equal(rows_of(found), brute_force(rows, rows, 3))
 
 
 def test_no_queries_have_no_answers(spark):
