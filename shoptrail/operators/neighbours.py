@@ -15,7 +15,9 @@ from shoptrail.workspace import discard, materialize, stored
 
 TABLES = 12
 ROWS_PER_BLOCK = 128
-BLOCKS_PER_STRIP = 32
+# A bucket of several strips is shuffled again for each, so strips are as long as a task can comfortably hold.
+BLOCKS_PER_STRIP = 1_024
+MEMBERS_PER_STEP = 2_048
 
 
 def nearest_neighbours(vectors: DataFrame, k: int, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
@@ -41,7 +43,7 @@ def _search(vectors: DataFrame, size: int, k: int, rows_per_block: int) -> DataF
     for attempt in count():
         found = _compare(_tiles(candidate_blocks(seekers, size, rows_per_block << attempt, attempt)), k)
         found = found if best is None else found.union(best.drop("rank"))
-        distinct = found.groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity"))
+        distinct = spread_by(found, "id").groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity"))
         earlier, best = best, materialize(top_n_per_group(distinct, ["id"], [F.desc("similarity"), "neighbour"], k))
         if earlier is not None:
             discard(earlier)
@@ -64,28 +66,35 @@ def candidate_blocks(vectors: DataFrame, size: int, rows_per_block: int, seed: i
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * tables
         return pa.ListArray.from_arrays(offsets, sides @ 2 ** np.arange(bits))
 
-    in_each_table = F.posexplode(buckets("vector")).alias("table", "bucket")
-    hashed = materialize(vectors.select(F.struct("*").alias("member"), in_each_table))
-    sizes = materialize(hashed.groupBy("table", "bucket").agg(F.ceil(F.count("*") / rows_per_block).alias("blocks")))
+    located = materialize(vectors.select(F.struct("*").alias("member"), buckets("vector").alias("buckets")))
+    hashed = located.select("member", F.posexplode("buckets").alias("table", "bucket"))
+    sizes = hashed.groupBy("table", "bucket").agg(F.ceil(F.count("*") / rows_per_block).alias("blocks"))
+    dealt = (
+        lookup(hashed, materialize(sizes.where(F.col("blocks") > 1)), ["table", "bucket"], "left")
+        .fillna({"blocks": 1})
+        .withColumn("number", F.pmod(F.xxhash64("table", "member.id"), "blocks"))
+        .withColumn("strips", F.ceil(F.col("blocks") / BLOCKS_PER_STRIP))
+        .select("table", "bucket", "strips", F.pmod("number", "strips").alias("strip"), "number", "member")
+    )
     return (
-        lookup(hashed, sizes, ["table", "bucket"])
-        .groupBy("table", "bucket", "blocks", F.pmod(F.xxhash64("table", "member.id"), "blocks").alias("number"))
+        spread_by(dealt, "table", "bucket", "strip")
+        .groupBy("table", "bucket", "strips", "strip", "number")
         .agg(F.collect_list("member").alias("block"))
     )
 
 
 def _tiles(blocks: DataFrame) -> DataFrame:
-    """Gather a bucket's blocks into strips, and pair the ``blocks`` of each strip with the ``members`` of each."""
-    strips = (
-        blocks.withColumn("strips", F.ceil(F.col("blocks") / BLOCKS_PER_STRIP))
-        .groupBy("table", "bucket", "strips", F.pmod("number", "strips").alias("strip"))
-        .agg(F.collect_list("block").alias("blocks"))
-        .select("table", "bucket", "strip", each_below("strips").alias("other"), "blocks")
-    )
+    """Gather a bucket's blocks into strips, and pair the ``blocks`` of each strip with the ``members`` of each.
+
+    The blocks of a strip already share a partition, so a bucket of one strip is not shuffled again.
+    """
+    strips = blocks.groupBy("table", "bucket", "strips", "strip").agg(F.collect_list("block").alias("blocks"))
     tile, members = ["table", "bucket", "strip", "other"], F.flatten("blocks")
-    seeking = strips.where(F.array_contains(members["seeks"], True))
-    sought = strips.select("table", "bucket", "other", "strip", members).toDF(*tile, "members")
-    return spread_by(seeking, *tile).join(sought.hint("merge"), tile).select("blocks", "members")
+    seeks, whole = F.array_contains(members["seeks"], True), F.col("strips") == 1
+    copies = strips.where(~whole).select("table", "bucket", "strip", each_below("strips").alias("other"), "blocks")
+    sought = copies.select("table", "bucket", "other", "strip", members).toDF(*tile, "members")
+    paired = spread_by(copies.where(seeks), *tile).join(sought.hint("merge"), tile).select("blocks", "members")
+    return paired.union(strips.where(whole & seeks).select("blocks", members))
 
 
 def _compare(tiles: DataFrame, k: int) -> DataFrame:
@@ -99,16 +108,32 @@ def _compare(tiles: DataFrame, k: int) -> DataFrame:
         for blocks, members in (tile for batch in batches for tile in zip(*batch.columns)):
             others, other_points, _ = unpack(members)
             for ids, points, seeks in map(unpack, blocks.values):
-                ids, cosines = ids[seeks], points[seeks] @ other_points.T
-                cosines.clip(-1, 1, out=cosines)
-                cosines[ids[:, None] == others] = -np.inf
-                rows, found = np.arange(len(ids)), []
-                for _ in range(min(k, len(others))):
-                    best = cosines.argmax(axis=1)
-                    found.append((ids, others[best], cosines[rows, best]))
-                    cosines[rows, best] = -np.inf
-                if columns := [np.concatenate(column) for column in zip(*found)]:
-                    real = columns[2] != -np.inf
-                    yield pa.record_batch([column[real] for column in columns], names=["id", "neighbour", "similarity"])
+                places, cosines = _closest(ids[seeks], points[seeks], others, other_points, k)
+                real = cosines != -np.inf
+                columns = ids[seeks][real.nonzero()[0]], others[places[real]], cosines[real]
+                yield pa.record_batch(list(columns), names=["id", "neighbour", "similarity"])
 
     return tiles.mapInArrow(best_of_tiles, "id bigint, neighbour bigint, similarity double")
+
+
+def _closest(
+    ids: np.ndarray, points: np.ndarray, others: np.ndarray, other_points: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, the places and cosines of the ``k`` closest ``others``, the earlier on ties. -inf fills up."""
+    places, best = np.zeros((len(ids), k), np.int64), np.full((len(ids), k), -np.inf)
+    for start in range(0, len(others), MEMBERS_PER_STEP):
+        step = slice(start, start + MEMBERS_PER_STEP)
+        cosines = points @ other_points[step].T
+        improving = np.flatnonzero(~(cosines.max(axis=1) <= best.min(axis=1, initial=np.inf)))
+        cosines, rows = cosines[improving].clip(-1, 1), np.arange(len(improving))
+        cosines[ids[improving, None] == others[step]] = -np.inf
+        found, values = [places[improving]], [best[improving]]
+        for _ in range(k):
+            closest = cosines.argmax(axis=1)
+            found.append(closest + start)
+            values.append(cosines[rows, closest])
+            cosines[rows, closest] = -np.inf
+        found, values = np.column_stack(found), np.column_stack(values)
+        kept = rows[:, None], np.argsort(-values, axis=1, kind="stable")[:, :k]
+        places[improving], best[improving] = found[kept], values[kept]
+    return places, best

@@ -2,13 +2,15 @@
 
 Each takes distinct ``nodes`` and stored, distinct ``edges`` with ``source``, ``target`` and ``weight``. The edges
 are partitioned once, with those of a hub split into parts, so that only the states are shuffled to meet them.
+The partitions form a grid, with senders in rows and receivers in columns. A state goes to the cells of one row, and
+the messages to a node are combined within the cells of one column, so neither is shuffled once for each edge.
 States are stored in the shared folder every few iterations, which bounds both the plan and the cost of a failure.
 """
 
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.aggregates import most_counted
@@ -17,6 +19,7 @@ from shoptrail.workspace import discard, materialize, materialize_measured
 
 ITERATIONS_PER_SAVE = 5
 MIN_EDGES_PER_TASK = 50_000
+MAX_EDGES_PER_TASK = 12_000_000
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -66,11 +69,13 @@ def diffuse_vectors(nodes: DataFrame, edges: DataFrame, dimensions: int, iterati
     start = {axis: F.xxhash64(F.lit(seed), F.lit(axis), "node") / float(1 << 63) for axis in axes}
     means = [(F.sum(F.col(axis) * F.col("pull")) / F.sum("pull")).alias(axis) for axis in axes]
 
-    def average(messages: DataFrame, _iteration: int) -> DataFrame:
+    def average(messages: DataFrame, iteration: int) -> DataFrame:
+        # The starting points follow from the ids, so they are computed beside the edges rather than sent there.
+        messages = messages.withColumns(start) if iteration == 1 else messages
         return graph.gather(messages.withColumn("pull", graph.influence()), *means)
 
     with Graph(nodes, edges, own_weight=1) as graph:
-        points = graph.iterate(graph.nodes.withColumns(start), average, iterations)
+        points = graph.iterate(graph.nodes, average, iterations)
     # All points drift towards one centre, so only their offsets from it tell them apart.
     centre = points.agg(*map(F.avg, axes)).first()
     offsets = points.select("node", *((F.col(axis) - mean).alias(axis) for axis, mean in zip(axes, centre)))
@@ -101,15 +106,20 @@ class Graph:
         self.size = max(measured["nodes"], 1)
         self.total_weight = measured["weight"] or 0
         # Adaptive execution does not resize cached data, so a small graph is given few partitions here.
-        partitions = min(shuffle_partitions(edges.sparkSession), (measured["edges"] or 0) // MIN_EDGES_PER_TASK + 1)
-        self.edges = (
+        self.rows, self.columns = _grid(edges.sparkSession, self.size, measured["edges"] or 0)
+        self.edges = self._in_cells(
             lookup(edges, senders.drop("degree"), ["node"])
             .withColumn("part", F.pmod(F.xxhash64("target"), "parts"))
             .withColumn("own_parts", F.when(F.col("node") == F.col("target"), F.col("parts")))
+            .withColumn("column", F.pmod(F.hash("target", F.lit(1)), self.columns))
             .drop("parts")
-            .repartition(partitions, "node", "part")
-            .sortWithinPartitions("node", "part")
-        )
+        ).sortWithinPartitions("cell", "node", "part")
+
+    def _in_cells(self, senders: DataFrame) -> DataFrame:
+        """Bring each row to the ``cell`` where the row of its ``node`` and ``part`` crosses its ``column``."""
+        cell = F.pmod(F.xxhash64("node", "part"), self.rows) * self.columns + F.col("column")
+        placed = senders.withColumn("cell", cell.cast("int")).drop("column")
+        return placed.repartitionById(self.rows * self.columns, "cell")
 
     def __enter__(self) -> "Graph":
         self.edges.persist()
@@ -120,7 +130,9 @@ class Graph:
 
     def send(self, states: DataFrame) -> DataFrame:
         """One message per edge, with the state of the ``node`` it leaves."""
-        return self.edges.join(states.withColumn("part", each_below("parts")), ["node", "part"])
+        every_column = F.explode(F.sequence(F.lit(0), F.lit(self.columns - 1)))
+        copies = states.withColumn("part", each_below("parts")).withColumn("column", every_column)
+        return self.edges.join(self._in_cells(copies).hint("merge"), ["cell", "node", "part"]).drop("cell")
 
     def influence(self) -> Column:
         """A message's weight, scaled down for hubs so that they do not swallow the graph.
@@ -144,3 +156,14 @@ class Graph:
                 discard(*saved)
                 saved = [states]
         return states
+
+
+def _grid(spark: SparkSession, nodes: int, edges: int) -> tuple[int, int]:
+    """Rows and columns for about a cell a core, or more where cells would grow too large. Fewer cells shuffle less.
+
+    There are never more columns than edges for each node, as further copies of a state would mostly meet none.
+    """
+    cells = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism, edges // MIN_EDGES_PER_TASK + 1)
+    cells = max(cells, math.ceil(edges / MAX_EDGES_PER_TASK))
+    columns = max(1, min(math.isqrt(cells), edges // nodes))
+    return math.ceil(cells / columns), columns

@@ -24,21 +24,28 @@ def with_next(events: DataFrame, keys: Sequence[str], order: Sequence[str], widt
 
     ``order`` must be unique within a key. Slices are ``width`` units of its first column.
     """
-    position = F.struct(*order)
+    return _with_next_in_slices(events.withColumn("_slice", floor_to(order[0], width)), keys, order)
+
+
+def distinct_with_next(events: DataFrame, keys: Sequence[str], order: Sequence[str], width: int) -> DataFrame:
+    """``with_next`` of the distinct ``keys`` and ``order``. One shuffle does both, and moves a key once a slice."""
+    slices = events.groupBy(*keys, floor_to(order[0], width).alias("_slice"))
+    distinct = slices.agg(F.collect_set(F.struct(*order)).alias("_rows")).select(*keys, "_slice", F.inline("_rows"))
+    return _with_next_in_slices(distinct, keys, order)
+
+
+def _with_next_in_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    position, columns = F.struct(*order), sliced.drop("_slice").columns
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    linked = (
-        events.withColumn("_slice", floor_to(order[0], width))
-        .withColumns({"next": F.lead(position).over(in_slice), "_opens": F.row_number().over(in_slice) == 1})
-        .drop("_slice")
-    )
+    linked = sliced.withColumns({"next": F.lead(position).over(in_slice), "_opens": F.row_number().over(in_slice) == 1})
     closes = F.col("next").isNull()
     stitched = (
         linked.where(F.col("_opens") | closes)
         .withColumn("_across", F.lead(position).over(Window.partitionBy(*keys).orderBy(*order)))
         .where(closes)
-        .select(*events.columns, F.col("_across").alias("next"))
+        .select(*columns, F.col("_across").alias("next"))
     )
-    return linked.where(~closes).select(*events.columns, "next").unionByName(stitched)
+    return linked.where(~closes).select(*columns, "next").unionByName(stitched)
 
 
 def with_latest(probes: DataFrame, markers: DataFrame, keys: Sequence[str], time: str, width: int) -> DataFrame:

@@ -8,7 +8,7 @@ from shoptrail.functions.aggregates import most_counted
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.propagation import page_rank, propagate_labels
 from shoptrail.operators.ranking import top_n_per_group
-from shoptrail.operators.sequences import SLICE_SECONDS, with_next
+from shoptrail.operators.sequences import SLICE_SECONDS, distinct_with_next
 from shoptrail.sources.actions import in_sessions
 from shoptrail.sources.tables import read_actions
 from shoptrail.workspace import materialize
@@ -24,9 +24,8 @@ def product_moves(actions: DataFrame) -> DataFrame:
 
     Product ids order the clicks of one second.
     """
-    clicks = session_product_clicks(actions).select("session_id", "second", "product_id").distinct()
     return (
-        with_next(clicks, ["session_id"], ["second", "product_id"], SLICE_SECONDS)
+        distinct_with_next(session_product_clicks(actions), ["session_id"], ["second", "product_id"], SLICE_SECONDS)
         .where(F.col("product_id") != F.col("next.product_id"))
         .select("session_id", F.col("product_id").alias("source"), F.col("next.product_id").alias("target"))
     )

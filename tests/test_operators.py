@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators import propagation
+from shoptrail.operators import neighbours, propagation, sequences
 from shoptrail.operators.graphs import connected_components, shortest_hops
 from shoptrail.operators.joins import fits_broadcast, salted_join, tiled_join
 from shoptrail.operators.markov import MarkovChain
@@ -258,3 +258,31 @@ def test_comparisons_per_vector_stay_flat_on_ten_times_the_vectors(table):
         return candidate_blocks(vectors, count, 32).agg(F.sum(F.size("block") ** 2)).first()[0] / count
 
     assert comparisons(6_000) < 1.3 * comparisons(600)
+
+
+@pytest.mark.parametrize("blocks_per_strip", [4, neighbours.BLOCKS_PER_STRIP])
+def test_a_bucket_has_the_same_neighbours_in_one_strip_and_in_many(table, monkeypatch, blocks_per_strip):
+    monkeypatch.setattr(neighbours, "BLOCKS_PER_STRIP", blocks_per_strip)
+    points = 1 + 0.01 * np.random.default_rng(2).normal(size=(2_500, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    nearest = np.argsort(-points @ points.T, axis=1)[:, 1:4].tolist()
+    found = nearest_neighbours(table(enumerate(points.tolist()), "id bigint, vector array<double>"), 3)
+    expected = [(owner, rank, other) for owner, others in enumerate(nearest) for rank, other in enumerate(others, 1)]
+    assert rows_of(found.select("id", "rank", "neighbour")) == expected
+
+
+def test_the_messages_of_a_node_meet_few_partitions(table, monkeypatch, no_broadcast):
+    monkeypatch.setattr(propagation, "MAX_EDGES_PER_TASK", 100)
+    nodes = table([(node,) for node in range(40)], "node bigint")
+    links = [(source, target, 1) for source in range(40) for target in range(40) if source != target]
+    with propagation.Graph(nodes, table(links, "source bigint, target bigint, weight bigint"), 1) as graph:
+        messages = rows_of(graph.send(graph.nodes).select("node", "target", F.spark_partition_id()))
+    assert [row[:2] for row in messages] == [(source, target) for source in range(40) for target in range(40)]
+    assert len({row[2] for row in messages}) == 16
+    assert len({(row[0], row[2]) for row in messages}) == len({row[1:] for row in messages}) == 4 * 40
+
+
+def test_repeated_rows_are_linked_once(table, events):
+    linked = sequences.distinct_with_next(table(events * 2, EVENTS), ["key"], ["time", "amount"], 10)
+    expected = with_next(table(events, EVENTS), ["key"], ["time", "amount"], 10)
+    assert rows_of(linked) == rows_of(expected)
