@@ -1,12 +1,12 @@
 """Equi-joins that never send a hot key to a single task."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.sizes import total_bytes
+from shoptrail.settings import byte_setting
 from shoptrail.workspace import materialize, stored
 
 ROWS_PER_SALT = 10_000
@@ -39,9 +39,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes, negative if broadcasting is off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

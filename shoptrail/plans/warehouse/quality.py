@@ -7,6 +7,7 @@ from shoptrail.functions.actions import has_id, is_click
 from shoptrail.functions.text import id_list, is_filled
 from shoptrail.functions.times import day_of, parse_day, parse_second
 from shoptrail.operators.joins import lookup
+from shoptrail.settings import bounded_tasks
 from shoptrail.sinks.tables import replace_table
 from shoptrail.sources.schemas import CITIES, ID_LISTS, PRODUCTS, USERS
 from shoptrail.sources.tables import read_actions, read_table
@@ -55,8 +56,9 @@ def count_failures(failures: DataFrame, total_rows: int) -> DataFrame:
 def action_quality_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count the actions that break each data rule, and write those actions to ``output``."""
     actions = read_actions(spark, data_dir)
-    failures = failing_rows(actions, *(read_table(spark, data_dir, table) for table in (USERS, PRODUCTS, CITIES)))
-    stored = replace_table(failures, output or new_folder(spark, "action_quality_report"))
+    dimensions = [read_table(spark, data_dir, table) for table in (USERS, PRODUCTS, CITIES)]
+    with bounded_tasks(actions):
+        stored = replace_table(failing_rows(actions, *dimensions), output or new_folder(spark, "action_quality_report"))
     return count_failures(stored, actions.count())
 
 

@@ -1,9 +1,21 @@
 """Session settings that a job prefers, for as long as it needs them."""
 
+import math
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Sorted or grouped in memory, rows take some twenty times the room that they take in Parquet.
+SPLIT_BYTES = 8 << 20
+ROWS_PER_PARTITION = 500_000
+
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+)
 
 
 def fill_settings(spark: SparkSession, settings: dict[str, str]) -> list[str]:
@@ -23,3 +35,33 @@ def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
     finally:
         for name in missing:
             spark.conf.unset(name)
+
+
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A size that the session holds in Spark's notation, such as ``10m``, in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
+@contextmanager
+def bounded_tasks(table: DataFrame) -> Iterator[None]:
+    """Until the block ends, keep tasks that sort or group whole rows of a stored ``table`` small, however it grows.
+
+    Splits get smaller and shuffle partitions more, unless the session already asks for smaller tasks. A Parquet row
+    group cannot be split, so a task holds at least one.
+    """
+    spark = table.sparkSession
+    wanted = {name: min(byte_setting(spark, name), SPLIT_BYTES) for name in _TASK_SIZES}
+    partitions = "spark.sql.shuffle.partitions"
+    wanted[partitions] = max(int(spark.conf.get(partitions)), math.ceil(table.count() / ROWS_PER_PARTITION))
+    earlier = {name: spark.conf.get(name, None) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
