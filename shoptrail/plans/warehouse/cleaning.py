@@ -7,6 +7,7 @@ from shoptrail import files
 from shoptrail.functions.actions import action_kind, id_or_null
 from shoptrail.functions.text import filled_or_null, id_list
 from shoptrail.functions.times import parse_day, parse_second
+from shoptrail.settings import bounded_tasks
 from shoptrail.sinks.tables import replace_table, replace_table_staged
 from shoptrail.sources.actions import in_sessions
 from shoptrail.sources.schemas import ACTIONS, ID_LISTS, SCHEMAS
@@ -57,5 +58,6 @@ def actions_normalize(spark: SparkSession, data_dir: str, output: str | None = N
 
 def actions_deduplicate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the action table without redelivered rows. The earlier table survives a failed run."""
-    cleaned = deduplicate_actions(read_actions(spark, data_dir))
-    return replace_table_staged(cleaned, output or new_folder(spark, "actions_deduplicate"))
+    actions = read_actions(spark, data_dir)
+    with bounded_tasks(actions):
+        return replace_table_staged(deduplicate_actions(actions), output or new_folder(spark, "actions_deduplicate"))

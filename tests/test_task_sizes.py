@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shoptrail import settings
+from shoptrail.plans.warehouse.cleaning import actions_deduplicate
 from shoptrail.plans.warehouse.quality import action_quality_report
 from shoptrail.sources.schemas import ACTIONS
 from tests.comparing import rows_of
@@ -39,3 +40,9 @@ def test_the_quality_report_groups_few_rows_in_a_task(spark, shop, tmp_path):
     report = action_quality_report(spark, shop, str(tmp_path / "failures"))
     assert {("repeated_row", 4_000, 8_000), ("unknown_city", 8_000, 8_000)} <= set(rows_of(report))
     assert most_rows_of_a_task(tmp_path / "failures") <= 600
+
+
+def test_deduplication_groups_few_rows_in_a_task(spark, shop, tmp_path):
+    cleaned = actions_deduplicate(spark, shop, str(tmp_path / "cleaned"))
+    assert rows_of(cleaned.groupBy("copies").count()) == [(2, 4_000)]
+    assert most_rows_of_a_task(tmp_path / "cleaned") <= 600
