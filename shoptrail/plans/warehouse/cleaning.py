@@ -53,7 +53,9 @@ def actions_normalize(spark: SparkSession, data_dir: str, output: str | None = N
     actions = read_actions(spark, data_dir)
     replace_table(unusable_actions(actions), files.join(output, "quarantine"))
     # Actions are stored in order of arrival, so each task meets few days and no shuffle is needed.
-    return replace_table(normalize_actions(actions), files.join(output, "actions"), partition_by="date")
+    # The writer still sorts all of a task's rows by day.
+    with bounded_tasks(actions):
+        return replace_table(normalize_actions(actions), files.join(output, "actions"), partition_by="date")
 
 
 def actions_deduplicate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shoptrail import settings
-from shoptrail.plans.warehouse.cleaning import actions_deduplicate
+from shoptrail.plans.warehouse.cleaning import actions_deduplicate, actions_normalize
 from shoptrail.plans.warehouse.quality import action_quality_report
 from shoptrail.sources.schemas import ACTIONS
 from tests.comparing import rows_of
@@ -46,3 +46,8 @@ def test_deduplication_groups_few_rows_in_a_task(spark, shop, tmp_path):
     cleaned = actions_deduplicate(spark, shop, str(tmp_path / "cleaned"))
     assert rows_of(cleaned.groupBy("copies").count()) == [(2, 4_000)]
     assert most_rows_of_a_task(tmp_path / "cleaned") <= 600
+
+
+def test_normalization_sorts_few_rows_in_a_task(spark, shop, tmp_path):
+    assert actions_normalize(spark, shop, str(tmp_path / "typed")).count() == 8_000
+    assert most_rows_of_a_task(tmp_path / "typed") <= 600
