@@ -27,6 +27,7 @@ PRIOR_CLICKS = 10
 
 # A shelf is a category, or this id, which no category has, for all products together.
 _ALL = NO_ID
+_HEAD_PLACES = 100
 _PLACES_PER_CHUNK = 1000
 _ID_RANGES = 64
 
@@ -39,7 +40,7 @@ def fit_tastes(clicks: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     that turns a popularity there into the chance of a click. A product's category is the one that most distinct
     users clicked it under.
     """
-    seen = clicks.select("user_id", "product_id").distinct()
+    seen = materialize(clicks.select("user_id", "product_id").distinct())
     products, measured = materialize_measured(
         seen.groupBy("product_id").agg(F.count("*").alias("popularity")).join(main_categories(clicks), "product_id"),
         lowest=F.min("product_id"),
@@ -77,20 +78,52 @@ def recommend(shelves: DataFrame, tastes: DataFrame, clicks: DataFrame, per_user
     """The ``per_user`` products with the highest ``score`` that each user has not clicked.
 
     A user who has seen n products of a shelf finds its best unseen ones within its first n + ``per_user`` places.
+    For most users those lie in the shelves' heads, which are small enough to come to the user's partition, so their
+    candidates are not shuffled. The few who reach further add the best of the deeper places.
     """
-    depth, first = F.col("seen") + per_user, F.col("chunk") * _PLACES_PER_CHUNK
-    last = F.least(first + _PLACES_PER_CHUNK, depth) - 1
-    chunks = tastes.withColumn("chunks", F.ceil(depth / _PLACES_PER_CHUNK)).withColumn("chunk", each_below("chunks"))
-    places = spread_by(chunks, "user_id", "chunk").select(
-        "user_id", "shelf", "weight", F.explode(F.sequence(first, last)).alias("place")
+    tastes = tastes.select("user_id", "shelf", "weight", (F.col("seen") + per_user).alias("depth"))
+    clicks = clicks.select("user_id", "product_id")
+    near = _best(_unseen_in_heads(shelves, tastes, clicks), per_user)
+    deep = materialize(_best(_unseen_beyond_heads(shelves, tastes, clicks), per_user))
+    return _best(spread_by(near.union(deep).drop("rank"), "user_id"), per_user)
+
+
+def _unseen_in_heads(shelves: DataFrame, tastes: DataFrame, clicks: DataFrame) -> DataFrame:
+    """The candidates in the first ``_HEAD_PLACES`` of the shelves. No user has more, nor more clicks among them."""
+    heads = materialize(shelves.where(F.col("place") < _HEAD_PLACES))
+    clicked = lookup(clicks, heads.select("product_id"), ["product_id"], "left_semi", heads)
+    clicked = clicked.groupBy("user_id").agg(F.collect_set("product_id").alias("clicked"))
+    places = (
+        spread_by(tastes, "user_id")
+        .join(clicked.hint("merge"), "user_id", "left")
+        .withColumn("depth", F.least("depth", F.lit(_HEAD_PLACES)))
+        .select("user_id", "shelf", "weight", "clicked", each_below("depth").alias("place"))
     )
-    candidates = (
-        lookup(places, shelves, ["shelf", "place"])
-        .groupBy("user_id", "product_id")
-        .agg(F.max(F.col("weight") * F.col("popularity")).alias("score"))
-        .join(clicks, ["user_id", "product_id"], "left_anti")
+    unseen = ~F.array_contains("clicked", F.col("product_id")).eqNullSafe(True)
+    return _scored(lookup(places, heads, ["shelf", "place"]).where(unseen))
+
+
+def _unseen_beyond_heads(shelves: DataFrame, tastes: DataFrame, clicks: DataFrame) -> DataFrame:
+    """The other candidates. One user can reach through whole shelves, so the places are spread in chunks."""
+    deep = materialize(tastes.where(F.col("depth") > _HEAD_PLACES))
+    first = _HEAD_PLACES + F.col("chunk") * _PLACES_PER_CHUNK
+    last = F.least(first + _PLACES_PER_CHUNK, "depth") - 1
+    chunks = deep.withColumn("chunks", F.ceil((F.col("depth") - _HEAD_PLACES) / _PLACES_PER_CHUNK))
+    places = spread_by(chunks.withColumn("chunk", each_below("chunks")), "user_id", "chunk").select(
+        "user_id", "shelf", "weight", F.explode(F.sequence(first, last)).alias("place")
     )
-    ranked = top_n_per_group(candidates, ["user_id"], [F.desc("score"), "product_id"], per_user)
+    clicked = lookup(clicks, deep.select("user_id"), ["user_id"], "left_semi", deep)
+    return _scored(lookup(places, shelves, ["shelf", "place"])).join(clicked, ["user_id", "product_id"], "left_anti")
+
+
+def _scored(candidates: DataFrame) -> DataFrame:
+    return candidates.select("user_id", "product_id", (F.col("weight") * F.col("popularity")).alias("score"))
+
+
+def _best(candidates: DataFrame, per_user: int) -> DataFrame:
+    """Rank each user's best candidates. A product that is found on two shelves has the higher of its scores."""
+    distinct = candidates.groupBy("user_id", "product_id").agg(F.max("score").alias("score"))
+    ranked = top_n_per_group(distinct, ["user_id"], [F.desc("score"), "product_id"], per_user)
     return ranked.select("user_id", "product_id", "rank", "score")
 
 

@@ -12,9 +12,10 @@ from shoptrail.models.churn import predict_churn, user_churn_risk
 from shoptrail.models.forecast import ad_click_forecast, forecast_clicks
 from shoptrail.models.fraud import click_fraud_scores, describe_clickers, learn_fraud_scores, score_new_clickers
 from shoptrail.models.propensity import predict_orders, session_order_propensity
-from shoptrail.models.recommendations import PRIOR_CLICKS, product_recommendations
+from shoptrail.models.recommendations import PRIOR_CLICKS, product_recommendations, recommend
 from shoptrail.models.similar_products import similar_products
 from shoptrail.models.tastes import estimate_new_ages, learn_ages, segment_users, user_age_estimates, user_segments
+from shoptrail.operators import joins
 from shoptrail.plans.products.browsing import find_communities, product_communities
 from shoptrail.sources.ad_log import decode_clicks, read_clicks
 from shoptrail.sources.schemas import ACTIONS, AD_LOG, BLACKLIST, USERS
@@ -199,6 +200,30 @@ def test_recommendations_equal_scoring_every_product(spark, odd_shop):
     assert_rows_equal(rows_of(product_recommendations(spark, odd_shop)), expected)
 
 
+def test_only_deep_candidates_are_shuffled_to_meet_a_large_catalogue(spark, monkeypatch):
+    shuffled, salted_join = [], joins.salted_join
+
+    def counted_join(facts, *arguments):
+        shuffled.append(facts.count())
+        return salted_join(facts, *arguments)
+
+    monkeypatch.setattr(joins, "salted_join", counted_join)
+    monkeypatch.setattr(joins, "broadcast_limit", lambda _: 20_000)
+    seen = {user: {user} for user in range(300)} | {300: set(range(95)), 301: set(range(1_200)) - {3, 100, 1_100}}
+    shelves = [(shelf, place, place, 2_000 - place) for shelf in (-1, 7) for place in range(2_000)]
+    tastes = [(user, shelf, len(own), weight) for user, own in seen.items() for shelf, weight in ((-1, 1.0), (7, 2.0))]
+    lists = recommend(
+        spark.createDataFrame(shelves, "shelf long, place long, product_id long, popularity long"),
+        spark.createDataFrame(tastes, "user_id long, shelf long, seen long, weight double"),
+        spark.createDataFrame([(user, item) for user in seen for item in seen[user]], "user_id long, product_id long"),
+        10,
+    )
+    best = {user: sorted(set(range(2_000)) - own)[:10] for user, own in seen.items()}
+    expected = [(user, item, rank, 2.0 * (2_000 - item)) for user in best for rank, item in enumerate(best[user], 1)]
+    assert rows_of(lists) == expected
+    assert sum(shuffled) < 2 * 1_200
+
+
 def test_similar_products(spark, sample_shop, tmp_path):
     result = rows_of(similar_products(spark, sample_shop, str(tmp_path / "vectors")))
     vectors = dict(rows_of(spark.read.parquet(str(tmp_path / "vectors"))))
