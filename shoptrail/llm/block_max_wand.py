@@ -8,7 +8,8 @@ of a block for all queries in a few array operations:
 1. A query skips the block if the block maxima of its terms add up to less than its threshold.
 2. The block's short lists are read. A document is a pivot if what they give it and the block maxima of the long
    lists reach the threshold.
-3. The long lists are evaluated only for the queries and documents of pivots, and the thresholds rise.
+3. The long lists are added in single precision for the queries and documents of pivots. That bounds each score.
+4. Only where that bound reaches the threshold is the score computed in full, and the thresholds rise.
 """
 
 from dataclasses import dataclass
@@ -21,9 +22,11 @@ from shoptrail.llm.batches import offsets_of, ranges, run_offsets
 
 # Scores are rounded, so that equal documents tie in whatever order their terms were added.
 DECIMALS = 6
-# A list is long if it touches this share of the pairs of a query and a document. Then a matrix product is faster.
-LONG_LIST_SHARE = 0.005
+# A list is long if this share of the queries holds its term. Then a matrix product is faster.
+LONG_LIST_SHARE = 0.07
 MAX_LONG_LISTS = 2_048
+# No weight is negative, so a single-precision score is off by less than this share of itself.
+ROUGH_ERROR = (MAX_LONG_LISTS + 8) * float(np.finfo(np.float32).eps)
 PAIRS_PER_STEP = 1 << 15
 # If more of the queries than this need a block, taking the others out of its short lists costs more than it saves.
 MOSTLY_LIVE = 0.6
@@ -47,9 +50,9 @@ class PostingLists:
         """The places of all postings of some lists."""
         return ranges(self.offsets[lists], self.sizes[lists])
 
-    def matrix(self, lists: np.ndarray, holders: int) -> np.ndarray:
+    def matrix(self, lists: np.ndarray, holders: int, dtype: type = np.float64) -> np.ndarray:
         """The weights of some lists, with a row for each list and a column for each holder."""
-        places, matrix = self.postings(lists), np.zeros(len(lists) * holders)
+        places, matrix = self.postings(lists), np.zeros(len(lists) * holders, dtype)
         row_starts = np.repeat(np.arange(len(lists)) * holders, self.sizes[lists])
         matrix[row_starts + self.holders[places]] = self.weights[places]
         return matrix.reshape(len(lists), holders)
@@ -59,6 +62,12 @@ class PostingLists:
         places, offsets = self.postings(lists), offsets_of(self.sizes[lists])
         return PostingLists(self.terms[lists], offsets, self.holders.take(places), self.weights.take(places))
 
+    def by_holder(self, holders: int) -> "PostingLists":
+        """The same weights with a list for each holder, which names the numbers of the lists that it was in."""
+        order, lists = np.argsort(self.holders, kind="stable"), np.repeat(np.arange(len(self.terms)), self.sizes)
+        offsets = offsets_of(np.bincount(self.holders, minlength=holders))
+        return PostingLists(np.arange(holders), offsets, lists[order].astype(np.int32), self.weights[order])
+
     def held_by(self, kept: np.ndarray) -> "PostingLists":
         """The same lists with only the holders that ``kept`` marks."""
         places = np.flatnonzero(kept.take(self.holders))
@@ -76,6 +85,12 @@ class ShardSearch:
         self.queries, self.thresholds, self.k = queries, floors.copy(), k
         self.query, self.doc_id, self.score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
         self.evaluated = 0
+        common = np.argsort(-queries.sizes)[:MAX_LONG_LISTS]
+        common = common[queries.sizes[common] > LONG_LIST_SHARE * len(floors)]
+        self.column_of = np.full(len(queries.terms), -1, np.int32)
+        self.column_of[common] = np.arange(len(common))
+        self.long_weights = queries.take(common).by_holder(len(floors))
+        self.rough_weights = self.long_weights.matrix(np.arange(len(floors)), len(common), np.float32)
 
     def visit(self, doc_ids: np.ndarray, block: PostingLists, maxima: np.ndarray) -> None:
         """Take in what one block adds. ``maxima`` holds the greatest weight in each of its lists."""
@@ -84,14 +99,12 @@ class ShardSearch:
         held = np.flatnonzero(queries.terms[places] == block.terms)
         held = held[np.argsort(block.sizes[held])]
         asked = places[held]
-        pairs = queries.sizes[asked] * block.sizes[held]
-        least_long = LONG_LIST_SHARE * count * len(doc_ids)
-        if len(pairs) > MAX_LONG_LISTS:
-            least_long = max(least_long, np.partition(pairs, -MAX_LONG_LISTS)[-MAX_LONG_LISTS])
-        long = (pairs > least_long) & (block.sizes[held] > 1)
-
-        long_weights = queries.matrix(asked[long], count)
-        long_bounds = maxima[held[long]] @ long_weights
+        long = (self.column_of[asked] >= 0) & (block.sizes[held] > 1)
+        columns, width = self.column_of[asked[long]], self.rough_weights.shape[1]
+
+        long_maxima = np.zeros(width, np.float32)
+        long_maxima[columns] = maxima[held[long]]
+        long_bounds = self.rough_weights @ long_maxima * (1 + ROUGH_ERROR)
         short = queries.take(asked[~long])
         short_bounds = np.bincount(short.holders, short.weights * np.repeat(maxima[held[~long]], short.sizes), count)
         needed = np.maximum(self.thresholds - 10.0**-DECIMALS, np.finfo(float).tiny)
@@ -103,15 +116,31 @@ class ShardSearch:
         _add_products(scores, short if live.mean() > MOSTLY_LIVE else short.held_by(live), block, held[~long])
         pivots = scores >= (needed - long_bounds)[:, None]
         rows, docs = np.flatnonzero(pivots.any(axis=1)), np.flatnonzero(pivots.any(axis=0))
-        long_lists = block.matrix(held[long], len(doc_ids))
-        if len(docs) < len(doc_ids):
-            scores, long_lists = scores.take(docs, axis=1), long_lists.take(docs, axis=1)
+        if not len(rows):
+            return
+        long_lists = np.zeros((width, len(doc_ids)))
+        long_lists[columns] = block.matrix(held[long], len(doc_ids))
+        rough = _part(self.rough_weights, rows) @ _part(long_lists.astype(np.float32), docs, axis=1)
+        rough += _part(_part(scores, rows), docs, axis=1)
+        close_rows, close_docs = self._contenders(rough, needed[rows])
+        rows, docs = rows[close_rows], docs[close_docs]
         if len(rows):
-            totals = long_weights.take(rows, axis=1).T @ long_lists
-            totals += scores[rows]
+            totals = self.long_weights.matrix(rows, width) @ _part(long_lists, docs, axis=1)
+            totals += scores[np.ix_(rows, docs)]
             self.evaluated += totals.size
             self._admit(rows, doc_ids[docs], totals, needed[rows])
 
+    def _contenders(self, rough: np.ndarray, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and columns with a score that may reach ``needed`` and be among the k best of its row."""
+        least = (needed * (1 - ROUGH_ERROR)).astype(np.float32)
+        rows = np.flatnonzero(rough.max(axis=1) >= least)
+        rough, least = _part(rough, rows), least[rows]
+        crowded = np.flatnonzero(np.count_nonzero(rough >= least[:, None], axis=1) > self.k)
+        if len(crowded):
+            kth_best = np.partition(rough[crowded], -self.k, axis=1)[:, -self.k]
+            least[crowded] = np.maximum(least[crowded], kth_best * (1 - 2 * ROUGH_ERROR) - 10.0**-DECIMALS)
+        return rows, np.flatnonzero((rough >= least[:, None]).any(axis=0))
+
     def _admit(self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray, needed: np.ndarray) -> None:
         good = scores >= needed[:, None]
         crowded = np.flatnonzero(np.count_nonzero(good, axis=1) > self.k)
@@ -132,6 +161,11 @@ class ShardSearch:
         self.thresholds[query[last]] = np.maximum(self.thresholds[query[last]], score[last])
 
 
+def _part(matrix: np.ndarray, places: np.ndarray, axis: int = 0) -> np.ndarray:
+    """Some rows or columns in their order, without a copy if they are all."""
+    return matrix if len(places) == matrix.shape[axis] else matrix.take(places, axis=axis)
+
+
 def _add_products(scores: np.ndarray, asking: PostingLists, block: PostingLists, lists: np.ndarray) -> None:
     """Add what each term gives each query and document. Adjoining ``lists`` of one length are read at once."""
     sizes, starts = block.sizes[lists], np.repeat(block.offsets[lists], asking.sizes)

@@ -37,8 +37,9 @@ from shoptrail.llm.corpus import keyed_texts, read_corpus_table
 from shoptrail.llm.words import plain_words
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_n_per_group
+from shoptrail.operators.sequences import with_running_total
 from shoptrail.settings import default_settings
-from shoptrail.workspace import discard, materialize, materialize_measured, stored
+from shoptrail.workspace import discard, materialize, materialize_measured
 
 INDEX_BATCH_BYTES = 12 << 20
 QUERIES_PER_GROUP = 2_048
@@ -46,6 +47,9 @@ POSTINGS_PER_GROUP = 800_000
 GROUPS_PER_PASS = 8
 WAVE_GROWTH = 8
 
+_STEPS_PER_IDF = 100
+_SLICES_PER_STEP = 256
+
 # A block is one row of about a megabyte. By default, a task would write, read and hand to Python a shard at a time.
 _FEW_BLOCKS_AT_ONCE = {
     "parquet.block.size": str(4 << 20),
@@ -119,16 +123,28 @@ def similar_documents(spark: SparkSession, data_dir: str, every: int = 20, k: in
 def _query_groups(index: SearchIndex, texts: DataFrame) -> DataFrame:
     """A stored row for each ``group`` of queries that are scored against a block at once, with their posting lists."""
     terms = materialize(map_texts(texts, _query_terms, "text_key long, term long, uses long"))
-    asked = terms.select("text_key").distinct().count()
-    groups = max(math.ceil(asked / QUERIES_PER_GROUP), math.ceil(stored(terms).rows / POSTINGS_PER_GROUP), 1)
-    group, weight = F.pmod("text_key", groups).alias("group"), (F.col("uses") * F.col("idf")).alias("weight")
-    weighted = lookup(terms, index.terms, ["term"]).select(group, "text_key", "term", weight)
+    weighted = materialize(lookup(terms, index.terms, ["term"]))
+    members, weight = materialize(_alike_together(weighted)), (F.col("uses") * F.col("idf")).alias("weight")
+    grouped = lookup(weighted.select("text_key", "term", weight), members, ["text_key"])
     with default_settings(texts.sparkSession, _FEW_BLOCKS_AT_ONCE):
-        inverted = materialize(map_groups(weighted, ["group"], _invert, _GROUPS))
-    discard(terms)
+        inverted = materialize(map_groups(grouped, ["group"], _invert, _GROUPS))
+    discard(terms, weighted, members)
     return inverted
 
 
+def _alike_together(postings: DataFrame) -> DataFrame:
+    """The ``group`` of each ``text_key``, filled in the order of the queries' most used terms.
+
+    That term mostly tells the language. A group then shares its long lists, and skips most blocks of other languages.
+    """
+    load = F.greatest(F.count("*"), F.lit(math.ceil(POSTINGS_PER_GROUP / QUERIES_PER_GROUP)))
+    top_term = F.min_by("idf", F.struct(-F.col("uses"), "idf"))
+    position = F.floor(top_term * _STEPS_PER_IDF) * _SLICES_PER_STEP + F.pmod("text_key", _SLICES_PER_STEP)
+    queries = postings.groupBy("text_key").agg(position.alias("position"), load.alias("load"))
+    group = F.floor((F.col("running") - F.col("load")) / POSTINGS_PER_GROUP)
+    return with_running_total(queries, [], ["position", "text_key"], "load", 1).select("text_key", group.alias("group"))
+
+
 def _invert(postings: pa.Table) -> Columns:
     postings = postings.sort_by([("term", "ascending"), ("text_key", "ascending")])
     keys, holders = np.unique(postings["text_key"].to_numpy(), return_inverse=True)
@@ -231,8 +247,8 @@ def _index_blocks(batch: pa.RecordBatch, k1: float, b: float, mean_length: float
     terms, norms = words.vocabulary_hashes[codes].view(np.int64), k1 * (1 - b + b * words.lengths / mean_length)
     offsets = run_offsets(rows)
     filled = rows[offsets[:-1]]
-    # A text's top word is its commonest in the batch, which mostly tells its language.
-    top_word = np.maximum.reduceat(np.bincount(codes)[codes], offsets[:-1])
+    # A text's top word is the one it uses most. How many texts of the batch hold that word mostly tells its language.
+    top_word = np.maximum.reduceat(counts << 32 | np.bincount(codes)[codes], offsets[:-1]) & 0xFFFFFFFF
     order = np.lexsort((-words.lengths[filled], -top_word))
     for members in np.array_split(order, math.ceil(len(order) / size)) if len(order) else ():
         sizes = np.diff(offsets)[members]

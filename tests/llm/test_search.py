@@ -64,6 +64,24 @@ def test_blocks_and_documents_that_cannot_reach_the_threshold_are_not_evaluated(
     assert (found.evaluated, found.doc_id.tolist(), found.thresholds.tolist()) == (1, [13], [1.5])
 
 
+def test_only_close_contenders_are_scored_in_full_and_single_precision_decides_nothing():
+    weights = np.linspace(0.1, 0.5, 200)
+    weights[[7, 150]] = 0.7, 0.7 + 1e-9
+    block = PostingLists(np.array([1]), np.array([0, 200]), np.arange(200), weights)
+    found = ShardSearch(PostingLists(np.array([1]), np.arange(2), np.zeros(1, int), np.array([1e4])), np.zeros(1), 1)
+    found.visit(np.arange(200), block, np.array([0.75]))
+    assert (found.evaluated, found.doc_id.tolist(), found.score.tolist()) == (2, [150], [7000.00001])
+
+
+def test_queries_with_the_same_top_term_share_a_group(spark, monkeypatch):
+    monkeypatch.setattr(search_module, "QUERIES_PER_GROUP", 10)
+    rows = [(number, f"{'the' if number < 20 else 'der'} word{number}") for number in range(30)]
+    texts = documents(spark, rows, id_column="text_key").select("text_key", "text")
+    groups = search_module._query_groups(build_index(documents(spark, rows)), texts)
+    members = [keys for _, keys in rows_of(groups.select("group", "keys"))]
+    assert list(map(len, members)) == [10, 10, 10] and members[2] == list(range(20, 30))
+
+
 def test_a_text_that_many_ids_ask_for_is_searched_once(spark, monkeypatch, no_broadcast):
     searched, invert = spark.sparkContext.accumulator([], AddingAccumulatorParam([])), search_module._invert
     monkeypatch.setattr(search_module, "_invert", lambda postings: searched.add([len(postings)]) or invert(postings))
